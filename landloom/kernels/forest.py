@@ -1,0 +1,103 @@
+"""Counting a forest's votes for a batch of rows.
+
+Each leaf is a box in feature space, and a row gets the vote of every box that holds it. For one feature, the boxes
+that hold a value depend only on which two thresholds it lies between, so they can be tabulated as bit sets. A row's
+votes are then the bits left after one AND per feature, with no tree walked (after Lucchese et al. 2015).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A table grows with the square of its leaves, so they are tabulated in blocks.
+LEAVES_PER_BLOCK = 2048
+
+# The leaves of one class: its place among the classes and, per feature, the thresholds and the bit sets between them.
+Block = tuple[int, list[tuple[np.ndarray, np.ndarray]]]
+
+
+def tabulate(nodes: pa.Table, features: Sequence[str], class_ids: Sequence[int]) -> dict[str, list[Block]]:
+    """The lookup tables of every model version among the stored nodes."""
+    forests = {}
+    for version in pc.unique(nodes["model_version"]).to_pylist():
+        voted, low, high = _leaf_boxes(nodes.filter(pc.equal(nodes["model_version"], version)), features, class_ids)
+        forests[version] = [
+            (place, [_bit_sets(low[block, f], high[block, f]) for f in range(len(features))])
+            for place in range(len(class_ids))
+            for block in _in_blocks(np.flatnonzero(voted == place))
+        ]
+    return forests
+
+
+def count_votes(forests: Sequence[list[Block]], columns: Sequence[pa.Array], class_count: int) -> np.ndarray:
+    """Votes by row, forest and class. A row with a null or NaN feature lies in no box and gets none."""
+    ordered = [np.unique(column.to_numpy(zero_copy_only=False), return_inverse=True) for column in columns]
+    votes = np.zeros((len(columns[0]), len(forests), class_count), np.int32)
+    for number, blocks in enumerate(forests):
+        for place, tables in blocks:
+            holding = None
+            for (values, rows), (thresholds, bit_sets) in zip(ordered, tables):
+                boxes = bit_sets.take(np.searchsorted(thresholds, values)[rows], axis=0)
+                holding = boxes if holding is None else np.bitwise_and(holding, boxes, out=holding)
+            votes[:, number, place] += np.bitwise_count(holding).sum(axis=1, dtype=np.int32)
+    return votes
+
+
+def nested_lists(values: np.ndarray) -> pa.Array:
+    """An n-dimensional array as an Arrow array of nested lists."""
+    lists = pa.array(values.ravel())
+    for length in reversed(values.shape[1:]):
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, length, dtype=np.int32), lists)
+    return lists
+
+
+def _in_blocks(leaves: np.ndarray) -> list[np.ndarray]:
+    return [leaves[start : start + LEAVES_PER_BLOCK] for start in range(0, leaves.size, LEAVES_PER_BLOCK)]
+
+
+def _places(values: pa.ChunkedArray, among: Sequence) -> np.ndarray:
+    """Each value's position among the given ones, or -1."""
+    return pc.index_in(values, pa.array(among, values.type)).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _leaf_boxes(nodes: pa.Table, features: Sequence[str], class_ids: Sequence[int]) -> list[np.ndarray]:
+    """The class, exclusive lower bounds and inclusive upper bounds of every path that ends on a leaf."""
+    nodes = nodes.sort_by([("tree_index", "ascending"), ("node_id", "ascending")])
+    _, at, tree, sizes = np.unique_all(nodes["tree_index"].to_numpy())
+    ids = np.unique(nodes["node_id"].to_numpy())
+    own, *children = (tree * (ids.size + 1) + _places(nodes[name], ids) for name in ("node_id", "left_id", "right_id"))
+    left, right = (_places(pa.array(child), own) for child in children)
+    is_leaf = nodes["feature"].is_null().to_numpy()
+    feature, voted = _places(nodes["feature"], features), _places(nodes["class_id"], class_ids)
+    # No value is at most a missing threshold, so such a split sends everything right.
+    threshold = np.fmax(nodes["threshold"].to_numpy(), -np.inf)
+
+    low, high = (np.full((at.size, len(features)), bound) for bound in (-np.inf, np.inf))
+    leaves = []
+    # A path with more steps than its tree has nodes is caught in a loop.
+    for _ in range(sizes.max()):
+        ended, splits = is_leaf[at], feature[at] >= 0
+        leaves.append((voted[at[ended]], low[ended], high[ended]))
+        at, low, high = at[splits], low[splits], high[splits]
+        if not at.size:
+            break
+        tested, cut = feature[at, None] == np.arange(len(features)), threshold[at, None]
+        low = np.concatenate([low, np.where(tested, np.maximum(low, cut), low)])
+        high = np.concatenate([np.where(tested, np.minimum(high, cut), high), high])
+        at = np.concatenate([left[at], right[at]])
+        possible = (at >= 0) & (low < high).all(axis=1)
+        at, low, high = at[possible], low[possible], high[possible]
+    return [np.concatenate(part) for part in zip(*leaves)]
+
+
+def _bit_sets(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted thresholds, and for each count of thresholds below a value, the intervals that hold it as bits."""
+    thresholds, places = np.unique(np.concatenate([low, high]), return_inverse=True)
+    word, bit = np.divmod(np.tile(np.arange(low.size), 2), 64)
+    flips = np.zeros((thresholds.size + 1, word.max() + 1), np.uint64)
+    np.bitwise_xor.at(flips, (places + 1, word), np.uint64(1) << bit.astype(np.uint64))
+    return thresholds, np.bitwise_xor.accumulate(flips, axis=0)

@@ -21,16 +21,18 @@ def cluster_cells(cells: DataFrame, seed: int, cluster_count: int = 8) -> DataFr
     """Each complete cell's k-means cluster over standardised features, and its squared distance to the cluster mean."""
     cells, found = materialize_measured(
         cells,
-        size="count(*)",
         **{f"mean_{name}": f"nvl(avg({name}), 0)" for name in FEATURES},
         **{f"scale_{name}": f"IF(min({name}) < max({name}), 1 / stddev_pop({name}), 0)" for name in FEATURES},
     )
     scores = [f"({name} - {double(found[f'mean_{name}'])}) * {double(found[f'scale_{name}'])}" for name in FEATURES]
     standardised = cells.selectExpr("px", "py", f"array({', '.join(scores)}) AS scores")
-    if not found["size"]:
+    if not any(found[f"scale_{name}"] for name in FEATURES):
         return standardised.selectExpr("px", "py", "0 AS cluster_id", "0D AS squared_distance")
 
-    means = KMeans(k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+    # MLlib's other solver fails on fewer distinct cells than clusters.
+    means = KMeans(
+        k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_id"
+    )
     vectors = standardised.withColumn("features", array_to_vector(F.col("scores")))
     clustered = means.fit(vectors).transform(vectors)
     places = range(len(FEATURES))

@@ -13,6 +13,7 @@ WITH spelled AS (
     WHERE regexp_matches(wkt, '^\s*(multi)?polygon')
 )
 SELECT zone_id AS shape,
-    if(form = 'polygonP', '[' || body || ']', body)::JSON::STRUCT(lon DOUBLE, lat DOUBLE)[][][] AS geometry
+    if(form = 'polygonP', '[' || body || ']', body)::JSON
+        ::STRUCT(lon VARCHAR, lat VARCHAR)[][][]::STRUCT(lon DOUBLE, lat DOUBLE)[][][] AS geometry
 FROM reduced
 WHERE regexp_full_match(form, 'polygonP|multipolygon\(P(,P)*\)')

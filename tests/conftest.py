@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from landloom import Namespace
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
         # An awkward zone on purpose: no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -40,6 +41,20 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    namespace = Namespace(spark, str(tmp_path_factory.mktemp("odd")))
+    write_odd_tables(namespace)
+    return namespace.root
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    namespace = Namespace(spark, str(tmp_path_factory.mktemp("empty")))
+    write_empty_tables(namespace)
+    return namespace.root
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "source"))

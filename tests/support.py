@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landloom.queries.definitions import sql_definition
+from landloom.sources.namespace import constant_rows
 
 NAN, INF = math.nan, math.inf
 
@@ -43,6 +46,53 @@ def tuples(rows, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark, function, kind, values):
+    """What a column function makes of each of the values."""
+    rows = constant_rows(spark, [(value,) for value in values], f"given {kind}")
+    return rows.select(function("given")).toArrow().column(0).to_pylist()
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def flood(nodes, neighbours):
+    """The connected sets of nodes."""
+    left, groups = set(nodes), []
+    while left:
+        group = [left.pop()]
+        for node in group:
+            reached = left.intersection(neighbours(node))
+            left -= reached
+            group += reached
+        groups.append(set(group))
+    return groups
+
+
+def assert_quantile(estimate, values, quantile, slack):
+    """An estimate is within ``slack`` of a quantile in rank, or null if there are no values."""
+    if not values:
+        assert estimate is None
+        return
+    ordered, count = sorted(values), len(values)
+    lowest, highest = max(1, math.floor((quantile - slack) * count)), math.ceil((quantile + slack) * count) + 1
+    assert ordered[lowest - 1] <= estimate <= ordered[min(count, highest) - 1]
+
+
 def defined_result(query, data_dir):
     """What a query's SQL definition gives on a folder of tables."""
     with duckdb.connect() as database:

@@ -4,11 +4,16 @@ import pytest
 
 from landloom import queries
 from landloom.queries.definitions import has_definition
-from tests.support import assert_same_rows, defined_result
+from tests.support import assert_same_rows, defined_result, plan_of
 
 DEFINED = {name: query for name, query in queries.by_name().items() if has_definition(name)}
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(DEFINED[name](spark, sample_dir).toArrow(), defined_result(name, sample_dir))
+def test_query_matches_its_definition(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = DEFINED[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), defined_result(name, data_dir))
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan_of(result)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from landloom.functions.literals import double
 from landloom.settings import METRES_PER_DEGREE, Box
 
+EDGES = ("west", "south", "east", "north")
+
 # Square degrees at or below which a shape is taken to have no area.
 NEGLIGIBLE_AREA = 1e-16
 
@@ -115,6 +117,17 @@ def polygon_edges(geometry: str) -> Column:
                 struct(ring[i].lon AS x1, ring[i].lat AS y1, v.lon AS x2, v.lat AS y2)))))""")
 
 
+def encloses(edges: str, box: str) -> Column:
+    """True if the box's south-west corner is inside the geometry with these :func:`polygon_edges`.
+
+    A corner on an outline is judged as if it lay just east of it or, where the outline is level, just north.
+    """
+    passes_east = f"""
+        (e.y1 > {box}.south) != (e.y2 > {box}.south)
+        AND signum((e.x2 - e.x1) * ({box}.south - e.y1) - (e.y2 - e.y1) * ({box}.west - e.x1)) = signum(e.y2 - e.y1)"""
+    return F.expr(f"exists({edges}, sides -> size(filter(sides, e -> {passes_east})) % 2 = 1)")
+
+
 def meets_box(edges: str, box: str) -> Column:
     """True if the geometry with these :func:`polygon_edges` covers any point of the box, which may be one point.
 
@@ -123,13 +136,18 @@ def meets_box(edges: str, box: str) -> Column:
     """
     rises = f"(e.x2 - e.x1) * ({box}.south - e.y1), (e.x2 - e.x1) * ({box}.north - e.y1)"
     runs = f"(e.y2 - e.y1) * ({box}.west - e.x1), (e.y2 - e.y1) * ({box}.east - e.x1)"
-    side_touches = f"""
+    touches = f"""
         least(e.y1, e.y2) <= {box}.north AND greatest(e.y1, e.y2) >= {box}.south
         AND least(e.x1, e.x2) <= {box}.east AND greatest(e.x1, e.x2) >= {box}.west
         AND least({rises}) <= greatest({runs}) AND greatest({rises}) >= least({runs})"""
-    passes_east_of_corner = f"""
-        (e.y1 > {box}.south) != (e.y2 > {box}.south)
-        AND {box}.west - e.x1 < try_divide(({box}.south - e.y1) * (e.x2 - e.x1), e.y2 - e.y1)"""
+    return F.expr(f"exists({edges}, sides -> exists(sides, e -> {touches}))") | encloses(edges, box)
+
+
+def holds_a_side(box: str, extent: str) -> Column:
+    """True if the box holds a whole side of a geometry's extent, and so one of its vertices. The two must overlap.
+
+    This settles most cases of :func:`meets_box` without a look at the edges.
+    """
     return F.expr(f"""
-        exists({edges}, sides ->
-            exists(sides, e -> {side_touches}) OR size(filter(sides, e -> {passes_east_of_corner})) % 2 = 1)""")
+        int({extent}.west >= {box}.west) + int({extent}.east <= {box}.east)
+        + int({extent}.south >= {box}.south) + int({extent}.north <= {box}.north) >= 3""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import EDGES
 from landloom.functions.literals import double
 from landloom.settings import CellRange, Grid
 
@@ -48,7 +49,7 @@ def cells_of_box(box: str, grid: Grid, clip: CellRange) -> dict[str, Column]:
     A minimum above its maximum means that there are none.
     """
     size = double(grid.cell_degrees)
-    west, south, east, north = (f"least(greatest({box}.{e}, -360), 360)" for e in ("west", "south", "east", "north"))
+    west, south, east, north = (f"least(greatest({box}.{edge}, -360), 360)" for edge in EDGES)
     left, right = (f"floor(({lon} - {double(grid.west)}) / {size})" for lon in (west, east))
     top, bottom = (f"floor(({double(grid.north)} - {lat}) / {size})" for lat in (north, south))
     return {

@@ -1,12 +1,17 @@
-"""Putting the corners of grid-aligned outlines in order."""
+"""Putting the vertices of one outline in order."""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+Vertex = tuple[float, float]
+
 
 def trace_rings(outlines: pa.Array) -> pa.Array:
     """Turn each list of turning corners into closed rings: the shell anticlockwise, then the holes clockwise.
@@ -43,6 +48,49 @@ def trace_rings(outlines: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(outline_ends, pa.ListArray.from_arrays(ring_ends, vertices))
 
 
+def chain_rings(outlines: pa.Array) -> pa.Array:
+    """Turn each list of edges ``[x1, y1, x2, y2]``, which have their area on the left, into simple closed rings."""
+    return pa.array([[_described(ring) for ring in _simple_rings(edges)] for edges in outlines.to_pylist()])
+
+
+def _simple_rings(edges: list[list[float]]) -> Iterator[list[Vertex]]:
+    """Walk along the area by taking the leftmost way on, and cut off a ring whenever a vertex comes up again."""
+    unwalked = {((x1, y1), (x2, y2)) for x1, y1, x2, y2 in edges}
+    exits = defaultdict(list)
+    for start, end in unwalked:
+        exits[start].append(end)
+    for edge in sorted(unwalked):
+        path = {edge[0]: None}
+        while edge in unwalked:
+            unwalked.remove(edge)
+            before, here = edge
+            if here in path:
+                ring = [path.popitem()[0]]
+                while ring[-1] != here:
+                    ring.append(path.popitem()[0])
+                yield ring[::-1]
+            path[here] = None
+            edge = here, max((_left_turn(before, here, after), after) for after in exits[here])[1]
+
+
+def _left_turn(before: Vertex, here: Vertex, after: Vertex) -> float:
+    in_x, in_y, out_x, out_y = here[0] - before[0], here[1] - before[1], after[0] - here[0], after[1] - here[1]
+    return math.atan2(in_x * out_y - in_y * out_x, in_x * out_x + in_y * out_y)
+
+
+def _described(ring: list[Vertex]) -> dict:
+    """A ring's signed area, and its vertices from the least one on, less those within a level or upright stretch."""
+    kept = [
+        here
+        for before, here, after in zip(ring[-1:] + ring, ring, ring[1:] + ring[:1])
+        if not (before[0] == here[0] == after[0] or before[1] == here[1] == after[1])
+    ]
+    first = kept.index(min(kept))
+    closed, (x0, y0) = kept[first:] + kept[: first + 1], kept[first]
+    area = sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in pairwise(closed)) / 2
+    return {"area": area, "ring": [{"lon": x, "lat": y} for x, y in closed]}
+
+
 def _partners(order: np.ndarray) -> list[int]:
     partner = np.empty_like(order)
     partner[order[0::2]], partner[order[1::2]] = order[1::2], order[0::2]

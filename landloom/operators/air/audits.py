@@ -10,6 +10,7 @@ from landloom.functions.times import hours_between, utc_day
 from landloom.operators.air.history import BY_STATION, IDENTIFIED
 from landloom.operators.air.latest import LOCATED, STATION
 from landloom.operators.relational import look_up, summarize
+from landloom.sources.scratch import materialize
 
 # What is wrong with a single row. NaN counts as beyond any limit.
 ROW_FAULTS = {
@@ -24,25 +25,25 @@ ROW_FAULTS = {
 
 def faults_by_source(readings: DataFrame) -> DataFrame:
     """Per reporting network: repeated rows, rows with each fault, and moments that have conflicting values."""
+    valued = readings.withColumn("finite_value", F.when(finite("value"), F.col("value")))
+    faults = {name: f"count_if({fault})" for name, fault in ROW_FAULTS.items()}
+    sources = summarize(valued, ["source_name"], row_count="count(*)", **faults)
+    return look_up(sources, _repeats_and_conflicts(valued), ["source_name"], "left").selectExpr(
+        "source_name", "row_count", "nvl(repeats, 0) AS repeated_count", *faults, "nvl(conflicts, 0) AS conflict_count"
+    )
+
+
+def _repeats_and_conflicts(readings: DataFrame) -> DataFrame:
+    """Both need several rows of one moment. Counting hashes finds the few such rows, and only they are compared."""
     moment = ["country", "location", "pollutant", "timestamp"]
-    distinct = summarize(readings, readings.columns, copies="count(*)")
-    counts = {
-        "row_count": "sum(copies)",
-        "repeated_count": "sum(copies - 1)",
-        **{name: f"sum(IF({fault}, copies, 0))" for name, fault in ROW_FAULTS.items()},
-    }
+    hashed = readings.withColumn("moment", F.xxhash64("source_name", *moment))
+    shared = materialize(summarize(hashed, ["moment"], size="count(*)").where("size > 1").select("moment"))
+    distinct = summarize(hashed.join(shared, "moment", "semi"), readings.columns, copies="count(*)")
     moments = summarize(
-        distinct.withColumn("finite_value", F.when(finite("value"), F.col("value"))),
-        ["source_name", *moment],
-        **counts,
-        differs="min(finite_value) < max(finite_value)",
-    )
-    return summarize(
-        moments.withColumn("identified", present(*moment)),
-        ["source_name"],
-        **{name: f"sum({name})" for name in counts},
-        conflict_count="count_if(identified AND differs)",
+        distinct, ["source_name", *moment], repeats="sum(copies - 1)", differs="min(finite_value) < max(finite_value)"
     )
+    conflicts = F.count_if(present(*moment) & F.col("differs"))
+    return summarize(moments, ["source_name"], repeats="sum(repeats)", conflicts=conflicts)
 
 
 def site_history(readings: DataFrame) -> DataFrame:

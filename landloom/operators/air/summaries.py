@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from landloom.functions.literals import text
 from landloom.functions.pm25 import BANDS, band_rank
+from landloom.functions.sketches import quantile_sketch, sketched_quantile
 from landloom.functions.times import utc_day
 from landloom.operators.air.history import IDENTIFIED
 from landloom.operators.air.latest import MEASURED
 from landloom.operators.relational import summarize
 
-# Quantiles are off by at most a thousandth of the rows in rank.
-QUANTILE_ACCURACY = 1000
 # 2^14 registers count distinct values with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -31,12 +30,8 @@ def band_shares(readings: DataFrame) -> DataFrame:
 def pollutant_quantiles(readings: DataFrame) -> DataFrame:
     """The estimated median, 90th and 98th percentile of each pollutant and unit in each country."""
     keys = ["country", "pollutant", "unit"]
-    return summarize(
-        readings.where(MEASURED),
-        keys,
-        reading_count="count(*)",
-        quantiles=f"percentile_approx(value, array(0.5, 0.9, 0.98), {QUANTILE_ACCURACY})",
-    ).selectExpr(*keys, "reading_count", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p98")
+    sketches = summarize(readings.where(MEASURED), keys, reading_count="count(*)", sketch=quantile_sketch("value"))
+    return sketches.withColumns({f"p{p}": sketched_quantile("sketch", p / 100) for p in (50, 90, 98)}).drop("sketch")
 
 
 def active_stations(readings: DataFrame) -> DataFrame:

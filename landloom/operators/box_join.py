@@ -8,13 +8,14 @@ box is copied more than a fixed number of times, and small boxes are only ever c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.concurrency import concurrently
-from landloom.functions.geometry import boxes_overlap
+from landloom.functions.geometry import EDGES, boxes_overlap
 from landloom.functions.literals import double
 from landloom.sources.scratch import materialize_measured
 
@@ -22,64 +23,95 @@ LEVEL_RATIO = 8
 CELLS_PER_SIDE = 4
 # A coarse cell can hold a whole country's guests, so they are salted: twice as widely on each level, up to this.
 MAX_SALTS = 16
+# The right side is broadcast if it is counted to have at most this many copies; otherwise both sides are shuffled.
+MAX_BROADCAST_COPIES = 300_000
+# Edges further out than this many of the finest cells are filed at that distance.
+_MAX_CELL = 2**40
+
+
+@dataclass(frozen=True)
+class BoxIndex:
+    """Rows stored with the home level of their box, and what was counted while storing them."""
+
+    rows: DataFrame
+    box: str
+    cell_size: float
+    levels: list[int]
+    row_count: int
+    host_copies: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, box: str, cell_size: float) -> BoxIndex:
+        """Index finite, ordered boxes. ``cell_size``, that of the finest grid, is best near their typical size."""
+        west, south, east, north = _edges_in_cells(box, cell_size)
+        across = f"greatest({east} - {west}, {north} - {south})"
+        home = f"int(ceil(log({LEVEL_RATIO}, greatest({across} / {CELLS_PER_SIDE}, 1))))"
+        stored, found = materialize_measured(
+            rows.selectExpr("*", f"{home} AS _home", f"float({across}) AS _across"),
+            levels="collect_set(_home)",
+            row_count="count(*)",
+            host_copies=f"nvl(ceil(sum(pow(_across / pow({LEVEL_RATIO}, _home) + 2, 2) * {_salts('_home')})), 0)",
+        )
+        return cls(stored.drop("_across"), box, cell_size, **found)
+
+    def prefixed(self, prefix: str) -> BoxIndex:
+        """The same index with a prefix on its columns' names, for joining it with itself."""
+        names = {name: prefix + name for name in self.rows.columns if name != "_home"}
+        return replace(self, rows=self.rows.withColumnsRenamed(names), box=prefix + self.box)
+
+    def join(self, right: BoxIndex, on: Sequence[str] = ()) -> DataFrame:
+        """Every pair of rows whose boxes share a point and whose ``on`` columns are equal, once.
+
+        The indexes must have the same cell size. Rows of unbounded width, such as outlines, belong on the left.
+        """
+        # A box of a finer level lies in at most four cells.
+        right_copies = right.host_copies + 4 * right.row_count * len(self.levels)
+        strategy = "broadcast" if right_copies <= MAX_BROADCAST_COPIES else "merge"
+        meeting = ["_x", "_y", "_level", "_left_hosts", "_salt"]
+        # A pair can share several cells. It counts in the south-western one, where one of the two begins on each axis.
+        counts_here = F.expr("(_left_dx = 0 OR _right_dx = 0) AND (_left_dy = 0 OR _right_dy = 0)")
+        return (
+            self._in_cells("left", right.levels)
+            .join(right._in_cells("right", self.levels).hint(strategy), [*meeting, *on])
+            .where(counts_here & boxes_overlap(self.box, right.box))
+            .drop(*meeting, "_left_dx", "_left_dy", "_right_dx", "_right_dy")
+        )
 
-_WORLD = {"west": 180, "south": 90, "east": 180, "north": 90}
+    def _in_cells(self, side: str, other_levels: Sequence[int]) -> DataFrame:
+        """Each row in its cells as a host, and as a guest on the coarser levels where the other side has hosts."""
+        is_left = side == "left"
+        roles = ["struct(_home AS _level, true AS _hosts)"]
+        roles += [f"struct({level} AS _level, false AS _hosts)" for level in other_levels]
+        # Between two boxes of one level, the right one is the host.
+        rank = "_home - 0.5D" if is_left else "_home + 0.5D"
+        west, south, east, north = (f"floor({edge} / _scale)" for edge in _edges_in_cells(self.box, self.cell_size))
+        salts = _salts("_level")
+        return (
+            self.rows.selectExpr("*", f"inline(array({', '.join(roles)}))")
+            .where(f"IF(_hosts, {rank} > {min(other_levels, default=0)}, {rank} < _level)")
+            .selectExpr("*", f"pow({LEVEL_RATIO}, _level) AS _scale")
+            .selectExpr("*", f"posexplode(sequence({west}, {east})) AS (_{side}_dx, _x)")
+            .selectExpr("*", f"posexplode(sequence({south}, {north})) AS (_{side}_dy, _y)")
+            .selectExpr(
+                "* EXCEPT (_home, _hosts, _scale)",
+                f"_hosts = {is_left} AS _left_hosts",
+                f"explode(IF(_hosts, sequence(0, {salts} - 1), array(pmod(hash({self.box}), {salts})))) AS _salt",
+            )
+        )
 
 
 def join_overlapping(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, cell_degrees: float, on: Sequence[str] = ()
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str, cell_size: float, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Every pair of rows whose boxes share a point and whose ``on`` columns are equal, once.
-
-    Boxes must be finite and in order. ``cell_degrees``, the size of the finest grid, affects only speed; it is best
-    near the typical size of the larger side's boxes.
-    """
-    (left, left_levels), (right, right_levels) = concurrently(
-        left.sparkSession,
-        [partial(_with_home_level, rows, box, cell_degrees) for rows, box in ((left, left_box), (right, right_box))],
-    )
-    left_cells = _in_cells(left, left_box, cell_degrees, right_levels, side="left")
-    right_cells = _in_cells(right, right_box, cell_degrees, left_levels, side="right")
-    meeting = ["_level", "_left_hosts", "_x", "_y", "_salt"]
-    # A pair can share several cells. It counts in the south-western one, where one of the two begins on each axis.
-    counts_here = F.expr("(_left_dx = 0 OR _right_dx = 0) AND (_left_dy = 0 OR _right_dy = 0)")
-    return (
-        left_cells.join(right_cells, [*meeting, *on])
-        .where(counts_here & boxes_overlap(left_box, right_box))
-        .drop(*meeting, "_left_dx", "_left_dy", "_right_dx", "_right_dy")
-    )
-
-
-def _edges(box: str) -> list[str]:
-    return [f"least(greatest({box}.{edge}, -{limit}), {limit})" for edge, limit in _WORLD.items()]
-
-
-def _with_home_level(rows: DataFrame, box: str, cell_degrees: float) -> tuple[DataFrame, list[int]]:
-    west, south, east, north = _edges(box)
-    extent = f"greatest({east} - {west}, {north} - {south}) / {double(CELLS_PER_SIDE * cell_degrees)}"
-    levelled = rows.selectExpr("*", f"int(ceil(log({LEVEL_RATIO}, greatest({extent}, 1)))) AS _home")
-    stored, found = materialize_measured(levelled, levels="collect_set(_home)")
-    return stored, sorted(found["levels"])
-
-
-def _in_cells(rows: DataFrame, box: str, cell_degrees: float, other_levels: Sequence[int], side: str) -> DataFrame:
-    """Each row in its cells as a host, and as a guest on the coarser levels where the other side has hosts."""
-    is_left = side == "left"
-    roles = ["struct(_home AS _level, true AS _hosts)"]
-    roles += [f"struct({level} AS _level, false AS _hosts)" for level in other_levels]
-    size = f"({double(cell_degrees)} * pow({LEVEL_RATIO}, _level))"
-    west, south, east, north = (f"floor({edge} / {size})" for edge in _edges(box))
-    salts = f"least(shiftleft(1, _level), {MAX_SALTS})"
-    return (
-        rows.selectExpr("*", f"inline(array({', '.join(roles)}))")
-        # Between two boxes of one level, the right one is the host.
-        .where(f"_hosts OR _level {'>=' if is_left else '>'} _home")
-        .selectExpr("*", f"posexplode(sequence({west}, {east})) AS (_{side}_dx, _x)")
-        .selectExpr("*", f"posexplode(sequence({south}, {north})) AS (_{side}_dy, _y)")
-        .selectExpr(
-            "*",
-            f"_hosts = {is_left} AS _left_hosts",
-            f"explode(IF(_hosts, sequence(0, {salts} - 1), array(pmod(hash({box}), {salts})))) AS _salt",
-        )
-        .drop("_home", "_hosts")
-    )
+    """Index two tables side by side, and :meth:`BoxIndex.join` them."""
+    builds = [partial(BoxIndex.build, rows, box, cell_size) for rows, box in ((left, left_box), (right, right_box))]
+    left_index, right_index = concurrently(left.sparkSession, builds)
+    return left_index.join(right_index, on)
+
+
+def _edges_in_cells(box: str, cell_size: float) -> list[str]:
+    return [f"least(greatest({box}.{edge} / {double(cell_size)}, -{_MAX_CELL}), {_MAX_CELL})" for edge in EDGES]
+
+
+def _salts(level: str) -> str:
+    return f"least(shiftleft(1, {level}), {MAX_SALTS})"

@@ -10,7 +10,7 @@ from landloom.functions.literals import double
 from landloom.functions.numeric import finite
 from landloom.functions.spectral import FEATURES, indices
 from landloom.functions.sphere import on_globe
-from landloom.operators.medians import large_group_median
+from landloom.operators.medians import large_group_medians
 from landloom.operators.relational import summarize
 from landloom.settings import LandUseSettings
 
@@ -57,15 +57,8 @@ def split_counts(samples: DataFrame) -> DataFrame:
 
 def spectral_profiles(samples: DataFrame) -> DataFrame:
     """The distribution of each feature within each class, with its exact median."""
-    profiles = large_group_median(
-        samples.unpivot("class_id", list(FEATURES), "feature", "value"),
-        ["class_id", "feature"],
-        "value",
-        largest_group=samples.count(),
-        sample_count="count(*)",
-        mean_value="avg(value)",
-        std_value="stddev_samp(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-    )
-    return profiles.selectExpr("* EXCEPT (max_value)", "max_value")
+    statistics = {f"{it}_{name}": f"{it}({name})" for name in FEATURES for it in ("avg", "stddev_samp", "min", "max")}
+    classes = large_group_medians(samples, ["class_id"], FEATURES, size="count(*)", **statistics)
+    rows = ", ".join(f"'{name}', size, avg_{name}, stddev_samp_{name}, min_{name}, {name}, max_{name}" for name in FEATURES)
+    columns = "feature, sample_count, mean_value, std_value, min_value, median_value, max_value"
+    return classes.selectExpr("class_id", f"stack({len(FEATURES)}, {rows}) AS ({columns})")

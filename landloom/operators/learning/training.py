@@ -21,6 +21,8 @@ from landloom.sources import scratch
 # Each tree sees half of the rows, and each split three of the ten features.
 BAG_FRACTION = 0.5
 FEATURES_PER_SPLIT = 3
+# A leaf holds at least this share of its tree's rows. Smaller ones fit only wrong labels, and trees stay bounded.
+MIN_LEAF_FRACTION = 0.001
 
 # The layout of the training rows follows from their number alone, never from the cluster, as it decides the trees.
 MIN_PARTITIONS = 8
@@ -47,6 +49,7 @@ def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestCla
         maxDepth=settings.max_depth,
         seed=settings.seed,
         subsamplingRate=BAG_FRACTION,
+        minWeightFractionPerNode=MIN_LEAF_FRACTION,
         featureSubsetStrategy=str(FEATURES_PER_SPLIT),
     ).fit(laid_out)
 

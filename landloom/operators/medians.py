@@ -26,20 +26,19 @@ def small_group_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[s
     return summarize(rows.repartition(keys[0]), keys, **aggregates, **ordered).selectExpr(*keys, *aggregates, *middles)
 
 
-def large_group_median(
-    rows: DataFrame, keys: Sequence[str], value: str, largest_group: int, **aggregates: str
-) -> DataFrame:
-    """The exact ``median_<value>`` of finite values, and any further aggregates, for groups of any size.
-
-    Two passes, after Munro and Paterson (1980). A quantile sketch first brackets each median. Moving the values
-    outside the bracket onto its ends leaves the median as it is, and leaves only about the square root of
-    ``largest_group`` distinct values for the exact aggregate to hold.
+def large_group_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], **aggregates: str) -> DataFrame:
+    """Like :func:`small_group_medians`, for finite values in groups of any size.
+
+    Two passes, after Munro and Paterson (1980). A quantile sketch with a guaranteed error first brackets each median.
+    Moving the values outside the bracket onto its ends leaves the median as it is, and leaves only about the square
+    root of the row count in distinct values for the exact aggregate to hold.
     """
-    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(largest_group))
+    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(rows.count()))
     ends = f"array({double(0.5 - 3 / accuracy)}, {double(0.5 + 3 / accuracy)})"
-    sketched = f"percentile_approx({value}, {ends}, {accuracy})"
-    brackets = summarize(
-        rows, keys, _bracket=f"IF(count({value}) > {accuracy}, {sketched}, array(min({value}), max({value})))"
-    )
-    median = f"median(least(greatest({value}, _bracket[0]), _bracket[1])) FILTER (WHERE {value} IS NOT NULL)"
-    return summarize(look_up(rows, materialize(brackets), keys), keys, **aggregates, **{f"median_{value}": median})
+    brackets = {
+        f"_{v}": f"IF(count({v}) > {accuracy}, percentile_approx({v}, {ends}, {accuracy}), array(min({v}), max({v})))"
+        for v in values
+    }
+    medians = {v: f"median(CASE WHEN {v} < _{v}[0] THEN _{v}[0] WHEN {v} > _{v}[1] THEN _{v}[1] ELSE {v} END)" for v in values}
+    bracketed = look_up(rows, materialize(summarize(rows, keys, **brackets)), keys)
+    return summarize(bracketed, keys, **aggregates, **medians)

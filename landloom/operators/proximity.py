@@ -43,7 +43,8 @@ def join_within(places: DataFrame, place: str, sites: DataFrame, site: str, km:
     side = chord(km)
     homes = _in_cube(places, place, side).selectExpr("*", f"pmod(hash({place}), {SALTS}) AS _salt")
     reaches = _in_reach(sites, site, side, km).selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return homes.join(reaches, [*CUBE, "_salt"]).where(within_km(place, site, km)).drop(*CUBE, "_salt")
+    # The optimizer's size estimate does not see the copies, so it is kept from broadcasting them.
+    return homes.join(reaches.hint("merge"), [*CUBE, "_salt"]).where(within_km(place, site, km)).drop(*CUBE, "_salt")
 
 
 def nearest_site(places: DataFrame, place: str, sites: DataFrame, site: str, km: float, tiebreak: str) -> DataFrame:
@@ -141,7 +142,7 @@ def _cube_links(points: DataFrame, km: float) -> DataFrame:
     for axis in CUBE:
         around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - 2, {axis} + 2))"))
     neighbours = (
-        around.join(cubes.withColumnRenamed("node", "b"), CUBE)
+        around.join(cubes.withColumnRenamed("node", "b").hint("merge"), CUBE)
         .where("a < b")
         .select("a", "b", "block", "extent", within_km("a_probe", "probe", km).alias("linked"))
     )

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 from landloom.functions.grid import in_range
 from landloom.functions.literals import double
+from landloom.functions.sketches import quantile_sketch, sketched_quantile
 from landloom.functions.spectral import BANDS, CIRRUS_BIT, CLOUD_BIT, indices, is_clear, reflectances
 from landloom.operators.relational import summarize
 from landloom.settings import LandUseSettings
 
-# Stretch limits are off by at most a thousandth of a scene's pixels in rank.
-STRETCH_ACCURACY = 1000
-
 
 def scene_tests(settings: LandUseSettings) -> dict[str, str]:
     """The conditions that a usable scene meets, by name."""
@@ -73,17 +71,18 @@ def screen_scenes(scenes: DataFrame, pixels: DataFrame, settings: LandUseSetting
 
 def stretch_limits(pixels: DataFrame, low: float = 0.02, high: float = 0.98) -> DataFrame:
     """Two estimated quantiles of each band's clear values in each scene, from sketches of fixed size."""
-    quantiles = f"array({double(low)}, {double(high)})"
-    bands = ", ".join(
-        f"struct('{band}' AS band, count({band}) AS value_count,"
-        f" percentile_approx(double({band}), {quantiles}, {STRETCH_ACCURACY}) AS limits)"
-        for band in BANDS
+    sketches = summarize(
+        pixels.where(is_clear("qa60")),
+        ["scene_id"],
+        **{f"{band}_count": f"count({band})" for band in BANDS},
+        **{f"{band}_sketch": quantile_sketch(band) for band in BANDS},
     )
+    bands = ", ".join(f"'{band}', {band}_count, {band}_sketch" for band in BANDS)
     return (
-        summarize(pixels.where(is_clear("qa60")), ["scene_id"], bands=f"array({bands})")
-        .selectExpr("scene_id", "inline(bands)")
+        sketches.selectExpr("scene_id", f"stack({len(BANDS)}, {bands}) AS (band, value_count, sketch)")
         .where("value_count > 0")
-        .selectExpr("scene_id", "band", "value_count", "limits[0] AS low_dn", "limits[1] AS high_dn")
+        .withColumns({"low_dn": sketched_quantile("sketch", low), "high_dn": sketched_quantile("sketch", high)})
+        .drop("sketch")
     )
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 SHORTLIST_LANES = 256
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Group by the keys and compute the named SQL aggregates. Without keys there is always exactly one row."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str | Column) -> DataFrame:
+    """Group by the keys and compute the named aggregates, given as SQL or columns. Without keys there is one row."""
+    named = [F.expr(f"{it} AS {name}") if isinstance(it, str) else it.alias(name) for name, it in aggregates.items()]
+    return rows.groupBy(*keys).agg(*named)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
@@ -21,7 +22,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank:
 
     Spark applies the limit in every task before the shuffle, so a hot group sends only ``limit`` rows per task.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}")
+    # The sort compares by the first key's leading bytes before it looks at rows, and a hash makes the most of those.
+    groups = ", ".join(keys if len(keys) == 1 else [f"xxhash64({', '.join(keys)})", *keys])
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {groups} ORDER BY {order}) AS {rank}")
     return numbered.where(f"{rank} <= {limit:d}")
 
 
@@ -41,18 +44,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join rows to a table with few rows per key, where a null key matches a null key.
 
     Meant for joining an aggregate back to its rows. Joined on its grouping columns, the aggregate would keep its
-    partitioning, and adaptive execution cannot split a hot key of such a join. Joined on a struct of them, it can.
+    partitioning, and adaptive execution cannot split a hot key of such a join. Joined on a struct of them, it can. A
+    leading hash lets the join sort by a number.
     """
-    key = f"struct({', '.join(keys)}) AS _key"
-    return rows.selectExpr("*", key).join(table.selectExpr("*", key).drop(*keys), "_key", how).drop("_key")
+    key = [f"xxhash64({', '.join(keys)}) AS _hash", f"struct({', '.join(keys)}) AS _key"]
+    joined = rows.selectExpr("*", *key).join(table.selectExpr("*", *key).drop(*keys), ["_hash", "_key"], how)
+    return joined.drop("_hash", "_key")
 
 
-def with_fields_of(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct expression as columns, evaluating it once per row.
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, evaluating each exactly once per row and at this point of the plan.
 
-    The optimizer copies a projected expression into every filter on it, but does not reach through a generator.
+    The optimizer copies a projected expression into every filter on it, and from there into join conditions, where an
+    array function would cost the join its generated code. It does not reach through a generator.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
 def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:

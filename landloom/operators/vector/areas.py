@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import geometry
+from landloom.functions.geometry import EDGES
 from landloom.functions.numeric import finite
 from landloom.functions.wkt import polygon_to_wkt
 from landloom.operators.box_join import join_overlapping
-from landloom.operators.relational import look_up, summarize, top_rows
+from landloom.operators.relational import look_up, summarize, top_rows, with_computed
 from landloom.operators.vector.labels import DRAW_ORDER, as_drawable_points
-
-EDGES = ("west", "south", "east", "north")
+from landloom.operators.vector.polygons import as_outlines
 
 # About 220 m: the size of a typical study area.
 AREA_DEGREES = 2.0**-9
@@ -63,12 +63,11 @@ def draw_points_per_area(polygons: DataFrame, areas: DataFrame, quota: int, seed
 
 def _meetings(polygons: DataFrame, areas: DataFrame) -> DataFrame:
     """Every pair of a polygon and a distinct box that it truly meets."""
-    outlines = polygons.withColumns(
-        {"extent": geometry.bounds("geometry"), "edges": geometry.polygon_edges("geometry")}
-    ).drop("geometry")
-    return (
-        join_overlapping(outlines, "extent", areas.select("box").distinct(), "box", AREA_DEGREES)
-        .withColumn("wholly_inside", geometry.box_within("extent", "box"))
-        .where(F.col("wholly_inside") | geometry.meets_box("edges", "box"))
-        .drop("extent", "edges")
-    )
+    near = join_overlapping(as_outlines(polygons), "extent", areas.select("box").distinct(), "box", AREA_DEGREES)
+    # Edges are looked at, and so copied out of the join, only where the extent leaves doubt.
+    screened = with_computed(
+        near,
+        wholly_inside=geometry.box_within("extent", "box"),
+        doubtful_edges=F.when(~geometry.holds_a_side("box", "extent"), F.col("edges")),
+    ).drop("extent", "edges")
+    return screened.where(F.isnull("doubtful_edges") | geometry.meets_box("doubtful_edges", "box")).drop("doubtful_edges")

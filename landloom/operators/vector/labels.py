@@ -16,17 +16,15 @@ from landloom.functions.land_classes import (
     is_class,
 )
 from landloom.functions.numeric import finite
-from landloom.operators.box_join import join_overlapping
-from landloom.operators.relational import summarize, top_rows_of_large_groups
-from landloom.operators.vector.polygons import meeting_box, with_centroid
+from landloom.operators.relational import summarize, top_rows_of_large_groups, with_computed
+from landloom.operators.vector.polygons import as_outlines, meeting_box, with_centroid
+from landloom.operators.vector.slabs import join_to_slabs
 from landloom.settings import Box
 
 DRAW_ORDER = "draw, lon, lat"
 
 # About 27 m: the size of a building.
 BUILDING_DEGREES = 2.0**-12
-# A polygon is cut into slabs once it has more vertices than this.
-VERTICES_PER_SLAB = 32
 
 
 def label_candidates(polygons: DataFrame, aoi: Box) -> DataFrame:
@@ -100,33 +98,9 @@ def conflicting_labels(polygons: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("other_class_id", F.explode(F.array_remove(all_class_ids(), F.col("class_id"))))
     )
-    others = _slabs(named.distinct()).selectExpr(
-        "feature_id AS other_feature_id", "class_id AS other_class_id", "slab", "edges"
-    )
-    return (
-        join_overlapping(centroids, "point", others, "slab", BUILDING_DEGREES, on=["other_class_id"])
-        .where(geometry.meets_box("edges", "point"))
-        .select("feature_id", "class_id", "other_feature_id", "other_class_id")
-        .distinct()
-    )
-
-
-def _slabs(polygons: DataFrame) -> DataFrame:
-    """Cut intricate polygons into east-west slabs with their own edges, so a point is tested against few of them."""
-
-    def level(number: str) -> str:
-        return f"IF({number} = slabs, extent.north, extent.south + (extent.north - extent.south) * ({number}) / slabs)"
-
-    in_slab = "greatest(e.y1, e.y2) >= slab.south AND least(e.y1, e.y2) <= slab.north"
-    return (
-        polygons.withColumns(
-            {
-                "extent": geometry.bounds("geometry"),
-                "edges": geometry.polygon_edges("geometry"),
-                "slabs": F.ceil(F.sqrt(geometry.vertex_count("geometry") / VERTICES_PER_SLAB)),
-            }
-        )
-        .selectExpr("*", "explode(sequence(1, slabs)) AS number")
-        .withColumn("slab", geometry.make_box("extent.west", level("number - 1"), "extent.east", level("number")))
-        .withColumn("edges", F.expr(f"transform(edges, sides -> filter(sides, e -> {in_slab}))"))
+    others = as_outlines(named.distinct()).withColumnsRenamed(
+        {"feature_id": "other_feature_id", "class_id": "other_class_id"}
     )
+    near = join_to_slabs(centroids, others, BUILDING_DEGREES, on=["other_class_id"])
+    covered = with_computed(near, covered=geometry.meets_box("edges", "point")).where("covered")
+    return covered.select("feature_id", "class_id", "other_feature_id", "other_class_id").distinct()

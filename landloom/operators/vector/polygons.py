@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landloom.functions import geometry
 from landloom.functions.land_classes import TAG_KEYS, class_from_tags, tag_value
-from landloom.operators.relational import with_fields_of
+from landloom.operators.relational import with_computed
 from landloom.settings import Box
 
 TAG_COLUMNS = [f"{key}_tag" for key in TAG_KEYS]
@@ -44,11 +43,17 @@ def meeting_box(polygons: DataFrame, box: Box) -> DataFrame:
         .withColumns(
             {"wholly_inside": geometry.box_within("extent", "box"), "edges": geometry.polygon_edges("geometry")}
         )
-        .where(F.col("wholly_inside") | geometry.meets_box("edges", "box"))
+        .where(geometry.holds_a_side("box", "extent") | geometry.meets_box("edges", "box"))
         .drop("box", "extent", "edges")
     )
 
 
+def as_outlines(polygons: DataFrame) -> DataFrame:
+    """Replace a well-formed ``geometry`` by what spatial joins need: its ``extent`` and its ``edges``."""
+    measured = {"extent": geometry.bounds("geometry"), "edges": geometry.polygon_edges("geometry")}
+    return polygons.withColumns(measured).drop("geometry")
+
+
 def with_centroid(polygons: DataFrame) -> DataFrame:
     """Add the ``lon``, ``lat`` and ``area_m2`` of well-formed polygons."""
-    return with_fields_of(polygons, geometry.centroid("geometry"))
+    return with_computed(polygons, centre=geometry.centroid("geometry")).selectExpr("* EXCEPT (centre)", "centre.*")

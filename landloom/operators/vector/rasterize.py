@@ -9,12 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landloom.functions import geometry, grid
 from landloom.functions.grid import WORD_CELLS, WORD_SHIFT
 from landloom.functions.land_classes import CLASS_IDS
-from landloom.operators.relational import spread_evenly, summarize, with_fields_of
+from landloom.operators.relational import spread_evenly, summarize, with_computed
 from landloom.settings import LandUseSettings
 
 # Large polygons are shared out among tasks in stripes of this many grid rows.
@@ -23,16 +22,15 @@ STRIPE_ROWS = 32
 
 def covered_masks(shapes: DataFrame, keys: Sequence[str], settings: LandUseSettings) -> DataFrame:
     """The cells of the area of interest that each well-formed ``geometry`` covers, as ``(*keys, py, word, mask)``."""
-    crossings = F.struct(grid.row_crossings("edges", "py", settings.grid).alias("crossings"))
     rows = _stripes(shapes, keys, settings).selectExpr("*", "explode(sequence(top_py, bottom_py)) AS py")
     first, last = "greatest(array_min(flatten(crossings)), min_px)", "least(array_max(flatten(crossings)) - 1, max_px)"
     words = (
-        with_fields_of(rows, crossings)
+        with_computed(rows, crossings=grid.row_crossings("edges", "py", settings.grid))
         .where(f"size(flatten(crossings)) > 0 AND {first} <= {last}")
         .selectExpr("*", f"explode(sequence({first} >> {WORD_SHIFT}, {last} >> {WORD_SHIFT})) AS word")
     )
     mask = grid.even_odd_mask("word", "crossings").bitwiseAND(grid.span_mask("word", "min_px", "max_px"))
-    return with_fields_of(words, F.struct(mask.alias("mask"))).where("mask != 0").select(*keys, "py", "word", "mask")
+    return with_computed(words, mask=mask).where("mask != 0").select(*keys, "py", "word", "mask")
 
 
 def label_runs(polygons: DataFrame, settings: LandUseSettings) -> DataFrame:
@@ -74,7 +72,7 @@ def label_cells(polygons: DataFrame, settings: LandUseSettings) -> DataFrame:
 def _stripes(shapes: DataFrame, keys: Sequence[str], settings: LandUseSettings) -> DataFrame:
     """Each shape's stripes within the area of interest: their range of cells, and the edges that reach into them."""
     stripes = (
-        with_fields_of(shapes, F.struct(geometry.bounds("geometry").alias("extent")))
+        with_computed(shapes, extent=geometry.bounds("geometry"))
         .withColumns(grid.cells_of_box("extent", settings.grid, settings.cells))
         .where("min_px <= max_px AND min_py <= max_py")
         .withColumn("edges", geometry.polygon_edges("geometry"))

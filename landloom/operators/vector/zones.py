@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from landloom.functions import geometry
 from landloom.functions.wkt import geometry_from_wkt
-from landloom.operators.relational import with_fields_of
+from landloom.operators.relational import with_computed
 
 
 def parse_outlines(zones: DataFrame) -> DataFrame:
     """Replace ``wkt`` by a well-formed ``geometry``, in the form that map features have, or by null."""
-    parsed = with_fields_of(zones, F.struct(geometry_from_wkt("wkt").alias("geometry"))).drop("wkt")
+    parsed = with_computed(zones, geometry=geometry_from_wkt("wkt")).drop("wkt")
     return parsed.withColumn("geometry", F.when(geometry.well_formed("geometry"), F.col("geometry")))
 
 

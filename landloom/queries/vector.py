@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landloom.functions.geometry import vertex_count
 from landloom.functions.land_classes import class_name
 from landloom.operators.raster.patches import outline_patches
-from landloom.operators.vector import areas, labels, polygons, rasterize, zones
+from landloom.operators.vector import areas, dissolve, labels, polygons, rasterize, zones
 from landloom.plans.labels import write_label_points
 from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
@@ -61,11 +61,17 @@ def rasterize_labels(spark: SparkSession, data_dir: str, settings: LandUseSettin
     return rasterize.label_cells(Inputs(spark, data_dir).classed_polygons(), settings)
 
 
-def dissolve_class_polygons(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
-    """Touching and overlapping polygons of each class merged into one clean layer within the area of interest."""
+def vectorize_label_patches(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """The burnt-in labels as one polygon per patch, on the same grid lines as the classified map's vector layer."""
     return outline_patches(rasterize.label_runs(Inputs(spark, data_dir).classed_polygons(), settings), settings.grid)
 
 
+def dissolve_class_polygons(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """Each class's touching and overlapping polygons merged into one layer without overlaps, clipped to the area."""
+    merged = dissolve.dissolve(Inputs(spark, data_dir).classed_polygons(), settings.aoi)
+    return dissolve.describe_layer(merged.withColumn("class_name", class_name("class_id")))
+
+
 def area_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study area's outline, and the centre and bounds of its map view."""
     return areas.map_views(Inputs(spark, data_dir).areas())

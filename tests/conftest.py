@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "2g")
+        # The tables are tiny, so time goes into planning. These three cut that short and change no result.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # An awkward zone on purpose: no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -12,7 +12,7 @@ from landloom.functions.sphere import EARTH_RADIUS_KM, position
 from landloom.operators import proximity
 from landloom.operators.box_join import join_overlapping
 from landloom.operators.components import connected_components
-from landloom.operators.medians import large_group_median, small_group_medians
+from landloom.operators.medians import large_group_medians, small_group_medians
 from landloom.operators.relational import look_up, summarize
 from landloom.sources.namespace import constant_rows
 from tests.support import flood, plan_of, session_settings, tuples
@@ -120,7 +120,7 @@ def test_large_group_medians_are_exact_for_awkward_distributions(spark):
         None: [3.0],
     }
     rows = constant_rows(spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double")
-    found = large_group_median(rows.repartition(5), ["k"], "v", largest_group=20_001)
+    found = large_group_medians(rows.repartition(5), ["k"], ["v"])
     assert dict(found.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 

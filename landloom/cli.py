@@ -17,6 +17,7 @@ from landloom.plans.station_map import write_station_map
 from landloom.plans.workflow import STAGES, Workflow
 from landloom.settings import DEFAULT_COUNTRY, DEFAULT_COUNTRY_VIEW, DEFAULTS, Box, Grid, LandUseSettings
 from landloom.sources.catalog import publish
+from landloom.sources.geojson import write_geojson
 from landloom.sources.namespace import Namespace
 
 log = logging.getLogger("landloom")
@@ -59,10 +60,12 @@ def _query(arguments: argparse.Namespace) -> None:
     options = {"settings": _settings(arguments), "country": arguments.country}
     accepted = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
     result = query(_session(), arguments.input, **accepted)
-    if arguments.output:
-        result.write.format(arguments.format).option("header", True).save(arguments.output)
-    else:
+    if not arguments.output:
         result.show(truncate=60)
+    elif arguments.format == "geojson":
+        write_geojson(result, arguments.output, options["settings"].grid)
+    else:
+        result.write.format(arguments.format).option("header", True).save(arguments.output)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -115,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[reading, country, settings], help="show or save a query's result")
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
-    query.add_argument("--format", choices=("parquet", "orc", "json", "csv"), default="parquet")
+    query.add_argument("--format", choices=("parquet", "orc", "json", "csv", "geojson"), default="parquet")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)

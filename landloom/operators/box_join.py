@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from landloom.concurrency import concurrently
 from landloom.functions.geometry import EDGES, boxes_overlap
 from landloom.functions.literals import double
+from landloom.operators.relational import join_side
 from landloom.sources.scratch import materialize_measured
 
 LEVEL_RATIO = 8
 CELLS_PER_SIDE = 4
 # A coarse cell can hold a whole country's guests, so they are salted: twice as widely on each level, up to this.
 MAX_SALTS = 16
-# The right side is broadcast if it is counted to have at most this many copies; otherwise both sides are shuffled.
-MAX_BROADCAST_COPIES = 300_000
 # Edges further out than this many of the finest cells are filed at that distance.
 _MAX_CELL = 2**40
 
@@ -62,17 +61,17 @@ class BoxIndex:
     def join(self, right: BoxIndex, on: Sequence[str] = ()) -> DataFrame:
         """Every pair of rows whose boxes share a point and whose ``on`` columns are equal, once.
 
-        The indexes must have the same cell size. Rows of unbounded width, such as outlines, belong on the left.
+        The indexes must have the same cell size. Only the right one can be broadcast, so rows of unbounded width, such
+        as outlines, belong on the left.
         """
         # A box of a finer level lies in at most four cells.
         right_copies = right.host_copies + 4 * right.row_count * len(self.levels)
-        strategy = "broadcast" if right_copies <= MAX_BROADCAST_COPIES else "merge"
         meeting = ["_x", "_y", "_level", "_left_hosts", "_salt"]
         # A pair can share several cells. It counts in the south-western one, where one of the two begins on each axis.
         counts_here = F.expr("(_left_dx = 0 OR _right_dx = 0) AND (_left_dy = 0 OR _right_dy = 0)")
         return (
             self._in_cells("left", right.levels)
-            .join(right._in_cells("right", self.levels).hint(strategy), [*meeting, *on])
+            .join(join_side(right._in_cells("right", self.levels), right_copies), [*meeting, *on])
             .where(counts_here & boxes_overlap(self.box, right.box))
             .drop(*meeting, "_left_dx", "_left_dy", "_right_dx", "_right_dy")
         )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from landloom.functions.land_classes import CLASS_IDS
 from landloom.functions.literals import text
+from landloom.functions.spectral import FEATURES
 from landloom.operators.relational import first_row, summarize
 
 # A whole, non-empty JSON object of numbers. Spark's reader alone would also take quoted numbers and trailing text.
@@ -30,6 +32,28 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
     return numbered.orderBy("model_version", "node_rank")
 
 
+def audit_forests(nodes: DataFrame) -> DataFrame:
+    """Per version: splits that lack a child, splits that lack a usable test, leaves without a class, and their trees."""
+    tree = ["model_version", "tree_index"]
+    linked = nodes
+    for side in ("left", "right"):
+        children = nodes.selectExpr(*tree, f"node_id AS {side}_id", f"true AS has_{side}")
+        linked = linked.join(children, [*tree, f"{side}_id"], "left")
+    faults = {
+        "dangling_splits": "feature IS NOT NULL AND (has_left AND has_right) IS NULL",
+        "untestable_splits": f"feature IS NOT NULL AND (feature NOT IN {FEATURES} OR nanvl(threshold, NULL) IS NULL)",
+        "classless_leaves": f"feature IS NULL AND (class_id IN {CLASS_IDS}) IS NOT TRUE",
+    }
+    trees = summarize(linked, tree, node_count="count(*)", **{name: f"count_if({it})" for name, it in faults.items()})
+    return summarize(
+        trees,
+        ["model_version"],
+        tree_count="count(*)",
+        **{name: f"sum({name})" for name in ("node_count", *faults)},
+        faulty_trees=f"count_if({' + '.join(faults)} > 0)",
+    )
+
+
 def newest_importance(runs: DataFrame) -> DataFrame:
     """The features of each version's newest run by falling importance; one row of nulls if it logged none readably."""
     newest = first_row(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from landloom.functions.hashing import seeded_uniform
@@ -48,10 +50,10 @@ def with_spatial_fold(samples: DataFrame) -> DataFrame:
     return samples.where(on_globe("lon", "lat")).selectExpr("*", f"int(pmod({i} + 2 * {j}, {FOLD_COUNT})) AS fold")
 
 
-def split_counts(samples: DataFrame) -> DataFrame:
-    """One row with the numbers of all, train and test samples."""
+def split_counts(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The numbers of all, train and test samples, per group or in one row."""
     return summarize(
-        samples, [], sample_count="count(*)", train_count=f"count_if({TRAIN})", test_count=f"count_if({TEST})"
+        samples, keys, sample_count="count(*)", train_count=f"count_if({TRAIN})", test_count=f"count_if({TEST})"
     )
 
 

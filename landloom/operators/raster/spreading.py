@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landloom.functions.grid import pack_cell, unpack_cell
 from landloom.kernels.spreading import Choice, lowest, most_common, spread_in_block
 from landloom.operators.raster.patches import BLOCK_CELLS
-from landloom.operators.relational import summarize
+from landloom.operators.relational import join_side, summarize
 from landloom.sources.namespace import constant_rows
 from landloom.sources.scratch import materialize_measured
 
@@ -52,7 +52,8 @@ def spread(cells: DataFrame, choose: Choice, block_cells: int = BLOCK_CELLS) ->
         updated, found = materialize_measured(_updated(edges, fresh), changes="count_if(changed)")
         edges = updated.drop("changed")
         woken = _facing(updated.where("changed"), block_cells).select(*BLOCK).distinct()
-        unsettled = cells.join(woken, BLOCK, "left_semi") if found["changes"] else None
+        # An edge cell faces at most two other blocks.
+        unsettled = cells.join(join_side(woken, 2 * found["changes"]), BLOCK, "semi") if found["changes"] else None
     return _settle(cells, edges, choose, block_cells)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from landloom.functions import grid
 from landloom.functions.grid import WORD_SHIFT
-from landloom.functions.land_classes import CLASS_IDS, leading_class
+from landloom.functions.land_classes import CLASS_IDS, class_color, class_name, class_thai_label, leading_class
 from landloom.operators.relational import look_up, summarize
+from landloom.operators.vector.polygons import distinct_shapes, near_box
 from landloom.operators.vector.rasterize import covered_masks, label_runs
 from landloom.operators.vector.zones import parse_outlines
 from landloom.settings import LandUseSettings
@@ -24,6 +25,24 @@ WORD = ["py", "word"]
 BOX_STRIPE_SHIFT = 4
 
 
+def hectares_per_class(land_use: DataFrame, settings: LandUseSettings) -> DataFrame:
+    """The map's legend in class order, with each class's cells, hectares and share of all mapped cells."""
+    entries = ", ".join(
+        f"struct({c}L AS class_id, count_if(class_id = {c}) AS cell_count,"
+        f" nvl(sum(IF(class_id = {c}, hectares, 0)), 0) AS hectares,"
+        f" try_divide(count_if(class_id = {c}), count(*)) AS share)"
+        for c in CLASS_IDS
+    )
+    measured = land_use.withColumn("hectares", grid.cell_hectares("py", settings.grid))
+    labels = {"class_name": class_name, "thai_label": class_thai_label, "color": class_color}
+    return (
+        summarize(measured, [], legend=f"array({entries})")
+        .selectExpr("inline(legend)")
+        .withColumns({name: label("class_id") for name, label in labels.items()})
+        .select("class_id", *labels, "cell_count", "hectares", "share")
+    )
+
+
 def hectares_per_area(areas: DataFrame, land_use: DataFrame, settings: LandUseSettings) -> DataFrame:
     """Per area and class: the mapped cells whose centre is in the area's box, their hectares and their share."""
     cell_range = grid.cells_of_box("box", settings.grid, settings.cells)
@@ -85,7 +104,8 @@ def disagreeing_polygons(polygons: DataFrame, land_use: DataFrame, settings: Lan
     """
     tagged = ["feature_id", "tag_class_id"]
     named = polygons.where("feature_id IS NOT NULL").withColumnRenamed("class_id", "tag_class_id")
-    objects = summarize(covered_masks(named, tagged, settings), [*tagged, *WORD], mask="bit_or(mask)")
+    shapes = distinct_shapes(near_box(named, settings.aoi), tagged)
+    objects = summarize(covered_masks(shapes, tagged, settings), [*tagged, *WORD], mask="bit_or(mask)")
     overlaps = _class_masks(land_use).join(objects.hint("merge"), WORD)
     tallies = summarize(
         overlaps.selectExpr("*", "bit_count(mask & class_mask) AS cells"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # How many tasks share the shortlisting of one very large group.
 SHORTLIST_LANES = 256
+# The most rows, each of a few numbers, that are ever marked for broadcast.
+MAX_BROADCAST_ROWS = 300_000
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str | Column) -> DataFrame:
@@ -52,6 +54,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("_hash", "_key")
 
 
+def join_side(rows: DataFrame, row_bound: int) -> DataFrame:
+    """Narrow rows of which at most ``row_bound`` were counted: to be broadcast if that is few, and else shuffled."""
+    return rows.hint("broadcast" if row_bound <= MAX_BROADCAST_ROWS else "merge")
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, evaluating each exactly once per row and at this point of the plan.
 

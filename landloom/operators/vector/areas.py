@@ -15,7 +15,7 @@ from landloom.functions.wkt import polygon_to_wkt
 from landloom.operators.box_join import join_overlapping
 from landloom.operators.relational import look_up, summarize, top_rows, with_computed
 from landloom.operators.vector.labels import DRAW_ORDER, as_drawable_points
-from landloom.operators.vector.polygons import as_outlines
+from landloom.operators.vector.polygons import as_outlines, distinct_shapes
 
 # About 220 m: the size of a typical study area.
 AREA_DEGREES = 2.0**-9
@@ -44,9 +44,8 @@ def map_views(boxes: DataFrame) -> DataFrame:
 
 def count_polygons(polygons: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area and class, how many polygons meet the area and how many lie wholly inside it."""
-    shapes = summarize(polygons, ["class_id", "geometry"], copies="count(*)")
     counts = summarize(
-        _meetings(shapes, areas),
+        _meetings(distinct_shapes(polygons, ["class_id"]), areas),
         ["box", "class_id"],
         feature_count="sum(copies)",
         inside_count="sum(IF(wholly_inside, copies, 0))",
@@ -70,4 +69,5 @@ def _meetings(polygons: DataFrame, areas: DataFrame) -> DataFrame:
         wholly_inside=geometry.box_within("extent", "box"),
         doubtful_edges=F.when(~geometry.holds_a_side("box", "extent"), F.col("edges")),
     ).drop("extent", "edges")
-    return screened.where(F.isnull("doubtful_edges") | geometry.meets_box("doubtful_edges", "box")).drop("doubtful_edges")
+    meets = F.isnull("doubtful_edges") | geometry.meets_box("doubtful_edges", "box")
+    return screened.where(meets).drop("doubtful_edges")

@@ -24,7 +24,7 @@ from landloom.kernels.rings import chain_rings
 from landloom.operators.box_join import BoxIndex
 from landloom.operators.components import connected_components
 from landloom.operators.relational import look_up, summarize, with_computed
-from landloom.operators.vector.polygons import with_centroid
+from landloom.operators.vector.polygons import near_box, with_centroid
 from landloom.operators.vector.slabs import join_to_slabs
 from landloom.settings import Box
 from landloom.sources.scratch import materialize
@@ -67,8 +67,7 @@ def describe_layer(dissolved: DataFrame) -> DataFrame:
 
 def _lattice_edges(polygons: DataFrame, box: Box) -> DataFrame:
     """The edges of the distinct polygons near the box, each with its ``part`` and class, and the box's own edges."""
-    framed = polygons.withColumns({"box": geometry.constant_box(box), "extent": geometry.bounds("geometry")})
-    parts = framed.where(geometry.boxes_overlap("extent", "box")).selectExpr("class_id", "explode(geometry) AS polygon")
+    parts = near_box(polygons, box).selectExpr("class_id", "explode(geometry) AS polygon")
     outline = (
         polygons.sparkSession.range(1, numPartitions=1)
         .withColumn("box", geometry.constant_box(box))

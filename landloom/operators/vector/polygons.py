@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from landloom.functions import geometry
 from landloom.functions.land_classes import TAG_KEYS, class_from_tags, tag_value
-from landloom.operators.relational import with_computed
+from landloom.operators.relational import summarize, with_computed
 from landloom.settings import Box
 
 TAG_COLUMNS = [f"{key}_tag" for key in TAG_KEYS]
@@ -35,19 +37,28 @@ def classed_polygons(features: DataFrame) -> DataFrame:
     return keep_well_formed(classify_by_tags(polygon_features(features))).select("feature_id", "class_id", "geometry")
 
 
+def near_box(polygons: DataFrame, box: Box) -> DataFrame:
+    """The polygons whose ``extent`` overlaps the ``box``, with both as columns."""
+    framed = polygons.withColumns({"box": geometry.constant_box(box), "extent": geometry.bounds("geometry")})
+    return framed.where(geometry.boxes_overlap("extent", "box"))
+
+
 def meeting_box(polygons: DataFrame, box: Box) -> DataFrame:
     """The well-formed polygons that cover any point of the box, flagged if they lie ``wholly_inside`` it."""
+    tests = {"wholly_inside": geometry.box_within("extent", "box"), "edges": geometry.polygon_edges("geometry")}
     return (
-        polygons.withColumns({"box": geometry.constant_box(box), "extent": geometry.bounds("geometry")})
-        .where(geometry.boxes_overlap("extent", "box"))
-        .withColumns(
-            {"wholly_inside": geometry.box_within("extent", "box"), "edges": geometry.polygon_edges("geometry")}
-        )
+        near_box(polygons, box)
+        .withColumns(tests)
         .where(geometry.holds_a_side("box", "extent") | geometry.meets_box("edges", "box"))
         .drop("box", "extent", "edges")
     )
 
 
+def distinct_shapes(polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``geometry`` and keys, with the number of its ``copies``, so that a shape is worked on only once."""
+    return summarize(polygons, [*keys, "geometry"], copies="count(*)")
+
+
 def as_outlines(polygons: DataFrame) -> DataFrame:
     """Replace a well-formed ``geometry`` by what spatial joins need: its ``extent`` and its ``edges``."""
     measured = {"extent": geometry.bounds("geometry"), "edges": geometry.polygon_edges("geometry")}

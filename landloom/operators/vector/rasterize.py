@@ -14,6 +14,7 @@ from landloom.functions import geometry, grid
 from landloom.functions.grid import WORD_CELLS, WORD_SHIFT
 from landloom.functions.land_classes import CLASS_IDS
 from landloom.operators.relational import spread_evenly, summarize, with_computed
+from landloom.operators.vector.polygons import distinct_shapes, near_box
 from landloom.settings import LandUseSettings
 
 # Large polygons are shared out among tasks in stripes of this many grid rows.
@@ -39,12 +40,13 @@ def label_runs(polygons: DataFrame, settings: LandUseSettings) -> DataFrame:
     ``class_id`` is the lowest class there, ``feature_count`` counts the polygons, and ``contested`` is true if they
     differ in class. Only the places where a polygon begins or ends are shuffled; running sums give the rest.
     """
+    shapes = distinct_shapes(near_box(polygons, settings.aoi), ["class_id"])
     flips = (
-        covered_masks(polygons, ["class_id"], settings)
+        covered_masks(shapes, ["class_id", "copies"], settings)
         .selectExpr("*", f"explode(sequence(0, {WORD_CELLS - 1})) AS bit")
         .where("getbit(mask ^ shiftleft(mask, 1), bit) = 1")
     )
-    changes = {f"change_{c}": f"sum(IF(class_id = {c}, 2 * getbit(mask, bit) - 1, 0))" for c in CLASS_IDS}
+    changes = {f"change_{c}": f"sum(IF(class_id = {c}, copies * (2 * getbit(mask, bit) - 1), 0))" for c in CLASS_IDS}
     eastward = "OVER (PARTITION BY py, word ORDER BY bit)"
     runs = spread_evenly(summarize(flips, ["py", "word", "bit"], **changes), "py", "word").selectExpr(
         f"word * {WORD_CELLS} + bit AS px",

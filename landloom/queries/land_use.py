@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions.land_classes import WATER
 from landloom.operators.learning import clustering, map_checks
-from landloom.operators.learning.scoring import Classifier
+from landloom.operators.learning.scoring import Classifier, with_vote_counts
 from landloom.operators.learning.validation import learn_from_labelled_cells
 from landloom.operators.raster import patches, spreading, tiles, zonal
 from landloom.operators.raster.composites import complete_cells
@@ -94,6 +94,18 @@ def land_use_change(
     return map_checks.compare_periods(clip(inputs.clear_observations(), settings), inputs.classifier(), turning_day)
 
 
+def map_confidence(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """The vote behind every mapped cell's class, which shows where field checks would teach the model most."""
+    inputs = Inputs(spark, data_dir, settings)
+    voted = with_vote_counts(inputs.classifier().classify(inputs.feature_image())).where("votes IS NOT NULL")
+    return voted.selectExpr("px", "py", "classification AS class_id", "votes", "vote_share")
+
+
+def land_use_totals(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """The map's legend, with the cells, hectares and share of each class."""
+    return zonal.hectares_per_class(Inputs(spark, data_dir, settings).land_use(), settings)
+
+
 def land_use_by_area(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The hectares of each class in every study area."""
     inputs = Inputs(spark, data_dir, settings)

@@ -33,6 +33,11 @@ def train_test_split(spark: SparkSession, data_dir: str, settings: LandUseSettin
     return split.select("point_id", "class_id", "random_value", "split")
 
 
+def split_counts(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """How the split falls for each class. It is not stratified, so a rare class can come out short on one side."""
+    return samples.split_counts(Inputs(spark, data_dir, settings).split_samples(), ["class_id"])
+
+
 def class_spectral_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's spectral signature, which shows the features that separate the classes."""
     return samples.spectral_profiles(Inputs(spark, data_dir).split_samples())
@@ -77,6 +82,11 @@ def load_model_version(spark: SparkSession, data_dir: str, model_version: str =
     return registry.in_tree_order(nodes).drop("model_version")
 
 
+def forest_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored version, the damaged nodes that would silently cost it votes."""
+    return registry.audit_forests(Namespace(spark, data_dir).read(FOREST_NODES))
+
+
 def classify_samples(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Every usable sample classified by the stored forest, with the vote behind the prediction."""
     inputs = Inputs(spark, data_dir, settings)

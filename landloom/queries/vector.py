@@ -46,6 +46,12 @@ def label_quota_audit(spark: SparkSession, data_dir: str, settings: LandUseSetti
     return labels.audit_quota(candidates, settings.quota)
 
 
+def stray_label_points(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """The label candidates whose centroid would sample the wrong ground, or none, if they were drawn."""
+    candidates = labels.label_candidates(Inputs(spark, data_dir).classed_polygons(), settings.aoi)
+    return labels.stray_points(candidates, settings.aoi)
+
+
 def sample_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field points as one coloured marker layer per class, with tooltips in Thai and English."""
     return labels.point_markers(Inputs(spark, data_dir).field_points())

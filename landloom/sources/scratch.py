@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,10 +17,14 @@ from landloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"landloom-{uuid.uuid4().hex}"
+
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    files.make_temporary_folder(spark, run_folder)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,8 +48,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"file://{tempfile.gettempdir()}"
-
-
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return files.make_temporary_folder(spark, shared_folder, f"landloom-{uuid.uuid4().hex}")

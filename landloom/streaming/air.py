@@ -14,8 +14,8 @@ from landloom.sources.namespace import Namespace
 from landloom.sources.tables import AIR_READINGS, Table
 from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable
 
-# Tables keyed by station are spread over this many shards, and those keyed by time have one shard per day.
-STATION_SHARDS = 16
+# Tables keyed by station are spread over this many shards. Those keyed by time have a shard per day or week.
+STATION_SHARDS = 8
 
 STATION_DAY = [*STATION, "day"]
 CITY_HOUR = ["country", "city", "pollutant", "unit", "hour_start"]
@@ -60,6 +60,10 @@ def _day_shard(day: Column | str) -> Column:
     return F.unix_date(day).cast("bigint")
 
 
+def _week_shard(day: Column | str) -> Column:
+    return _day_shard(F.trunc(day, "week"))
+
+
 class LatestReadings(MaintainedTable):
     """The newest located reading of every station and pollutant. A late row never displaces a newer one."""
 
@@ -84,9 +88,8 @@ class HourlyPollutants(MaintainedTable):
     """Hourly statistics per city, pollutant and unit. A repeated row counts once, however much later it comes."""
 
     def __init__(self, target: Namespace):
-        shard = _day_shard(utc_day("hour_start"))
-        super().__init__(UpsertTable(target, HOURLY_POLLUTANTS, shard))
-        self.journal = Journal(target, "measured_readings", shard)
+        super().__init__(UpsertTable(target, HOURLY_POLLUTANTS, _week_shard(utc_day("hour_start"))))
+        self.journal = Journal(target, "measured_readings", _day_shard(utc_day("hour_start")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = batch.where(f"timestamp IS NOT NULL AND {MEASURED}").withColumn("hour_start", utc_hour("timestamp"))
@@ -105,7 +108,7 @@ class BandChanges(MaintainedTable):
     """
 
     def __init__(self, target: Namespace):
-        super().__init__(UpsertTable(target, PM25_BAND_CHANGES, _day_shard("day")))
+        super().__init__(UpsertTable(target, PM25_BAND_CHANGES, _week_shard("day")))
         self.journal = Journal(target, "pm25_readings", _day_shard("day"))
         self.day_ends = UpsertTable(target, PM25_DAY_ENDS, _station_shard())
 
@@ -127,7 +130,7 @@ class BandChanges(MaintainedTable):
             )
             .where("affected")
         )
-        readings = look_up(self.journal.read(valid, covering=affected), affected, STATION_DAY)
+        readings = look_up(self.journal.read(valid.schema, covering=affected), affected, STATION_DAY)
         self.output.replace(batch_id, affected.select(*STATION_DAY), _band_changes(readings))
 
 

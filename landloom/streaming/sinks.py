@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from landloom.operators.relational import look_up
 from landloom.sources import files
@@ -44,13 +45,14 @@ class UpsertTable:
         self, batch_id: int, touched: DataFrame, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
         spark, path = self.namespace.spark, self.namespace.path(self.table)
+        staging = f"{self.namespace.root}/_staging/{self.table.name}"
         if batch_id == 0:
+            files.write_note(spark, f"{staging}.json", {})
             _write_shards(conform(rows, self.table).withColumn("shard", self.shard), path, ["shard"], "static")
             return
 
         # The new content of the touched shards is staged in full before the table changes. A replay finds it staged
         # and only publishes it again, so a crash at any point neither loses rows nor merges a batch twice.
-        staging = f"{self.namespace.root}/_staging/{self.table.name}"
         staged = files.read_note(spark, f"{staging}.json")
         if staged.get("batch_id") != batch_id:
             touched.persist()
@@ -78,18 +80,20 @@ class Journal:
     name: str
     shard: Column
 
+    @property
+    def path(self) -> str:
+        return f"{self.namespace.root}/_journals/{self.name}"
+
     def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch, and return all rows ever added to the shards that it touches, each with its ``batch_id``."""
-        path = f"{self.namespace.root}/_journals/{self.name}"
         numbered = rows.withColumns({"shard": self.shard, "batch_id": F.expr(f"{batch_id:d}L")})
-        shards = _write_shards(numbered, path, ["shard", "batch_id"], "dynamic")
-        return _read_shards(self.namespace.spark, path, numbered.schema.toDDL(), shards).drop("shard")
+        shards = _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
+        return _read_shards(self.namespace.spark, self.path, numbered.schema, shards).drop("shard")
 
-    def read(self, like: DataFrame, covering: DataFrame) -> DataFrame:
-        """The rows, with the columns of ``like``, of the shards that the rows of ``covering`` fall in."""
-        path = f"{self.namespace.root}/_journals/{self.name}"
+    def read(self, schema: StructType, covering: DataFrame) -> DataFrame:
+        """All rows ever added to the shards that the rows of ``covering`` fall in."""
         shards = covering.select(F.collect_set(self.shard)).first()[0]
-        return _read_shards(self.namespace.spark, path, like.schema.toDDL(), shards).select(*like.columns)
+        return _read_shards(self.namespace.spark, self.path, schema, shards).select(*schema.names)
 
 
 class MaintainedTable(ABC):
@@ -136,7 +140,7 @@ def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwri
     return list(written.get["shards"])
 
 
-def _read_shards(spark: SparkSession, path: str, schema: str, shards: Sequence[int]) -> DataFrame:
+def _read_shards(spark: SparkSession, path: str, schema: str | StructType, shards: Sequence[int]) -> DataFrame:
     """Read some shards without listing the others."""
     folders = [folder for shard in shards if files.exists(spark, folder := f"{path}/shard={shard}")]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -9,7 +9,7 @@ import pytest
 
 from landloom.functions.geometry import make_box
 from landloom.functions.sphere import EARTH_RADIUS_KM, position
-from landloom.operators import proximity
+from landloom.operators import proximity, relational
 from landloom.operators.box_join import join_overlapping
 from landloom.operators.components import connected_components
 from landloom.operators.medians import large_group_medians, small_group_medians
@@ -52,7 +52,9 @@ def test_components_are_found_across_many_blocks(spark):
     assert tuples(connected_components(constant_rows(spark, edges, "a long, b long, block array<int>"))) == expected
 
 
-def test_the_box_join_finds_every_overlap_once_at_all_sizes(spark):
+@pytest.mark.parametrize("broadcast_rows", [relational.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_the_box_join_finds_every_overlap_once_at_all_sizes(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(6)
 
     def boxes(name):

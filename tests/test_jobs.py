@@ -1,5 +1,6 @@
 """What the whole jobs write, report and refuse."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -16,6 +17,7 @@ from landloom.queries import imagery, land_use, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
 from landloom.sources import scratch, tables
+from landloom.sources.geojson import write_geojson
 from tests.odd_tables import area_feature, rectangle
 from tests.support import frame, store, tuples
 
@@ -123,3 +125,19 @@ def test_the_command_line_saves_a_query(spark, odd_dir, tmp_path):
     path = str(tmp_path / "result")
     assert cli.main(["query", "latest_readings", "--input", odd_dir, "--country", "XA", "--output", path]) == 0
     assert set(tuples(spark.read.parquet(path), "country")) == {("XA",)}
+
+
+@pytest.mark.parametrize(
+    ("columns", "geometry"),
+    [
+        (["2.5D AS longitude", "1D AS latitude"], {"type": "Point", "coordinates": [2.5, 1]}),
+        (["double('nan') AS lon", "1D AS lat"], None),
+        (["0 AS px", "0 AS py"], {"type": "Point", "coordinates": pytest.approx([100.450045, 14.449955], abs=1e-6)}),
+        (["'POLYGON((0 0,1 0,1 1,0 0))' wkt"], {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]]]}),
+    ],
+)
+def test_layers_are_written_as_geojson(spark, tmp_path, columns, geometry):
+    path = str(tmp_path / "layer")
+    write_geojson(spark.range(1, numPartitions=1).selectExpr("'น้ำ' AS label", *columns), path, DEFAULTS.grid)
+    feature = json.loads(spark.read.text(path).first().value)
+    assert (feature["type"], feature["geometry"], feature["properties"]["label"]) == ("Feature", geometry, "น้ำ")

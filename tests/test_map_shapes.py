@@ -8,7 +8,7 @@ import pytest
 
 from landloom.functions.wkt import geometry_from_wkt
 from landloom.operators.raster import patches, spreading
-from landloom.queries import land_use
+from landloom.queries import land_use, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
 from landloom.sources.namespace import constant_rows
@@ -157,3 +157,8 @@ def test_the_queries_on_a_classified_map_match_brute_force(spark, request, folde
     assert_outlines(land_use.vectorize_land_patches(spark, data_dir), classes)
     assert tuples(land_use.distance_to_water(spark, data_dir)) == ways_to_water(classes)
     assert tuples(land_use.fill_map_gaps(spark, data_dir)) == filled(classes, imaged)
+
+
+def test_burnt_in_labels_are_outlined_straight_from_their_runs(spark, odd_dir):
+    classes = {(px, py): each for px, py, each in tuples(vector.rasterize_labels(spark, odd_dir), "px", "py", "class_id")}
+    assert_outlines(vector.vectorize_label_patches(spark, odd_dir), classes)

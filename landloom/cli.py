@@ -57,7 +57,7 @@ def _land_use(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = queries.by_name()[arguments.name]
-    options = {"settings": _settings(arguments), "country": arguments.country}
+    options = {"settings": _settings(arguments), "country": arguments.country, "output_dir": arguments.job_dir}
     accepted = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
     result = query(_session(), arguments.input, **accepted)
     if not arguments.output:
@@ -118,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[reading, country, settings], help="show or save a query's result")
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
+    query.add_argument("--job-dir", help="folder in which a whole job or a stream keeps its tables between runs")
     query.add_argument("--format", choices=("parquet", "orc", "json", "csv", "geojson"), default="parquet")
     query.set_defaults(command=_query)
 

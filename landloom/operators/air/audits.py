@@ -55,6 +55,7 @@ def site_history(readings: DataFrame) -> DataFrame:
         last_seen="max(timestamp)",
         reading_count="count(*)",
     )
+    sites = materialize(sites)
     # Joined back rather than windowed: a station on a vehicle has about as many sites as readings.
     stations = summarize(sites, STATION, site_count="count(*)", newest="max(last_seen)").where("site_count > 1")
     return look_up(sites, stations, STATION).selectExpr("* EXCEPT (newest)", "last_seen = newest AS is_current")
@@ -69,10 +70,10 @@ def outages(readings: DataFrame) -> DataFrame:
         first_report="min(timestamp)",
         last_report="max(timestamp)",
     )
-    now = readings.where(IDENTIFIED).selectExpr("max(timestamp)").scalar()
+    days, found = materialize_measured(days, now="unix_micros(max(last_report))")
     return (
         days.selectExpr(*STATION, "last_report", f"lead(first_report) OVER ({BY_STATION} ORDER BY day) AS next_report")
-        .withColumn("silent_until", F.coalesce("next_report", now))
+        .withColumn("silent_until", F.coalesce("next_report", F.timestamp_micros(F.lit(found["now"]))))
         .withColumn("silent_hours", hours_between("last_report", "silent_until"))
         .where("silent_hours > 24")
         .drop("silent_until")

@@ -30,11 +30,9 @@ def cluster_cells(cells: DataFrame, seed: int, cluster_count: int = 8) -> DataFr
         return standardised.selectExpr("px", "py", "0 AS cluster_id", "0D AS squared_distance")
 
     # MLlib's other solver fails on fewer distinct cells than clusters.
-    means = KMeans(
-        k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_id"
-    )
+    means = KMeans(k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
     vectors = standardised.withColumn("features", array_to_vector(F.col("scores")))
-    clustered = means.fit(vectors).transform(vectors)
+    clustered = means.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster_id")
     places = range(len(FEATURES))
     centres = summarize(clustered, ["cluster_id"], centre=f"array({', '.join(f'avg(scores[{i}])' for i in places)})")
     distance = " + ".join(f"pow(scores[{i}] - centre[{i}], 2)" for i in places)

@@ -33,7 +33,7 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
 
 
 def audit_forests(nodes: DataFrame) -> DataFrame:
-    """Per version: splits that lack a child, splits that lack a usable test, leaves without a class, and their trees."""
+    """Per version: splits without a child or a usable test, leaves without a class, and the trees that have any."""
     tree = ["model_version", "tree_index"]
     linked = nodes
     for side in ("left", "right"):
@@ -66,7 +66,8 @@ def newest_importance(runs: DataFrame) -> DataFrame:
              THEN reverse(map_entries(from_json(variable_importance_json, 'map<string,double>'))) END"""
     # The entries are reversed, so the first of a repeated name is the one that was logged last.
     distinct = "filter(logged, (entry, place) -> array_position(logged.key, entry.key) = place + 1)"
-    ranked = f"sort_array(transform({distinct}, e -> struct(0 - e.value AS falling, e.key AS feature, e.value AS score)))"
+    sortable = "struct(0 - e.value AS falling, e.key AS feature, e.value AS score)"
+    ranked = f"sort_array(transform({distinct}, e -> {sortable}))"
     return (
         newest.join(summarize(runs, ["model_version"], run_count="count(*)"), "model_version")
         .selectExpr("*", f"{logged} AS logged")

@@ -61,6 +61,6 @@ def spectral_profiles(samples: DataFrame) -> DataFrame:
     """The distribution of each feature within each class, with its exact median."""
     statistics = {f"{it}_{name}": f"{it}({name})" for name in FEATURES for it in ("avg", "stddev_samp", "min", "max")}
     classes = large_group_medians(samples, ["class_id"], FEATURES, size="count(*)", **statistics)
-    rows = ", ".join(f"'{name}', size, avg_{name}, stddev_samp_{name}, min_{name}, {name}, max_{name}" for name in FEATURES)
+    rows = ", ".join(f"'{f}', size, avg_{f}, stddev_samp_{f}, min_{f}, {f}, max_{f}" for f in FEATURES)
     columns = "feature, sample_count, mean_value, std_value, min_value, median_value, max_value"
     return classes.selectExpr("class_id", f"stack({len(FEATURES)}, {rows}) AS ({columns})")

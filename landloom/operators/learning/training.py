@@ -21,6 +21,8 @@ from landloom.sources import scratch
 # Each tree sees half of the rows, and each split three of the ten features.
 BAG_FRACTION = 0.5
 FEATURES_PER_SPLIT = 3
+# With fewer rows than this every tree sees them all, as it might otherwise draw none.
+MIN_ROWS_FOR_BAGGING = 50
 # A leaf holds at least this share of its tree's rows. Smaller ones fit only wrong labels, and trees stay bounded.
 MIN_LEAF_FRACTION = 0.001
 
@@ -44,11 +46,13 @@ def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestCla
     laid_out = _with_vector(_dealt_by_content(samples.selectExpr(*content), partitions)).select(
         "features", label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASS_IDS)}})
     )
+    bagged = count >= MIN_ROWS_FOR_BAGGING
     return RandomForestClassifier(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
         seed=settings.seed,
-        subsamplingRate=BAG_FRACTION,
+        bootstrap=bagged,
+        subsamplingRate=BAG_FRACTION if bagged else 1.0,
         minWeightFractionPerNode=MIN_LEAF_FRACTION,
         featureSubsetStrategy=str(FEATURES_PER_SPLIT),
     ).fit(laid_out)
@@ -70,8 +74,7 @@ def fitted_nodes(spark: SparkSession, model: RandomForestClassificationModel) ->
         "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
         "bigint(nodeData.leftChild) AS left_id",
         "bigint(nodeData.rightChild) AS right_id",
-        # With very few samples a tree can draw none; it then abstains.
-        f"IF(nodeData.rawCount > 0, bigint(get(array{CLASS_IDS}, int(nodeData.prediction))), NULL) AS class_id",
+        f"bigint(get(array{CLASS_IDS}, int(nodeData.prediction))) AS class_id",
     )
 
 

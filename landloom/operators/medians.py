@@ -35,10 +35,10 @@ def large_group_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[s
     """
     accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(rows.count()))
     ends = f"array({double(0.5 - 3 / accuracy)}, {double(0.5 + 3 / accuracy)})"
-    brackets = {
-        f"_{v}": f"IF(count({v}) > {accuracy}, percentile_approx({v}, {ends}, {accuracy}), array(min({v}), max({v})))"
-        for v in values
-    }
-    medians = {v: f"median(CASE WHEN {v} < _{v}[0] THEN _{v}[0] WHEN {v} > _{v}[1] THEN _{v}[1] ELSE {v} END)" for v in values}
+    brackets, medians = {}, {}
+    for value in values:
+        sketched, whole = f"percentile_approx({value}, {ends}, {accuracy})", f"array(min({value}), max({value}))"
+        brackets[f"_{value}"] = f"IF(count({value}) > {accuracy}, {sketched}, {whole})"
+        medians[value] = f"median(nvl2({value}, least(greatest({value}, _{value}[0]), _{value}[1]), NULL))"
     bracketed = look_up(rows, materialize(summarize(rows, keys, **brackets)), keys)
     return summarize(bracketed, keys, **aggregates, **medians)

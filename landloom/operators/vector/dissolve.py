@@ -50,8 +50,8 @@ def dissolve(polygons: DataFrame, box: Box) -> DataFrame:
     pieces = materialize(_cut_where_they_meet(_lattice_edges(polygons, box)))
     rings = materialize(_rings(materialize(_class_borders(pieces, frame))))
     steps = double(STEPS_PER_DEGREE)
-    in_degrees = f"transform(rings, ring -> transform(ring, v -> struct(v.lon / {steps} AS lon, v.lat / {steps} AS lat)))"
-    return _with_holes(rings).selectExpr("class_id", f"array({in_degrees}) AS geometry")
+    in_degrees = f"transform(ring, v -> struct(v.lon / {steps} AS lon, v.lat / {steps} AS lat))"
+    return _with_holes(rings).selectExpr("class_id", f"array(transform(rings, ring -> {in_degrees})) AS geometry")
 
 
 def describe_layer(dissolved: DataFrame) -> DataFrame:
@@ -103,12 +103,13 @@ def _cut_where_they_meet(edges: DataFrame) -> DataFrame:
     passed = summarize(index.join(stop_index).where(passes_square), [*edge, "x", "y"], times="count(*)")
     northward = "y, IF(signum(x2 - x1) = signum(y2 - y1), x, -x)"
     following = f"lead(struct(x, y)) OVER (PARTITION BY {', '.join(edge)} ORDER BY {northward})"
+    forward = "struct(x AS x1, y AS y1, next.x AS x2, next.y AS y2)"
+    backward = "struct(next.x AS x1, next.y AS y1, x AS x2, y AS y2)"
     return (
         passed.where("times % 2 = 1")
         .selectExpr("*", f"{following} AS next")
         .where("next IS NOT NULL")
-        .selectExpr("*", "IF(y = next.y, greatest(x, next.x), x) AS start_x")
-        .selectExpr("part", "class_id", "struct(start_x AS x1, y AS y1, x + next.x - start_x AS x2, next.y AS y2) AS piece")
+        .selectExpr("part", "class_id", f"IF(y = next.y AND x < next.x, {backward}, {forward}) AS piece")
     )
 
 
@@ -138,7 +139,8 @@ def _class_borders(pieces: DataFrame, frame: Box) -> DataFrame:
     )
 
     def in_frame(step: float) -> str:
-        x, y = f"point.west + {step} * signum(piece.y2 - piece.y1)", f"point.south + {step} * signum(piece.x1 - piece.x2)"
+        x = f"point.west + {step} * signum(piece.y2 - piece.y1)"
+        y = f"point.south + {step} * signum(piece.x1 - piece.x2)"
         return f"{x} BETWEEN {frame.west} AND {frame.east} AND {y} BETWEEN {frame.south} AND {frame.north}"
 
     probes = (

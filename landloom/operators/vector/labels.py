@@ -66,14 +66,16 @@ def audit_quota(candidates: DataFrame, quota: int) -> DataFrame:
 
 def stray_points(candidates: DataFrame, aoi: Box) -> DataFrame:
     """The candidates with an area whose centroid misses their own polygon, as in a river bend, or the box."""
-    points = with_centroid(candidates).where("area_m2 > 0").withColumns(
-        {
-            "point": geometry.make_box("lon", "lat", "lon", "lat"),
-            "edges": geometry.polygon_edges("geometry"),
-            "aoi": geometry.constant_box(aoi),
-        }
-    )
-    misses = {"outside_polygon": ~geometry.meets_box("edges", "point"), "outside_aoi": ~geometry.box_within("point", "aoi")}
+    shapes = {
+        "point": geometry.make_box("lon", "lat", "lon", "lat"),
+        "edges": geometry.polygon_edges("geometry"),
+        "aoi": geometry.constant_box(aoi),
+    }
+    misses = {
+        "outside_polygon": ~geometry.meets_box("edges", "point"),
+        "outside_aoi": ~geometry.box_within("point", "aoi"),
+    }
+    points = with_centroid(candidates).where("area_m2 > 0").withColumns(shapes)
     strays = with_computed(points, **misses).where(" OR ".join(misses))
     return strays.selectExpr("feature_id AS point_id", "class_id", "lon", "lat", *misses)
 

@@ -26,6 +26,7 @@ def write_station_map(
     source: Namespace, target: Namespace, country: str = DEFAULT_COUNTRY, view: Box = DEFAULT_COUNTRY_VIEW
 ) -> StationMapReport:
     """Replace the marker layer, its legend and its view. A country without readings is no error, and gets no map."""
+    source.verify(AIR_READINGS)
     latest = materialize(latest_in_country(source.read(AIR_READINGS), country))
     report = StationMapReport(*latest.selectExpr("count(*)", "count(DISTINCT location)").first())
     log.info("%d latest readings from %d stations in %r", report.latest_count, report.station_count, country)

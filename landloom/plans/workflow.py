@@ -60,7 +60,8 @@ class Workflow:
         return f"{self.target.root}/_progress.json"
 
     def _record(self, finished: list[str]) -> None:
-        files.write_note(self.target.spark, self._progress_path, {"settings": repr(self.settings), "finished": finished})
+        progress = {"settings": repr(self.settings), "finished": finished}
+        files.write_note(self.target.spark, self._progress_path, progress)
 
     def _stored(self, table: tables.Table, made_by: str) -> DataFrame:
         if self.target.has(table) and not (rows := self.target.read(table)).isEmpty():
@@ -68,10 +69,12 @@ class Workflow:
         raise MissingInputError(f"Table {table.name} is missing or empty; run the {made_by!r} stage first.")
 
     def _labels(self) -> LabelReport:
+        self.source.verify(tables.MAP_FEATURES)
         return write_label_points(self.source.read(tables.MAP_FEATURES), self.target, self.settings)
 
     def _features(self) -> SamplingReport:
         points = self._stored(tables.LABEL_POINTS, made_by="labels")
+        self.source.verify(tables.SCENES, tables.SCENE_PIXELS)
         scenes, pixels = self.source.read(tables.SCENES), self.source.read(tables.SCENE_PIXELS)
         # The map stage classifies this very table, so imagery that arrives in between cannot make the two differ.
         image = self.target.replace(tables.FEATURE_IMAGE, build_feature_image(scenes, pixels, self.settings))

@@ -1,4 +1,8 @@
-"""Queries that train, store and judge classifiers."""
+"""Queries that train, store and judge classifiers.
+
+Those that write never change the input folder. An output folder without a model store or a run log starts with a copy
+of the input's.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.concurrency import concurrently
 from landloom.operators.learning import evaluation, registry, samples, training, validation
 from landloom.operators.learning.samples import TEST, TRAIN
 from landloom.operators.learning.scoring import Classifier, with_vote_counts
 from landloom.plans.train import log_run, train_model
-from landloom.queries.inputs import Inputs
+from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources import model_store
 from landloom.sources.namespace import Namespace, constant_rows
@@ -43,11 +49,13 @@ def class_spectral_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.spectral_profiles(Inputs(spark, data_dir).split_samples())
 
 
-def train_land_use_model(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
-    """Train, store and log a forest in copies of the folder's model store and run log, and describe the run."""
-    source, store = Namespace(spark, data_dir), Namespace.temporary(spark)
-    _copy_models(source, store)
-    _copy_runs(source, store)
+def train_land_use_model(
+    spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Train a forest, store it under its version, log the run, and describe it."""
+    source, store = Namespace(spark, data_dir), output_namespace(spark, output_dir)
+    source.verify(BAND_SAMPLES)
+    concurrently(spark, [partial(_copy_models, source, store), partial(_copy_runs, source, store)])
     report = train_model(source.read(BAND_SAMPLES), store, settings)
     return constant_rows(spark, [astuple(report.run)], MODEL_RUNS.schema).selectExpr(
         "model_version",
@@ -62,11 +70,11 @@ def train_land_use_model(spark: SparkSession, data_dir: str, settings: LandUseSe
 
 
 def save_model_version(
-    spark: SparkSession, data_dir: str, saves: Sequence[tuple[str, str]] = DEFAULT_SAVES
+    spark: SparkSession, data_dir: str, saves: Sequence[tuple[str, str]] = DEFAULT_SAVES, output_dir: str | None = None
 ) -> DataFrame:
-    """A copy of the model store after saving some of its forests under other versions. A refused save is skipped."""
-    store = Namespace.temporary(spark)
-    model_store.import_versions(store, Namespace(spark, data_dir).read(FOREST_NODES))
+    """The model store after saving some of its forests under other versions. A refused save is skipped."""
+    store = output_namespace(spark, output_dir)
+    _copy_models(Namespace(spark, data_dir), store)
     for held_as, saved_as in saves:
         try:
             tree_count = model_store.save_version(store, model_store.version_nodes(store, held_as), saved_as)
@@ -111,9 +119,10 @@ def log_model_metrics(
     data_dir: str,
     trained_at: datetime | None = DEFAULT_EVALUATION_TIME,
     settings: LandUseSettings = DEFAULTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """A copy of the run log with one more record, for the stored forest. A time of None means now."""
-    inputs, store = Inputs(spark, data_dir, settings), Namespace.temporary(spark)
+    """The run log after appending a record for the stored forest. A time of None means now."""
+    inputs, store = Inputs(spark, data_dir, settings), output_namespace(spark, output_dir)
     _copy_runs(inputs.source, store)
     log_run(inputs.split_samples(), inputs.classifier(), settings.model_version, store, trained_at)
     return store.read(MODEL_RUNS)
@@ -154,10 +163,10 @@ def forest_tuning(spark: SparkSession, data_dir: str, settings: LandUseSettings
 
 
 def _copy_models(source: Namespace, store: Namespace) -> None:
-    if source.has(FOREST_NODES):
+    if source.has(FOREST_NODES) and not store.has(FOREST_NODES):
         model_store.import_versions(store, source.read(FOREST_NODES))
 
 
 def _copy_runs(source: Namespace, store: Namespace) -> None:
-    if source.has(MODEL_RUNS):
+    if source.has(MODEL_RUNS) and not store.has(MODEL_RUNS):
         store.append(MODEL_RUNS, source.read(MODEL_RUNS))

@@ -7,8 +7,10 @@ WITH checked AS (
         ) AS untestable,
         n.feature IS NULL AND coalesce(n.class_id, 0) NOT BETWEEN 1 AND 4 AS classless
     FROM forest_nodes n
-    LEFT JOIN forest_nodes l ON l.model_version = n.model_version AND l.tree_index = n.tree_index AND l.node_id = n.left_id
-    LEFT JOIN forest_nodes r ON r.model_version = n.model_version AND r.tree_index = n.tree_index AND r.node_id = n.right_id
+    LEFT JOIN forest_nodes l
+        ON l.model_version = n.model_version AND l.tree_index = n.tree_index AND l.node_id = n.left_id
+    LEFT JOIN forest_nodes r
+        ON r.model_version = n.model_version AND r.tree_index = n.tree_index AND r.node_id = n.right_id
 )
 SELECT model_version, count(DISTINCT tree_index) AS tree_count, count(*) AS node_count,
     count(*) FILTER (dangling) AS dangling_splits, count(*) FILTER (untestable) AS untestable_splits,

@@ -11,15 +11,16 @@ from landloom.operators.vector import areas, dissolve, labels, polygons, rasteri
 from landloom.plans.labels import write_label_points
 from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
-from landloom.sources.tables import LABEL_POINTS
+from landloom.sources.tables import LABEL_POINTS, MAP_FEATURES
 
 
 def build_label_points(
     spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the label table: a reproducible sample of polygon centroids for each land-use class."""
-    target = output_namespace(spark, output_dir)
-    write_label_points(Inputs(spark, data_dir).features(), target, settings)
+    inputs, target = Inputs(spark, data_dir), output_namespace(spark, output_dir)
+    inputs.source.verify(MAP_FEATURES)
+    write_label_points(inputs.features(), target, settings)
     return target.read(LABEL_POINTS)
 
 

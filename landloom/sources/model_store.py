@@ -37,6 +37,8 @@ def save_version(store: Namespace, nodes: DataFrame, version: str) -> int:
 
 def import_versions(store: Namespace, nodes: DataFrame) -> None:
     """Store every version that the rows hold, such as another store's. The table is created if missing."""
+    if store.has(FOREST_NODES) and not all(_PARTITION in file for file in store.read(FOREST_NODES).inputFiles()):
+        raise ValueError(f"{store.path(FOREST_NODES)} is not laid out by version; import it into a new store first")
     (
         conform(nodes, FOREST_NODES)
         .withColumn(_PARTITION, F.sha2("model_version", 256))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.concurrency import concurrently
+from landloom.errors import MissingInputError
 from landloom.sources import files, scratch
 from landloom.sources.tables import Table
 
@@ -39,6 +40,13 @@ class Namespace:
         """Read a table with its declared schema. Fails if the table is missing."""
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
 
+    def verify(self, *tables: Table) -> None:
+        """Fail if a table lacks a declared column, which :meth:`read` would silently fill with nulls."""
+        for table in tables:
+            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
+            if missing := [name for name in table.columns if name not in stored]:
+                raise MissingInputError(f"{self.path(table)} lacks the columns {', '.join(missing)}")
+
     def read_stream(self, table: Table, max_files_per_batch: int = 10_000) -> DataFrame:
         """Read a table as a stream of the files that arrive in it."""
         # The file source refuses the plain path of a single file, but takes a pattern that matches a file or a folder.

@@ -93,10 +93,10 @@ class HourlyPollutants(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = batch.where(f"timestamp IS NOT NULL AND {MEASURED}").withColumn("hour_start", utc_hour("timestamp"))
-        history = self.journal.record(batch_id, measured)
-        touched = history.where(f"batch_id = {batch_id}").select(*CITY_HOUR).distinct()
-        readings = look_up(history, touched, CITY_HOUR, "semi").drop("batch_id").distinct()
-        hours = summarize(readings, CITY_HOUR, reading_count="count(*)", mean_value="avg(value)", max_value="max(value)")
+        touched, readings = self.journal.record_and_recall(batch_id, measured, CITY_HOUR)
+        hours = summarize(
+            readings.distinct(), CITY_HOUR, reading_count="count(*)", mean_value="avg(value)", max_value="max(value)"
+        )
         self.output.replace(batch_id, touched, hours)
 
 
@@ -117,7 +117,7 @@ class BandChanges(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(VALID_PM25).select(*STATION, utc_day("timestamp").alias("day"), "timestamp", "value")
-        arrived = self.journal.record(batch_id, valid).where(f"batch_id = {batch_id}")
+        arrived = self.journal.record(batch_id, valid)
         self.day_ends.combine(batch_id, _day_ends(arrived), _day_ends)
 
         by_day = f"OVER ({BY_STATION} ORDER BY day)"

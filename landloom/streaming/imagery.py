@@ -59,9 +59,8 @@ class LiveLandUse(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         observations = clip(clear_observations(self.scenes, batch, self.settings), self.settings)
-        history = self.journal.record(batch_id, observations.select(*CELL, *BANDS))
-        touched = history.where(f"batch_id = {batch_id}").select(*CELL).distinct()
-        image = with_features(median_composite(history.join(touched, CELL, "semi")))
+        touched, history = self.journal.record_and_recall(batch_id, observations.select(*CELL, *BANDS), CELL)
+        image = with_features(median_composite(history))
         cells = self.classifier.classify(image).selectExpr(*CELL, "clear_count", "ndvi", "classification AS class_id")
         self.output.replace(batch_id, touched, cells)
 

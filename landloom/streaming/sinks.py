@@ -85,16 +85,27 @@ class Journal:
         return f"{self.namespace.root}/_journals/{self.name}"
 
     def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch, and return all rows ever added to the shards that it touches, each with its ``batch_id``."""
-        numbered = rows.withColumns({"shard": self.shard, "batch_id": F.expr(f"{batch_id:d}L")})
-        shards = _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
-        return _read_shards(self.namespace.spark, self.path, numbered.schema, shards).drop("shard")
+        """Add a batch, and return its rows as stored."""
+        return self._append(batch_id, rows).where(f"batch_id = {batch_id}")
+
+    def record_and_recall(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Add a batch, and return the groups that it touches and all rows ever added to them."""
+        history = self._append(batch_id, rows)
+        touched = history.where(f"batch_id = {batch_id}").select(*keys).distinct()
+        recalled = look_up(history, touched, keys, "semi") if batch_id else history
+        return touched, recalled.drop("batch_id")
 
     def read(self, schema: StructType, covering: DataFrame) -> DataFrame:
         """All rows ever added to the shards that the rows of ``covering`` fall in."""
         shards = covering.select(F.collect_set(self.shard)).first()[0]
         return _read_shards(self.namespace.spark, self.path, schema, shards).select(*schema.names)
 
+    def _append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write a batch to partitions of its own, which a replay overwrites, and read the shards that it went to."""
+        numbered = rows.withColumns({"shard": self.shard, "batch_id": F.expr(f"{batch_id:d}L")})
+        shards = _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
+        return _read_shards(self.namespace.spark, self.path, numbered.schema, shards).drop("shard")
+
 
 class MaintainedTable(ABC):
     """An output table together with the rule that works a micro-batch into it.

@@ -1,4 +1,4 @@
-"""A small set of input tables full of awkward rows. Every value here, broken text included, is made up for the tests."""
+"""Small input tables full of awkward rows. Every value here, broken text included, is made up for the tests."""
 
 import math
 import random
@@ -152,12 +152,11 @@ def scenes(rng):
 
 def pixels(rng):
     cells = [(px, py) for px in range(-1, SIDE) for py in range(-1, SIDE)] + [(2225, 2225), (2226, 0), (-(2**31), 5)]
+    always = {(3, 3): {"b12": None}, (4, 4): {"b4": 0, "b8": 0}, (5, 5): {"qa60": 1024}, (6, 6): {"b4": 9, "b8": 27}}
     return [
         {"scene_id": scene, "px": px, "py": py, "qa60": sometimes(rng, 0, None, 512, 1024, 2048, 3072, share=0.4)}
         | {band: sometimes(rng, rng.randrange(4000), None, -50, 0, 65535) for band in BANDS}
-        | {(3, 3): {"b12": None}, (4, 4): {"b4": 0, "b8": 0}, (5, 5): {"qa60": 1024}, (6, 6): {"b4": 9, "b8": 27}}.get(
-            (px, py), {}
-        )
+        | always.get((px, py), {})
         for scene in range(27)
         for px, py in cells
         if rng.random() < (0.15 if py == 1 else 0.8)
@@ -227,7 +226,10 @@ def runs(rng):
         "",
         None,
     ]
-    lone = [{"model_version": f"v{n}", "trained_at": START, "variable_importance_json": j} for n, j in enumerate(logged)]
+    lone = [
+        {"model_version": f"v{number}", "trained_at": START, "variable_importance_json": scores}
+        for number, scores in enumerate(logged)
+    ]
     return lone + [
         {
             "model_version": rng.choice(("rf_v1", "01", "1", "2", "3")),

@@ -35,7 +35,8 @@ def scattered(rng, count):
 
 
 def positioned(spark, points, name):
-    rows = constant_rows(spark, [(n, *point) for n, point in enumerate(points)], f"{name}_id int, lon double, lat double")
+    numbered = [(number, *point) for number, point in enumerate(points)]
+    rows = constant_rows(spark, numbered, f"{name}_id int, lon double, lat double")
     return rows.select(f"{name}_id", position("lon", "lat").alias(name))
 
 

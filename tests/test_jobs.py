@@ -19,7 +19,7 @@ from landloom.settings import DEFAULTS
 from landloom.sources import scratch, tables
 from landloom.sources.geojson import write_geojson
 from tests.odd_tables import area_feature, rectangle
-from tests.support import frame, store, tuples
+from tests.support import arrow_rows, frame, store, tuples
 
 SMALL = replace(DEFAULTS, tree_count=5, max_depth=4)
 
@@ -30,7 +30,8 @@ def test_a_station_map_is_replaced_by_a_rerun(source, target):
     store(source, tables.AIR_READINGS, [located | dict(zip(("country", "location", "pollutant"), k)) for k in keys])
     assert write_station_map(source, target) == StationMapReport(latest_count=3, station_count=2)
     assert tuples(target.read(tables.STATION_VIEW), "south", "west", "north", "east") == [(5.6, 97.3, 20.5, 105.7)]
-    assert tuples(target.read(tables.STATION_LEGEND))[::7] == [(1, 12, "green", "Good"), (8, None, "gray", "No PM2.5 data")]
+    first, *_, last = tuples(target.read(tables.STATION_LEGEND))
+    assert (first, last) == ((1, 12, "green", "Good"), (8, None, "gray", "No PM2.5 data"))
     write_station_map(source, target, "LA")
     [marker] = target.read(tables.STATION_MARKERS).collect()
     assert marker.popup.startswith("<b>c</b>")
@@ -44,9 +45,16 @@ def test_a_country_without_readings_gets_no_map_and_no_error(source, target):
     assert not target.has(tables.STATION_MARKERS)
 
 
+def test_a_table_with_other_columns_is_not_taken_for_an_empty_feed(source, target):
+    store(source, tables.AIR_READINGS, arrow_rows(tables.SCENES, []))
+    with pytest.raises(MissingInputError, match="lacks the columns location, city"):
+        write_station_map(source, target)
+
+
 def test_the_label_job_flags_short_and_empty_classes(spark, target):
     tags = [("building", "yes")] * 3 + [("natural", "wood")]
-    features = frame(spark, tables.MAP_FEATURES, [area_feature(n, [[rectangle(0, 0, 1, 1)]], t) for n, t in enumerate(tags)])
+    square = [[rectangle(0, 0, 1, 1)]]
+    features = frame(spark, tables.MAP_FEATURES, [area_feature(n, square, tag) for n, tag in enumerate(tags)])
     for _ in range(2):
         report = write_label_points(features, target, LandUseSettings(aoi=Box(1, 1, 2, 2), quota=2))
     assert report == LabelReport({"water": 0, "urban": 2, "agri": 0, "tree": 1}, 3, ["water", "agri", "tree"])
@@ -69,7 +77,8 @@ def test_the_map_job_writes_all_layers(spark, odd_dir, target):
     assert (report.cell_count, report.point_count) == (target.read(tables.LAND_USE_LAYER).count(), len(markers))
     assert tuples(target.read(tables.SAMPLE_MARKERS)) == markers
     assert tuples(target.read(tables.TRUE_COLOR_LAYER)) == tuples(imagery.true_color_image(spark, odd_dir))
-    assert [row.class_name for row in target.read(tables.LAND_USE_LEGEND).collect()] == ["water", "urban", "agri", "tree"]
+    legend = target.read(tables.LAND_USE_LEGEND).collect()
+    assert [row.class_name for row in legend] == ["water", "urban", "agri", "tree"]
     assert target.read(tables.LAND_USE_VIEW).first()[:2] == pytest.approx((100.55, 14.35))
 
 
@@ -133,7 +142,10 @@ def test_the_command_line_saves_a_query(spark, odd_dir, tmp_path):
         (["2.5D AS longitude", "1D AS latitude"], {"type": "Point", "coordinates": [2.5, 1]}),
         (["double('nan') AS lon", "1D AS lat"], None),
         (["0 AS px", "0 AS py"], {"type": "Point", "coordinates": pytest.approx([100.450045, 14.449955], abs=1e-6)}),
-        (["'POLYGON((0 0,1 0,1 1,0 0))' wkt"], {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]]]}),
+        (
+            ["'POLYGON((0 0, 1 0, 1 1, 0 0))' AS wkt"],
+            {"type": "MultiPolygon", "coordinates": [[[[0, 0], [1, 0], [1, 1], [0, 0]]]]},
+        ),
     ],
 )
 def test_layers_are_written_as_geojson(spark, tmp_path, columns, geometry):

@@ -15,7 +15,7 @@ from landloom.plans.train import train_model
 from landloom.queries import land_use, models, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
-from landloom.sources.tables import BAND_SAMPLES, FEATURE_IMAGE, FOREST_NODES, MODEL_RUNS
+from landloom.sources.tables import BAND_SAMPLES, FEATURE_IMAGE, FOREST_NODES, MODEL_RUNS, TRAINING_SAMPLES
 from tests.support import frame, tuples
 
 SMALL = replace(DEFAULTS, tree_count=7, max_depth=5)
@@ -73,6 +73,14 @@ def test_the_reloaded_forest_votes_like_the_fitted_one(spark, sample_dir):
     assert (test.reloaded_class_id == test.class_id).mean() >= 0.85
 
 
+def test_a_forest_on_two_samples_knows_only_their_classes(spark):
+    spectra = [{"class_id": class_id, **dict.fromkeys(FEATURES, class_id / 10)} for class_id in (2, 4)]
+    samples = frame(spark, TRAINING_SAMPLES, spectra)
+    model = training.fit_forest(samples, SMALL)
+    assert set(tuples(training.export_forest(spark, model, "v"), "class_id")) == {(None,), (2,), (4,)}
+    assert tuples(training.with_fitted_vote(samples, model, "vote"), "class_id", "vote") == [(2, 2), (4, 4)]
+
+
 def test_every_spatial_fold_is_held_out_once(spark, sample_dir):
     folds = models.spatial_cross_validation(spark, sample_dir, SMALL).collect()
     assert [row.fold for row in folds] == list(range(5))

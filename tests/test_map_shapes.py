@@ -107,7 +107,8 @@ def assert_outlines(outlines, classes):
             assert all(this != following for this, following in pairwise(upright + upright[:1]))
             for (x1, y1), (x2, y2) in map(sorted, pairwise(ring)):
                 assert x1 == x2 or y1 == y2
-                traced += [[(x1 - 1, y), (x1, y)] for y in range(y1, y2)] + [[(x, y1 - 1), (x, y1)] for x in range(x1, x2)]
+                traced += [[(x1 - 1, y), (x1, y)] for y in range(y1, y2)]
+                traced += [[(x, y1 - 1), (x, y1)] for x in range(x1, x2)]
         assert sorted(traced) == sorted(sorted((c, o)) for c in patch for o in beside(c) if o not in patch)
     assert not expected
 
@@ -160,5 +161,5 @@ def test_the_queries_on_a_classified_map_match_brute_force(spark, request, folde
 
 
 def test_burnt_in_labels_are_outlined_straight_from_their_runs(spark, odd_dir):
-    classes = {(px, py): each for px, py, each in tuples(vector.rasterize_labels(spark, odd_dir), "px", "py", "class_id")}
+    classes = {(row.px, row.py): row.class_id for row in vector.rasterize_labels(spark, odd_dir).collect()}
     assert_outlines(vector.vectorize_label_patches(spark, odd_dir), classes)

@@ -108,6 +108,11 @@ def test_a_refused_save_leaves_the_store_as_it_was(spark, target):
     assert tree_counts(target) == {"v": 2}
 
 
+def test_a_plain_table_of_nodes_is_never_written_into(spark, odd_dir):
+    with pytest.raises(ValueError, match="not laid out by version"):
+        model_store.save_version(Namespace(spark, odd_dir), leaves(spark, 1), "v")
+
+
 def test_the_saves_after_a_refused_one_are_made(spark, odd_dir):
     stored = models.save_model_version(spark, odd_dir, saves=[("absent", "1"), ("mute", "new")])
     assert {("1",), ("new",)} <= set(tuples(stored, "model_version"))

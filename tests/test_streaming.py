@@ -57,7 +57,8 @@ def test_late_rows_and_a_crash_leave_the_table_exact(spark, odd_dir, source, tar
 
 
 def pm25(day, value):
-    return {"country": "TH", "location": "Pier", "pollutant": "pm25", "value": value, "timestamp": START + timedelta(day)}
+    moment = START + timedelta(day)
+    return {"country": "TH", "location": "Pier", "pollutant": "pm25", "value": value, "timestamp": moment}
 
 
 def test_a_late_reading_withdraws_a_change_on_a_much_later_day(spark, source, target):

@@ -40,8 +40,12 @@ def chord(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def squared_chord(first: str, second: str) -> Column:
+    """The squared straight distance between two :func:`position` structs. It orders pairs as distance does."""
+    return F.expr(" + ".join(f"({first}.{a} - {second}.{a}) * ({first}.{a} - {second}.{a})" for a in "xyz"))
+
+
 def within_km(first: str, second: str, km: float) -> Column:
     """True if two :func:`position` structs are at most ``km`` apart. Only near the limit is trigonometry needed."""
-    squared = " + ".join(f"({first}.{axis} - {second}.{axis}) * ({first}.{axis} - {second}.{axis})" for axis in "xyz")
-    surely, possibly = (F.expr(f"{squared} <= {double(chord(km) ** 2 * margin)}") for margin in (0.999, 1.001))
-    return possibly & (surely | (distance_km(first, second) <= km))
+    squared, limit = squared_chord(first, second), chord(km) ** 2
+    return (squared <= limit * 1.001) & ((squared <= limit * 0.999) | (distance_km(first, second) <= km))

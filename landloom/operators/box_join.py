@@ -64,8 +64,9 @@ class BoxIndex:
         The indexes must have the same cell size. Only the right one can be broadcast, so rows of unbounded width, such
         as outlines, belong on the left.
         """
-        # A box of a finer level lies in at most four cells.
-        right_copies = right.host_copies + 4 * right.row_count * len(self.levels)
+        # On a coarser level than its own, a box lies in at most four cells.
+        visited = sum(level > min(right.levels, default=0) for level in self.levels)
+        right_copies = right.host_copies + 4 * right.row_count * visited
         meeting = ["_x", "_y", "_level", "_left_hosts", "_salt"]
         # A pair can share several cells. It counts in the south-western one, where one of the two begins on each axis.
         counts_here = F.expr("(_left_dx = 0 OR _right_dx = 0) AND (_left_dy = 0 OR _right_dy = 0)")

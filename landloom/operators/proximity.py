@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.literals import double
-from landloom.functions.sphere import chord, distance_km, within_km
+from landloom.functions.sphere import chord, distance_km, squared_chord, within_km
 from landloom.operators.components import connected_components
 from landloom.operators.relational import first_row, look_up, summarize
 from landloom.sources.scratch import materialize
@@ -27,7 +27,7 @@ SALTS = 8
 
 # The nearest-site search narrows its candidates until they average this many per place, or are few altogether.
 CANDIDATES_PER_PLACE = 16
-FEW_CANDIDATES = 4_000_000
+FEW_CANDIDATES = 30_000_000
 # Each narrowing cuts a cube's side in four. Six of them take 25 km down to a few metres.
 NARROWING_SHIFT = 2
 MAX_NARROWINGS = 6
@@ -54,7 +54,6 @@ def nearest_site(places: DataFrame, place: str, sites: DataFrame, site: str, km:
     subdivided, and each keeps only the sites that can be nearest to some point in it (the filtering step of Kanungo
     et al. 2002). The result is exact and the work stays near linear. ``places`` is read several times.
     """
-    spots = places.select(place).distinct()
     side = chord(km)
     candidates = materialize(_in_reach(first_row(sites, [site], tiebreak), site, side, km))
     for _ in range(MAX_NARROWINGS):
@@ -63,14 +62,18 @@ def nearest_site(places: DataFrame, place: str, sites: DataFrame, site: str, km:
         side /= 1 << NARROWING_SHIFT
         candidates = materialize(_narrowed(candidates, site, _in_cube(places, place, side), side))
 
-    pairs = (
-        _in_cube(spots, place, side)
-        .join(candidates, CUBE)
-        .where(within_km(place, site, km))
+    # A cheap minimum first leaves only the sites that are nearest but for floating-point error, so that the sort which
+    # settles the rest has about one row per position.
+    pairs = _in_cube(places.select(place), place, side).join(candidates, CUBE)
+    closest = summarize(pairs, [place, *CUBE], _least=F.min(squared_chord(place, site)))
+    finalists = (
+        closest.join(candidates, CUBE)
+        .where(F.sqrt(squared_chord(place, site)) <= F.sqrt("_least") + SLACK)
         .withColumn("distance_km", distance_km(place, site))
-        .drop(*CUBE, site)
+        .where(f"distance_km <= {double(km)}")
+        .drop(*CUBE, site, "_least")
     )
-    nearest = first_row(pairs, [f"{place}.lon", f"{place}.lat"], f"distance_km, {tiebreak}")
+    nearest = first_row(finalists, [f"{place}.lon", f"{place}.lat"], f"distance_km, {tiebreak}")
     return look_up(places, nearest, [place], "left")
 
 

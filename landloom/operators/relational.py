@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # How many tasks share the shortlisting of one very large group.
 SHORTLIST_LANES = 256
 # The most rows, each of a few numbers, that are ever marked for broadcast.
-MAX_BROADCAST_ROWS = 300_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str | Column) -> DataFrame:

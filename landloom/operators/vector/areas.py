@@ -56,13 +56,14 @@ def count_polygons(polygons: DataFrame, areas: DataFrame) -> DataFrame:
 def draw_points_per_area(polygons: DataFrame, areas: DataFrame, quota: int, seed: int) -> DataFrame:
     """For every area, the label points that it would get as the area of interest, ranked within their class."""
     points = as_drawable_points(polygons.where("feature_id IS NOT NULL"), seed)
-    drawn = top_rows(_meetings(points, areas), ["box", "class_id"], DRAW_ORDER, quota, "sample_rank")
+    drawn = top_rows(_meetings(points, areas), ["box_id", "class_id"], DRAW_ORDER, quota, "sample_rank")
     return look_up(areas, drawn, ["box"]).select("area_id", "class_id", "sample_rank", "point_id", "lon", "lat")
 
 
 def _meetings(polygons: DataFrame, areas: DataFrame) -> DataFrame:
-    """Every pair of a polygon and a distinct box that it truly meets."""
-    near = join_overlapping(as_outlines(polygons), "extent", areas.select("box").distinct(), "box", AREA_DEGREES)
+    """Every pair of a polygon and a distinct box, numbered by ``box_id``, that it truly meets."""
+    boxes = summarize(areas, ["box"], box_id="min(area_id)")
+    near = join_overlapping(as_outlines(polygons), "extent", boxes, "box", AREA_DEGREES)
     # Edges are looked at, and so copied out of the join, only where the extent leaves doubt.
     screened = with_computed(
         near,

@@ -48,7 +48,7 @@ class UpsertTable:
         staging = f"{self.namespace.root}/_staging/{self.table.name}"
         if batch_id == 0:
             files.write_note(spark, f"{staging}.json", {})
-            _write_shards(conform(rows, self.table).withColumn("shard", self.shard), path, ["shard"], "static")
+            self._write(conform(rows, self.table), "static")
             return
 
         # The new content of the touched shards is staged in full before the table changes. A replay finds it staged
@@ -66,15 +66,22 @@ class UpsertTable:
         self._publish(spark.read.schema(self.table.schema).parquet(staging), staged["shards"])
 
     def _publish(self, content: DataFrame, shards: Sequence[int]) -> None:
-        path = self.namespace.path(self.table)
-        filled = _write_shards(content.withColumn("shard", self.shard), path, ["shard"], "dynamic")
+        filled = self._write(content, "dynamic")
         for emptied in set(shards) - set(filled):
-            content.limit(0).write.mode("overwrite").parquet(f"{path}/shard={emptied}")
+            content.limit(0).write.mode("overwrite").parquet(f"{self.namespace.path(self.table)}/shard={emptied}")
+
+    def _write(self, content: DataFrame, overwrite_mode: str) -> list[int]:
+        """Write whole shards in few files each. Rebalancing splits a large shard among tasks."""
+        sharded = content.withColumn("shard", self.shard).hint("rebalance", "shard")
+        return _write_shards(sharded, self.namespace.path(self.table), ["shard"], overwrite_mode)
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Every row seen so far, for results that a late row can only be worked into by recomputing its group."""
+    """Every row seen so far, for results that a late row can only be worked into by recomputing its group.
+
+    Rows that arrive together mostly share a shard, so they are written without a shuffle.
+    """
 
     namespace: Namespace
     name: str
@@ -138,11 +145,10 @@ class MaintainedTable(ABC):
 
 
 def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwrite_mode: str) -> list[int]:
-    """Write rows into their partitions, splitting a large shard among tasks, and return the shards written."""
+    """Write rows into their partitions, and return the shards written."""
     written = Observation()
     (
-        rows.hint("rebalance", "shard")
-        .observe(written, F.expr("collect_set(shard) AS shards"))
+        rows.observe(written, F.expr("collect_set(shard) AS shards"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy(*partitions)

@@ -1,12 +1,19 @@
-"""Every query that has a SQL definition returns what the definition does."""
+"""Every query that has a SQL definition returns what the definition does, and the others cope with no rows."""
 
 import pytest
 
-from landloom import queries
+from landloom import MissingInputError, queries
 from landloom.queries.definitions import has_definition
 from tests.support import assert_same_rows, defined_result, plan_of
 
 DEFINED = {name: query for name, query in queries.by_name().items() if has_definition(name)}
+NEED_SAMPLES = {
+    "train_land_use_model",
+    "feature_importance",
+    "reloaded_model_predictions",
+    "forest_tuning",
+    "land_use_end_to_end",
+}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
@@ -17,3 +24,13 @@ def test_query_matches_its_definition(spark, request, name, folder):
     assert_same_rows(result.toArrow(), defined_result(name, data_dir))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", [name for name in queries.by_name() if name not in DEFINED])
+def test_query_without_a_definition_copes_with_empty_tables(spark, empty_dir, name):
+    query = queries.by_name()[name]
+    if name in NEED_SAMPLES:
+        with pytest.raises(MissingInputError):
+            query(spark, empty_dir)
+    else:
+        assert query(spark, empty_dir).toArrow().num_rows == (5 if name == "spatial_cross_validation" else 0)

@@ -11,9 +11,9 @@ from landloom.functions.land_classes import all_class_ids
 from landloom.functions.literals import double
 from landloom.functions.pm25 import MODERATE
 from landloom.functions.sphere import EARTH_RADIUS_KM, distance_km, position
-from landloom.operators.proximity import chain_clusters, join_within, nearest_site
+from landloom.operators.proximity import chain_clusters, nearest_site, totals_within
 from landloom.operators.relational import look_up, summarize
-from landloom.sources.scratch import materialize
+from landloom.sources.scratch import materialize, materialize_all
 
 # A site nearer to a grid node than this weighs as if it were this far away.
 MIN_WEIGHT_KM = 0.01
@@ -21,23 +21,20 @@ MIN_WEIGHT_KM = 0.01
 
 def nearest_pm25(polygons: DataFrame, sites: DataFrame, km: float = 25.0) -> DataFrame:
     """For each polygon, placed at its ``lon`` and ``lat``, the nearest site within ``km`` and its PM2.5."""
-    places = materialize(polygons.select("feature_id", "class_id", position("lon", "lat").alias("place")))
+    places = polygons.select("feature_id", "class_id", position("lon", "lat").alias("place"))
+    sites, places = materialize_all(sites, places)
     nearest = nearest_site(places, "place", sites, "site", km, tiebreak="location")
     return nearest.select("feature_id", "class_id", "location", "distance_km", "pm25")
 
 
 def land_use_around(sites: DataFrame, polygons: DataFrame, km: float = 1.0) -> DataFrame:
     """For each site and class, the number and whole area of the polygons whose centroid is within ``km``."""
-    sites = materialize(sites)
-    # Both sides are reduced to distinct positions first, so that copies add to a pair instead of multiplying it.
-    places = summarize(polygons, ["lon", "lat", "class_id"], copies="count(*)", area_m2="sum(area_m2)")
-    pairs = join_within(
-        places.withColumn("place", position("lon", "lat")), "place", sites.select("site").distinct(), "site", km
-    )
-    totals = summarize(pairs, ["site", "class_id"], feature_count="sum(copies)", area_m2="sum(area_m2)")
-    return look_up(
-        sites.withColumn("class_id", F.explode(all_class_ids())), totals, ["site", "class_id"], "left"
-    ).selectExpr("location", "class_id", "pm25", "nvl(feature_count, 0) AS feature_count", "nvl(area_m2, 0) AS area_m2")
+    amounts = ["feature_count", "area_m2"]
+    places = polygons.withColumns({"place": position("lon", "lat"), "feature_count": F.lit(1)})
+    sites, places = materialize_all(sites, places.select("place", "class_id", *amounts))
+    totals = totals_within(places, "place", sites, "site", km, ["class_id"], amounts)
+    listed = look_up(sites.withColumn("class_id", F.explode(all_class_ids())), totals, ["site", "class_id"], "left")
+    return listed.selectExpr("location", "class_id", "pm25", *(f"nvl({amount}, 0) AS {amount}" for amount in amounts))
 
 
 def interpolated_surface(sites: DataFrame, step_degrees: float = 0.05, km: float = 25.0) -> DataFrame:

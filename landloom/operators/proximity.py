@@ -1,12 +1,15 @@
 """Joins by great-circle distance.
 
 Points are :func:`landloom.functions.sphere.position` structs. Their unit vectors are binned into cubes, which turns
-"near each other" into an equi-join that also holds at the poles and across the antimeridian.
+"near each other" into an equi-join that also holds at the poles and across the antimeridian. Where places and
+sites crowd, the cubes are narrowed until few pairs are left to look at, so a large town never costs all its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +25,10 @@ CUBE = [f"_cube_{axis}" for axis in AXES]
 # Added to a reach, so that floating-point error cannot lose a pair that lies exactly at the limit.
 SLACK = 1e-12
 
-# The places of one cube are split this many ways, as one town can hold a large share of them.
-SALTS = 8
-
-# The nearest-site search narrows its candidates until they average this many per place, or are few altogether.
-CANDIDATES_PER_PLACE = 16
-FEW_CANDIDATES = 30_000_000
+# Narrowing ends when the pairs number at most so many per place and per candidate site, or are few altogether.
+PAIRS_PER_PLACE = 16
+PAIRS_PER_CANDIDATE = 128
+FEW_PAIRS = 30_000_000
 # Each narrowing cuts a cube's side in four. Six of them take 25 km down to a few metres.
 NARROWING_SHIFT = 2
 MAX_NARROWINGS = 6
@@ -38,21 +39,38 @@ CUBES_PER_BLOCK = 256
 _AXIS_BITS = 21
 
 
-def join_within(places: DataFrame, place: str, sites: DataFrame, site: str, km: float) -> DataFrame:
-    """Every pair of a place and a site at most ``km`` apart. Sites, which are copied, should be the smaller side."""
+def totals_within(
+    places: DataFrame, place: str, sites: DataFrame, site: str, km: float, keys: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """For each distinct ``site`` position and value of the places' ``keys``, their ``amounts`` summed within ``km``.
+
+    A narrowed cube that lies wholly in a site's reach adds its total at once, and only those on the rim go on.
+    ``places`` is read several times.
+    """
+    sums = {amount: f"sum({amount})" for amount in amounts}
     side = chord(km)
-    homes = _in_cube(places, place, side).selectExpr("*", f"pmod(hash({place}), {SALTS}) AS _salt")
-    reaches = _in_reach(sites, site, side, km).selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    # The optimizer's size estimate does not see the copies, so it is kept from broadcasting them.
-    return homes.join(reaches.hint("merge"), [*CUBE, "_salt"]).where(within_km(place, site, km)).drop(*CUBE, "_salt")
+    candidates = materialize(_in_reach(sites.select(site).distinct(), site, side, km))
+    counted = []
+    for _ in range(MAX_NARROWINGS):
+        if _few_pairs(_in_cube(places, place, side), candidates):
+            break
+        side /= 1 << NARROWING_SHIFT
+        cubes = materialize(summarize(_in_cube(places, place, side), [*CUBE, *keys], **sums))
+        reached = materialize(_reached(_handed_down(candidates, cubes), site, side, km))
+        counted.append(reached.where("_wholly").join(cubes, CUBE))
+        candidates = reached.where("NOT _wholly").drop("_wholly")
+
+    counted.append(_in_cube(places, place, side).join(candidates, CUBE).where(within_km(place, site, km)))
+    parts = [part.select(site, *keys, *amounts) for part in counted]
+    return summarize(reduce(DataFrame.unionByName, parts), [site, *keys], **sums)
 
 
 def nearest_site(places: DataFrame, place: str, sites: DataFrame, site: str, km: float, tiebreak: str) -> DataFrame:
     """Add to each place the columns of the nearest site within ``km``, and ``distance_km``; nulls if there is none.
 
-    Equal distances go to the first site by the ORDER BY clause ``tiebreak``. Where sites crowd, the cubes are
-    subdivided, and each keeps only the sites that can be nearest to some point in it (the filtering step of Kanungo
-    et al. 2002). The result is exact and the work stays near linear. ``places`` is read several times.
+    Equal distances go to the first site by the ORDER BY clause ``tiebreak``. A narrowed cube keeps only the sites
+    that can be nearest to some point in it (the filtering step of Kanungo et al. 2002), so the result stays exact.
+    ``places`` is read several times.
     """
     side = chord(km)
     candidates = materialize(_in_reach(first_row(sites, [site], tiebreak), site, side, km))
@@ -60,7 +78,7 @@ def nearest_site(places: DataFrame, place: str, sites: DataFrame, site: str, km:
         if _few_pairs(_in_cube(places, place, side), candidates):
             break
         side /= 1 << NARROWING_SHIFT
-        candidates = materialize(_narrowed(candidates, site, _in_cube(places, place, side), side))
+        candidates = materialize(_unbeaten(_handed_down(candidates, _in_cube(places, place, side)), site, side))
 
     # A cheap minimum first leaves only the sites that are nearest but for floating-point error, so that the sort which
     # settles the rest has about one row per position.
@@ -112,28 +130,49 @@ def _in_reach(rows: DataFrame, point: str, side: float, km: float) -> DataFrame:
 
 def _few_pairs(places: DataFrame, candidates: DataFrame) -> bool:
     crowds = summarize(places, CUBE, places="count(*)").join(summarize(candidates, CUBE, sites="count(*)"), CUBE)
-    excess = crowds.selectExpr(f"sum(double(places) * (sites - {CANDIDATES_PER_PLACE}))").first()[0]
-    return excess is None or excess <= FEW_CANDIDATES
-
-
-def _narrowed(candidates: DataFrame, site: str, places: DataFrame, side: float) -> DataFrame:
-    """Hand candidates down to the occupied smaller cubes, but for those that another site beats all over the cube."""
-    parents = [f"_parent_{axis}" for axis in AXES]
-    occupied = places.select(*CUBE).distinct()
-    inherited = (
-        occupied.selectExpr("*", *(f"shiftright({c}, {NARROWING_SHIFT}) AS {p}" for c, p in zip(CUBE, parents)))
-        .join(candidates.withColumnsRenamed(dict(zip(CUBE, parents))), parents)
-        .drop(*parents)
+    allowed = f"{PAIRS_PER_PLACE} * places + {PAIRS_PER_CANDIDATE} * sites"
+    excess = crowds.selectExpr(f"sum(double(places) * sites - ({allowed}))").first()[0]
+    return excess is None or excess <= FEW_PAIRS
+
+
+def _handed_down(candidates: DataFrame, places: DataFrame) -> DataFrame:
+    """Each cube's candidates in those of its narrowed cubes that hold a place."""
+    parents = {cube: f"_parent{cube}" for cube in CUBE}
+    return (
+        places.select(*CUBE)
+        .distinct()
+        .selectExpr("*", *(f"shiftright({cube}, {NARROWING_SHIFT}) AS {parent}" for cube, parent in parents.items()))
+        .join(candidates.withColumnsRenamed(parents), list(parents.values()))
+        .drop(*parents.values())
     )
+
+
+def _cube_centre(side: float) -> dict[str, str]:
+    return {axis: f"(_cube_{axis} + 0.5D) * {double(side)}" for axis in AXES}
+
+
+def _reached(candidates: DataFrame, site: str, side: float, km: float) -> DataFrame:
+    """The candidates that reach into their cube, flagged if they reach it ``_wholly``."""
+    gaps = [f"abs({centre} - {site}.{axis})" for axis, centre in _cube_centre(side).items()]
+    nearest, farthest = (
+        "sqrt(" + " + ".join(f"pow(greatest({gap} {sign} {double(side / 2)}, 0), 2)" for gap in gaps) + ")"
+        for sign in "-+"
+    )
+    reaching = candidates.where(f"{nearest} <= {double(chord(km) + SLACK)}")
+    return reaching.selectExpr("*", f"{farthest} < {double(chord(km) - SLACK)} AS _wholly")
+
+
+def _unbeaten(candidates: DataFrame, site: str, side: float) -> DataFrame:
+    """The candidates that the one nearest to their cube's centre does not beat all over the cube."""
     # Among unit vectors, nearer means a larger dot product.
-    centre = {axis: f"(_cube_{axis} + 0.5D) * {double(side)}" for axis in AXES}
+    centre = _cube_centre(side)
     closeness = " + ".join(f"{centre[axis]} * {site}.{axis}" for axis in AXES)
-    favourites = summarize(inherited, CUBE, _best=f"max_by({site}, {closeness})")
+    favourites = summarize(candidates, CUBE, _best=f"max_by({site}, {closeness})")
     least_lead = " + ".join(
         f"{centre[axis]} * (_best.{axis} - {site}.{axis}) - {double(side / 2)} * abs(_best.{axis} - {site}.{axis})"
         for axis in AXES
     )
-    return look_up(inherited, favourites, CUBE).where(f"{least_lead} <= 1e-14").drop("_best")
+    return look_up(candidates, favourites, CUBE).where(f"{least_lead} <= 1e-14").drop("_best")
 
 
 def _cube_links(points: DataFrame, km: float) -> DataFrame:

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from landloom.concurrency import concurrently
 from landloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,6 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables side by side."""
+    return concurrently(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also evaluate the named SQL aggregates in the same pass."""
     observation = Observation()

@@ -75,16 +75,22 @@ def test_the_box_join_finds_every_overlap_once_at_all_sizes(spark, monkeypatch,
     assert tuples(join_overlapping(left, "a", right, "b", 1 / 256), "a_id", "b_id") == expected
 
 
-def test_the_distance_join_is_exact_all_over_the_globe(spark):
+@pytest.fixture(params=["direct", "narrowed"])
+def narrowing(request, monkeypatch):
+    if request.param == "narrowed":
+        monkeypatch.setattr(proximity, "FEW_PAIRS", -math.inf)
+
+
+def test_totals_in_reach_are_exact_all_over_the_globe(spark, monkeypatch, narrowing):
+    monkeypatch.setattr(proximity, "MAX_NARROWINGS", 2)
     places, sites = scattered(random.Random(7), 300), scattered(random.Random(8), 100)
-    found = proximity.join_within(positioned(spark, places, "a"), "a", positioned(spark, sites, "b"), "b", 12)
-    expected = [(a, b) for a, p in enumerate(places) for b, s in enumerate(sites) if km_between(p, s) <= 12]
-    assert tuples(found, "a_id", "b_id") == expected
+    weighted = positioned(spark, places, "a").selectExpr("*", "1 AS n")
+    found = proximity.totals_within(weighted, "a", positioned(spark, sites, "b"), "b", 12, ["a_id"], ["n"])
+    expected = [(a, *site, 1) for a, place in enumerate(places) for site in set(sites) if km_between(place, site) <= 12]
+    assert tuples(found, "a_id", "b.lon", "b.lat", "n") == sorted(expected)
 
 
-@pytest.mark.parametrize("few", [proximity.FEW_CANDIDATES, -5000], ids=["direct", "narrowed"])
-def test_the_nearest_site_is_exact_with_and_without_narrowing(spark, monkeypatch, few):
-    monkeypatch.setattr(proximity, "FEW_CANDIDATES", few)
+def test_the_nearest_site_is_exact_all_over_the_globe(spark, narrowing):
     places, sites = scattered(random.Random(9), 400), scattered(random.Random(10), 300)
 
     def nearest(place):

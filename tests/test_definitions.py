@@ -1,12 +1,14 @@
 """Every query that has a SQL definition returns what the definition does, and the others cope with no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from landloom import MissingInputError, queries
 from landloom.queries.definitions import has_definition
 from tests.support import assert_same_rows, defined_result, plan_of
 
-DEFINED = {name: query for name, query in queries.by_name().items() if has_definition(name)}
+QUERIES = queries.by_name()
 NEED_SAMPLES = {
     "train_land_use_model",
     "feature_importance",
@@ -16,21 +18,43 @@ NEED_SAMPLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, request):
+    """The rows and plan of a query on a folder.
+
+    Planning a query keeps only one core busy, so those of all selected tests are started side by side.
+    """
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    running = {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    yield lambda name, folder: running.pop((name, folder)).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = DEFINED[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), defined_result(name, data_dir))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
+def test_query_matches_its_definition(outcome, request, name, folder):
+    expected = defined_result(name, request.getfixturevalue(folder))
+    rows, plan = outcome(name, folder)
+    assert_same_rows(rows, expected)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+        assert unscalable not in plan
 
 
-@pytest.mark.parametrize("name", [name for name in queries.by_name() if name not in DEFINED])
-def test_query_without_a_definition_copes_with_empty_tables(spark, empty_dir, name):
-    query = queries.by_name()[name]
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+def test_query_without_a_definition_copes_with_empty_tables(outcome, name, folder):
     if name in NEED_SAMPLES:
         with pytest.raises(MissingInputError):
-            query(spark, empty_dir)
+            outcome(name, folder)
     else:
-        assert query(spark, empty_dir).toArrow().num_rows == (5 if name == "spatial_cross_validation" else 0)
+        rows, _ = outcome(name, folder)
+        assert rows.num_rows == (5 if name == "spatial_cross_validation" else 0)

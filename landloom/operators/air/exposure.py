@@ -29,10 +29,10 @@ def nearest_pm25(polygons: DataFrame, sites: DataFrame, km: float = 25.0) -> Dat
 
 def land_use_around(sites: DataFrame, polygons: DataFrame, km: float = 1.0) -> DataFrame:
     """For each site and class, the number and whole area of the polygons whose centroid is within ``km``."""
-    amounts = ["feature_count", "area_m2"]
-    places = polygons.withColumns({"place": position("lon", "lat"), "feature_count": F.lit(1)})
-    sites, places = materialize_all(sites, places.select("place", "class_id", *amounts))
-    totals = totals_within(places, "place", sites, "site", km, ["class_id"], amounts)
+    amounts = {"feature_count": "count(*)", "area_m2": "sum(area_m2)"}
+    places = summarize(polygons, ["lon", "lat", "class_id"], **amounts).withColumn("place", position("lon", "lat"))
+    sites, places = materialize_all(sites, places.drop("lon", "lat"))
+    totals = totals_within(places, "place", sites, "site", km, ["class_id"], list(amounts))
     listed = look_up(sites.withColumn("class_id", F.explode(all_class_ids())), totals, ["site", "class_id"], "left")
     return listed.selectExpr("location", "class_id", "pm25", *(f"nvl({amount}, 0) AS {amount}" for amount in amounts))
 

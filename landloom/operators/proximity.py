@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landloom.functions.literals import double
 from landloom.functions.sphere import chord, distance_km, squared_chord, within_km
 from landloom.operators.components import connected_components
-from landloom.operators.relational import first_row, look_up, summarize
+from landloom.operators.relational import first_row, look_up, spread_evenly, summarize
 from landloom.sources.scratch import materialize
 
 AXES = "xyz"
@@ -142,7 +142,7 @@ def _handed_down(candidates: DataFrame, places: DataFrame) -> DataFrame:
         places.select(*CUBE)
         .distinct()
         .selectExpr("*", *(f"shiftright({cube}, {NARROWING_SHIFT}) AS {parent}" for cube, parent in parents.items()))
-        .join(candidates.withColumnsRenamed(parents), list(parents.values()))
+        .join(spread_evenly(candidates).withColumnsRenamed(parents), list(parents.values()))
         .drop(*parents.values())
     )
 

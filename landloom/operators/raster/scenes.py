@@ -8,8 +8,12 @@ from landloom.functions.grid import in_range
 from landloom.functions.literals import double
 from landloom.functions.sketches import quantile_sketch, sketched_quantile
 from landloom.functions.spectral import BANDS, CIRRUS_BIT, CLOUD_BIT, indices, is_clear, reflectances
-from landloom.operators.relational import summarize
+from landloom.operators.relational import join_side, summarize
 from landloom.settings import LandUseSettings
+from landloom.sources.namespace import constant_rows
+
+# Up to this many chosen scenes are listed in a filter on the pixels; more are only joined to them.
+MAX_LISTED_SCENES = 5000
 
 
 def scene_tests(settings: LandUseSettings) -> dict[str, str]:
@@ -87,5 +91,10 @@ def stretch_limits(pixels: DataFrame, low: float = 0.02, high: float = 0.98) ->
 
 
 def _dated(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
-    # No hint: Spark broadcasts the catalogue while its size allows, and splits a huge scene if it must shuffle.
-    return pixels.join(scenes.select("scene_id", "acquired"), "scene_id")
+    """The pixels of the given scenes. Named in a filter, they let the scan skip the row groups of all others."""
+    dates = scenes.select("scene_id", "acquired")
+    listed = dates.take(MAX_LISTED_SCENES + 1)
+    if 0 < len(listed) <= MAX_LISTED_SCENES:
+        pixels = pixels.where(f"scene_id IN ({', '.join(f'{scene.scene_id}L' for scene in listed)})")
+        dates = join_side(constant_rows(pixels.sparkSession, listed, "scene_id bigint, acquired date"), len(listed))
+    return pixels.join(dates, "scene_id")

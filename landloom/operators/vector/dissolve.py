@@ -1,6 +1,6 @@
 """Merging polygons into a layer without overlaps: a vector overlay made of joins and groupings.
 
-No task ever sees a whole class, or even two whole polygons. The unit of work is the edge:
+Nothing larger than one input or output outline is ever gathered. The unit of work is the edge:
 
 1. Edges are cut wherever they meet, so that no two pieces cross.
 2. Each piece learns the class on either side of it, and is kept if the two differ.
@@ -73,6 +73,7 @@ def _lattice_edges(polygons: DataFrame, box: Box) -> DataFrame:
         .withColumn("box", geometry.constant_box(box))
         .select(geometry.box_polygon("box").alias("polygon"))
     )
+    # Adding zero turns -0.0 into 0.0.
     ends = [f"rint({name} * {double(STEPS_PER_DEGREE)}) + 0 AS {name}" for name in ("x1", "y1", "x2", "y2")]
     return (
         parts.distinct()
@@ -146,7 +147,7 @@ def _class_borders(pieces: DataFrame, frame: Box) -> DataFrame:
     probes = (
         pieces.select("piece")
         .distinct()
-        .withColumn("point", _midpoint("piece"))
+        .withColumn("point", _point_on("piece"))
         .selectExpr("*", f"{in_frame(0.25)} AS right_in_frame", f"{in_frame(-0.25)} AS left_in_frame")
         .where("right_in_frame OR left_in_frame")
     )
@@ -195,7 +196,7 @@ def _with_holes(rings: DataFrame) -> DataFrame:
     shells = named.where("area > 0").withColumnRenamed("name", "shell")
     holes = named.where("area < 0").selectExpr("class_id", "name AS hole", "ring")
     around = join_to_slabs(
-        holes.select("class_id", "hole", _midpoint("hole").alias("point")), shells.drop("ring"), JOIN_CELL, ["class_id"]
+        holes.select("class_id", "hole", _point_on("hole").alias("point")), shells.drop("ring"), JOIN_CELL, ["class_id"]
     )
     around = with_computed(around, encloses=geometry.encloses("edges", "point")).where("encloses")
     owners = summarize(around, ["class_id", "hole"], shell="min_by(shell, area)")
@@ -205,6 +206,8 @@ def _with_holes(rings: DataFrame) -> DataFrame:
     return summarize(members, ["class_id", "shell"], rings="sort_array(collect_list(struct(hole, ring))).ring")
 
 
-def _midpoint(edge: str) -> Column:
-    x, y = f"({edge}.x1 + {edge}.x2) / 2", f"({edge}.y1 + {edge}.y2) / 2"
+def _point_on(edge: str) -> Column:
+    """A point of an edge that is no vertex of anything: its middle or, on a level or upright run, half a step in."""
+    dx, dy = f"{edge}.x2 - {edge}.x1", f"{edge}.y2 - {edge}.y1"
+    x, y = f"{edge}.x1 + IF({dy} = 0, signum({dx}), {dx}) / 2", f"{edge}.y1 + IF({dx} = 0, signum({dy}), {dy}) / 2"
     return make_box(x, y, x, y)

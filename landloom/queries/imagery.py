@@ -12,7 +12,7 @@ from landloom.plans.features import write_training_samples
 from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.tables import TRAINING_SAMPLES
-from landloom.sources.tile_store import write_tiles
+from landloom.sources.tile_store import TRUE_COLOR_TILES, write_tiles
 
 # The enhanced vegetation, soil-adjusted vegetation and modified water indices, and the bands behind their variables.
 EXTRA_INDICES = {
@@ -82,7 +82,7 @@ def true_color_tiles(
 ) -> DataFrame:
     """Write and return the true-colour layer as a pyramid of web map tiles."""
     pyramid = tiles.color_pyramid(true_color_image(spark, data_dir, settings), settings.grid)
-    return write_tiles(pyramid, f"{output_namespace(spark, output_dir).root}/true_color_tiles")
+    return write_tiles(output_namespace(spark, output_dir), TRUE_COLOR_TILES, pyramid)
 
 
 def monthly_ndvi_series(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:

@@ -20,7 +20,7 @@ from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
 from landloom.sources.scratch import materialize
 from landloom.sources.tables import LAND_USE_LAYER
-from landloom.sources.tile_store import write_tiles
+from landloom.sources.tile_store import LAND_USE_TILES, write_tiles
 
 DEFAULT_CHALLENGER = "rf_v2"
 DEFAULT_TURNING_DAY = date(2023, 7, 1)
@@ -50,7 +50,7 @@ def land_use_tiles(
 ) -> DataFrame:
     """Write and return the classified map as a pyramid of web map tiles in the class palette."""
     pyramid = tiles.class_pyramid(Inputs(spark, data_dir, settings).land_use(), settings.grid)
-    return write_tiles(pyramid, f"{output_namespace(spark, output_dir).root}/land_use_tiles")
+    return write_tiles(output_namespace(spark, output_dir), LAND_USE_TILES, pyramid)
 
 
 def train_on_polygon_cells(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:

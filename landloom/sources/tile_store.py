@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from landloom.sources.namespace import Namespace, conform
+from landloom.sources.tables import Table
+
+_PIXEL = {**dict.fromkeys(("zoom", "tile_x", "tile_y", "pixel_x", "pixel_y"), "int"), "cell_count": "bigint"}
+TRUE_COLOR_TILES = Table("true_color_tiles", {**_PIXEL, "red": "int", "green": "int", "blue": "int"})
+LAND_USE_TILES = Table("land_use_tiles", {**_PIXEL, "class_id": "bigint", "color": "string"})
 
 # Tiles are filed in sheets of 16 by 16: a folder for each tile would mean millions of small files.
 SHEET_SHIFT = 4
+_SHEET_FORMAT = "z%dx%dy%d"
 
 
-def write_tiles(pixels: DataFrame, path: str) -> DataFrame:
-    """Replace the layer at the path with a pyramid's pixels, and return them as stored."""
-    sheet = F.expr(f"format_string('x%dy%d', shiftright(tile_x, {SHEET_SHIFT}), shiftright(tile_y, {SHEET_SHIFT}))")
-    filed = pixels.withColumn("sheet", sheet)
+def write_tiles(target: Namespace, layer: Table, pixels: DataFrame) -> DataFrame:
+    """Replace a layer with a pyramid's pixels, and return them as stored."""
+    sheet = f"format_string('{_SHEET_FORMAT}', zoom, tile_x >> {SHEET_SHIFT}, tile_y >> {SHEET_SHIFT}) AS sheet"
     (
-        filed.hint("rebalance", "zoom", "sheet")
-        .sortWithinPartitions("zoom", "sheet", "tile_x", "tile_y")
+        conform(pixels, layer)
+        .selectExpr("*", sheet)
+        .hint("rebalance", "sheet")
+        .sortWithinPartitions("sheet", "tile_x", "tile_y")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("zoom", "sheet")
-        .parquet(path)
+        .partitionBy("sheet")
+        .parquet(target.path(layer))
     )
-    return pixels.sparkSession.read.schema(filed.schema).parquet(path).select(*pixels.columns)
+    return target.read(layer)
 
 
-def read_tile(spark: SparkSession, path: str, zoom: int, x: int, y: int) -> DataFrame:
+def read_tile(source: Namespace, layer: Table, zoom: int, x: int, y: int) -> DataFrame:
     """The pixels of one tile. Only the files of its sheet are scanned."""
-    sheet = f"x{x >> SHEET_SHIFT}y{y >> SHEET_SHIFT}"
-    wanted = f"zoom = {zoom:d} AND sheet = '{sheet}' AND tile_x = {x:d} AND tile_y = {y:d}"
-    return spark.read.parquet(path).where(wanted).drop("sheet")
+    sheet = _SHEET_FORMAT % (zoom, x >> SHEET_SHIFT, y >> SHEET_SHIFT)
+    pixels = source.spark.read.schema(f"{layer.schema}, sheet string").parquet(source.path(layer))
+    return pixels.where(f"sheet = '{sheet}' AND tile_x = {x:d} AND tile_y = {y:d}").drop("sheet")

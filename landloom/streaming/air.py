@@ -12,7 +12,7 @@ from landloom.operators.air.latest import MEASURED, STATION, latest_everywhere
 from landloom.operators.relational import look_up, summarize
 from landloom.sources.namespace import Namespace
 from landloom.sources.tables import AIR_READINGS, Table
-from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable
+from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable, cached
 
 # Tables keyed by station are spread over this many shards. Those keyed by time have a shard per day or week.
 STATION_SHARDS = 8
@@ -130,8 +130,9 @@ class BandChanges(MaintainedTable):
             )
             .where("affected")
         )
-        readings = look_up(self.journal.read(valid.schema, covering=affected), affected, STATION_DAY)
-        self.output.replace(batch_id, affected.select(*STATION_DAY), _band_changes(readings))
+        with cached(affected):
+            readings = look_up(self.journal.read(valid.schema, covering=affected), affected, STATION_DAY)
+            self.output.replace(batch_id, affected.select(*STATION_DAY), _band_changes(readings))
 
 
 def _day_ends(readings: DataFrame) -> DataFrame:

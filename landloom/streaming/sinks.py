@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,13 +56,10 @@ class UpsertTable:
         # and only publishes it again, so a crash at any point neither loses rows nor merges a batch twice.
         staged = files.read_note(spark, f"{staging}.json")
         if staged.get("batch_id") != batch_id:
-            touched.persist()
-            try:
+            with cached(touched):
                 staged = {"batch_id": batch_id, "shards": touched.select(F.collect_set(self.shard)).first()[0]}
                 stored = _read_shards(spark, path, self.table.schema, staged["shards"]).drop("shard")
                 conform(merge(stored), self.table).write.mode("overwrite").parquet(staging)
-            finally:
-                touched.unpersist()
             files.write_note(spark, f"{staging}.json", staged)
         self._publish(spark.read.schema(self.table.schema).parquet(staging), staged["shards"])
 
@@ -144,6 +142,15 @@ class MaintainedTable(ABC):
         return self.read()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads several times, and let go of them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwrite_mode: str) -> list[int]:
     """Write rows into their partitions, and return the shards written."""
     written = Observation()

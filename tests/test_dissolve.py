@@ -82,6 +82,12 @@ def test_neighbours_merge_lower_classes_cut_holes_and_the_box_clips(spark):
     ]
 
 
+def test_a_hole_stays_with_its_shell_when_an_island_touches_the_middle_of_its_edge(spark):
+    shapes = [(1, [[rectangle(0, 0, 8, 8), rectangle(2, 2, 6, 6)]]), (1, [[ring((2, 4), (4, 3), (4, 5))]])]
+    layer = describe_layer(dissolve(as_frame(spark, shapes), Box(0, 0, 10, 10)))
+    assert tuples(layer, "vertex_count", "hole_count") == [(4, 0), (10, 1)]
+
+
 @pytest.mark.parametrize(("unit", "misses"), [(1e-2, 2), (3e-7, 4000)], ids=["coarse", "at the lattice's limit"])
 def test_tangles_with_shared_corners_and_edges_come_out_clean(spark, unit, misses):
     rng = random.Random(3)

@@ -13,7 +13,7 @@ from landloom.queries import imagery
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS, CellRange
 from landloom.sources.tables import SCENE_PIXELS
-from landloom.sources.tile_store import read_tile
+from landloom.sources.tile_store import TRUE_COLOR_TILES, read_tile
 from tests.support import assert_quantile, evaluate, frame, plan_of, records, tuples
 
 
@@ -41,10 +41,18 @@ def test_a_known_place_falls_in_its_tile(spark):
 def test_the_composite_takes_one_shuffle_and_is_clipped_in_the_scan(spark, tiny_dir):
     plan = plan_of(imagery.feature_image(spark, tiny_dir))
     assert plan.count("hashpartitioning") == 1
-    assert "LessThanOrEqual(px,2225)" in plan
+    assert "LessThanOrEqual(px,2225)" in plan and "In(scene_id" in plan
     assert "b11" not in plan_of(imagery.true_color_image(spark, tiny_dir))
 
 
+def test_too_many_scenes_to_list_are_joined_to_the_same_effect(spark, odd_dir, monkeypatch):
+    listed = tuples(imagery.scene_indices(spark, odd_dir))
+    monkeypatch.setattr(scenes, "MAX_LISTED_SCENES", 3)
+    joined = imagery.scene_indices(spark, odd_dir)
+    assert "In(scene_id" not in plan_of(joined)
+    assert tuples(joined) == listed
+
+
 def test_area_dates_and_cloud_limit_are_settings(spark, odd_dir):
     def cells(**changes):
         return tuples(imagery.feature_image(spark, odd_dir, replace(DEFAULTS, **changes)), "px", "py")
@@ -73,10 +81,10 @@ def test_a_variable_must_be_bound_to_a_band_of_the_image(spark):
         composites.evaluate_formulas(frame(spark, SCENE_PIXELS, []), {"f": "X"}, {"X": "b99"})
 
 
-def test_a_tile_is_fetched_from_its_own_partition(spark, odd_dir, tmp_path):
-    layer = imagery.true_color_tiles(spark, odd_dir, output_dir=str(tmp_path))
+def test_a_tile_is_fetched_from_its_own_partition(spark, odd_dir, target):
+    layer = imagery.true_color_tiles(spark, odd_dir, output_dir=target.root)
     x, y = max(tuples(layer.where("zoom = 13"), "tile_x", "tile_y"))
-    tile = read_tile(spark, str(tmp_path / "true_color_tiles"), 13, x, y)
+    tile = read_tile(target, TRUE_COLOR_TILES, 13, x, y)
     assert tuples(tile, *layer.columns) == tuples(layer.where(f"zoom = 13 AND tile_x = {x} AND tile_y = {y}"))
     assert "(sheet" in plan_of(tile).split("PartitionFilters")[1].splitlines()[0]
 

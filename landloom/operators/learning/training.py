@@ -26,9 +26,7 @@ MIN_ROWS_FOR_BAGGING = 50
 # A leaf holds at least this share of its tree's rows. Smaller ones fit only wrong labels, and trees stay bounded.
 MIN_LEAF_FRACTION = 0.001
 
-# The layout of the training rows follows from their number alone, never from the cluster, as it decides the trees.
-MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 100_000
+MAX_ROWS_PER_PARTITION = 100_000
 
 
 def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestClassificationModel:
@@ -40,14 +38,8 @@ def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestCla
     count = samples.count()
     if not count:
         raise MissingInputError("There are no train samples to fit a forest on.")
-    content = ["class_id", *FEATURES]
-    partitions = max(MIN_PARTITIONS, math.ceil(count / ROWS_PER_PARTITION))
-    label = F.expr(f"double(array_position(array{CLASS_IDS}, int(class_id)) - 1)")
-    laid_out = _with_vector(_dealt_by_content(samples.selectExpr(*content), partitions)).select(
-        "features", label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASS_IDS)}})
-    )
     bagged = count >= MIN_ROWS_FOR_BAGGING
-    return RandomForestClassifier(
+    forest = RandomForestClassifier(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
         seed=settings.seed,
@@ -55,7 +47,12 @@ def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestCla
         subsamplingRate=BAG_FRACTION if bagged else 1.0,
         minWeightFractionPerNode=MIN_LEAF_FRACTION,
         featureSubsetStrategy=str(FEATURES_PER_SPLIT),
-    ).fit(laid_out)
+    )
+    place = F.expr(f"double(array_position(array{CLASS_IDS}, int(class_id)) - 1)")
+    label = place.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASS_IDS)}})
+    dealt = _dealt_by_content(samples.selectExpr("class_id", *FEATURES), _partition_count(count))
+    with scratch.cached(_with_vector(dealt).select("features", label)) as rows:
+        return forest.fit(rows)
 
 
 def export_forest(spark: SparkSession, model: RandomForestClassificationModel, version: str) -> DataFrame:
@@ -132,6 +129,11 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
+def _partition_count(rows: int) -> int:
+    """Follows from the rows alone, never the cluster, and grows slowly: each partition reports on every tree node."""
+    return math.ceil(max(rows ** (1 / 3) / 6, rows / MAX_ROWS_PER_PARTITION))
+
+
 def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:
     """The same rows in a layout that depends only on their values. Copies of one row are dealt out in turn."""
     columns = ", ".join(rows.columns)

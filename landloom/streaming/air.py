@@ -11,8 +11,9 @@ from landloom.operators.air.history import BY_STATION, VALID_PM25, daily_alerts,
 from landloom.operators.air.latest import MEASURED, STATION, latest_everywhere
 from landloom.operators.relational import look_up, summarize
 from landloom.sources.namespace import Namespace
+from landloom.sources.scratch import cached
 from landloom.sources.tables import AIR_READINGS, Table
-from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable, cached
+from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable
 
 # Tables keyed by station are spread over this many shards. Those keyed by time have a shard per day or week.
 STATION_SHARDS = 8

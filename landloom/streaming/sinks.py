@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from landloom.operators.relational import look_up
 from landloom.sources import files
 from landloom.sources.namespace import Namespace, conform, constant_rows
+from landloom.sources.scratch import cached
 from landloom.sources.tables import Table
 
 
@@ -142,15 +142,6 @@ class MaintainedTable(ABC):
         return self.read()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch reads several times, and let go of them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwrite_mode: str) -> list[int]:
     """Write rows into their partitions, and return the shards written."""
     written = Observation()

@@ -73,8 +73,8 @@ def _leaf_boxes(nodes: pa.Table, features: Sequence[str], class_ids: Sequence[in
     left, right = (_places(pa.array(child), own) for child in children)
     is_leaf = nodes["feature"].is_null().to_numpy()
     feature, voted = _places(nodes["feature"], features), _places(nodes["class_id"], class_ids)
-    # No value is at most a missing threshold, so such a split sends everything right.
-    threshold = np.fmax(nodes["threshold"].to_numpy(), -np.inf)
+    # No value is at most a missing threshold, so such a split sends everything right. So may one whose sides are equal.
+    threshold = np.where(left == right, -np.inf, np.fmax(nodes["threshold"].to_numpy(), -np.inf))
 
     low, high = (np.full((at.size, len(features)), bound) for bound in (-np.inf, np.inf))
     leaves = []

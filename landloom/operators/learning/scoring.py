@@ -23,7 +23,7 @@ from landloom.sources.namespace import Namespace
 from landloom.sources.scratch import materialize_measured
 from landloom.sources.tables import FOREST_NODES
 
-# The most nodes that are ever collected and broadcast, or meant for one task. A forest of the default shape has 51,100.
+# The most nodes that are ever collected and broadcast, or meant for one task: ten times a full default forest.
 MAX_NODES_PER_TASK = 500_000
 ROWS_PER_TASK = 50_000
 

@@ -180,25 +180,25 @@ def _cube_links(points: DataFrame, km: float) -> DataFrame:
     extent = ", ".join(f"min(point.{axis}) AS min_{axis}, max(point.{axis}) AS max_{axis}" for axis in AXES)
     cubes = summarize(points, ["node", *CUBE], extent=f"struct({extent})", probe="min(point)")
     block = f"array({', '.join(f'{axis} div {CUBES_PER_BLOCK}' for axis in CUBE)})"
-    around = cubes.selectExpr("node AS a", "probe AS a_probe", f"{block} AS block", *CUBE)
+    around = cubes.selectExpr("node AS a", "probe AS a_probe", "extent AS a_extent", f"{block} AS block", *CUBE)
     for axis in CUBE:
         around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - 2, {axis} + 2))"))
     neighbours = (
         around.join(cubes.withColumnRenamed("node", "b").hint("merge"), CUBE)
         .where("a < b")
-        .select("a", "b", "block", "extent", within_km("a_probe", "probe", km).alias("linked"))
+        .select("a", "b", "block", "a_extent", "extent", within_km("a_probe", "probe", km).alias("linked"))
     )
     neighbours = materialize(neighbours)
 
     # Where one point of each cube does not settle it, the points in reach of the other cube's extent look for a
-    # partner. A semi-join stops at the first.
-    gap = " + ".join(f"pow(greatest(extent.min_{a} - point.{a}, point.{a} - extent.max_{a}, 0), 2)" for a in AXES)
-    hopeful = (
-        neighbours.where("NOT linked")
-        .join(points.selectExpr("node AS a", "point"), "a")
-        .where(f"sqrt({gap}) <= {double(chord(km) + SLACK)}")
-    )
-    partners = points.selectExpr("node", "point AS partner")
-    found = hopeful.join(partners, F.expr("node = b") & within_km("point", "partner", km), "left_semi")
+    # partner among each other. A semi-join stops at the first.
+    def facing(cube: str, other: str) -> DataFrame:
+        gaps = [f"pow(greatest({other}.min_{a} - point.{a}, point.{a} - {other}.max_{a}, 0), 2)" for a in AXES]
+        doubtful = neighbours.where("NOT linked").join(points.selectExpr(f"node AS {cube}", "point"), cube)
+        return doubtful.where(f"sqrt({' + '.join(gaps)}) <= {double(chord(km) + SLACK)}")
+
+    partners = facing("b", "a_extent").selectExpr("a AS other_a", "b AS other_b", "point AS partner")
+    hop = F.expr("a = other_a AND b = other_b") & within_km("point", "partner", km)
+    found = facing("a", "extent").join(partners.hint("merge"), hop, "semi")
     edge = ["a", "b", "block"]
     return neighbours.where("linked").select(*edge).unionByName(found.select(*edge).distinct())

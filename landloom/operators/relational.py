@@ -42,6 +42,24 @@ def top_rows_of_large_groups(rows: DataFrame, keys: Sequence[str], order: str, l
     return top_rows(shortlist, keys, order, limit, rank)
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, stretch: str, value: str) -> DataFrame:
+    """Add as ``previous`` the non-null ``value`` of the row before, in groups too large for one window.
+
+    ``order`` is unique in a group, and the expression ``stretch`` cuts it into consecutive stretches. These are
+    windowed apart, and only their first and last rows come together to look across the cuts.
+    """
+    group = ", ".join(keys)
+    within = f"OVER (PARTITION BY {group}, {stretch} ORDER BY {order})"
+    linked = rows.selectExpr("*", f"lag({value}) {within} AS previous", f"lead({value}) {within} AS _next")
+    openers = (
+        linked.where("previous IS NULL OR _next IS NULL")
+        .selectExpr("*", f"lag({value}) OVER (PARTITION BY {group} ORDER BY {order}) AS _across")
+        .where("previous IS NULL")
+        .selectExpr(*rows.columns, "_across AS previous")
+    )
+    return linked.where("previous IS NOT NULL").drop("_next").unionByName(openers)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key, where a null key matches a null key.
 

@@ -51,17 +51,20 @@ class Workflow:
         return report
 
     def finished_stages(self) -> list[str]:
-        """The stages whose tables are complete and were made with these settings."""
+        """The stages whose tables are complete and were made from this source with these settings."""
         progress = files.read_note(self.target.spark, self._progress_path)
-        return progress["finished"] if progress.get("settings") == repr(self.settings) else []
+        return progress["finished"] if progress.get("recipe") == self._recipe else []
+
+    @property
+    def _recipe(self) -> str:
+        return f"{self.source.root} {self.settings}"
 
     @property
     def _progress_path(self) -> str:
         return f"{self.target.root}/_progress.json"
 
     def _record(self, finished: list[str]) -> None:
-        progress = {"settings": repr(self.settings), "finished": finished}
-        files.write_note(self.target.spark, self._progress_path, progress)
+        files.write_note(self.target.spark, self._progress_path, {"recipe": self._recipe, "finished": finished})
 
     def _stored(self, table: tables.Table, made_by: str) -> DataFrame:
         if self.target.has(table) and not (rows := self.target.read(table)).isEmpty():

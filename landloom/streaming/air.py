@@ -9,7 +9,7 @@ from landloom.functions.pm25 import band_label
 from landloom.functions.times import utc_day, utc_hour
 from landloom.operators.air.history import BY_STATION, VALID_PM25, daily_alerts, merge_alerts
 from landloom.operators.air.latest import MEASURED, STATION, latest_everywhere
-from landloom.operators.relational import look_up, summarize
+from landloom.operators.relational import look_up, summarize, with_previous
 from landloom.sources.namespace import Namespace
 from landloom.sources.scratch import cached
 from landloom.sources.tables import AIR_READINGS, Table
@@ -149,9 +149,9 @@ def _day_ends(readings: DataFrame) -> DataFrame:
 
 def _band_changes(readings: DataFrame) -> DataFrame:
     moments = summarize(readings, [*STATION_DAY, "timestamp"], pm25="min(value)", carried="min(carried)")
-    before = "coalesce(lag(pm25) OVER (PARTITION BY country, location, day ORDER BY timestamp), carried)"
     return (
-        moments.selectExpr(*STATION_DAY, "timestamp AS changed_at", "pm25", f"{before} AS before")
+        with_previous(moments, STATION_DAY, "timestamp", stretch="floor(unix_seconds(timestamp) / 60)", value="pm25")
+        .selectExpr(*STATION_DAY, "timestamp AS changed_at", "pm25", "coalesce(previous, carried) AS before")
         .withColumns(
             {"label": band_label("pm25"), "previous_label": F.when(F.isnotnull("before"), band_label("before"))}
         )

@@ -13,7 +13,7 @@ from landloom.operators import proximity, relational
 from landloom.operators.box_join import join_overlapping
 from landloom.operators.components import connected_components
 from landloom.operators.medians import large_group_medians, small_group_medians
-from landloom.operators.relational import look_up, summarize
+from landloom.operators.relational import look_up, summarize, with_previous
 from landloom.sources.namespace import constant_rows
 from tests.support import flood, plan_of, session_settings, tuples
 
@@ -133,6 +133,13 @@ def test_large_group_medians_are_exact_for_awkward_distributions(spark):
     assert dict(found.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
+def test_the_previous_value_is_found_across_stretches(spark):
+    times = {key: sorted(random.Random(key).sample(range(-99, 99), count)) for key, count in enumerate((1, 15, 150))}
+    rows = constant_rows(spark, [(key, time) for key in times for time in times[key]], "k int, t int")
+    expected = [(key, time, before) for key in times for time, before in zip(times[key], [None, *times[key]])]
+    assert tuples(with_previous(rows, ["k"], "t", "floor(t / 10)", "t")) == expected
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

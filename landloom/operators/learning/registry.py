@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from landloom.functions.land_classes import CLASS_IDS
 from landloom.functions.literals import text
 from landloom.functions.spectral import FEATURES
+from landloom.operators.learning.scoring import Classifier, votes_cast
 from landloom.operators.relational import first_row, summarize
 
 # A whole, non-empty JSON object of numbers. Spark's reader alone would also take quoted numbers and trailing text.
@@ -32,7 +33,23 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
     return numbered.orderBy("model_version", "node_rank")
 
 
-def audit_forests(nodes: DataFrame) -> DataFrame:
+def audit_forests(nodes: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per version, its damaged nodes and what they cost: the samples that miss a tree's vote, and the votes missed.
+
+    A loop shows only in the lost votes, as each of its nodes is sound by itself.
+    """
+    classified = Classifier(nodes).classify(samples).withColumn("votes_cast", votes_cast("tally"))
+    turnouts = summarize(classified, ["model_version", "votes_cast"], samples="count(*)")
+    damage = _damaged_nodes(nodes)
+    return summarize(
+        damage.join(turnouts, "model_version", "left"),
+        damage.columns,
+        samples_short_of_votes="sum(IF(votes_cast < tree_count, samples, 0))",
+        lost_votes="nvl(sum(samples * (tree_count - votes_cast)), 0)",
+    )
+
+
+def _damaged_nodes(nodes: DataFrame) -> DataFrame:
     """Per version: splits without a child or a usable test, leaves without a class, and the trees that have any."""
     tree = ["model_version", "tree_index"]
     linked = nodes

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.errors import UnknownModelError
@@ -101,12 +101,15 @@ class Classifier:
         return look_up(rows, tallies, FEATURES)
 
 
+def votes_cast(tally: str) -> Column:
+    """The number of trees that voted."""
+    return F.expr(" + ".join(f"{tally}[{place}]" for place in range(len(CLASS_IDS))))
+
+
 def with_vote_counts(classified: DataFrame) -> DataFrame:
     """Add the winning class's ``votes`` and its ``vote_share`` of all votes cast; null if there were none."""
-    cast = " + ".join(f"tally[{place}]" for place in range(len(CLASS_IDS)))
-    return classified.selectExpr(
-        "*", "bigint(nullif(array_max(tally), 0)) AS votes", f"try_divide(array_max(tally), {cast}) AS vote_share"
-    )
+    votes = F.expr("bigint(nullif(array_max(tally), 0))")
+    return classified.withColumns({"votes": votes, "vote_share": F.try_divide(votes, votes_cast("tally"))})
 
 
 def classify_image(image: DataFrame, classifier: Classifier) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from landloom.operators.vector.labels import audit_quota, draw_label_points, label_candidates
-from landloom.operators.vector.polygons import classed_polygons
+from landloom.operators.vector.polygons import classed_polygons, near_box
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
 from landloom.sources.tables import LABEL_POINTS
@@ -25,7 +25,7 @@ class LabelReport:
 
 def write_label_points(features: DataFrame, target: Namespace, settings: LandUseSettings = DEFAULTS) -> LabelReport:
     """Replace the label table with the sample that the area of interest, quota and seed give."""
-    candidates = label_candidates(classed_polygons(features), settings.aoi)
+    candidates = label_candidates(classed_polygons(near_box(features, settings.aoi)), settings.aoi)
     target.create()
     points = target.replace(LABEL_POINTS, draw_label_points(candidates, settings.quota, settings.seed))
 

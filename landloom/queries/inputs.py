@@ -10,7 +10,7 @@ from landloom.operators.learning.scoring import Classifier, classify_image
 from landloom.operators.raster.composites import build_feature_image
 from landloom.operators.raster.scenes import clear_observations
 from landloom.operators.vector.areas import valid_areas
-from landloom.operators.vector.polygons import classed_polygons
+from landloom.operators.vector.polygons import classed_polygons, near_box
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources import tables
 from landloom.sources.namespace import Namespace
@@ -35,6 +35,13 @@ class Inputs:
     def classed_polygons(self) -> DataFrame:
         return classed_polygons(self.features())
 
+    def features_near_aoi(self) -> DataFrame:
+        """The features whose extent overlaps the area of interest. Dropping the rest first spares costlier tests."""
+        return near_box(self.features(), self.settings.aoi)
+
+    def classed_polygons_near_aoi(self) -> DataFrame:
+        return classed_polygons(self.features_near_aoi())
+
     def areas(self) -> DataFrame:
         return valid_areas(self.source.read(tables.STUDY_AREAS))
 

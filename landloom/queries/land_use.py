@@ -56,8 +56,8 @@ def land_use_tiles(
 def train_on_polygon_cells(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The map of a forest trained on every cell inside tagged polygons, rather than on a sample of centroids."""
     inputs = Inputs(spark, data_dir, settings)
-    cells = zonal.with_polygon_labels(complete_cells(inputs.feature_image()), inputs.classed_polygons(), settings)
-    return learn_from_labelled_cells(cells, settings)
+    cells, polygons = complete_cells(inputs.feature_image()), inputs.classed_polygons_near_aoi()
+    return learn_from_labelled_cells(zonal.with_polygon_labels(cells, polygons, settings), settings)
 
 
 def spectral_clusters(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
@@ -115,7 +115,7 @@ def land_use_by_area(spark: SparkSession, data_dir: str, settings: LandUseSettin
 def tag_map_disagreements(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The polygons whose tags disagree with what the classified imagery shows inside them."""
     inputs = Inputs(spark, data_dir, settings)
-    return zonal.disagreeing_polygons(inputs.classed_polygons(), inputs.land_use(), settings)
+    return zonal.disagreeing_polygons(inputs.classed_polygons_near_aoi(), inputs.land_use(), settings)
 
 
 def smooth_land_use(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:

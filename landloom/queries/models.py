@@ -91,8 +91,9 @@ def load_model_version(spark: SparkSession, data_dir: str, model_version: str =
 
 
 def forest_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored version, the damaged nodes that would silently cost it votes."""
-    return registry.audit_forests(Namespace(spark, data_dir).read(FOREST_NODES))
+    """For each stored version, its damaged nodes and the votes that it silently loses on the samples."""
+    inputs = Inputs(spark, data_dir)
+    return registry.audit_forests(inputs.source.read(FOREST_NODES), inputs.split_samples())
 
 
 def classify_samples(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:

@@ -32,24 +32,26 @@ def feature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_in_aoi(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The polygons that truly meet the area of interest, whatever their tags."""
-    meeting = polygons.meeting_box(_well_formed_polygons(spark, data_dir), settings.aoi)
+    near = polygons.polygon_features(Inputs(spark, data_dir, settings).features_near_aoi())
+    meeting = polygons.meeting_box(polygons.keep_well_formed(near), settings.aoi)
     return meeting.select("feature_id", vertex_count("geometry").alias("vertex_count"), "wholly_inside")
 
 
 def polygon_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid and area of every well-formed polygon, with its holes and all its parts."""
-    return polygons.with_centroid(_well_formed_polygons(spark, data_dir)).select("feature_id", "lon", "lat", "area_m2")
+    well_formed = polygons.keep_well_formed(polygons.polygon_features(Inputs(spark, data_dir).features()))
+    return polygons.with_centroid(well_formed).select("feature_id", "lon", "lat", "area_m2")
 
 
 def label_quota_audit(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Whether each class has enough candidate polygons in the area of interest to fill its quota."""
-    candidates = labels.label_candidates(Inputs(spark, data_dir).classed_polygons(), settings.aoi)
+    candidates = labels.label_candidates(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings.aoi)
     return labels.audit_quota(candidates, settings.quota)
 
 
 def stray_label_points(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The label candidates whose centroid would sample the wrong ground, or none, if they were drawn."""
-    candidates = labels.label_candidates(Inputs(spark, data_dir).classed_polygons(), settings.aoi)
+    candidates = labels.label_candidates(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings.aoi)
     return labels.stray_points(candidates, settings.aoi)
 
 
@@ -65,17 +67,18 @@ def overlapping_class_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rasterize_labels(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The classed polygons burnt into the grid: a label for every cell that they cover."""
-    return rasterize.label_cells(Inputs(spark, data_dir).classed_polygons(), settings)
+    return rasterize.label_cells(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings)
 
 
 def vectorize_label_patches(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The burnt-in labels as one polygon per patch, on the same grid lines as the classified map's vector layer."""
-    return outline_patches(rasterize.label_runs(Inputs(spark, data_dir).classed_polygons(), settings), settings.grid)
+    runs = rasterize.label_runs(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings)
+    return outline_patches(runs, settings.grid)
 
 
 def dissolve_class_polygons(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Each class's touching and overlapping polygons merged into one layer without overlaps, clipped to the area."""
-    merged = dissolve.dissolve(Inputs(spark, data_dir).classed_polygons(), settings.aoi)
+    merged = dissolve.dissolve(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings.aoi)
     return dissolve.describe_layer(merged.withColumn("class_name", class_name("class_id")))
 
 
@@ -99,7 +102,3 @@ def label_points_by_area(spark: SparkSession, data_dir: str, settings: LandUseSe
 def parse_zone_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's outline text read into a geometry and described; a malformed one is marked, not an error."""
     return zones.describe_outlines(zones.parse_outlines(Inputs(spark, data_dir).zones()))
-
-
-def _well_formed_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return polygons.keep_well_formed(polygons.polygon_features(Inputs(spark, data_dir).features()))

@@ -96,6 +96,8 @@ def assert_quantile(estimate, values, quantile, slack):
 def defined_result(query, data_dir):
     """What a query's SQL definition gives on a folder of tables."""
     with duckdb.connect() as database:
+        # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql_definition(query)).to_arrow_table()

@@ -135,7 +135,10 @@ def _partition_count(rows: int) -> int:
 
 
 def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:
-    """The same rows in a layout that depends only on their values. Copies of one row are dealt out in turn."""
+    """The same rows in a layout that depends only on their values.
+
+    Copies of one row are dealt out in turn. Similar rows end up side by side, which makes walking the trees faster.
+    """
     columns = ", ".join(rows.columns)
     hands = (
         rows.groupBy(*rows.columns)
@@ -145,7 +148,7 @@ def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:
     )
     return (
         hands.repartition(partitions, "place")
-        .sortWithinPartitions("place", *rows.columns)
+        .sortWithinPartitions(*rows.columns)
         .selectExpr(*rows.columns, f"explode(sequence(hand, count - 1, {partitions})) AS copy")
         .drop("copy")
     )

@@ -94,7 +94,9 @@ class HourlyPollutants(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = batch.where(f"timestamp IS NOT NULL AND {MEASURED}").withColumn("hour_start", utc_hour("timestamp"))
-        touched, readings = self.journal.record_and_recall(batch_id, measured, CITY_HOUR)
+        self.journal.record(batch_id, measured)
+        touched = measured.select(*CITY_HOUR).distinct()
+        readings = self.journal.with_history(batch_id, measured, touched)
         hours = summarize(
             readings.distinct(), CITY_HOUR, reading_count="count(*)", mean_value="avg(value)", max_value="max(value)"
         )
@@ -118,8 +120,8 @@ class BandChanges(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(VALID_PM25).select(*STATION, utc_day("timestamp").alias("day"), "timestamp", "value")
-        arrived = self.journal.record(batch_id, valid)
-        self.day_ends.combine(batch_id, _day_ends(arrived), _day_ends)
+        self.journal.record(batch_id, valid)
+        self.day_ends.combine(batch_id, _day_ends(valid.withColumn("batch_id", F.lit(batch_id))), _day_ends)
 
         by_day = f"OVER ({BY_STATION} ORDER BY day)"
         affected = (
@@ -132,8 +134,9 @@ class BandChanges(MaintainedTable):
             .where("affected")
         )
         with cached(affected):
-            readings = look_up(self.journal.read(valid.schema, covering=affected), affected, STATION_DAY)
-            self.output.replace(batch_id, affected.select(*STATION_DAY), _band_changes(readings))
+            days = affected.select(*STATION_DAY)
+            readings = look_up(self.journal.with_history(batch_id, valid, days), affected, STATION_DAY)
+            self.output.replace(batch_id, days, _band_changes(readings))
 
 
 def _day_ends(readings: DataFrame) -> DataFrame:

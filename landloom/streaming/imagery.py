@@ -59,8 +59,10 @@ class LiveLandUse(MaintainedTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         observations = clip(clear_observations(self.scenes, batch, self.settings), self.settings)
-        touched, history = self.journal.record_and_recall(batch_id, observations.select(*CELL, *BANDS), CELL)
-        image = with_features(median_composite(history))
+        arrived = observations.select(*CELL, *BANDS)
+        self.journal.record(batch_id, arrived)
+        touched = arrived.select(*CELL).distinct()
+        image = with_features(median_composite(self.journal.with_history(batch_id, arrived, touched)))
         cells = self.classifier.classify(image).selectExpr(*CELL, "clear_count", "ndvi", "classification AS class_id")
         self.output.replace(batch_id, touched, cells)
 

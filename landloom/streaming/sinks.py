@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from landloom.operators.relational import look_up
 from landloom.sources import files
@@ -89,27 +88,19 @@ class Journal:
     def path(self) -> str:
         return f"{self.namespace.root}/_journals/{self.name}"
 
-    def record(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch, and return its rows as stored."""
-        return self._append(batch_id, rows).where(f"batch_id = {batch_id}")
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch, in partitions of its own that a replay overwrites."""
+        numbered = rows.withColumns({"shard": self.shard, "batch_id": F.lit(batch_id)})
+        _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
 
-    def record_and_recall(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Add a batch, and return the groups that it touches and all rows ever added to them."""
-        history = self._append(batch_id, rows)
-        touched = history.where(f"batch_id = {batch_id}").select(*keys).distinct()
-        recalled = look_up(history, touched, keys, "semi") if batch_id else history
-        return touched, recalled.drop("batch_id")
-
-    def read(self, schema: StructType, covering: DataFrame) -> DataFrame:
-        """All rows ever added to the shards that the rows of ``covering`` fall in."""
-        shards = covering.select(F.collect_set(self.shard)).first()[0]
-        return _read_shards(self.namespace.spark, self.path, schema, shards).select(*schema.names)
-
-    def _append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch to partitions of its own, which a replay overwrites, and read the shards that it went to."""
-        numbered = rows.withColumns({"shard": self.shard, "batch_id": F.expr(f"{batch_id:d}L")})
-        shards = _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
-        return _read_shards(self.namespace.spark, self.path, numbered.schema, shards).drop("shard")
+    def with_history(self, batch_id: int, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """A batch's rows, and those of earlier batches that agree with a row of ``groups`` in all its columns."""
+        if batch_id == 0:
+            return rows
+        shards = groups.select(F.collect_set(self.shard)).first()[0]
+        stored = _read_shards(self.namespace.spark, self.path, f"{rows.schema.toDDL()}, batch_id bigint", shards)
+        earlier = stored.where(f"batch_id < {batch_id}").select(*rows.columns)
+        return look_up(earlier, groups, groups.columns, "semi").unionByName(rows)
 
 
 class MaintainedTable(ABC):
@@ -155,7 +146,7 @@ def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwri
     return list(written.get["shards"])
 
 
-def _read_shards(spark: SparkSession, path: str, schema: str | StructType, shards: Sequence[int]) -> DataFrame:
+def _read_shards(spark: SparkSession, path: str, schema: str, shards: Sequence[int]) -> DataFrame:
     """Read some shards without listing the others."""
     folders = [folder for shard in shards if files.exists(spark, folder := f"{path}/shard={shard}")]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -3,11 +3,28 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A folder under a fresh, random name. Only what this run wrote can be in it, so it alone may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self._path = f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, location = _resolve(self._spark, self._path)
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     file_system, location = _resolve(spark, path)

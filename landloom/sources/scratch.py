@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,28 @@ from landloom.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"landloom-{uuid.uuid4().hex}"
+_WRITTEN: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach and that lasts as long as the application."""
-    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    files.make_temporary_folder(spark, run_folder)
-    return f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as read from a scratch table."""
-    path = new_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _WRITTEN[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _WRITTEN.pop(table, None):
+            folder.remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -59,10 +68,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
+    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    files.make_temporary_folder(spark, run_folder)
+    return files.OwnFolder(spark, run_folder, purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"file://{tempfile.gettempdir()}"

@@ -14,8 +14,9 @@ SLICE_BYTES = 3 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of rows with about ``SLICE_BYTES`` of text each. No text is ever cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    """Consecutive runs of rows with about ``SLICE_BYTES`` of text, or as many token ids, each. No row is ever cut."""
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = length(texts).fill_null(0).to_numpy().astype(np.int64)
     runs = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     firsts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.llm.decontamination import find_benchmark_passages
+from landloom.llm.html_extraction import extract_main_text
 from landloom.llm.inputs import read_table, tokenizer_file
+from landloom.llm.language_id import fit_language_tagger, identify_languages
+from landloom.llm.license_catalog import built_in_licenses
+from landloom.llm.license_scan import scan_licenses
 from landloom.llm.near_duplicates import Similarity, group_near_duplicates
+from landloom.llm.secret_scan import fit_secret_model, scan_for_secrets
+from landloom.llm.sentence_pieces import encode_pieces, load_piece_model
 from landloom.llm.sharding import write_shuffled_shards
+from landloom.llm.starter_findings import starter_findings
 from landloom.llm.token_files import read_token_files, write_token_files
 from landloom.llm.vector_search import quantized, top_inner_products
 from landloom.sources import scratch
@@ -43,6 +50,19 @@ def token_file_contents(
     return read_token_files(spark, path, with_ids=False)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the strings that look like credentials, and how many of them the forest takes for real."""
+    model = fit_secret_model(starter_findings(spark))
+    scanned = scan_for_secrets(read_table(spark, data_dir, "documents"), model, path="source")
+    secrets = F.size(F.filter("findings", lambda finding: finding.is_secret)).cast("bigint")
+    return scanned.select("doc_id", secrets.alias("n_secrets"), (secrets > 0).alias("has_secret"), "findings")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its canonical digest, the known licences that it states, and their strictest category."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), built_in_licenses(spark))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_dir: str | None = None) -> DataFrame:
     """Shuffle all documents into shards of equal row counts, and list where each was stored."""
     path = output_dir or scratch.new_path(spark, "shards")
@@ -57,6 +77,28 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = 8, output_
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a tagger that has seen nothing of a held-out quarter of them."""
+    documents = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "lang", "crc32(string(doc_id)) % 4 = 2 AS held_out"
+    )
+    tagged = identify_languages(documents, fit_language_tagger(documents.where("NOT held_out")))
+    return tagged.select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = load_piece_model(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "lossless")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by four-word shingles at a similarity of 0.8, and whether it stays."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))

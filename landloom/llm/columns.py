@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landloom.llm.kernels.text import slices
+from landloom.sharing import share
 
 
 def column(name: str) -> Column:
@@ -53,18 +51,3 @@ def annotate(rows: DataFrame, schema: str, kernel: Callable[..., Sequence], text
     inputs = F.struct(*(value.alias(f"input_{place}") for place, value in enumerate([text, *more])))
     # A generator keeps the optimizer from copying the call into each filter on its results.
     return rows.select(*columns_except(rows, fields.names), F.inline(F.array(annotations(inputs))))
-
-
-def share(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast a kernel object together with its code."""
-    return spark.sparkContext.broadcast(_WithCode(value))
-
-
-class _WithCode:
-    """Unpickles as the wrapped object. Broadcasts use plain pickling, which would only name the object's class."""
-
-    def __init__(self, value: Any):
-        self._value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -61,7 +61,7 @@ class PatternTable:
         self._keys, self._patterns = keys[order], [patterns[place] for place in order]
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
-        """The row, the first word and the pattern of every occurrence."""
+        """The row, the first word in that row, and the pattern of every occurrence."""
         lasts = self._stops(words)
         rows = np.searchsorted(words.firsts, lasts, "right") - 1
         within_text = lasts - self.length + 1 >= words.firsts[rows]
@@ -70,8 +70,8 @@ class PatternTable:
         keys = self._bucket_keys(words, lasts)
         lowest = np.searchsorted(self._keys, keys)
         stop, place = unfold(np.searchsorted(self._keys, keys, "right") - lowest)
-        firsts = lasts[stop] - self.length + 1
-        tests = rows[stop], firsts, words.starts[firsts], words.ends[lasts[stop]], lowest[stop] + place
+        rows, firsts, lasts = rows[stop], lasts[stop] - self.length + 1, lasts[stop]
+        tests = rows, firsts - words.firsts[rows], words.starts[firsts], words.ends[lasts], lowest[stop] + place
         for row, first, start, end, pattern in zip(*(values.tolist() for values in tests)):
             if b" ".join(words.folded[start:end].split()) == self._patterns[pattern]:
                 yield row, first, self._patterns[pattern]
@@ -115,7 +115,7 @@ class PassageFinder:
         patterns = defaultdict(set)
         for table in self._tables:
             for row, first, pattern in table.occurrences(words):
-                hits[row].append((first - int(words.firsts[row]), table.length))
+                hits[row].append((first, table.length))
                 patterns[row].add(pattern)
 
         items = earlier_items.to_pylist()

@@ -30,12 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landloom.llm.columns import column, share, valid_text
+from landloom.llm.columns import column, valid_text
 from landloom.llm.kernels.byte_bpe import TokenEncoder
 from landloom.llm.kernels.seekable import FrameReader, FrameWriter
 from landloom.llm.kernels.text import slices
 from landloom.llm.running_totals import with_total_before
 from landloom.operators.relational import spread_evenly, summarize
+from landloom.sharing import share
 from landloom.sources import files
 
 MAX_FILE_BYTES = 256 << 20

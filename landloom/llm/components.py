@@ -2,39 +2,39 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 
+from landloom.llm.narrow_tables import NarrowTable
 from landloom.operators.relational import look_up, summarize
-from landloom.sources import scratch
 
 
 def star_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each end of the edges ``(a, b)`` but the least of its component, which names it.
 
-    Rounds go on until every component is a star; their number grows with the logarithm of the nodes. A node's
-    neighbours are never gathered: minima are combined before the shuffle and joined back, so a hub is no hot group.
-    Each round is written to the shared scratch folder. Loops, repeated edges and null ends change nothing.
+    The two steps alternate until neither moves an edge, and every component is a star. A node's neighbours are never
+    gathered: minima are combined before the shuffle and joined back, so a hub is no hot group. Each step is written to
+    the shared scratch folder. Loops, repeated edges and null ends change nothing.
     """
-    graph = scratch.materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
-    while not _is_stars(graph):
-        graph, superseded = scratch.materialize(_small_star(_large_star(graph))), graph
-        scratch.release(superseded)
-    return graph.toDF("node", "component")
+    graph = NarrowTable(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    steps, quiet_steps = cycle([_large_star, _small_star]), 0
+    while graph.size and quiet_steps < 2:
+        graph, superseded = NarrowTable(next(steps)(graph.rows.select("high", "low")), moved="bool_or(moved)"), graph
+        superseded.release()
+        quiet_steps = 0 if graph.measures["moved"] else quiet_steps + 1
+    return graph.rows.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least of itself and its neighbours."""
     least = summarize(graph, ["high"], least="min(low)").toDF("low", "least")
-    return look_up(graph, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+    tied = look_up(graph, least, ["low"], "left")
+    return tied.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Tie each node, and its smaller neighbours, to the least of them."""
     tied = look_up(graph, summarize(graph, ["high"], least="min(low)"), ["high"])
-    return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _is_stars(graph: DataFrame) -> bool:
-    """True if no node that has a smaller neighbour has any other edge."""
-    ends = graph.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return summarize(ends, ["node"], tangled="bool_or(is_high) AND count(*) > 1").where("tangled").count() == 0
+    edges = tied.selectExpr("IF(low = least, high, low) AS high", "least AS low", "low != least AS moved")
+    return summarize(edges, ["high", "low"], moved="bool_or(moved)")

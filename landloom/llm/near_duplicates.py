@@ -135,12 +135,13 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(shingled.drop("text"))
 
     pieces = star_components(_links_to_pivots(members, contested, sets, similarity))
-    merged = star_components(remaining_links(members.where("node != pivot"), pieces, sets, similarity.percent))
+    remaining = remaining_links(members.where("node != pivot"), pieces, sets, similarity.percent)
+    components = star_components(remaining.union(pieces))
     release(members, contested, sets)
 
-    placed = nodes.selectExpr("digest", "struct(doc_id, text_hash) AS own", "node")
-    for step in (pieces, merged):
-        placed = placed.join(step, "node", "left").selectExpr("digest", "own", "coalesce(component, node) AS node")
+    placed = nodes.join(components, "node", "left").selectExpr(
+        "digest", "struct(doc_id, text_hash) AS own", "coalesce(component, node) AS node"
+    )
     keepers = look_up(placed, summarize(placed, ["node"], keeper="min(own)"), ["node"])
     return sketches.join(keepers, "digest", "left").selectExpr(
         *_ROW, "n_shingles", f"IF({linkable}, keeper, struct(doc_id, text_hash)) AS keeper"

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landloom.llm.kernels.minhash import link_tile
+from landloom.llm.narrow_tables import NarrowTable
 from landloom.operators.relational import join_side, look_up, spread_evenly, summarize
 from landloom.sources.scratch import materialize_measured, release
 
@@ -34,14 +35,15 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame,
     seats, found = materialize_measured(
         look_up(placed, pools, ["bucket"]).select("pool", "node", "component").distinct(), size="count(*)"
     )
-    hopeful, found = materialize_measured(
-        _with_reach(sets.join(join_side(seats, found["size"]), "node"), percent), size="count(*)"
-    )
+    if not found["size"]:
+        return seats.selectExpr("component AS a", "pool AS b")
+    hopeful = NarrowTable(_with_reach(sets.join(join_side(seats, found["size"]), "node"), percent))
+    smallest = summarize(hopeful.rows, ["pool"], smallest="min(size)")
+    contenders = NarrowTable(look_up(hopeful.rows, smallest, ["pool"]).where("reach >= smallest"))
     release(seats)
-    smallest = summarize(hopeful, ["pool"], smallest="min(size)")
-    blocks = _in_blocks(look_up(hopeful, smallest, ["pool"]).where("reach >= smallest"))
+    hopeful.release()
     tiles = (
-        sets.join(join_side(blocks, found["size"]), "node")
+        sets.join(join_side(_in_blocks(contenders.rows), contenders.size), "node")
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .selectExpr(
             "pool",

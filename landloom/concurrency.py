@@ -14,8 +14,8 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 8
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit the actions at once, under the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Submit up to ``limit`` actions at once, under the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landloom.functions.literals import double
 from landloom.settings import METRES_PER_DEGREE, Box
 
+FAULTS = ("incomplete", "out_of_range", "short_ring", "open_ring")
 EDGES = ("west", "south", "east", "north")
 
 # Square degrees at or below which a shape is taken to have no area.
@@ -61,6 +62,20 @@ def well_formed(geometry: str) -> Column:
                 AND forall(ring, v -> abs(v.lon) <= 180 AND abs(v.lat) <= 90)))) IS TRUE""")
 
 
+def fault(geometry: str) -> Column:
+    """The first of :data:`FAULTS` that keeps a geometry from being well-formed, or null."""
+    rings = f"flatten({geometry})"
+    demands = [
+        f"size({geometry}) > 0 AND forall({geometry}, polygon -> size(polygon) > 0) AND forall({rings}, ring ->"
+        " size(ring) > 0 AND forall(ring, v -> v.lon IS NOT NULL AND v.lat IS NOT NULL))",
+        f"forall(flatten({rings}), v -> abs(v.lon) <= 180 AND abs(v.lat) <= 90)",
+        f"forall({rings}, ring -> size(ring) >= 4)",
+        f"forall({rings}, ring -> get(ring, 0) = try_element_at(ring, -1))",
+    ]
+    branches = " ".join(f"WHEN ({demand}) IS NOT TRUE THEN '{name}'" for name, demand in zip(FAULTS, demands))
+    return F.expr(f"CASE {branches} END")
+
+
 def vertex_count(geometry: str) -> Column:
     """The number of stored vertices, closing ones included."""
     return F.expr(f"bigint(array_size(flatten(flatten({geometry}))))")

@@ -1,7 +1,9 @@
-"""The land-use classes and the map tags that stand for them."""
+"""Land-use classes, and the map tags that stand for them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,83 +11,123 @@ from pyspark.sql import functions as F
 
 from landloom.functions.literals import text
 
+ANY_VALUE = None
+
 
 class LandClass(NamedTuple):
     class_id: int
     name: str
-    thai_label: str
     color: str
+    thai_label: str | None = None
 
 
-# The class scheme: code, name, Thai label and map colour.
-WATER = LandClass(1, "water", "น้ำ", "blue")
-URBAN = LandClass(2, "urban", "เมือง", "red")
-AGRI = LandClass(3, "agri", "เกษตร", "yellow")
-TREE = LandClass(4, "tree", "ไม้ยืนต้น", "green")
-
-CLASSES = (WATER, URBAN, AGRI, TREE)
-CLASS_IDS = tuple(land_class.class_id for land_class in CLASSES)
+class TagRule(NamedTuple):
+    """Gives a class to polygons with any of these tags. A key's values are listed, or are ``ANY_VALUE``."""
 
-# The tag values that put a polygon in each class. The first class with a matching tag wins.
-ANY_VALUE = None
-TAG_KEYS = ("natural", "waterway", "landuse", "building")
-TAG_RULES = {
-    WATER: {"natural": ["water"], "waterway": ANY_VALUE, "landuse": ["reservoir"]},
-    URBAN: {"building": ANY_VALUE, "landuse": ["residential", "commercial", "industrial"]},
-    AGRI: {"landuse": ["farmland", "meadow", "orchard", "vineyard"]},
-    TREE: {"landuse": ["forest"], "natural": ["wood"]},
-}
+    class_id: int
+    tags: Mapping[str, Sequence[str] | None]
+
+
+@dataclass(frozen=True)
+class ClassScheme:
+    """The classes of a map, kept in order of their codes, and the rules that assign them. The first match wins."""
+
+    classes: Sequence[LandClass]
+    rules: Sequence[TagRule]
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "classes", tuple(sorted(self.classes, key=lambda each: each.class_id)))
+        object.__setattr__(self, "rules", tuple(self.rules))
+        if not self.rules or len(set(self.ids)) != len(self.ids) or min(self.ids, default=0) < 1:
+            raise ValueError("A class scheme needs at least one rule, and classes with distinct, positive codes")
+        for rule in self.rules:
+            listed = [values for values in rule.tags.values() if values is not ANY_VALUE]
+            if rule.class_id not in self.ids or not rule.tags or any(isinstance(it, str) or not it for it in listed):
+                raise ValueError(f"A rule needs a class of the scheme, and tags with lists of values: {rule}")
+
+    @classmethod
+    def from_json(cls, described: Mapping) -> ClassScheme:
+        """From an object with the lists ``classes`` and ``rules``, whose members have the fields of those types."""
+        return cls([LandClass(**it) for it in described["classes"]], [TagRule(**it) for it in described["rules"]])
+
+    @property
+    def ids(self) -> tuple[int, ...]:
+        return tuple(each.class_id for each in self.classes)
+
+    @property
+    def tag_keys(self) -> list[str]:
+        """The keys that the rules read, in order of first use."""
+        return list(dict.fromkeys(key for rule in self.rules for key in rule.tags))
+
+    def from_tags(self, tags: str) -> Column:
+        """The class that the rules give to an array of tags, or null."""
+
+        def matches(key: str, values: Sequence[str] | None) -> str:
+            test = "IS NOT NULL" if values is ANY_VALUE else f"IN ({', '.join(map(text, values))})"
+            return f"{_tag_value(tags, key)} {test}"
+
+        branches = " ".join(
+            f"WHEN {' OR '.join(matches(*tag) for tag in rule.tags.items())} THEN {rule.class_id:d}L"
+            for rule in self.rules
+        )
+        return F.expr(f"CASE {branches} END")
+
+    def holds(self, class_id: str) -> Column:
+        """True for the codes of the scheme."""
+        return F.expr(f"{class_id} IN ({self._codes})")
+
+    def all_ids(self) -> Column:
+        """The class codes as an array, for results that list every class."""
+        return F.expr(f"array({self._codes})")
+
+    def leading(self, tally: str) -> Column:
+        """The class with the highest count in an array of one per class, ties to the lowest; null if all are 0."""
+        winner = f"element_at(array({self._codes}), int(array_position({tally}, array_max({tally}))))"
+        return F.expr(f"CASE WHEN array_max({tally}) > 0 THEN {winner} END")
+
+    def name(self, class_id: str) -> Column:
+        """The name of a class; null for an unknown code."""
+        return self._by_class(class_id, [each.name for each in self.classes])
+
+    def thai_label(self, class_id: str) -> Column:
+        """The Thai label of a class, or else its name; null for an unknown code."""
+        return self._by_class(class_id, [each.thai_label or each.name for each in self.classes])
+
+    def color(self, class_id: str) -> Column:
+        """The map colour of a class; null for an unknown code."""
+        return self._by_class(class_id, [each.color for each in self.classes])
+
+    @property
+    def _codes(self) -> str:
+        return ", ".join(f"{class_id:d}L" for class_id in self.ids)
+
+    def _by_class(self, class_id: str, texts: Sequence[str]) -> Column:
+        branches = " ".join(f"WHEN {code:d} THEN {text(it)}" for code, it in zip(self.ids, texts))
+        return F.expr(f"CASE {class_id} {branches} END")
+
+
+# The default classes: code, name, map colour and Thai label.
+WATER = LandClass(1, "water", "blue", "น้ำ")
+URBAN = LandClass(2, "urban", "red", "เมือง")
+AGRI = LandClass(3, "agri", "yellow", "เกษตร")
+TREE = LandClass(4, "tree", "green", "ไม้ยืนต้น")
+
+DEFAULT_SCHEME = ClassScheme(
+    classes=(WATER, URBAN, AGRI, TREE),
+    # The tag values that put a polygon in each class.
+    rules=(
+        TagRule(WATER.class_id, {"natural": ["water"], "waterway": ANY_VALUE, "landuse": ["reservoir"]}),
+        TagRule(URBAN.class_id, {"building": ANY_VALUE, "landuse": ["residential", "commercial", "industrial"]}),
+        TagRule(AGRI.class_id, {"landuse": ["farmland", "meadow", "orchard", "vineyard"]}),
+        TagRule(TREE.class_id, {"landuse": ["forest"], "natural": ["wood"]}),
+    ),
+)
 
 
 def tag_value(tags: str, key: str) -> Column:
     """The value of a key's first entry in an array of key/value structs, or null."""
-    return F.expr(f"get({tags}, int(array_position({tags}.key, {text(key)})) - 1).value")
-
-
-def class_from_tags() -> Column:
-    """The class given by :data:`TAG_RULES` to the ``<key>_tag`` columns, or null."""
-
-    def matches(key: str, values: list[str] | None) -> str:
-        return f"{key}_tag IS NOT NULL" if values is ANY_VALUE else f"{key}_tag IN ({', '.join(map(text, values))})"
-
-    branches = " ".join(
-        f"WHEN {' OR '.join(matches(key, values) for key, values in rule.items())} THEN {land_class.class_id}L"
-        for land_class, rule in TAG_RULES.items()
-    )
-    return F.expr(f"CASE {branches} END")
-
-
-def is_class(class_id: str) -> Column:
-    """True for the codes of the class scheme."""
-    return F.expr(f"{class_id} IN {CLASS_IDS}")
-
-
-def all_class_ids() -> Column:
-    """The class codes as an array, for results that list every class."""
-    return F.expr(f"CAST(array{CLASS_IDS} AS array<bigint>)")
-
-
-def leading_class(tally: str) -> Column:
-    """The class with the highest count in an array of one count per class, ties to the lowest; null if all are 0."""
-    winner = f"element_at(array{CLASS_IDS}, int(array_position({tally}, array_max({tally}))))"
-    return F.expr(f"CASE WHEN array_max({tally}) > 0 THEN bigint({winner}) END")
-
-
-def class_name(class_id: str) -> Column:
-    """The name of a class; null for an unknown code."""
-    return _attribute(class_id, "name")
-
-
-def class_thai_label(class_id: str) -> Column:
-    """The Thai label of a class; null for an unknown code."""
-    return _attribute(class_id, "thai_label")
-
-
-def class_color(class_id: str) -> Column:
-    """The map colour of a class; null for an unknown code."""
-    return _attribute(class_id, "color")
+    return F.expr(_tag_value(tags, key))
 
 
-def _attribute(class_id: str, field: str) -> Column:
-    branches = " ".join(f"WHEN {each.class_id} THEN {text(getattr(each, field))}" for each in CLASSES)
-    return F.expr(f"CASE {class_id} {branches} END")
+def _tag_value(tags: str, key: str) -> str:
+    return f"get({tags}, int(array_position({tags}.key, {text(key)})) - 1).value"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,38 +20,56 @@ class Band(NamedTuple):
     label: str
 
 
-# Inclusive upper bounds in µg/m³, with each band's marker colour and label.
-GOOD = Band(12.0, "green", "Good")
-MODERATE = Band(35.4, "yellow", "Moderate")
-SENSITIVE = Band(55.4, "orange", "Unhealthy (sensitive groups)")
-UNHEALTHY = Band(150.4, "red", "Unhealthy")
-VERY_UNHEALTHY = Band(250.4, "purple", "Very Unhealthy")
-HAZARDOUS = Band(math.inf, "darkred", "Hazardous")
 # A reading without a value, and a station without a PM2.5 reading.
 UNKNOWN = Band(None, "gray", "Unknown")
 NO_DATA = Band(None, "gray", "No PM2.5 data")
 
-BANDS = (GOOD, MODERATE, SENSITIVE, UNHEALTHY, VERY_UNHEALTHY, HAZARDOUS, UNKNOWN)
 
+@dataclass(frozen=True)
+class BandScale:
+    """Bands by ascending, inclusive upper bound. Null, NaN and values above the last bound are 'Unknown'."""
+
+    bands: Sequence[Band]
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "bands", tuple(Band(*band) for band in self.bands))
+        bounds = [band.upper_bound for band in self.bands]
+        if not bounds or None in bounds or not all(a < b for a, b in pairwise([-math.inf, *bounds])):
+            raise ValueError(f"The upper bounds of a scale must ascend, got {bounds}")
+        if len({band.label for band in self.legend}) < len(self.legend):
+            raise ValueError(f"The labels of a scale must differ from each other and from {UNKNOWN.label!r}")
 
-def band_rank(value: str) -> Column:
-    """The position in :data:`BANDS`, from 1, of a concentration's band."""
-    return _by_band(value, [str(rank) for rank in range(1, len(BANDS) + 1)])
+    @property
+    def legend(self) -> tuple[Band, ...]:
+        """Every band that a reading can fall in."""
+        return (*self.bands, UNKNOWN)
 
+    def rank(self, value: str) -> Column:
+        """The position in the legend, from 1, of a concentration's band."""
+        return self._by_band(value, [str(rank) for rank in range(1, len(self.legend) + 1)])
 
-def band_color(value: str) -> Column:
-    """The marker colour of a concentration."""
-    return _by_band(value, [text(band.color) for band in BANDS])
+    def color(self, value: str) -> Column:
+        """The marker colour of a concentration."""
+        return self._by_band(value, [text(band.color) for band in self.legend])
 
+    def label(self, value: str) -> Column:
+        """The label of a concentration."""
+        return self._by_band(value, [text(band.label) for band in self.legend])
 
-def band_label(value: str) -> Column:
-    """The label of a concentration; null and NaN are 'Unknown'."""
-    return _by_band(value, [text(band.label) for band in BANDS])
+    def _by_band(self, value: str, outcomes: Sequence[str]) -> Column:
+        # Spark orders NaN above infinity, so it falls through to the last outcome as null does.
+        branches = " ".join(
+            f"WHEN {value} <= {double(band.upper_bound)} THEN {outcome}" for band, outcome in zip(self.bands, outcomes)
+        )
+        return F.expr(f"CASE {branches} ELSE {outcomes[-1]} END")
 
 
-def _by_band(value: str, outcomes: Sequence[str]) -> Column:
-    # Spark orders NaN above infinity, so it falls through to the last outcome as null does.
-    branches = " ".join(
-        f"WHEN {value} <= {double(band.upper_bound)} THEN {outcome}" for band, outcome in zip(BANDS[:-1], outcomes)
-    )
-    return F.expr(f"CASE {branches} ELSE {outcomes[-1]} END")
+# Inclusive upper bounds in µg/m³, with each band's marker colour and label.
+GOOD = Band(12.0, "green", "Good")
+MODERATE = Band(35.4, "yellow", "Moderate")
+SENSITIVE = Band(55.4, "orange", "Unhealthy (sensitive groups)")
+UNHEALTHY = Band(150.4, "red", "Unhealthy")
+VERY_UNHEALTHY = Band(250.4, "purple", "Very Unhealthy")
+HAZARDOUS = Band(math.inf, "darkred", "Hazardous")
+
+DEFAULT_SCALE = BandScale((GOOD, MODERATE, SENSITIVE, UNHEALTHY, VERY_UNHEALTHY, HAZARDOUS))

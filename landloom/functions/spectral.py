@@ -17,9 +17,6 @@ CLOUD_BIT = 1 << 10
 CIRRUS_BIT = 1 << 11
 REFLECTANCE_PER_DN = 0.0001
 
-# The digital number (reflectance 0.3) shown at full brightness in true colour.
-WHITE_DN = 3000
-
 # A divisor this close to zero leaves a quotient undefined.
 NEGLIGIBLE_DIVISOR = 1e-9
 
@@ -55,9 +52,10 @@ def indices() -> dict[str, Column]:
     }
 
 
-def display_channel(digital_number: str) -> Column:
-    """A band stretched linearly to 0..255, halves going up; null stays null."""
-    level = f"floor((510D * {digital_number} + {WHITE_DN}) / {2 * WHITE_DN})"
+def display_channel(digital_number: str, black: float, white: float) -> Column:
+    """A band stretched linearly to 0..255 between two reflectances, halves going up; null stays null."""
+    low, span = (round(reflectance / REFLECTANCE_PER_DN, 6) for reflectance in (black, white - black))
+    level = f"floor((510D * ({digital_number} - {double(low)}) + {double(span)}) / {double(2 * span)})"
     return F.expr(f"CASE WHEN {digital_number} IS NOT NULL THEN int(least(greatest({level}, 0), 255)) END")
 
 

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A node takes a feature, a threshold, two children, a vote and a flag.
-NODE_BYTES = 8 * 5 + 1
+# A node takes an id, a feature, a threshold, two children, a vote and a flag.
+NODE_BYTES = 8 * 6 + 1
 # So many walks, each a row and a tree, are in flight at once; they then stay in the processor's cache.
 WALKS_PER_STEP = 1 << 15
 LEVELS_PER_SWEEP = 3
@@ -23,7 +23,7 @@ class Trees:
     """
 
     def __init__(self, nodes: pa.Table, features: Sequence[str], class_ids: Sequence[int]):
-        nodes = in_walk_order(nodes)
+        nodes = nodes.sort_by([(name, "ascending") for name in ("model_version", "tree_index", "node_id")])
         self.versions = pc.unique(nodes["model_version"]).to_pylist()
         self.class_count = len(class_ids)
         self.size = nodes.num_rows
@@ -32,9 +32,10 @@ class Trees:
         is_root = np.diff(forest, prepend=-1) != 0
         is_root[1:] |= tree_index[1:] != tree_index[:-1]
         self._roots = np.flatnonzero(is_root)
-        self._forest = forest[self._roots]
+        self._forest, self._tree_index = forest[self._roots], tree_index[self._roots]
+        self._node_id = nodes["node_id"].to_numpy()
 
-        tree, ids = np.cumsum(is_root), np.unique(nodes["node_id"].to_numpy())
+        tree, ids = np.cumsum(is_root), np.unique(self._node_id)
         own, *sides = (tree * (ids.size + 1) + _places(nodes[name], ids) for name in ("node_id", "right_id", "left_id"))
         # One more node, the last, is where broken walks end. A node that ends walks leads to itself.
         feature = np.append(_places(nodes["feature"], features), -1)
@@ -62,6 +63,12 @@ class Trees:
             rows = slice(first, first + step)
             yield rows, self._descend(values[rows])
 
+    def keys_at(self, places: np.ndarray) -> dict[str, Sequence]:
+        """The version, tree and id of the nodes at some places."""
+        tree = np.searchsorted(self._roots, places, "right") - 1
+        version = pa.array(self.versions, pa.string()).take(self._forest[tree])
+        return {"model_version": version, "tree_index": self._tree_index[tree], "node_id": self._node_id[places]}
+
     def _descend(self, values: np.ndarray) -> np.ndarray:
         flat, at = values.ravel(), np.tile(self._roots, len(values))
         row_start = np.repeat(np.arange(len(values)) * values.shape[1], self._roots.size)
@@ -80,9 +87,19 @@ class Trees:
         return ends.reshape(len(values), self._roots.size)
 
 
-def in_walk_order(nodes: pa.Table) -> pa.Table:
-    """The nodes at the places that :class:`Trees` gives them."""
-    return nodes.sort_by([(name, "ascending") for name in ("model_version", "tree_index", "node_id")])
+def with_depth_and_support(tree: pa.Table) -> pa.Table:
+    """A sound tree's nodes with their ``depth`` and, in place of ``arrivals``, the sum of those below: ``support``."""
+    tree = tree.sort_by("node_id")
+    left, right = (_places(tree[side], tree["node_id"].to_numpy()) for side in ("left_id", "right_id"))
+    depth, support = np.zeros(len(tree), np.int32), tree["arrivals"].fill_null(0).to_numpy().copy()
+    levels, level = [], np.array([0])
+    while (splits := level[left[level] >= 0]).size:
+        levels.append(splits)
+        level = np.concatenate([left[splits], right[splits]])
+        depth[level] = len(levels)
+    for splits in reversed(levels):
+        support[splits] = support[left[splits]] + support[right[splits]]
+    return tree.drop_columns("arrivals").append_column("depth", [depth]).append_column("support", [support])
 
 
 def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.land_classes import all_class_ids
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.literals import double
 from landloom.functions.pm25 import MODERATE
 from landloom.functions.sphere import EARTH_RADIUS_KM, distance_km, position
@@ -27,13 +27,15 @@ def nearest_pm25(polygons: DataFrame, sites: DataFrame, km: float = 25.0) -> Dat
     return nearest.select("feature_id", "class_id", "location", "distance_km", "pm25")
 
 
-def land_use_around(sites: DataFrame, polygons: DataFrame, km: float = 1.0) -> DataFrame:
+def land_use_around(
+    sites: DataFrame, polygons: DataFrame, km: float = 1.0, scheme: ClassScheme = DEFAULT_SCHEME
+) -> DataFrame:
     """For each site and class, the number and whole area of the polygons whose centroid is within ``km``."""
     amounts = {"feature_count": "count(*)", "area_m2": "sum(area_m2)"}
     places = summarize(polygons, ["lon", "lat", "class_id"], **amounts).withColumn("place", position("lon", "lat"))
     sites, places = materialize_all(sites, places.drop("lon", "lat"))
     totals = totals_within(places, "place", sites, "site", km, ["class_id"], list(amounts))
-    listed = look_up(sites.withColumn("class_id", F.explode(all_class_ids())), totals, ["site", "class_id"], "left")
+    listed = look_up(sites.withColumn("class_id", F.explode(scheme.all_ids())), totals, ["site", "class_id"], "left")
     return listed.selectExpr("location", "class_id", "pm25", *(f"nvl({amount}, 0) AS {amount}" for amount in amounts))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.literals import double
-from landloom.functions.pm25 import SENSITIVE, band_label
+from landloom.functions.pm25 import DEFAULT_SCALE, SENSITIVE, BandScale
 from landloom.functions.times import utc_day, utc_hour
 from landloom.operators.air.latest import LOCATED, MEASURED, STATION
 from landloom.operators.relational import first_row, summarize, top_rows
@@ -23,7 +23,7 @@ BY_STATION = "PARTITION BY country, location"
 DECIMALS = 6
 
 
-def daily_status(readings: DataFrame, max_age_days: int = 6) -> DataFrame:
+def daily_status(readings: DataFrame, max_age_days: int = 6, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """Each station's latest PM2.5 reading and band at the end of each day, until it is too old to show."""
     dated = readings.where(f"pollutant = 'pm25' AND {IDENTIFIED} AND {LOCATED}").select(
         *STATION, "timestamp", "value", utc_day("timestamp").alias("measured_on")
@@ -34,7 +34,7 @@ def daily_status(readings: DataFrame, max_age_days: int = 6) -> DataFrame:
         closing.selectExpr("*", f"least({silent_days}, {max_age_days:d}) AS last_age")
         .selectExpr("*", "explode(sequence(0, last_age)) AS age_days")
         .selectExpr(*STATION, "measured_on + age_days AS day", "timestamp AS measured_at", "value AS pm25", "age_days")
-        .withColumn("label", band_label("pm25"))
+        .withColumn("label", scale.label("pm25"))
     )
 
 
@@ -44,7 +44,7 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return summarize(valid, [*STATION, "hour_start"], reading_count="count(*)", hourly_mean="avg(value)")
 
 
-def rolling_means(readings: DataFrame, hours: int = 24) -> DataFrame:
+def rolling_means(readings: DataFrame, hours: int = 24, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """Hourly means with their trailing mean and its band. Every hour weighs the same, and missing ones are skipped."""
     trailing = f"{BY_STATION} ORDER BY unix_seconds(hour_start) RANGE {(hours - 1) * 3600} PRECEDING"
     return (
@@ -54,7 +54,7 @@ def rolling_means(readings: DataFrame, hours: int = 24) -> DataFrame:
             f"int(count(*) OVER ({trailing})) AS hours_present",
             f"avg(hourly_mean) OVER ({trailing}) AS rolling_mean",
         )
-        .withColumn("label", band_label(f"round(rolling_mean, {DECIMALS})"))
+        .withColumn("label", scale.label(f"round(rolling_mean, {DECIMALS})"))
     )
 
 
@@ -94,7 +94,7 @@ def merge_alerts(alerts: DataFrame) -> DataFrame:
         peak_pm25="max(peak_pm25)",
         peak_at="min_by(peak_at, struct(-peak_pm25, peak_at))",
     )
-    return merged.withColumn("label", band_label("peak_pm25"))
+    return merged.withColumn("label", DEFAULT_SCALE.label("peak_pm25"))
 
 
 def daily_alerts(readings: DataFrame, threshold: float = SENSITIVE.upper_bound) -> DataFrame:

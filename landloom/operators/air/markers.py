@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.mercator import MAX_ZOOM, mercator_tile, on_web_map
-from landloom.functions.pm25 import NO_DATA, band_color, band_label
+from landloom.functions.pm25 import DEFAULT_SCALE, NO_DATA, BandScale
 from landloom.functions.popups import popup, popup_row
 from landloom.operators.air.latest import MAPPABLE
 from landloom.operators.relational import summarize
@@ -14,7 +14,7 @@ from landloom.operators.relational import summarize
 MARKER = ["location", "city", "latitude", "longitude"]
 
 
-def station_markers(latest: DataFrame) -> DataFrame:
+def station_markers(latest: DataFrame, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """One marker per station and place, coloured by its PM2.5 reading, with a tooltip and a popup of all readings.
 
     A station that has moved can have several markers, and one without a city or a place has none. A marker gathers at
@@ -31,8 +31,8 @@ def station_markers(latest: DataFrame) -> DataFrame:
     has_pm25 = F.col("has_pm25")
     banded = stations.withColumns(
         {
-            "color": F.when(has_pm25, band_color("pm25")).otherwise(NO_DATA.color),
-            "label": F.when(has_pm25, band_label("pm25")).otherwise(NO_DATA.label),
+            "color": F.when(has_pm25, scale.color("pm25")).otherwise(NO_DATA.color),
+            "label": F.when(has_pm25, scale.label("pm25")).otherwise(NO_DATA.label),
         }
     )
     texts = {"tooltip": F.expr("location || ' (' || label || ')'"), "popup": popup("location", "city", "table_rows")}

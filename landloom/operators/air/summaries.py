@@ -5,28 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from landloom.functions.literals import text
-from landloom.functions.pm25 import BANDS, band_rank
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
 from landloom.functions.sketches import quantile_sketch, sketched_quantile
 from landloom.functions.times import utc_day
 from landloom.operators.air.history import IDENTIFIED
-from landloom.operators.air.latest import MEASURED
+from landloom.operators.air.latest import MEASURED, latest_everywhere
 from landloom.operators.relational import summarize
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def band_shares(readings: DataFrame) -> DataFrame:
+def band_shares(readings: DataFrame, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """Each country's legend, with the number and share of its PM2.5 readings in every band."""
     entries = ", ".join(
         f"struct({rank} AS band_rank, {text(band.color)} AS color, {text(band.label)} AS label,"
         f" count_if(band = {rank}) AS reading_count, count_if(band = {rank}) / count(*) AS share)"
-        for rank, band in enumerate(BANDS, start=1)
+        for rank, band in enumerate(scale.legend, start=1)
     )
-    banded = readings.where("pollutant = 'pm25'").withColumn("band", band_rank("value"))
+    banded = readings.where("pollutant = 'pm25'").withColumn("band", scale.rank("value"))
     return summarize(banded, ["country"], legend=f"array({entries})").selectExpr("country", "inline(legend)")
 
 
+def band_moves(readings: DataFrame, old: BandScale, new: BandScale) -> DataFrame:
+    """Per country and pair of bands on two scales: its PM2.5 readings, their share, and the stations now in it."""
+    pm25 = readings.where("pollutant = 'pm25' AND country IS NOT NULL")
+    stations = latest_everywhere(pm25.where("location IS NOT NULL"))
+    counted = pm25.selectExpr("country", "value", "false AS is_station").union(
+        stations.selectExpr("country", "value", "true")
+    )
+    bands = {
+        "old_label": old.label("value"),
+        "new_label": new.label("value"),
+        "old_color": old.color("value"),
+        "new_color": new.color("value"),
+    }
+    pairs = summarize(
+        counted.withColumns(bands),
+        ["country", *bands],
+        reading_count="count_if(NOT is_station)",
+        station_count="count_if(is_station)",
+    )
+    share = "reading_count / sum(reading_count) OVER (PARTITION BY country) AS share"
+    return pairs.selectExpr("country", *bands, "reading_count", share, "station_count")
+
+
 def pollutant_quantiles(readings: DataFrame) -> DataFrame:
     """The estimated median, 90th and 98th percentile of each pollutant and unit in each country."""
     keys = ["country", "pollutant", "unit"]

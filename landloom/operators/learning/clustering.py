@@ -14,11 +14,13 @@ from landloom.sources.scratch import materialize_measured
 
 # The fit ends when no centre moves by more than this many standard deviations.
 CENTRE_TOLERANCE = 0.01
-MAX_ITERATIONS = 60
 
 
-def cluster_cells(cells: DataFrame, seed: int, cluster_count: int = 8) -> DataFrame:
-    """Each complete cell's k-means cluster over standardised features, and its squared distance to the cluster mean."""
+def cluster_cells(cells: DataFrame, seed: int, cluster_count: int = 8, max_iterations: int = 2**30) -> DataFrame:
+    """Each complete cell's k-means cluster over standardised features, and its squared distance to the cluster mean.
+
+    K-means always settles in the end. If ``max_iterations`` cuts it short, that is an error.
+    """
     cells, found = materialize_measured(
         cells,
         **{f"mean_{name}": f"nvl(avg({name}), 0)" for name in FEATURES},
@@ -30,9 +32,12 @@ def cluster_cells(cells: DataFrame, seed: int, cluster_count: int = 8) -> DataFr
         return standardised.selectExpr("px", "py", "0 AS cluster_id", "0D AS squared_distance")
 
     # MLlib's other solver fails on fewer distinct cells than clusters.
-    means = KMeans(k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
+    means = KMeans(k=cluster_count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=max_iterations + 1, solver="row")
     vectors = standardised.withColumn("features", array_to_vector(F.col("scores")))
-    clustered = means.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster_id")
+    model = means.fit(vectors)
+    if model.summary.numIter > max_iterations:
+        raise RuntimeError(f"The clusters did not settle within {max_iterations} iterations.")
+    clustered = model.transform(vectors).withColumnRenamed("prediction", "cluster_id")
     places = range(len(FEATURES))
     centres = summarize(clustered, ["cluster_id"], centre=f"array({', '.join(f'avg(scores[{i}])' for i in places)})")
     distance = " + ".join(f"pow(scores[{i}] - centre[{i}], 2)" for i in places)

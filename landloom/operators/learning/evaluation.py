@@ -12,49 +12,48 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.land_classes import CLASS_IDS, CLASSES, class_name
+from landloom.functions.land_classes import ClassScheme
 from landloom.operators.learning.samples import TEST, TRAIN
 from landloom.operators.learning.scoring import Classifier
 from landloom.operators.relational import summarize
 from landloom.sources.tables import MODEL_RUNS
 
-PLACES = range(len(CLASS_IDS))
 
-
-def cross_tabulate(rows: DataFrame, keys: Sequence[str], down: str, across: str, **aggregates: str) -> DataFrame:
+def cross_tabulate(
+    rows: DataFrame, keys: Sequence[str], down: str, across: str, scheme: ClassScheme, **aggregates: str
+) -> DataFrame:
     """Per group, the ``matrix`` of two class columns. Rows that lack either class are not in it."""
-    lines = (", ".join(f"count_if({down} = {i} AND {across} = {j})" for j in CLASS_IDS) for i in CLASS_IDS)
+    lines = (", ".join(f"count_if({down} = {i} AND {across} = {j})" for j in scheme.ids) for i in scheme.ids)
     return summarize(rows, keys, matrix=f"array({', '.join(f'array({line})' for line in lines)})", **aggregates)
 
 
-def row_total(place: int) -> str:
-    """SQL for the sum of one row of the ``matrix``."""
-    return f"({' + '.join(f'matrix[{place}][{other}]' for other in PLACES)})"
-
-
-def column_total(place: int) -> str:
-    """SQL for the sum of one column of the ``matrix``."""
-    return f"({' + '.join(f'matrix[{other}][{place}]' for other in PLACES)})"
+def margins(scheme: ClassScheme) -> tuple[list[str], list[str]]:
+    """SQL for the sum of each row of the ``matrix``, and of each column."""
+    places = range(len(scheme.ids))
+    cells = [[f"matrix[{i}][{j}]" for j in places] for i in places]
+    return [f"({' + '.join(row)})" for row in cells], [f"({' + '.join(column)})" for column in zip(*cells)]
 
 
-def matrix_entries(matrices: DataFrame, down: str, across: str) -> DataFrame:
+def matrix_entries(matrices: DataFrame, down: str, across: str, scheme: ClassScheme) -> DataFrame:
     """One row per pair of classes, with its count ``n`` and the matrix's ``total``."""
     entries = ", ".join(
-        f"struct({CLASS_IDS[i]}L AS {down}, {CLASS_IDS[j]}L AS {across}, matrix[{i}][{j}] AS n)"
-        for i in PLACES
-        for j in PLACES
+        f"struct({row_id}L AS {down}, {column_id}L AS {across}, matrix[{i}][{j}] AS n)"
+        for i, row_id in enumerate(scheme.ids)
+        for j, column_id in enumerate(scheme.ids)
     )
-    return matrices.selectExpr(f"inline(array({entries}))", f"{' + '.join(map(row_total, PLACES))} AS total")
+    row_totals, _ = margins(scheme)
+    return matrices.selectExpr(f"inline(array({entries}))", f"{' + '.join(row_totals)} AS total")
 
 
-def with_agreement(matrices: DataFrame) -> DataFrame:
+def with_agreement(matrices: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Add ``scored_count``, ``correct_count``, ``overall_accuracy`` and Cohen's ``kappa``, null where undefined."""
-    by_chance = " + ".join(f"double({row_total(place)}) * {column_total(place)}" for place in PLACES)
+    row_totals, column_totals = margins(scheme)
+    by_chance = " + ".join(f"double({row}) * {column}" for row, column in zip(row_totals, column_totals))
     return (
         matrices.selectExpr(
             "*",
-            f"{' + '.join(map(row_total, PLACES))} AS scored_count",
-            f"{' + '.join(f'matrix[{place}][{place}]' for place in PLACES)} AS correct_count",
+            f"{' + '.join(row_totals)} AS scored_count",
+            f"{' + '.join(f'matrix[{place}][{place}]' for place in range(len(scheme.ids)))} AS correct_count",
         )
         .selectExpr(
             "*",
@@ -65,18 +64,24 @@ def with_agreement(matrices: DataFrame) -> DataFrame:
     )
 
 
-def named_confusion(classified: DataFrame) -> DataFrame:
+def agreement(classified: DataFrame, keys: Sequence[str], scheme: ClassScheme, **aggregates: str) -> DataFrame:
+    """Per group, :func:`with_agreement` of ``class_id`` and ``classification``."""
+    return with_agreement(cross_tabulate(classified, keys, "class_id", "classification", scheme, **aggregates), scheme)
+
+
+def named_confusion(classified: DataFrame, scheme: ClassScheme) -> DataFrame:
     """The count of every pair of actual and predicted class, with their names."""
-    entries = matrix_entries(cross_tabulate(classified, [], "class_id", "classification"), "actual_id", "predicted_id")
-    names = {"actual_name": class_name("actual_id"), "predicted_name": class_name("predicted_id")}
+    matrix = cross_tabulate(classified, [], "class_id", "classification", scheme)
+    names = {"actual_name": scheme.name("actual_id"), "predicted_name": scheme.name("predicted_id")}
+    entries = matrix_entries(matrix, "actual_id", "predicted_id", scheme)
     return entries.withColumns(names).select("actual_id", "predicted_id", *names, "n")
 
 
-def score_versions(test_samples: DataFrame, nodes: DataFrame) -> DataFrame:
+def score_versions(test_samples: DataFrame, nodes: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Every stored version's accuracy and kappa on the same samples, in one pass over them, ranked."""
-    matrices = cross_tabulate(Classifier(nodes).classify(test_samples), ["model_version"], "class_id", "classification")
+    scores = agreement(Classifier(nodes, scheme).classify(test_samples), ["model_version"], scheme)
     versions = summarize(nodes, ["model_version"], tree_count="count(DISTINCT tree_index)")
-    return versions.join(with_agreement(matrices), "model_version", "left").selectExpr(
+    return versions.join(scores, "model_version", "left").selectExpr(
         "model_version",
         "tree_count",
         "nvl(scored_count, 0) AS test_count",
@@ -98,14 +103,13 @@ def run_record(
     if version is None or trained_at is None:
         raise ValueError("A run needs a model version and a time")
     classified = classifier.classify(samples.where(TEST)).unionByName(samples.where(TRAIN), allowMissingColumns=True)
-    matrix = cross_tabulate(
-        classified, [], "class_id", "classification", train_count=f"count_if({TRAIN})", test_count=f"count_if({TEST})"
-    )
-    matrix_format = f'{{"class_order": {json.dumps([each.name for each in CLASSES])}, "matrix": %s}}'
+    scheme = classifier.scheme
+    scores = agreement(classified, [], scheme, train_count=f"count_if({TRAIN})", test_count=f"count_if({TEST})")
+    opening = f'{{"class_order": {json.dumps([each.name for each in scheme.classes])}, "matrix": '
     described = {
         "model_version": F.lit(version),
         "trained_at": F.lit(trained_at if trained_at.tzinfo else trained_at.replace(tzinfo=timezone.utc)),
-        "confusion_matrix_json": F.format_string(matrix_format, F.expr("replace(to_json(matrix), ',', ', ')")),
+        "confusion_matrix_json": F.concat(F.lit(opening), F.expr("replace(to_json(matrix), ',', ', ')"), F.lit("}")),
         "variable_importance_json": F.lit(json.dumps(importance) if importance else None).cast("string"),
     }
-    return with_agreement(matrix).withColumns(described).select(*MODEL_RUNS.columns)
+    return scores.withColumns(described).select(*MODEL_RUNS.columns)

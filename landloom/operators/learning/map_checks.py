@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from landloom.functions.grid import cell_hectares
-from landloom.functions.land_classes import CLASS_IDS, is_class
-from landloom.operators.learning.evaluation import column_total, cross_tabulate, matrix_entries, row_total
+from landloom.functions.land_classes import ClassScheme
+from landloom.operators.learning.evaluation import cross_tabulate, margins, matrix_entries
 from landloom.operators.learning.scoring import Classifier, classify_image
 from landloom.operators.raster.composites import median_composite
 from landloom.operators.raster.sampling import CELL, locate
@@ -17,16 +17,16 @@ from landloom.operators.relational import summarize
 from landloom.settings import Grid
 
 
-def accuracy_per_class(points: DataFrame, land_use: DataFrame, grid: Grid) -> DataFrame:
+def accuracy_per_class(points: DataFrame, land_use: DataFrame, grid: Grid, scheme: ClassScheme) -> DataFrame:
     """Producer's accuracy, user's accuracy and F1 of every class, from the field points on mapped cells."""
     checked = locate(points, grid).join(land_use.selectExpr(*CELL, "class_id AS mapped_id"), CELL)
     classes = ", ".join(
-        f"struct({class_id}L AS class_id, {row_total(place)} AS surveyed_count,"
-        f" {column_total(place)} AS mapped_count, matrix[{place}][{place}] AS correct_count)"
-        for place, class_id in enumerate(CLASS_IDS)
+        f"struct({class_id}L AS class_id, {row_total} AS surveyed_count,"
+        f" {column_total} AS mapped_count, matrix[{place}][{place}] AS correct_count)"
+        for place, (class_id, row_total, column_total) in enumerate(zip(scheme.ids, *margins(scheme)))
     )
     return (
-        cross_tabulate(checked, [], "class_id", "mapped_id")
+        cross_tabulate(checked, [], "class_id", "mapped_id", scheme)
         .selectExpr(f"inline(array({classes}))")
         .selectExpr(
             "*",
@@ -37,25 +37,26 @@ def accuracy_per_class(points: DataFrame, land_use: DataFrame, grid: Grid) -> Da
     )
 
 
-def estimate_areas(points: DataFrame, land_use: DataFrame, grid: Grid) -> DataFrame:
+def estimate_areas(points: DataFrame, land_use: DataFrame, grid: Grid, scheme: ClassScheme) -> DataFrame:
     """Each class's true area and its standard error, by the stratified estimator of Olofsson et al. (2014).
 
     The mapped classes are the strata. There is no estimate unless each of them holds two field points or more.
     """
-    labels = {f"labelled_{c}": f"count_if(class_id = {c})" for c in CLASS_IDS}
-    per_cell = summarize(locate(points.where(is_class("class_id")), grid), CELL, checked="count(*)", **labels)
+    codes = dict(enumerate(scheme.ids))
+    labels = {f"labelled_{c}": f"count_if(class_id = {codes[c]})" for c in codes}
+    per_cell = summarize(locate(points.where(scheme.holds("class_id")), grid), CELL, checked="count(*)", **labels)
     strata = summarize(
         land_use.join(per_cell, CELL, "left").withColumn("hectares", cell_hectares("py", grid)),
         ["class_id"],
         hectares="sum(hectares)",
         checked="nvl(sum(checked), 0)",
-        **{f"share_{c}": f"sum(labelled_{c}) / sum(checked)" for c in CLASS_IDS},
+        **{f"share_{c}": f"sum(labelled_{c}) / sum(checked)" for c in codes},
     )
     classes = ", ".join(
-        f"struct({c}L AS class_id, sum(IF(class_id = {c}, hectares, 0)) AS mapped,"
+        f"struct({codes[c]}L AS class_id, sum(IF(class_id = {codes[c]}, hectares, 0)) AS mapped,"
         f" sum(hectares * share_{c}) AS estimated,"
         f" sum(try_divide(hectares * hectares * share_{c} * (1 - share_{c}), checked - 1)) AS variance)"
-        for c in CLASS_IDS
+        for c in codes
     )
     return (
         summarize(strata, [], classes=f"array({classes})", estimable="count_if(checked < 2) = 0")
@@ -73,7 +74,7 @@ def compare_models(image: DataFrame, old: Classifier, new: Classifier) -> DataFr
     """For every pair of classes, the cells that go from one to the other between two models, and their share."""
     both = classify_image(classify_image(image, old).withColumnRenamed("class_id", "old_id"), new)
     pair = ["old_class_id", "new_class_id"]
-    return matrix_entries(cross_tabulate(both, [], "old_id", "class_id"), *pair).selectExpr(
+    return matrix_entries(cross_tabulate(both, [], "old_id", "class_id", old.scheme), *pair, old.scheme).selectExpr(
         *pair, "n AS cell_count", "try_divide(n, total) AS share"
     )
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from landloom.functions.land_classes import CLASS_IDS
+from landloom.functions.land_classes import ClassScheme
 from landloom.functions.literals import text
 from landloom.functions.spectral import FEATURES
+from landloom.kernels.trees import with_depth_and_support
 from landloom.operators.learning.scoring import Classifier, votes_cast
 from landloom.operators.relational import first_row, summarize
 
@@ -33,14 +34,22 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
     return numbered.orderBy("model_version", "node_rank")
 
 
-def audit_forests(nodes: DataFrame, samples: DataFrame) -> DataFrame:
+def with_support(nodes: DataFrame, samples: DataFrame, scheme: ClassScheme) -> DataFrame:
+    """Add to the nodes of sound trees their ``depth``, and as ``support`` the samples whose walk reaches them."""
+    tree = ["model_version", "tree_index"]
+    reached = nodes.join(Classifier(nodes, scheme).count_arrivals(samples), [*tree, "node_id"], "left")
+    schema = nodes.selectExpr("*", "0 AS depth", "0L AS support").schema
+    return reached.groupBy(*tree).applyInArrow(with_depth_and_support, schema)
+
+
+def audit_forests(nodes: DataFrame, samples: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Per version, its damaged nodes and what they cost: the samples that miss a tree's vote, and the votes missed.
 
     A loop shows only in the lost votes, as each of its nodes is sound by itself.
     """
-    classified = Classifier(nodes).classify(samples).withColumn("votes_cast", votes_cast("tally"))
+    classified = Classifier(nodes, scheme).classify(samples).withColumn("votes_cast", votes_cast("tally"))
     turnouts = summarize(classified, ["model_version", "votes_cast"], samples="count(*)")
-    damage = _damaged_nodes(nodes)
+    damage = _damaged_nodes(nodes, scheme)
     return summarize(
         damage.join(turnouts, "model_version", "left"),
         damage.columns,
@@ -49,17 +58,17 @@ def audit_forests(nodes: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def _damaged_nodes(nodes: DataFrame) -> DataFrame:
+def _damaged_nodes(nodes: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Per version: splits without a child or a usable test, leaves without a class, and the trees that have any."""
     tree = ["model_version", "tree_index"]
-    linked = nodes
+    linked = nodes.withColumn("has_class", scheme.holds("class_id"))
     for side in ("left", "right"):
         children = nodes.selectExpr(*tree, f"node_id AS {side}_id", f"true AS has_{side}")
         linked = linked.join(children, [*tree, f"{side}_id"], "left")
     faults = {
         "dangling_splits": "feature IS NOT NULL AND (has_left AND has_right) IS NULL",
         "untestable_splits": f"feature IS NOT NULL AND (feature NOT IN {FEATURES} OR nanvl(threshold, NULL) IS NULL)",
-        "classless_leaves": f"feature IS NULL AND (class_id IN {CLASS_IDS}) IS NOT TRUE",
+        "classless_leaves": "feature IS NULL AND has_class IS NOT TRUE",
     }
     trees = summarize(linked, tree, node_count="count(*)", **{name: f"count_if({it})" for name, it in faults.items()})
     return summarize(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landloom.functions.hashing import seeded_uniform
-from landloom.functions.land_classes import is_class
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.literals import double
 from landloom.functions.numeric import finite
 from landloom.functions.spectral import FEATURES, indices
@@ -25,9 +25,9 @@ FOLD_BLOCKS_PER_DEGREE = 64
 SPLIT_SQUARE_CELLS = 4
 
 
-def usable_samples(spectra: DataFrame) -> DataFrame:
+def usable_samples(spectra: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
     """Add the indices to reflectances, and keep the rows with a known class and ten finite features."""
-    return spectra.where(is_class("class_id")).withColumns(indices()).where(finite(*FEATURES))
+    return spectra.where(scheme.holds("class_id")).withColumns(indices()).where(finite(*FEATURES))
 
 
 def split_by_id(samples: DataFrame, settings: LandUseSettings) -> DataFrame:

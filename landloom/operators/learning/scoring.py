@@ -7,49 +7,50 @@ its leaf. A tree whose walk breaks off, loops or ends on no known class casts no
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.errors import UnknownModelError
-from landloom.functions.land_classes import CLASS_IDS, leading_class
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.spectral import FEATURES
-from landloom.kernels.forest import count_votes, nested_lists, tabulate
+from landloom.kernels.trees import NODE_BYTES, Trees, feature_matrix, nested_lists
 from landloom.operators.relational import look_up, summarize
+from landloom.sharing import share
 from landloom.sources import model_store
 from landloom.sources.namespace import Namespace
-from landloom.sources.scratch import materialize_measured
+from landloom.sources.scratch import materialize
 from landloom.sources.tables import FOREST_NODES
 
-# The most nodes that are ever collected and broadcast, or meant for one task: ten times a full default forest.
-MAX_NODES_PER_TASK = 500_000
-ROWS_PER_TASK = 50_000
+# The most that the node arrays of one broadcast may take up.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 class Classifier:
     """The forests in a table of nodes, ready to vote.
 
-    Forests of up to ``max_nodes`` nodes are broadcast, and classifying then shuffles nothing. Larger ones stay
-    distributed: shards of trees meet buckets of rows, and their votes are added up.
+    Node arrays of up to ``max_bytes`` are broadcast at once, and classifying then shuffles nothing. Larger forests are
+    broadcast in shards of whole trees, one after the other, and their votes are added up. A single tree must fit.
     """
 
-    def __init__(self, nodes: DataFrame, max_nodes: int = MAX_NODES_PER_TASK):
+    def __init__(self, nodes: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME, max_bytes: int = MAX_BROADCAST_BYTES):
+        self.scheme = scheme
         self._nodes = nodes.selectExpr(*FOREST_NODES.columns)
-        self._max_nodes = max_nodes
-        head = self._nodes.limit(max_nodes + 1).toArrow()
+        self._max_nodes = max_bytes // NODE_BYTES
+        head = self._nodes.limit(self._max_nodes + 1).toArrow()
         self.is_empty = head.num_rows == 0
-        fits = 0 < head.num_rows <= max_nodes
-        forests = tabulate(head, FEATURES, CLASS_IDS) if fits else {}
-        self._versions = list(forests)
-        self._tables = nodes.sparkSession.sparkContext.broadcast(list(forests.values())) if fits else None
+        self._whole = self._broadcast(head) if head.num_rows <= self._max_nodes else None
 
     @classmethod
-    def load(cls, store: Namespace, version: str) -> Classifier:
+    def load(cls, store: Namespace, version: str, scheme: ClassScheme = DEFAULT_SCHEME) -> Classifier:
         """One stored version, from its rows alone."""
         if store.has(FOREST_NODES):
-            classifier = cls(model_store.version_nodes(store, version))
+            classifier = cls(model_store.version_nodes(store, version), scheme)
             if not classifier.is_empty:
                 return classifier
         raise UnknownModelError(version)
@@ -60,50 +61,70 @@ class Classifier:
         ``classification`` is the class with the most votes, ties to the lowest. It is null if no tree votes, which
         is so for every row that lacks a feature.
         """
-        tallied = self._tally_in_shards(rows) if self._tables is None else self._tally_in_place(rows)
-        return tallied.withColumn("classification", leading_class("tally"))
+        tallied = _tally(rows, self._whole) if self._whole else self._tally_in_shards(materialize(rows))
+        return tallied.withColumn("classification", self.scheme.leading("tally"))
 
-    def _tally_in_place(self, rows: DataFrame) -> DataFrame:
-        tables = self._tables
-
-        @F.arrow_udf("array<array<int>>")
-        def tallies(*columns: pa.Array) -> pa.Array:
-            return nested_lists(count_votes(tables.value, columns, len(CLASS_IDS)))
-
-        tallied = rows.select("*", F.posexplode(tallies(*FEATURES)).alias("_forest", "tally"))
-        return tallied.withColumn("model_version", F.get(F.lit(self._versions), "_forest")).drop("_forest")
+    def count_arrivals(self, rows: DataFrame) -> DataFrame:
+        """How many of the rows, which must have all features, end on each node: ``arrivals``, if there are any."""
+        counts = _arrivals(rows, self._whole) if self._whole else self._by_shard(lambda trees: _arrivals(rows, trees))
+        return summarize(counts, ["model_version", "tree_index", "node_id"], arrivals="sum(arrivals)")
 
     def _tally_in_shards(self, rows: DataFrame) -> DataFrame:
-        rows, found = materialize_measured(rows, size="count(*)")
-        buckets = max(1, math.ceil(found["size"] / ROWS_PER_TASK))
-        shards = max(1, math.ceil(self._nodes.count() / self._max_nodes))
-        spectra = rows.select(*FEATURES).distinct()
-        dealt_spectra = spectra.selectExpr(
-            "*", f"pmod(hash({', '.join(FEATURES)}), {buckets}) AS bucket", f"explode(sequence(1, {shards})) AS shard"
+        spectra = materialize(rows.select(*FEATURES).distinct())
+        total = f"array({', '.join(f'int(sum(tally[{place}]))' for place in range(len(self.scheme.ids)))})"
+        tallies = summarize(
+            self._by_shard(lambda trees: _tally(spectra, trees)), [*FEATURES, "model_version"], tally=total
         )
-        dealt_trees = self._nodes.selectExpr(
-            "*",
-            f"explode(sequence(0, {buckets - 1})) AS bucket",
-            f"1 + pmod(hash(model_version, tree_index), {shards}) AS shard",
-        )
-        schema = spectra.selectExpr("*", "string(NULL) AS model_version", "CAST(NULL AS array<int>) AS tally").schema
-
-        def vote(spectra: pa.Table, nodes: pa.Table) -> pa.Table:
-            forests, spectra = tabulate(nodes, FEATURES, CLASS_IDS), spectra.select(FEATURES)
-            votes = count_votes(list(forests.values()), spectra.columns, len(CLASS_IDS))
-            row, forest = np.indices(votes.shape[:2]).reshape(2, -1)
-            named = spectra.take(row).append_column("model_version", pa.array(list(forests), pa.string()).take(forest))
-            return named.append_column("tally", nested_lists(votes[row, forest]))
-
-        pairs = dealt_spectra.groupBy("bucket", "shard").cogroup(dealt_trees.groupBy("bucket", "shard"))
-        total = f"array({', '.join(f'int(sum(tally[{place}]))' for place in range(len(CLASS_IDS)))})"
-        tallies = summarize(pairs.applyInArrow(vote, schema), [*FEATURES, "model_version"], tally=total)
         return look_up(rows, tallies, FEATURES)
 
+    def _by_shard(self, work: Callable[[Broadcast], DataFrame]) -> DataFrame:
+        """The rows that each shard gives. They are written out before the next one is loaded."""
+        count, results = math.ceil(1.5 * self._nodes.count() / self._max_nodes), []
+        pending = [(count, residue) for residue in range(count)]
+        while pending:
+            modulus, residue = pending.pop()
+            shard = self._nodes.where(f"pmod(xxhash64(model_version, tree_index), {modulus}) = {residue}")
+            head = shard.limit(self._max_nodes + 1).toArrow()
+            if head.num_rows > self._max_nodes:
+                if shard.select("model_version", "tree_index").distinct().count() == 1:
+                    raise ValueError(f"A single tree has more than {self._max_nodes} nodes; raise max_bytes.")
+                pending += [(2 * modulus, residue), (2 * modulus, residue + modulus)]
+            elif head.num_rows:
+                trees = self._broadcast(head)
+                results.append(materialize(work(trees)))
+                trees.destroy()
+        return reduce(DataFrame.union, results)
+
+    def _broadcast(self, nodes: pa.Table) -> Broadcast:
+        return share(self._nodes.sparkSession, Trees(nodes, FEATURES, self.scheme.ids))
+
+
+def _tally(rows: DataFrame, trees: Broadcast) -> DataFrame:
+    @F.arrow_udf("array<array<int>>")
+    def tallies(*columns: pa.Array) -> pa.Array:
+        return nested_lists(trees.value.count_votes(feature_matrix(columns)))
+
+    tallied = rows.select("*", F.posexplode(tallies(*FEATURES)).alias("_forest", "tally"))
+    versions = F.lit(trees.value.versions).cast("array<string>")
+    return tallied.withColumn("model_version", F.get(versions, "_forest")).drop("_forest")
+
+
+def _arrivals(rows: DataFrame, trees: Broadcast) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = np.zeros(trees.value.size + 1, np.int64)
+        for batch in batches:
+            for _, ends in trees.value.walk(feature_matrix(batch.columns)):
+                np.add.at(arrivals, ends.ravel(), 1)
+        reached = np.flatnonzero(arrivals[:-1])
+        yield pa.record_batch({**trees.value.keys_at(reached), "arrivals": arrivals[reached]})
+
+    schema = "model_version string, tree_index bigint, node_id bigint, arrivals bigint"
+    return rows.select(*FEATURES).mapInArrow(count, schema)
+
 
 def votes_cast(tally: str) -> Column:
     """The number of trees that voted."""
-    return F.expr(" + ".join(f"{tally}[{place}]" for place in range(len(CLASS_IDS))))
+    return F.expr(f"aggregate({tally}, 0, (total, votes) -> total + votes)")
 
 
 def with_vote_counts(classified: DataFrame) -> DataFrame:

@@ -1,154 +1,58 @@
-"""Fitting random forests with MLlib, and turning them into rows."""
+"""Fitting the land-use forest."""
 
 from __future__ import annotations
 
-import json
-import math
-import re
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.errors import MissingInputError
-from landloom.functions.land_classes import CLASS_IDS, leading_class
+from landloom.functions.land_classes import ClassScheme
 from landloom.functions.spectral import FEATURES
+from landloom.operators.random_forest import FittedForest, feature_vector, fit_random_forest
+from landloom.operators.relational import with_computed
 from landloom.settings import LandUseSettings
-from landloom.sources import scratch
+from landloom.sources.scratch import materialize_measured
 
-# Each tree sees half of the rows, and each split three of the ten features.
-BAG_FRACTION = 0.5
-FEATURES_PER_SPLIT = 3
-# With fewer rows than this every tree sees them all, as it might otherwise draw none.
-MIN_ROWS_FOR_BAGGING = 50
-# A leaf holds at least this share of its tree's rows. Smaller ones fit only wrong labels, and trees stay bounded.
-MIN_LEAF_FRACTION = 0.001
 
-MAX_ROWS_PER_PARTITION = 100_000
-
-
-def fit_forest(samples: DataFrame, settings: LandUseSettings) -> RandomForestClassificationModel:
-    """Fit a forest to the ``class_id`` and ten features of all the rows.
-
-    MLlib seeds its sampling per partition, so the rows are first dealt and sorted by their content. The same rows
-    then give the same trees, whatever files they came in and whichever tasks had to be retried.
-    """
-    count = samples.count()
-    if not count:
-        raise MissingInputError("There are no train samples to fit a forest on.")
-    bagged = count >= MIN_ROWS_FOR_BAGGING
-    forest = RandomForestClassifier(
+def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
+    """MLlib's estimator under the settings. It does not depend on the rows, and limits neither leaf size nor count."""
+    return RandomForestClassifier(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        bootstrap=True,
+        subsamplingRate=settings.bag_fraction,
+        featureSubsetStrategy=str(settings.features_per_split),
         seed=settings.seed,
-        bootstrap=bagged,
-        subsamplingRate=BAG_FRACTION if bagged else 1.0,
-        minWeightFractionPerNode=MIN_LEAF_FRACTION,
-        featureSubsetStrategy=str(FEATURES_PER_SPLIT),
     )
-    place = F.expr(f"double(array_position(array{CLASS_IDS}, int(class_id)) - 1)")
-    label = place.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CLASS_IDS)}})
-    dealt = _dealt_by_content(samples.selectExpr("class_id", *FEATURES), _partition_count(count))
-    with scratch.cached(_with_vector(dealt).select("features", label)) as rows:
-        return forest.fit(rows)
-
-
-def export_forest(spark: SparkSession, model: RandomForestClassificationModel, version: str) -> DataFrame:
-    """A fitted forest as rows of the model table."""
-    return as_stored(fitted_nodes(spark, model).withColumn("model_version", F.lit(version)), is_leaf="left_id < 0")
-
-
-def fitted_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
-    """Every node of a fitted forest with the majority class of its rows. A leaf's children are negative."""
-    path = scratch.new_path(spark, "forest")
-    model.write().save(path)
-    return spark.read.parquet(f"{path}/data").selectExpr(
-        "bigint(treeID) AS tree_index",
-        "bigint(nodeData.id) AS node_id",
-        f"get(array{FEATURES}, nodeData.split.featureIndex) AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "bigint(nodeData.leftChild) AS left_id",
-        "bigint(nodeData.rightChild) AS right_id",
-        f"bigint(get(array{CLASS_IDS}, int(nodeData.prediction))) AS class_id",
-    )
-
-
-def as_stored(nodes: DataFrame, is_leaf: str) -> DataFrame:
-    """:func:`fitted_nodes` in stored form: a class on the nodes that count as leaves, and a split on the others."""
-    splits = [f"IF({is_leaf}, NULL, {name}) AS {name}" for name in ("feature", "threshold", "left_id", "right_id")]
-    return nodes.selectExpr(
-        "model_version", "tree_index", "node_id", *splits, f"IF({is_leaf}, class_id, NULL) AS class_id"
-    )
-
 
-def with_depth(nodes: DataFrame) -> DataFrame:
-    """Add to :func:`fitted_nodes` the number of splits above each node."""
 
-    def measure(tree: pd.DataFrame) -> pd.DataFrame:
-        tree = tree.sort_values("node_id")
-        depth = {0: 0}
-        for node, left, right in zip(tree.node_id, tree.left_id, tree.right_id):
-            depth[left] = depth[right] = depth[node] + 1
-        return tree.assign(depth=tree.node_id.map(depth))
+def fit_forest(
+    samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
+) -> FittedForest:
+    """Fit a forest to the ``class_id`` and ten features of all the rows."""
+    return fit_random_forest(samples, FEATURES, forest_estimator(settings), class_sizes)
 
-    return nodes.groupBy("tree_index").applyInPandas(measure, nodes.selectExpr("*", "0L AS depth").schema)
 
+def store_for_fitting(samples: DataFrame, fits: str, scheme: ClassScheme) -> tuple[DataFrame, dict[int, int]]:
+    """Compute the samples once, and in the same pass count by class those that meet the condition ``fits``."""
+    counts = {f"class_{place}": f"count_if({fits} AND class_id = {it})" for place, it in enumerate(scheme.ids)}
+    stored, found = materialize_measured(samples, **counts)
+    return stored, {class_id: found[name] for class_id, name in zip(scheme.ids, counts)}
 
-def ranked_importance(model: RandomForestClassificationModel) -> dict[str, float]:
-    """Each feature's share of the forest's decrease in impurity, highest first."""
-    shares = zip(FEATURES, model.featureImportances.toArray().tolist())
-    return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
 
-
-def with_fitted_vote(rows: DataFrame, model: RandomForestClassificationModel, name: str) -> DataFrame:
+def with_fitted_vote(rows: DataFrame, forest: FittedForest, scheme: ClassScheme, name: str) -> DataFrame:
     """Add the majority vote of the fitted trees themselves, as a check on their export.
 
-    MLlib's own prediction averages probabilities instead, so it is only asked for the leaves that a row reaches.
+    MLlib's forest averages probabilities instead, so each of its trees is asked on its own.
     """
-    trees = model.toDebugString.split("\n  Tree ")[1:]
-    leaf_classes = [[int(place) for place in re.findall(r"Predict: (\d+)", tree)] for tree in trees]
-    only_leaves = {model.leafCol: "leaves", model.predictionCol: "", model.probabilityCol: ""}
-    reached = model.transform(_with_vector(rows), only_leaves).withColumns(
-        {
-            "leaves": vector_to_array(F.col("leaves")),
-            "leaf_classes": F.from_json(F.lit(json.dumps(leaf_classes)), "array<array<int>>"),
-        }
-    )
-    tally = ", ".join(f"size(votes) - size(array_remove(votes, {place}))" for place in range(len(CLASS_IDS)))
-    return (
-        reached.selectExpr("*", "zip_with(leaf_classes, leaves, (classes, leaf) -> classes[int(leaf)]) AS votes")
-        .selectExpr(*rows.columns, f"array({tally}) AS tally")
-        .withColumn(name, leading_class("tally"))
-        .drop("tally")
-    )
-
-
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
-
-
-def _partition_count(rows: int) -> int:
-    """Follows from the rows alone, never the cluster, and grows slowly: each partition reports on every tree node."""
-    return math.ceil(max(rows ** (1 / 3) / 6, rows / MAX_ROWS_PER_PARTITION))
-
-
-def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:
-    """The same rows in a layout that depends only on their values.
-
-    Copies of one row are dealt out in turn. Similar rows end up side by side, which makes walking the trees faster.
-    """
-    columns = ", ".join(rows.columns)
-    hands = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .selectExpr("*", f"explode(sequence(0, least(count, {partitions}) - 1)) AS hand")
-        .selectExpr("*", f"xxhash64({columns}, hand) AS place")
-    )
-    return (
-        hands.repartition(partitions, "place")
-        .sortWithinPartitions(*rows.columns)
-        .selectExpr(*rows.columns, f"explode(sequence(hand, count - 1, {partitions})) AS copy")
-        .drop("copy")
-    )
+    voted, ballots = rows.select("*", feature_vector(forest.features)), []
+    for tree in forest.model.trees:
+        ballots.append(f"ballot_{len(ballots)}")
+        voted = tree.setPredictionCol(ballots[-1]).setProbabilityCol("").setRawPredictionCol("").transform(voted)
+    votes = F.transform(F.array(*ballots), lambda index: forest.class_at(index))
+    tally = ", ".join(f"size(votes) - size(array_remove(votes, {class_id}L))" for class_id in scheme.ids)
+    tallied = with_computed(voted, votes=votes).selectExpr(*rows.columns, f"array({tally}) AS tally")
+    return tallied.withColumn(name, scheme.leading("tally")).drop("tally")

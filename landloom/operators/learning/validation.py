@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from landloom.concurrency import concurrently
 from landloom.functions.literals import double
 from landloom.functions.spectral import FEATURES
-from landloom.operators.learning.evaluation import cross_tabulate, with_agreement
+from landloom.operators.learning.evaluation import agreement
 from landloom.operators.learning.samples import FOLD_COUNT, TEST, TRAIN, split_by_square, with_spatial_fold
 from landloom.operators.learning.scoring import Classifier
-from landloom.operators.learning.training import as_stored, export_forest, fit_forest, fitted_nodes, with_depth
+from landloom.operators.learning.training import fit_forest, store_for_fitting
 from landloom.operators.relational import summarize
 from landloom.settings import LandUseSettings
 from landloom.sources.namespace import constant_rows
-from landloom.sources.scratch import materialize, materialize_measured
+from landloom.sources.scratch import materialize_measured
+
+# Each fit holds some hundred megabytes of split statistics in every task, so only a few run side by side.
+CONCURRENT_FITS = 2
 
 FOLD_SCHEMA = "fold int, train_count long, test_count long, correct_count long, overall_accuracy double, kappa double"
 TUNING_SCHEMA = (
@@ -28,7 +31,7 @@ TUNING_SCHEMA = (
 
 
 def cross_validate(samples: DataFrame, settings: LandUseSettings) -> DataFrame:
-    """For each spatial fold, the accuracy on it of a forest fitted on all other folds. The fits run side by side."""
+    """For each spatial fold, the accuracy on it of a forest fitted on all other folds."""
     spark = samples.sparkSession
     folded, sizes = materialize_measured(
         with_spatial_fold(samples).select("fold", "class_id", *FEATURES),
@@ -40,12 +43,11 @@ def cross_validate(samples: DataFrame, settings: LandUseSettings) -> DataFrame:
         train_count = sum(sizes.values()) - test_count
         if not (train_count and test_count):
             return fold, train_count, test_count, None, None, None
-        nodes = export_forest(spark, fit_forest(folded.where(f"fold != {fold}"), settings), settings.model_version)
-        classified = Classifier(nodes).classify(folded.where(f"fold = {fold}"))
-        score = with_agreement(cross_tabulate(classified, [], "class_id", "classification")).first()
+        classifier = _fitted_classifier(folded.where(f"fold != {fold}"), settings)
+        score = agreement(classifier.classify(folded.where(f"fold = {fold}")), [], settings.scheme).first()
         return fold, train_count, test_count, score.correct_count, score.overall_accuracy, score.kappa
 
-    scores = concurrently(spark, [partial(hold_out, fold) for fold in range(FOLD_COUNT)])
+    scores = concurrently(spark, [partial(hold_out, fold) for fold in range(FOLD_COUNT)], CONCURRENT_FITS)
     return constant_rows(spark, scores, FOLD_SCHEMA)
 
 
@@ -58,31 +60,29 @@ def tune_forest(
 ) -> DataFrame:
     """Compare forest shapes on validation rows, and score the best alone on the test rows.
 
-    The train side of the split samples is divided at ``fit_fraction`` into fit and validation rows. Trees are
-    independent and grow from the top, so the first trees of the largest shape, cut at a depth, are the forest of any
-    smaller one: a single fit serves the whole grid. Ties go to fewer trees, then to less depth.
+    The train side of the split samples is divided at ``fit_fraction`` into fit and validation rows, and a forest of
+    each shape is fitted on all the fit rows. Ties go to fewer trees, then to less depth.
     """
     spark = samples.sparkSession
     fits = f"{TRAIN} AND random_value < {double(fit_fraction)}"
     validates = f"{TRAIN} AND NOT ({fits})"
-    samples, sizes = materialize_measured(
-        samples.select("split", "random_value", "class_id", *FEATURES),
-        fit=f"count_if({fits})",
-        validation=f"count_if({validates})",
-    )
-    largest = replace(settings, tree_count=max(tree_counts), max_depth=max(max_depths))
-    nodes = materialize(with_depth(fitted_nodes(spark, fit_forest(samples.where(fits), largest))))
+    needed = samples.select("split", "random_value", "class_id", *FEATURES)
+    samples, class_sizes = store_for_fitting(needed, fits, settings.scheme)
+
+    def judge(classifier: Classifier, rows: str) -> tuple[int, float | None]:
+        classified = classifier.classify(samples.where(rows))
+        return tuple(classified.selectExpr("count(*)", "avg(int(classification <=> class_id))").first())
 
-    def accuracy(trees: int, depth: int, rows: str) -> float | None:
-        kept = nodes.where(f"tree_index < {trees} AND depth <= {depth}").selectExpr("*", "'trial' AS model_version")
-        classified = Classifier(as_stored(kept, f"left_id < 0 OR depth = {depth}")).classify(samples.where(rows))
-        return summarize(classified, [], accuracy="avg(int(classification <=> class_id))").first().accuracy
+    def try_out(trees: int, depth: int) -> tuple[Classifier, int, float | None]:
+        shaped = replace(settings, tree_count=trees, max_depth=depth)
+        classifier = _fitted_classifier(samples.where(fits), shaped, class_sizes)
+        return classifier, *judge(classifier, validates)
 
     shapes = sorted({(trees, depth) for trees in tree_counts for depth in max_depths})
-    scores = dict(zip(shapes, concurrently(spark, [partial(accuracy, *shape, validates) for shape in shapes])))
-    best = max(shapes, key=lambda shape: scores[shape] or 0)
-    tested = {best: accuracy(*best, TEST)}
-    rows = [(*s, sizes["fit"], sizes["validation"], scores[s], s == best, tested.get(s)) for s in shapes]
+    trials = dict(zip(shapes, concurrently(spark, [partial(try_out, *shape) for shape in shapes], CONCURRENT_FITS)))
+    best = max(shapes, key=lambda shape: trials[shape][2] or 0)
+    tested = {best: judge(trials[best][0], TEST)[1]}
+    rows = [(*it, sum(class_sizes.values()), *trials[it][1:], it == best, tested.get(it)) for it in shapes]
     return constant_rows(spark, rows, TUNING_SCHEMA)
 
 
@@ -91,11 +91,17 @@ def learn_from_labelled_cells(cells: DataFrame, settings: LandUseSettings) -> Da
 
     The ``class_id`` is null throughout if there is no train cell.
     """
-    split = split_by_square(cells, "label_class_id", settings)
-    split, sizes = materialize_measured(split, train=f"count_if({TRAIN})")
-    described = ["px", "py", "label_class_id", "split"]
-    if not sizes["train"]:
+    split = split_by_square(cells, "label_class_id", settings).withColumnRenamed("label_class_id", "class_id")
+    split, class_sizes = store_for_fitting(split, TRAIN, settings.scheme)
+    described = ["px", "py", "class_id AS label_class_id", "split"]
+    if not any(class_sizes.values()):
         return split.selectExpr(*described, "bigint(NULL) AS class_id")
-    model = fit_forest(split.where(TRAIN).withColumnRenamed("label_class_id", "class_id"), settings)
-    classifier = Classifier(export_forest(cells.sparkSession, model, settings.model_version))
+    classifier = _fitted_classifier(split.where(TRAIN), settings, class_sizes)
     return classifier.classify(split).selectExpr(*described, "classification AS class_id")
+
+
+def _fitted_classifier(
+    samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
+) -> Classifier:
+    nodes = fit_forest(samples, settings, class_sizes).export(samples.sparkSession, settings.model_version)
+    return Classifier(nodes, settings.scheme)

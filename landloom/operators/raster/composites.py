@@ -14,12 +14,11 @@ from landloom.functions.spectral import BANDS, FEATURES, REFLECTANCE_PER_DN, dis
 from landloom.operators.medians import small_group_medians
 from landloom.operators.raster.scenes import clear_observations, clip, with_features
 from landloom.operators.relational import first_row, summarize
-from landloom.settings import LandUseSettings
+from landloom.settings import LandUseSettings, Stretch
 
 # A preview's medians are off by at most a 50th of a cell's observations in rank.
 PREVIEW_ACCURACY = 50
 
-TRUE_COLOR_BANDS = {"red": "b4", "green": "b3", "blue": "b2"}
 NEWEST_VIEW_FIRST = "acquired DESC, scene_id DESC"
 
 
@@ -52,13 +51,13 @@ def complete_cells(image: DataFrame) -> DataFrame:
     return image.where(present(*FEATURES))
 
 
-def true_color(image: DataFrame) -> DataFrame:
-    """A feature image's red, green and blue as 8-bit channels."""
+def true_color(image: DataFrame, stretch: Stretch = Stretch()) -> DataFrame:
+    """Three bands of a feature image as the 8-bit channels red, green and blue."""
     # A median is a whole or half digital number. Recovering it exactly keeps a half level from tipping the wrong way.
     halves_per_reflectance = round(2 / REFLECTANCE_PER_DN)
     channels = {
-        channel: display_channel(f"rint({band} * {halves_per_reflectance}) / 2")
-        for channel, band in TRUE_COLOR_BANDS.items()
+        channel: display_channel(f"rint({band} * {halves_per_reflectance}) / 2", stretch.black, stretch.white)
+        for channel, band in {"red": stretch.red, "green": stretch.green, "blue": stretch.blue}.items()
     }
     return image.withColumns(channels).select("px", "py", *channels)
 

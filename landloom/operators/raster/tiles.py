@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from landloom.functions.grid import cell_centre
-from landloom.functions.land_classes import CLASS_IDS, class_color, leading_class
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.mercator import MAX_ZOOM, TILE_SHIFT, mercator_tile
 from landloom.functions.numeric import present
 from landloom.operators.relational import summarize
@@ -22,13 +22,15 @@ def color_pyramid(colors: DataFrame, grid: Grid, max_zoom: int = MAX_ZOOM) -> Da
     return _pyramid(colors.where(present(*CHANNELS)), grid, max_zoom, sums).selectExpr(*PIXEL, "cell_count", *means)
 
 
-def class_pyramid(land_use: DataFrame, grid: Grid, max_zoom: int = MAX_ZOOM) -> DataFrame:
+def class_pyramid(
+    land_use: DataFrame, grid: Grid, scheme: ClassScheme = DEFAULT_SCHEME, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
     """Each tile pixel's most common class, ties to the lowest, and its colour."""
-    counts = {f"cells_{c}": f"count_if(class_id = {c})" for c in CLASS_IDS}
+    counts = {f"cells_{place}": f"count_if(class_id = {c})" for place, c in enumerate(scheme.ids)}
     return (
         _pyramid(land_use, grid, max_zoom, counts)
-        .withColumn("class_id", leading_class(f"array({', '.join(counts)})"))
-        .withColumn("color", class_color("class_id"))
+        .withColumn("class_id", scheme.leading(f"array({', '.join(counts)})"))
+        .withColumn("color", scheme.color("class_id"))
         .drop(*counts)
     )
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions import grid
 from landloom.functions.grid import WORD_SHIFT
-from landloom.functions.land_classes import CLASS_IDS, class_color, class_name, class_thai_label, leading_class
-from landloom.operators.relational import look_up, summarize
+from landloom.operators.relational import first_row, look_up, summarize
 from landloom.operators.vector.polygons import distinct_shapes, near_box
 from landloom.operators.vector.rasterize import covered_masks, label_runs
 from landloom.operators.vector.zones import parse_outlines
@@ -27,14 +26,15 @@ BOX_STRIPE_SHIFT = 4
 
 def hectares_per_class(land_use: DataFrame, settings: LandUseSettings) -> DataFrame:
     """The map's legend in class order, with each class's cells, hectares and share of all mapped cells."""
+    scheme = settings.scheme
     entries = ", ".join(
         f"struct({c}L AS class_id, count_if(class_id = {c}) AS cell_count,"
         f" nvl(sum(IF(class_id = {c}, hectares, 0)), 0) AS hectares,"
         f" try_divide(count_if(class_id = {c}), count(*)) AS share)"
-        for c in CLASS_IDS
+        for c in scheme.ids
     )
     measured = land_use.withColumn("hectares", grid.cell_hectares("py", settings.grid))
-    labels = {"class_name": class_name, "thai_label": class_thai_label, "color": class_color}
+    labels = {"class_name": scheme.name, "thai_label": scheme.thai_label, "color": scheme.color}
     return (
         summarize(measured, [], legend=f"array({entries})")
         .selectExpr("inline(legend)")
@@ -73,8 +73,8 @@ def index_stats_per_zone(zones: DataFrame, cells: DataFrame, settings: LandUseSe
 
     Zones with the same text are parsed and measured once.
     """
-    digest = "unhex(sha2(wkt, 256)) AS digest"
-    distinct = summarize(zones, ["wkt"], outline_id="min(zone_id)").selectExpr("*", digest)
+    digests = materialize(zones.selectExpr("zone_id", "wkt", "unhex(sha2(wkt, 256)) AS digest"))
+    distinct = first_row(digests, ["digest"], "zone_id").withColumnRenamed("zone_id", "outline_id")
     outlines = materialize(parse_outlines(distinct).where("geometry IS NOT NULL"))
     covered = (
         cells.withColumns({"word": grid.word_of("px"), "bit": grid.bit_of("px")})
@@ -91,7 +91,7 @@ def index_stats_per_zone(zones: DataFrame, cells: DataFrame, settings: LandUseSe
     }
     measured = summarize(covered, ["outline_id"], cell_count="count(*)", **statistics)
     return (
-        zones.selectExpr("zone_id", digest)
+        digests.drop("wkt")
         .join(outlines.join(measured, "outline_id", "left"), "digest")
         .selectExpr("zone_id", "nvl(cell_count, 0) AS cell_count", *statistics)
     )
@@ -110,12 +110,12 @@ def disagreeing_polygons(polygons: DataFrame, land_use: DataFrame, settings: Lan
     tallies = summarize(
         overlaps.selectExpr("*", "bit_count(mask & class_mask) AS cells"),
         tagged,
-        tally=f"array({', '.join(f'sum(IF(class_id = {c}, cells, 0))' for c in CLASS_IDS)})",
+        tally=f"array({', '.join(f'sum(IF(class_id = {c}, cells, 0))' for c in settings.scheme.ids)})",
         cell_count="sum(cells)",
         tag_cell_count="sum(IF(class_id = tag_class_id, cells, 0))",
     )
     return (
-        tallies.withColumn("map_class_id", leading_class("tally"))
+        tallies.withColumn("map_class_id", settings.scheme.leading("tally"))
         .selectExpr(*tagged, "map_class_id", "cell_count", "array_max(tally) AS map_cell_count", "tag_cell_count")
         .where("map_cell_count > tag_cell_count")
     )

@@ -42,6 +42,13 @@ def top_rows_of_large_groups(rows: DataFrame, keys: Sequence[str], order: str, l
     return top_rows(shortlist, keys, order, limit, rank)
 
 
+def shortlist_with_ties(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
+    """Some rows, among them all that can be in the first ``limit`` of a huge group however ties are then broken."""
+    lanes = rows.selectExpr("*", f"spark_partition_id() % {SHORTLIST_LANES} AS _lane")
+    ranked = lanes.selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(keys)}, _lane ORDER BY {order}) AS _rank")
+    return ranked.where(f"_rank <= {limit:d}").drop("_lane", "_rank")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, stretch: str, value: str) -> DataFrame:
     """Add as ``previous`` the non-null ``value`` of the row before, in groups too large for one window.
 

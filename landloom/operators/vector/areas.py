@@ -13,7 +13,7 @@ from landloom.functions.geometry import EDGES
 from landloom.functions.numeric import finite
 from landloom.functions.wkt import polygon_to_wkt
 from landloom.operators.box_join import join_overlapping
-from landloom.operators.relational import look_up, summarize, top_rows, with_computed
+from landloom.operators.relational import look_up, summarize, top_rows_of_large_groups, with_computed
 from landloom.operators.vector.labels import DRAW_ORDER, as_drawable_points
 from landloom.operators.vector.polygons import as_outlines, distinct_shapes
 
@@ -56,7 +56,8 @@ def count_polygons(polygons: DataFrame, areas: DataFrame) -> DataFrame:
 def draw_points_per_area(polygons: DataFrame, areas: DataFrame, quota: int, seed: int) -> DataFrame:
     """For every area, the label points that it would get as the area of interest, ranked within their class."""
     points = as_drawable_points(polygons.where("feature_id IS NOT NULL"), seed)
-    drawn = top_rows(_meetings(points, areas), ["box_id", "class_id"], DRAW_ORDER, quota, "sample_rank")
+    meetings = _meetings(points, areas)
+    drawn = top_rows_of_large_groups(meetings, ["box_id", "class_id"], DRAW_ORDER, quota, "sample_rank")
     return look_up(areas, drawn, ["box"]).select("area_id", "class_id", "sample_rank", "point_id", "lon", "lat")
 
 

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from landloom.functions import geometry
 from landloom.functions.hashing import seeded_hash
-from landloom.functions.land_classes import (
-    CLASS_IDS,
-    all_class_ids,
-    class_color,
-    class_name,
-    class_thai_label,
-    is_class,
-)
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.numeric import finite
-from landloom.operators.relational import summarize, top_rows_of_large_groups, with_computed
+from landloom.operators.relational import shortlist_with_ties, summarize, top_rows_of_large_groups, with_computed
 from landloom.operators.vector.polygons import as_outlines, meeting_box, with_centroid
 from landloom.operators.vector.slabs import join_to_slabs
 from landloom.settings import Box
@@ -38,21 +31,26 @@ def as_drawable_points(polygons: DataFrame, seed: int) -> DataFrame:
     return points.withColumn("draw", seeded_hash("point_id", seed))
 
 
-def draw_label_points(candidates: DataFrame, quota: int, seed: int) -> DataFrame:
-    """Up to ``quota`` points per class. The draw depends on ids and seed alone, not on row order or partitioning."""
-    points = as_drawable_points(candidates, seed).select("point_id", "lon", "lat", "class_id", "draw")
+def draw_label_points(candidates: DataFrame, quota: int, seed: int, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
+    """Up to ``quota`` points per class. The draw depends on ids and seed alone, not on row order or partitioning.
+
+    Centroids only break ties, so they are computed for a shortlist of the lowest draws alone.
+    """
+    drawing = candidates.select("feature_id", "class_id", "geometry", seeded_hash("feature_id", seed).alias("draw"))
+    shortlist = shortlist_with_ties(drawing, ["class_id"], "draw", quota)
+    points = as_drawable_points(shortlist, seed).select("point_id", "lon", "lat", "class_id", "draw")
     drawn = top_rows_of_large_groups(points, ["class_id"], DRAW_ORDER, quota, "place")
-    return drawn.drop("draw", "place").withColumn("class_name", class_name("class_id"))
+    return drawn.drop("draw", "place").withColumn("class_name", scheme.name("class_id"))
 
 
-def audit_quota(candidates: DataFrame, quota: int) -> DataFrame:
+def audit_quota(candidates: DataFrame, quota: int, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
     """For every class in order, even an empty one: its candidates, the points it gets, and whether that is short."""
-    classes = ", ".join(f"struct({c}L AS class_id, count_if(class_id = {c}) AS candidate_count)" for c in CLASS_IDS)
-    total = " + ".join(f"least(count_if(class_id = {c}), {quota:d})" for c in CLASS_IDS)
+    classes = ", ".join(f"struct({c}L AS class_id, count_if(class_id = {c}) AS candidate_count)" for c in scheme.ids)
+    total = " + ".join(f"least(count_if(class_id = {c}), {quota:d})" for c in scheme.ids)
     return (
         summarize(candidates, [], classes=f"array({classes})", total_points=total)
         .selectExpr("inline(classes)", "total_points")
-        .withColumn("class_name", class_name("class_id"))
+        .withColumn("class_name", scheme.name("class_id"))
         .selectExpr(
             "class_id",
             "class_name",
@@ -80,16 +78,16 @@ def stray_points(candidates: DataFrame, aoi: Box) -> DataFrame:
     return strays.selectExpr("feature_id AS point_id", "class_id", "lon", "lat", *misses)
 
 
-def point_markers(points: DataFrame) -> DataFrame:
+def point_markers(points: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
     """One marker per label point that can be drawn, in a numbered layer for each class that has any."""
-    shown = points.where(is_class("class_id") & finite("lon", "lat"))
+    shown = points.where(scheme.holds("class_id") & finite("lon", "lat"))
     layers = shown.selectExpr("sort_array(collect_set(class_id))").scalar()
     described = shown.withColumns(
         {
             "layers": layers,
-            "name": class_name("class_id"),
-            "thai_label": class_thai_label("class_id"),
-            "color": class_color("class_id"),
+            "name": scheme.name("class_id"),
+            "thai_label": scheme.thai_label("class_id"),
+            "color": scheme.color("class_id"),
         }
     )
     return described.selectExpr(
@@ -104,7 +102,7 @@ def point_markers(points: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_labels(polygons: DataFrame) -> DataFrame:
+def conflicting_labels(polygons: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
     """The distinct pairs of a polygon and one of another class that covers its centroid. Both need an id."""
     named = polygons.where("feature_id IS NOT NULL")
     # A centroid asks for each other class by name, so the crowds of one class never meet in the join.
@@ -112,7 +110,7 @@ def conflicting_labels(polygons: DataFrame) -> DataFrame:
         with_centroid(named)
         .select("feature_id", "class_id", geometry.make_box("lon", "lat", "lon", "lat").alias("point"))
         .distinct()
-        .withColumn("other_class_id", F.explode(F.array_remove(all_class_ids(), F.col("class_id"))))
+        .withColumn("other_class_id", F.explode(F.array_remove(scheme.all_ids(), F.col("class_id"))))
     )
     others = as_outlines(named.distinct()).withColumnsRenamed(
         {"feature_id": "other_feature_id", "class_id": "other_class_id"}

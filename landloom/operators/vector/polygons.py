@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landloom.functions import geometry
-from landloom.functions.land_classes import TAG_KEYS, class_from_tags, tag_value
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme, tag_value
 from landloom.operators.relational import summarize, with_computed
 from landloom.settings import Box
 
-TAG_COLUMNS = [f"{key}_tag" for key in TAG_KEYS]
-
 
 def polygon_features(features: DataFrame) -> DataFrame:
     """The features that are areas, with a ``feature_id`` from whichever numbering has one."""
@@ -21,10 +19,11 @@ def polygon_features(features: DataFrame) -> DataFrame:
     )
 
 
-def classify_by_tags(polygons: DataFrame) -> DataFrame:
-    """Lift the land-use tags into columns, add the ``class_id`` that they give, and drop polygons without one."""
-    tagged = polygons.withColumns({column: tag_value("all_tags", key) for column, key in zip(TAG_COLUMNS, TAG_KEYS)})
-    return tagged.drop("all_tags").withColumn("class_id", class_from_tags()).where("class_id IS NOT NULL")
+def classify_by_tags(polygons: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
+    """Lift the scheme's tags into columns, add the ``class_id`` that they give, and drop polygons without one."""
+    lifted = {f"{key}_tag": tag_value("all_tags", key) for key in scheme.tag_keys}
+    tagged = polygons.withColumns({**lifted, "class_id": scheme.from_tags("all_tags")})
+    return tagged.drop("all_tags").where("class_id IS NOT NULL")
 
 
 def keep_well_formed(polygons: DataFrame) -> DataFrame:
@@ -32,9 +31,10 @@ def keep_well_formed(polygons: DataFrame) -> DataFrame:
     return polygons.where(geometry.well_formed("geometry"))
 
 
-def classed_polygons(features: DataFrame) -> DataFrame:
+def classed_polygons(features: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME) -> DataFrame:
     """The well-formed areas that have a class, as ``(feature_id, class_id, geometry)``."""
-    return keep_well_formed(classify_by_tags(polygon_features(features))).select("feature_id", "class_id", "geometry")
+    classed = classify_by_tags(polygon_features(features), scheme)
+    return keep_well_formed(classed).select("feature_id", "class_id", "geometry")
 
 
 def near_box(polygons: DataFrame, box: Box) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from landloom.functions import geometry, grid
 from landloom.functions.grid import WORD_CELLS, WORD_SHIFT
-from landloom.functions.land_classes import CLASS_IDS
 from landloom.operators.relational import spread_evenly, summarize, with_computed
 from landloom.operators.vector.polygons import distinct_shapes, near_box
 from landloom.settings import LandUseSettings
@@ -46,21 +45,23 @@ def label_runs(polygons: DataFrame, settings: LandUseSettings) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {WORD_CELLS - 1})) AS bit")
         .where("getbit(mask ^ shiftleft(mask, 1), bit) = 1")
     )
-    changes = {f"change_{c}": f"sum(IF(class_id = {c}, copies * (2 * getbit(mask, bit) - 1), 0))" for c in CLASS_IDS}
+    classes = dict(enumerate(settings.scheme.ids))
+    step = "copies * (2 * getbit(mask, bit) - 1)"
+    changes = {f"change_{c}": f"sum(IF(class_id = {classes[c]}, {step}, 0))" for c in classes}
     eastward = "OVER (PARTITION BY py, word ORDER BY bit)"
     runs = spread_evenly(summarize(flips, ["py", "word", "bit"], **changes), "py", "word").selectExpr(
         f"word * {WORD_CELLS} + bit AS px",
         "py",
         f"lead(bit, 1, {WORD_CELLS}) {eastward} - bit AS length",
-        *(f"sum(change_{c}) {eastward} AS depth_{c}" for c in CLASS_IDS),
+        *(f"sum(change_{c}) {eastward} AS depth_{c}" for c in classes),
     )
     return runs.selectExpr(
         "px",
         "py",
         "length",
-        f"CASE {' '.join(f'WHEN depth_{c} > 0 THEN {c}L' for c in CLASS_IDS)} END AS class_id",
-        f"{' + '.join(f'depth_{c}' for c in CLASS_IDS)} AS feature_count",
-        f"{' + '.join(f'int(depth_{c} > 0)' for c in CLASS_IDS)} > 1 AS contested",
+        f"CASE {' '.join(f'WHEN depth_{c} > 0 THEN {classes[c]}L' for c in classes)} END AS class_id",
+        f"{' + '.join(f'depth_{c}' for c in classes)} AS feature_count",
+        f"{' + '.join(f'int(depth_{c} > 0)' for c in classes)} > 1 AS contested",
     ).where("feature_count > 0")
 
 

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.functions import pm25
 from landloom.functions.geometry import constant_box
-from landloom.functions.land_classes import CLASSES
+from landloom.functions.land_classes import ClassScheme
+from landloom.functions.pm25 import NO_DATA, BandScale
 from landloom.operators.vector.areas import map_views
 from landloom.settings import Box
 from landloom.sources.namespace import constant_rows
 from landloom.sources.tables import LAND_USE_LEGEND, STATION_LEGEND
 
 
-def station_legend(spark: SparkSession) -> DataFrame:
+def station_legend(spark: SparkSession, scale: BandScale) -> DataFrame:
     """Every colour and label that a station marker can have, best air first."""
-    entries = [(rank, *band) for rank, band in enumerate((*pm25.BANDS, pm25.NO_DATA), start=1)]
+    entries = [(rank, *band) for rank, band in enumerate((*scale.legend, NO_DATA), start=1)]
     return constant_rows(spark, entries, STATION_LEGEND.schema)
 
 
-def land_use_legend(spark: SparkSession) -> DataFrame:
+def land_use_legend(spark: SparkSession, scheme: ClassScheme) -> DataFrame:
     """The classes in order, with their labels and colours."""
-    return constant_rows(spark, CLASSES, LAND_USE_LEGEND.schema)
+    entries = [(each.class_id, each.name, each.thai_label or each.name, each.color) for each in scheme.classes]
+    return constant_rows(spark, entries, LAND_USE_LEGEND.schema)
 
 
 def view_of(spark: SparkSession, box: Box) -> DataFrame:

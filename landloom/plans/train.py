@@ -10,12 +10,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from landloom.errors import MissingInputError
+from landloom.functions.spectral import FEATURES
 from landloom.operators.learning.evaluation import run_record
 from landloom.operators.learning.samples import TRAIN, split_by_id, usable_samples
 from landloom.operators.learning.scoring import Classifier
-from landloom.operators.learning.training import export_forest, fit_forest, ranked_importance
+from landloom.operators.learning.training import fit_forest, store_for_fitting
 from landloom.settings import DEFAULTS, LandUseSettings
-from landloom.sources import model_store
+from landloom.sources import model_store, scratch
 from landloom.sources.namespace import Namespace, constant_rows
 from landloom.sources.tables import MODEL_RUNS
 
@@ -49,15 +50,17 @@ def train_model(spectra: DataFrame, store: Namespace, settings: LandUseSettings
     Retraining a version replaces its trees and adds another run. The run describes the trees as they are read back,
     which are the ones that maps will be made with.
     """
-    samples = split_by_id(usable_samples(spectra), settings)
-    if samples.isEmpty():
-        raise MissingInputError("There are no usable training samples; run the 'features' stage first.")
-    version = settings.model_version
-    model = fit_forest(samples.where(TRAIN), settings)
-    tree_count = model_store.save_version(store, export_forest(store.spark, model, version), version)
-    importance = ranked_importance(model)
+    version, scheme = settings.model_version, settings.scheme
+    split = split_by_id(usable_samples(spectra, scheme), settings).select("split", "class_id", *FEATURES)
+    samples, class_sizes = store_for_fitting(split, TRAIN, scheme)
+    if not any(class_sizes.values()):
+        raise MissingInputError("There are no usable train samples; run the 'features' stage first.")
+    forest = fit_forest(samples.where(TRAIN), settings, class_sizes)
+    tree_count = model_store.save_version(store, forest.export(store.spark, version), version)
+    importance = forest.ranked_importance()
     log.info("Stored %d trees as %r. Features by importance: %s", tree_count, version, importance)
-    run = log_run(samples, Classifier.load(store, version), version, store, importance=importance)
+    run = log_run(samples, Classifier.load(store, version, scheme), version, store, importance=importance)
+    scratch.release(samples)
     return TrainingReport(run, tree_count, importance)
 
 

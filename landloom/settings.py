@@ -6,6 +6,9 @@ import math
 from dataclasses import astuple, dataclass
 from datetime import date
 
+from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
+from landloom.functions.spectral import BANDS
+
 METRES_PER_DEGREE = 111319.49
 
 
@@ -55,6 +58,21 @@ class Grid:
         )
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """The bands that are shown as red, green and blue, and the reflectances that are shown as 0 and as 255."""
+
+    red: str = "b4"
+    green: str = "b3"
+    blue: str = "b2"
+    black: float = 0.0
+    white: float = 0.3
+
+    def __post_init__(self) -> None:
+        if not {self.red, self.green, self.blue} <= set(BANDS) or not -math.inf < self.black < self.white < math.inf:
+            raise ValueError(f"A stretch needs three of the bands {BANDS} and finite black < white, got {self}")
+
+
 @dataclass(frozen=True)
 class LandUseSettings:
     """Everything that decides a land-use map. Each stage of the workflow takes the same settings."""
@@ -67,21 +85,35 @@ class LandUseSettings:
     end_date: date = date(2023, 12, 31)
     max_cloud_pct: float = 20.0
 
+    scheme: ClassScheme = DEFAULT_SCHEME
+    stretch: Stretch = Stretch()
     quota: int = 200
     seed: int = 42
 
     model_version: str = "rf_v1"
     train_fraction: float = 0.7
     tree_count: int = 100
-    max_depth: int = 8
+    # MLlib allows no greater depth. It looks for splits among so many quantiles of each feature.
+    max_depth: int = 30
+    max_bins: int = 256
+    # Each tree draws this share of the train rows, with replacement, and each split tries so many features.
+    bag_fraction: float = 0.5
+    features_per_split: int = 3
+
+    # A folder whose model store is used instead of the job's own, and one whose classified layer is analysed instead
+    # of classifying anew. The output folder of a workflow can serve as either.
+    model_dir: str | None = None
+    map_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.start_date >= self.end_date:
             raise ValueError("start_date must lie before end_date")
-        if not 0 < self.train_fraction <= 1:
-            raise ValueError("train_fraction must be above 0 and at most 1")
-        if min(self.quota, self.tree_count, self.max_depth) < 1:
-            raise ValueError("quota, tree_count and max_depth must be at least 1")
+        if not (0 < self.train_fraction <= 1 and 0 < self.bag_fraction <= 1):
+            raise ValueError("train_fraction and bag_fraction must be above 0 and at most 1")
+        if min(self.quota, self.tree_count, self.max_depth, self.features_per_split) < 1:
+            raise ValueError("quota, tree_count, max_depth and features_per_split must be at least 1")
+        if self.max_depth > 30 or self.max_bins < 2:
+            raise ValueError("max_depth must be at most 30, and max_bins at least 2")
 
     @property
     def cells(self) -> CellRange:

@@ -3,15 +3,15 @@
 import random
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landloom import Namespace, UnknownModelError
-from landloom.functions.land_classes import CLASS_IDS, leading_class
+from landloom.functions.land_classes import DEFAULT_SCHEME
 from landloom.functions.spectral import FEATURES
-from landloom.kernels import forest
+from landloom.kernels.trees import NODE_BYTES, Trees
 from landloom.operators.learning.evaluation import with_agreement
 from landloom.operators.learning.scoring import Classifier
 from landloom.plans.train import log_run
@@ -23,6 +23,8 @@ from landloom.sources.tables import FOREST_NODES, MODEL_RUNS, TRAINING_SAMPLES
 from tests import odd_tables
 from tests.support import arrow_rows, evaluate, frame, plan_of, records, tuples
 
+CLASS_IDS = DEFAULT_SCHEME.ids
+
 
 def walked_tally(nodes, row):
     """The votes per class, by walking every tree."""
@@ -43,24 +45,47 @@ def random_rows(rng, count):
     return [{"point_id": n, **{name: rng.randrange(-2, 8) / 20 for name in FEATURES}} for n in range(count)]
 
 
+def counted_tallies(nodes, rows):
+    trees = Trees(arrow_rows(FOREST_NODES, nodes), FEATURES, CLASS_IDS)
+    return trees.count_votes(np.array([[row[name] for name in FEATURES] for row in rows]))[:, 0].tolist()
+
+
 @settings(deadline=None, max_examples=40, database=None)
 @given(seed=st.integers(), faults=st.sampled_from([0, 0.1, 0.4]), tree_count=st.sampled_from([1, 8, 60]))
-def test_tabulated_votes_equal_walking_the_trees(spark, seed, faults, tree_count):
+def test_counted_votes_equal_walking_the_trees(spark, seed, faults, tree_count):
     rng = random.Random(seed)
     nodes, rows = odd_tables.forest(rng, "v", tree_count, faults), random_rows(rng, 15)
-    tables = forest.tabulate(arrow_rows(FOREST_NODES, nodes), FEATURES, CLASS_IDS)
-    votes = forest.count_votes([tables["v"]], [pa.array([row[name] for row in rows]) for name in FEATURES], 4)
-    assert votes[:, 0].tolist() == [walked_tally(nodes, row) for row in rows]
+    assert counted_tallies(nodes, rows) == [walked_tally(nodes, row) for row in rows]
+
+
+def test_trees_with_shared_children_or_long_loops_score_at_once(spark):
+    rng = random.Random(7)
+
+    def tree(index, children):
+        tests = ({"feature": rng.choice(FEATURES), "threshold": rng.randrange(6) / 20} for _ in children)
+        splits = [{**test, "left_id": left, "right_id": right} for test, (left, right) in zip(tests, children)]
+        nodes = [*splits, {"class_id": 1}, {"class_id": 2}]
+        return [{"model_version": "v", "tree_index": index, "node_id": n, **node} for n, node in enumerate(nodes)]
+
+    ladder = tree(0, [(n + 1, n + 2) for n in range(198)])
+    loop = tree(1, [*((n + 1, n + 1) for n in range(150)), (13, 151)])
+    rows = random_rows(rng, 300)
+    tallies = counted_tallies(ladder + loop, rows)
+    assert tallies == [walked_tally(ladder + loop, row) for row in rows] and set(map(sum, tallies)) == {1, 2}
+
+
+def test_a_tree_too_large_to_broadcast_is_refused(spark):
+    nodes = frame(spark, FOREST_NODES, [{"model_version": "v", "tree_index": 0, "node_id": n} for n in range(3)])
+    with pytest.raises(ValueError, match="more than 2 nodes"):
+        Classifier(nodes, max_bytes=2 * NODE_BYTES).classify(frame(spark, TRAINING_SAMPLES, []))
 
 
 @pytest.mark.parametrize("max_nodes", [10_000, 60], ids=["broadcast", "sharded"])
-def test_forests_of_any_size_give_the_same_votes(spark, monkeypatch, max_nodes):
-    monkeypatch.setattr("landloom.operators.learning.scoring.ROWS_PER_TASK", 2)
-    monkeypatch.setattr(forest, "LEAVES_PER_BLOCK", 5)
+def test_forests_of_any_size_give_the_same_votes(spark, max_nodes):
     rng = random.Random(4)
     versions = {version: odd_tables.forest(rng, version, 9) for version in ("1", "01")}
     rows = random_rows(rng, 10) * 2
-    classifier = Classifier(frame(spark, FOREST_NODES, versions["1"] + versions["01"]), max_nodes)
+    classifier = Classifier(frame(spark, FOREST_NODES, versions["1"] + versions["01"]), max_bytes=max_nodes * NODE_BYTES)
     classified = classifier.classify(frame(spark, TRAINING_SAMPLES, [*rows, rows[0] | {"point_id": -1, "evi": None}]))
     expected = [(row["point_id"], name, walked_tally(nodes, row)) for name, nodes in versions.items() for row in rows]
     expected += [(-1, name, [0] * 4) for name in versions]
@@ -73,13 +98,13 @@ def test_the_map_is_scored_once_and_without_a_further_shuffle(spark, tiny_dir):
 
 
 def test_tied_votes_go_to_the_lowest_class(spark):
-    assert evaluate(spark, leading_class, "array<int>", [[0, 0, 1, 2], [0, 1, 1, 1], [0] * 4]) == [4, 2, None]
+    assert evaluate(spark, DEFAULT_SCHEME.leading, "array<int>", [[0, 0, 1, 2], [0, 1, 1, 1], [0] * 4]) == [4, 2, None]
 
 
 def test_accuracy_and_kappa_are_null_where_undefined(spark):
     mixed = [[8, 1, 1, 0], [0, 9, 1, 0], [1, 0, 6, 3], [0, 0, 2, 8]]
     matrices = [(mixed,), ([[2**40, 0, 0, 0]] + [[0] * 4] * 3,), ([[0] * 4] * 4,)]
-    scored = with_agreement(constant_rows(spark, matrices, "matrix array<array<long>>"))
+    scored = with_agreement(constant_rows(spark, matrices, "matrix array<array<long>>"), DEFAULT_SCHEME)
     assert tuples(scored, "overall_accuracy", "kappa") == [(None, None), (0.775, pytest.approx(0.7)), (1, None)]
 
 

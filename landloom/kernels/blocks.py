@@ -54,7 +54,7 @@ def majority_filter(block: Block) -> pa.Table:
     )
 
 
-def patch_fragments(block: Block, with_corners: bool) -> pa.Table:
+def patch_fragments(block: Block, with_borders: bool) -> pa.Table:
     """One row per side-connected set of cells of one class within the block, named for its first cell.
 
     Where a fragment goes on across the block's edge, both halves list the eastern or southern cell in ``seams``.
@@ -94,19 +94,24 @@ def patch_fragments(block: Block, with_corners: bool) -> pa.Table:
         "max_py": extreme(np.maximum, block.py),
         "seams": listed([cells for cells, _, _ in crossings], seams),
     }
-    if with_corners:
-        columns["corners"] = listed(*_turning_corners(block))
+    if with_borders:
+        columns["borders"] = listed(*_borders(block))
     return pa.table(columns)
 
 
-def _turning_corners(block: Block) -> tuple[list[np.ndarray], pa.Array]:
-    """The cell corners where an outline turns, each with the side of its cell that it is on."""
-    owners, corners = [], []
-    for east, south in ((False, False), (True, False), (False, True), (True, True)):
-        dx, dy = 2 * east - 1, 2 * south - 1
-        sideways, upright = block.alike(dx, 0), block.alike(0, dy)
-        cells = np.flatnonzero(~sideways & ~upright | sideways & upright & ~block.alike(dx, dy))
-        fields = [block.px[cells] + east, block.py[cells] + south, *(np.full(cells.size, on) for on in (east, south))]
-        owners.append(cells)
-        corners.append(pa.StructArray.from_arrays(fields, ["x", "y", "east", "south"]))
-    return owners, pa.concat_arrays(corners)
+def _borders(block: Block) -> tuple[list[np.ndarray], pa.Array]:
+    """The straight stretches of all outlines within the block, running anticlockwise, each with a cell along it."""
+    owners, borders = [], []
+    for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)):
+        cells = np.flatnonzero(~block.alike(dx, dy))
+        across, along = (block.px[cells], block.py[cells]) if dx else (block.py[cells], block.px[cells])
+        order = np.lexsort((along, across))
+        cells, across, along = cells[order], across[order], along[order]
+        breaks = np.ones(cells.size + 1, bool)
+        breaks[1:-1] = (np.diff(across) != 0) | (np.diff(along) != 1) | (np.diff(block.class_id[cells]) != 0)
+        line = across[breaks[:-1]] + (dx + dy > 0)
+        start, end = (along[breaks[:-1]], along[breaks[1:]] + 1)[:: dy - dx]
+        fields = [line, start, line, end] if dx else [start, line, end, line]
+        owners.append(cells[breaks[:-1]])
+        borders.append(pa.StructArray.from_arrays(fields, ["px1", "py1", "px2", "py2"]))
+    return owners, pa.concat_arrays(borders)

@@ -1,97 +1,88 @@
-"""Putting the vertices of one outline in order."""
+"""Putting pieces of outlines in order, by ranking successor arrays with pointer doubling (Wyllie 1979)."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-Vertex = tuple[float, float]
+from landloom.kernels.components import least_connected
 
+NONE = -1
 
-def trace_rings(outlines: pa.Array) -> pa.Array:
-    """Turn each list of turning corners into closed rings: the shell anticlockwise, then the holes clockwise.
 
-    Along any grid line an outline's corners pair up in order, first with second and third with fourth, so two sorts
-    give every corner its horizontal and its vertical partner. Where two cells touch only diagonally a corner occurs
-    twice; the sorts split it so that no ring touches itself.
+def join_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join, within each batch, the chains ``(shape, id, next, path)`` that follow each other.
+
+    What closes comes back as simple rings with an ``area``, and the rest as longer chains without one.
+    """
+    for chains in filter(len, batches):
+        ids, following = chains["id"].to_numpy(), chains["next"].to_numpy()
+        by_id = np.argsort(ids)
+        match = by_id[np.searchsorted(ids, following, sorter=by_id) % ids.size]
+        order, bounds = _walks(np.where(ids[match] == following, match, NONE))
+
+        paths, first, last = chains["path"].take(order), order[bounds[:-1]], order[bounds[1:] - 1]
+        joined = pa.ListArray.from_arrays(paths.offsets.take(bounds), paths.values)
+        shape, closed = chains["shape"].take(first), ids[first] == following[last]
+        rows = {"shape": shape, "id": ids[first], "next": following[last], "area": pa.nulls(first.size, pa.float64())}
+        yield pa.record_batch({**rows, "path": joined}).filter(~closed)
+        if closed.any():
+            walk, area, rings = _simple_rings(joined.filter(closed))
+            no_ids = pa.nulls(walk.size, pa.int64())
+            owner = shape.filter(closed).take(walk)
+            yield pa.record_batch({"shape": owner, "id": no_ids, "next": no_ids, "area": area, "path": rings})
+
+
+def close_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`join_chains` for rows that each list all the ``chains`` of one closed walk."""
+    return join_chains(pa.RecordBatch.from_struct_array(batch["chains"].flatten()) for batch in batches)
+
+
+def _walks(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of disjoint paths and cycles in walking order, and the bounds of each. A cycle starts at its least."""
+    nodes = np.arange(successor.size)
+    linked = nodes[successor != NONE]
+    least = least_connected(nodes.size, linked, successor[linked])
+    back = nodes.copy()
+    back[successor[linked]] = linked
+    cycles = np.setdiff1d(least, least[successor == NONE])
+    back[cycles] = cycles
+    rank = (back != nodes).astype(np.int64)
+    while rank[back].any():
+        rank, back = rank + rank[back], back[back]
+    order = np.lexsort((rank, least))
+    return order, np.append(np.flatnonzero(rank[order] == 0), nodes.size)
+
+
+def _simple_rings(walks: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Cut closed walks wherever they come back to a vertex. Gives each ring's walk, its signed area and its vertices.
+
+    A ring runs from its least vertex back to that, without the vertices inside a level or upright stretch.
     """
-    corners = outlines.flatten()
-    x, y, east, south = (corners.field(name).to_numpy(zero_copy_only=False) for name in ("x", "y", "east", "south"))
-    sizes = outlines.value_lengths().to_numpy()
-    outline = np.repeat(np.arange(sizes.size), sizes)
-    by_row, by_column = np.lexsort((~east, x, y, outline)), np.lexsort((south, y, x, outline))
-    sideways, upright = _partners(by_row), _partners(by_column)
-
-    path, ring_ends, outline_ends = [], [0], [0]
-    visited = [False] * x.size
-    starts = by_row.tolist()
-    for first, end in pairwise([0, *sizes.cumsum().tolist()]):
-        for start in starts[first:end]:
-            if visited[start]:
-                continue
-            leave, turn = (upright, sideways) if start == starts[first] else (sideways, upright)
-            corner = start
-            while not visited[corner]:
-                visited[corner] = visited[leave[corner]] = True
-                path += (corner, leave[corner])
-                corner = turn[leave[corner]]
-            path.append(start)
-            ring_ends.append(len(path))
-        outline_ends.append(len(ring_ends) - 1)
-
-    vertices = pa.StructArray.from_arrays([x[path], y[path]], ["x", "y"])
-    return pa.ListArray.from_arrays(outline_ends, pa.ListArray.from_arrays(ring_ends, vertices))
-
-
-def chain_rings(outlines: pa.Array) -> pa.Array:
-    """Turn each list of edges ``[x1, y1, x2, y2]``, which have their area on the left, into simple closed rings."""
-    return pa.array([[_described(ring) for ring in _simple_rings(edges)] for edges in outlines.to_pylist()])
-
-
-def _simple_rings(edges: list[list[float]]) -> Iterator[list[Vertex]]:
-    """Walk along the area by taking the leftmost way on, and cut off a ring whenever a vertex comes up again."""
-    unwalked = {((x1, y1), (x2, y2)) for x1, y1, x2, y2 in edges}
-    exits = defaultdict(list)
-    for start, end in unwalked:
-        exits[start].append(end)
-    for edge in sorted(unwalked):
-        path = {edge[0]: None}
-        while edge in unwalked:
-            unwalked.remove(edge)
-            before, here = edge
-            if here in path:
-                ring = [path.popitem()[0]]
-                while ring[-1] != here:
-                    ring.append(path.popitem()[0])
-                yield ring[::-1]
-            path[here] = None
-            edge = here, max((_left_turn(before, here, after), after) for after in exits[here])[1]
-
-
-def _left_turn(before: Vertex, here: Vertex, after: Vertex) -> float:
-    in_x, in_y, out_x, out_y = here[0] - before[0], here[1] - before[1], after[0] - here[0], after[1] - here[1]
-    return math.atan2(in_x * out_y - in_y * out_x, in_x * out_x + in_y * out_y)
-
-
-def _described(ring: list[Vertex]) -> dict:
-    """A ring's signed area, and its vertices from the least one on, less those within a level or upright stretch."""
-    kept = [
-        here
-        for before, here, after in zip(ring[-1:] + ring, ring, ring[1:] + ring[:1])
-        if not (before[0] == here[0] == after[0] or before[1] == here[1] == after[1])
-    ]
-    first = kept.index(min(kept))
-    closed, (x0, y0) = kept[first:] + kept[: first + 1], kept[first]
-    area = sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in pairwise(closed)) / 2
-    return {"area": area, "ring": [{"lon": x, "lat": y} for x, y in closed]}
-
-
-def _partners(order: np.ndarray) -> list[int]:
-    partner = np.empty_like(order)
-    partner[order[0::2]], partner[order[1::2]] = order[1::2], order[0::2]
-    return partner.tolist()
+    vertices, walk = walks.flatten(), walks.value_parent_indices().to_numpy()
+    x, y = (vertices.field(axis).to_numpy() for axis in "xy")
+    visits = np.lexsort((y, x, walk))
+    moves = (np.diff(walk[visits]) != 0) | (np.diff(x[visits]) != 0) | (np.diff(y[visits]) != 0)
+    visit_before = _around(np.flatnonzero(np.concatenate([[True], moves, [True]])), -1)
+    # Arriving at a vertex, a ring goes on the way that the walk left it the time before.
+    arrival = np.argsort(visits)[_around(walks.offsets.to_numpy(), 1)[visits]]
+    order, bounds = _walks(visit_before[arrival])
+
+    ring = visits[order]
+    before, after = ring[_around(bounds, -1)], ring[_around(bounds, 1)]
+    origin = np.repeat(ring[bounds[:-1]], np.diff(bounds))
+    swept = (x[ring] - x[origin]) * (y[after] - y[origin]) - (x[after] - x[origin]) * (y[ring] - y[origin])
+    turns = ~((x[before] == x[ring]) & (x[ring] == x[after]) | (y[before] == y[ring]) & (y[ring] == y[after]))
+    ends = np.cumsum(turns)[bounds[1:] - 1]
+    listed = vertices.take(np.insert(ring[turns], ends, ring[bounds[:-1]]))
+    rings = pa.ListArray.from_arrays(np.append(0, ends) + np.arange(bounds.size), listed)
+    return walk[ring[bounds[:-1]]], np.add.reduceat(swept, bounds[:-1]) / 2, rings
+
+
+def _around(bounds: np.ndarray, step: int) -> np.ndarray:
+    """For each member of consecutive groups, the one ``step`` further on, wrapping around within its group."""
+    sizes = np.diff(bounds)
+    first, size = np.repeat(bounds[:-1], sizes), np.repeat(sizes, sizes)
+    return first + (np.arange(first.size) - first + step) % size

@@ -18,7 +18,7 @@ from landloom.functions.literals import double
 from landloom.functions.sphere import chord, distance_km, squared_chord, within_km
 from landloom.operators.components import connected_components
 from landloom.operators.relational import first_row, look_up, spread_evenly, summarize
-from landloom.sources.scratch import materialize
+from landloom.sources.scratch import materialize, materialize_measured
 
 AXES = "xyz"
 CUBE = [f"_cube_{axis}" for axis in AXES]
@@ -33,6 +33,10 @@ FEW_PAIRS = 30_000_000
 NARROWING_SHIFT = 2
 MAX_NARROWINGS = 6
 
+# Two cubes look for a hop point by point once they have at most so many pairs of points. Until then they are halved.
+PAIRS_PER_CUBE_PAIR = 100_000
+MAX_HALVINGS = 24
+
 # Cubes along each side of the blocks in which chains of points are first connected.
 CUBES_PER_BLOCK = 256
 # A cube's three coordinates share one BIGINT.
@@ -106,8 +110,8 @@ def chain_clusters(rows: DataFrame, point: str, km: float) -> DataFrame:
         raise ValueError(f"A hop of {km} km is too short to index")
     node = " + ".join(f"shiftleft({axis}, {place * _AXIS_BITS})" for place, axis in enumerate(CUBE))
     members = _in_cube(rows, point, side).selectExpr("*", f"{node} AS node")
-    points = members.selectExpr("node", *CUBE, f"{point} AS point").distinct()
-    clusters = connected_components(_cube_links(points, km))
+    points = materialize(members.selectExpr("node", f"{point} AS point").distinct())
+    clusters = connected_components(_cube_links(points, side, km))
     return (
         look_up(members, clusters, ["node"], "left")
         .withColumn("cluster", F.coalesce("component", "node"))
@@ -115,6 +119,13 @@ def chain_clusters(rows: DataFrame, point: str, km: float) -> DataFrame:
     )
 
 
+def neighbourhoods(rows: DataFrame, point: str, km: float) -> DataFrame:
+    """Each row in its own cube, where it ``is_home``, and in every other that can hold a point within ``km`` of it."""
+    side = 2 * chord(km)
+    is_home = " AND ".join(f"_cube_{axis} = floor({point}.{axis} / {double(side)})" for axis in AXES)
+    return _in_reach(rows, point, side, km).selectExpr("*", f"{is_home} AS is_home")
+
+
 def _in_cube(rows: DataFrame, point: str, side: float) -> DataFrame:
     return rows.selectExpr("*", *(f"floor({point}.{axis} / {double(side)}) AS _cube_{axis}" for axis in AXES))
 
@@ -175,30 +186,57 @@ def _unbeaten(candidates: DataFrame, site: str, side: float) -> DataFrame:
     return look_up(candidates, favourites, CUBE).where(f"{least_lead} <= 1e-14").drop("_best")
 
 
-def _cube_links(points: DataFrame, km: float) -> DataFrame:
-    """The pairs of cubes that have a hop between them, as edges for :func:`connected_components`."""
-    extent = ", ".join(f"min(point.{axis}) AS min_{axis}, max(point.{axis}) AS max_{axis}" for axis in AXES)
-    cubes = summarize(points, ["node", *CUBE], extent=f"struct({extent})", probe="min(point)")
+def _cube_links(points: DataFrame, side: float, km: float) -> DataFrame:
+    """The pairs of cubes that have a hop between them, as edges for :func:`connected_components`.
+
+    One point of each cube, or the gap between their extents, settles most pairs. The crowded ones among the rest are
+    halved into pairs of smaller cubes again and again, until one hop is found or few points are left to compare.
+    """
+    edge, cubes = ["a", "b", "block"], _cubes(points, side)
     block = f"array({', '.join(f'{axis} div {CUBES_PER_BLOCK}' for axis in CUBE)})"
-    around = cubes.selectExpr("node AS a", "probe AS a_probe", "extent AS a_extent", f"{block} AS block", *CUBE)
+    around = cubes.selectExpr("node AS a", "cube AS near", f"{block} AS block", *CUBE)
     for axis in CUBE:
         around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - 2, {axis} + 2))"))
-    neighbours = (
-        around.join(cubes.withColumnRenamed("node", "b").hint("merge"), CUBE)
-        .where("a < b")
-        .select("a", "b", "block", "a_extent", "extent", within_km("a_probe", "probe", km).alias("linked"))
-    )
-    neighbours = materialize(neighbours)
-
-    # Where one point of each cube does not settle it, the points in reach of the other cube's extent look for a
-    # partner among each other. A semi-join stops at the first.
-    def facing(cube: str, other: str) -> DataFrame:
-        gaps = [f"pow(greatest({other}.min_{a} - point.{a}, point.{a} - {other}.max_{a}, 0), 2)" for a in AXES]
-        doubtful = neighbours.where("NOT linked").join(points.selectExpr(f"node AS {cube}", "point"), cube)
-        return doubtful.where(f"sqrt({' + '.join(gaps)}) <= {double(chord(km) + SLACK)}")
-
-    partners = facing("b", "a_extent").selectExpr("a AS other_a", "b AS other_b", "point AS partner")
-    hop = F.expr("a = other_a AND b = other_b") & within_km("point", "partner", km)
-    found = facing("a", "extent").join(partners.hint("merge"), hop, "semi")
-    edge = ["a", "b", "block"]
-    return neighbours.where("linked").select(*edge).unionByName(found.select(*edge).distinct())
+    pairs = around.join(cubes.selectExpr("node AS b", "cube AS far", *CUBE).hint("merge"), CUBE).where("a < b")
+
+    links = []
+    for halvings in range(MAX_HALVINGS + 1):
+        hopeful = pairs.where(_within_reach("near.least", "near.most", "far", km))
+        pairs, found = materialize_measured(
+            hopeful.select(*edge, "near", "far", within_km("near.probe", "far.probe", km).alias("linked")),
+            most="nvl(max(IF(linked, 0, double(near.size) * far.size)), 0)",
+        )
+        links.append(pairs.where("linked").select(*edge))
+        pairs = pairs.join(links[-1].select("a", "b").distinct(), ["a", "b"], "anti")
+        if found["most"] <= PAIRS_PER_CUBE_PAIR or halvings == MAX_HALVINGS:
+            break
+        side /= 2
+        halves = materialize(_cubes(points, side).selectExpr("transform(cube.at, axis -> axis >> 1) AS whole", "cube"))
+        for end in ("near", "far"):
+            wholes = pairs.withColumn("whole", F.col(f"{end}.at")).drop(end)
+            pairs = wholes.join(halves.withColumnRenamed("cube", end), "whole")
+
+    # The points in reach of the other cube's extent look for a partner among each other. A semi-join stops at the first.
+    def facing(end: str, other: str) -> DataFrame:
+        placed = _in_cube(points, "point", side).selectExpr(f"array({', '.join(CUBE)}) AS at", "point")
+        inside = pairs.selectExpr("*", f"{end}.at", "near.at || far.at AS pair").join(placed, "at")
+        return inside.where(_within_reach("point", "point", other, km))
+
+    partners = facing("far", "near").selectExpr("pair AS other_pair", "point AS partner")
+    hop = F.expr("pair = other_pair") & within_km("point", "partner", km)
+    links.append(facing("near", "far").join(partners.hint("merge"), hop, "semi").select(*edge))
+    return reduce(DataFrame.union, links).distinct()
+
+
+def _cubes(points: DataFrame, side: float) -> DataFrame:
+    """Each occupied ``cube``: where it is ``at``, its ``size``, one ``probe`` point, and the corners of its extent."""
+    least, most = (", ".join(f"{pick}(point.{axis}) AS {axis}" for axis in AXES) for pick in ("min", "max"))
+    cube = f"""struct(array({', '.join(CUBE)}) AS at, count(*) AS size, min(point) AS probe,
+                      struct({least}) AS least, struct({most}) AS most)"""
+    return summarize(_in_cube(points, "point", side), ["node", *CUBE], cube=cube)
+
+
+def _within_reach(least: str, most: str, cube: str, km: float) -> str:
+    """SQL for whether the box between two corners comes within ``km`` of a cube's extent."""
+    gaps = [f"pow(greatest({cube}.least.{a} - {most}.{a}, {least}.{a} - {cube}.most.{a}, 0), 2)" for a in AXES]
+    return f"sqrt({' + '.join(gaps)}) <= {double(chord(km) + SLACK)}"

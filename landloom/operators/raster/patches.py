@@ -11,14 +11,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from landloom.functions.grid import corners_to_polygon, unpack_cell
 from landloom.functions.wkt import polygon_to_wkt
 from landloom.kernels.blocks import Block, majority_filter, patch_fragments
-from landloom.kernels.rings import trace_rings
 from landloom.operators.components import BLOCK_GROWTH, connected_components
 from landloom.operators.relational import spread_evenly, summarize
+from landloom.operators.rings import trace_rings
 from landloom.settings import Grid
 from landloom.sources.scratch import materialize_measured
 
@@ -28,7 +27,7 @@ _FRAGMENT = (
     "fragment bigint, class_id bigint, cell_count bigint, border_sides bigint, min_px int, max_px int, max_py int,"
     " seams array<bigint>"
 )
-_CORNERS = "corners array<struct<x:int,y:int,east:boolean,south:boolean>>"
+_BORDERS = "borders array<struct<px1:int,py1:int,px2:int,py2:int>>"
 
 
 def as_runs(land_use: DataFrame) -> DataFrame:
@@ -45,26 +44,34 @@ def smooth(runs: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
 def measure_patches(runs: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """One row per largest side-connected set of cells of a class: its first cell, size, border and extent."""
     return _per_patch(
-        _fragments(runs, block_cells, with_corners=False),
+        _fragments(runs, block_cells, with_borders=False),
         border_sides="sum(border_sides)",
         min_px="min(min_px)",
         max_px="max(max_px)",
         max_py="max(max_py)",
-    )
+    ).drop("patch")
 
 
 def outline_patches(runs: DataFrame, grid: Grid, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """One polygon with holes, as ``wkt``, per patch.
 
-    Only the corners where an outline turns are gathered, which is exactly what the patch's own row has to hold.
+    Rings are traced on their own. Only the finished ones are gathered, which the patch's row has to hold anyway.
     """
-    trace = F.arrow_udf(trace_rings, "array<array<struct<x:int,y:int>>>")
+    fragments = _fragments(runs, block_cells, with_borders=True)
+    # With py growing south, it is the first axis of a right-handed pair.
+    borders = fragments.selectExpr("patch", "inline(borders)").toDF("shape", "y1", "x1", "y2", "x2")
+    outlines = summarize(
+        trace_rings(borders, block_cells).withColumnRenamed("shape", "patch"),
+        ["patch"],
+        corner_count="sum(size(path) - 1)",
+        rings="transform(sort_array(collect_list(path)), it -> transform(it, v -> struct(v.y AS x, v.x AS y)))",
+    )
     return (
-        _per_patch(_fragments(runs, block_cells, with_corners=True), corners="flatten(collect_list(corners))")
-        .withColumns({"corner_count": F.expr("bigint(size(corners))"), "rings": trace("corners")})
+        _per_patch(fragments)
+        .join(outlines, "patch")
         .withColumn("polygon", corners_to_polygon("rings", grid))
         .withColumn("wkt", polygon_to_wkt("polygon"))
-        .drop("corners", "rings", "polygon")
+        .drop("patch", "rings", "polygon")
     )
 
 
@@ -80,11 +87,11 @@ def _per_block(runs: DataFrame, size: int, kernel: Callable[[Block], pa.Table],
     return blocks.applyInArrow(lambda key, rows: kernel(Block(key, rows, size)), schema)
 
 
-def _fragments(runs: DataFrame, size: int, with_corners: bool) -> DataFrame:
+def _fragments(runs: DataFrame, size: int, with_borders: bool) -> DataFrame:
     """The parts of patches that lie in one block, each with a ``patch`` number that all parts of its patch share."""
-    schema = f"{_FRAGMENT}, {_CORNERS}" if with_corners else _FRAGMENT
+    schema = f"{_FRAGMENT}, {_BORDERS}" if with_borders else _FRAGMENT
     fragments, found = materialize_measured(
-        _per_block(runs, size, partial(patch_fragments, with_corners=with_corners), schema), seams="sum(size(seams))"
+        _per_block(runs, size, partial(patch_fragments, with_borders=with_borders), schema), seams="sum(size(seams))"
     )
     if not found["seams"]:
         return fragments.selectExpr("*", "fragment AS patch")
@@ -100,4 +107,4 @@ def _fragments(runs: DataFrame, size: int, with_corners: bool) -> DataFrame:
 def _per_patch(fragments: DataFrame, **aggregates: str) -> DataFrame:
     totals = {"class_id": "min(class_id)", "cell_count": "sum(cell_count)", **aggregates}
     patches = summarize(fragments, ["patch"], anchor="min(fragment)", **totals)
-    return patches.select(*unpack_cell("anchor", "anchor_px", "anchor_py"), *totals)
+    return patches.select("patch", *unpack_cell("anchor", "anchor_px", "anchor_py"), *totals)

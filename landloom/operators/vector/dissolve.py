@@ -20,10 +20,9 @@ from landloom.functions import geometry
 from landloom.functions.geometry import make_box
 from landloom.functions.literals import double
 from landloom.functions.wkt import polygon_to_wkt
-from landloom.kernels.rings import chain_rings
 from landloom.operators.box_join import BoxIndex
-from landloom.operators.components import connected_components
 from landloom.operators.relational import look_up, summarize, with_computed
+from landloom.operators.rings import trace_rings
 from landloom.operators.vector.polygons import near_box, with_centroid
 from landloom.operators.vector.slabs import join_to_slabs
 from landloom.settings import Box
@@ -31,9 +30,9 @@ from landloom.sources.scratch import materialize
 
 # A step is about a centimetre, the precision that map data is published with.
 STEPS_PER_DEGREE = 1e7
-# The finest cell of the spatial joins (23 m), and the blocks in which rings are first connected (12 km), in steps.
+# The finest cell of the spatial joins (23 m), and the tiles by which edges are sorted for chaining (1.5 km), in steps.
 JOIN_CELL = 2**11
-RING_BLOCK = 2**20
+RING_TILE = 2**17
 
 # A lattice point stands for the unit square that begins this far west and south of it. The squares are a little off
 # centre, so that no edge or crossing falls exactly on their border.
@@ -48,7 +47,7 @@ def dissolve(polygons: DataFrame, box: Box) -> DataFrame:
     """
     frame = Box(*(round(edge * STEPS_PER_DEGREE) for edge in astuple(box)))
     pieces = materialize(_cut_where_they_meet(_lattice_edges(polygons, box)))
-    rings = materialize(_rings(materialize(_class_borders(pieces, frame))))
+    rings = materialize(_rings(_class_borders(pieces, frame)))
     steps = double(STEPS_PER_DEGREE)
     in_degrees = f"transform(ring, v -> struct(v.lon / {steps} AS lon, v.lat / {steps} AS lat))"
     return _with_holes(rings).selectExpr("class_id", f"array(transform(rings, ring -> {in_degrees})) AS geometry")
@@ -172,20 +171,9 @@ def _class_borders(pieces: DataFrame, frame: Box) -> DataFrame:
 
 
 def _rings(borders: DataFrame) -> DataFrame:
-    """Simple rings with their signed ``area``. Only the borders that hang together are gathered in one place."""
-    linked = borders.selectExpr(
-        "*",
-        "xxhash64(class_id, x1, y1) AS a",
-        "xxhash64(class_id, x2, y2) AS b",
-        f"array(floor(x1 / {RING_BLOCK}), floor(y1 / {RING_BLOCK})) AS block",
-    )
-    outlines = summarize(
-        linked.join(connected_components(linked).withColumnRenamed("node", "a"), "a"),
-        ["component", "class_id"],
-        borders="collect_list(array(x1, y1, x2, y2))",
-    )
-    chained = F.arrow_udf(chain_rings, "array<struct<area:double,ring:array<struct<lon:double,lat:double>>>>")
-    return outlines.select("class_id", F.inline(chained("borders")))
+    """Simple rings with their signed ``area``."""
+    traced = trace_rings(borders.withColumnRenamed("class_id", "shape"), RING_TILE)
+    return traced.selectExpr("shape AS class_id", "area", "CAST(path AS array<struct<lon:double,lat:double>>) AS ring")
 
 
 def _with_holes(rings: DataFrame) -> DataFrame:

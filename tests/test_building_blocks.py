@@ -112,6 +112,25 @@ def test_chains_of_hops_form_the_clusters(spark, monkeypatch):
     assert sorted(map(sorted, clusters.values())) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize("gap_km", [6.95, 7.001])
+def test_two_dense_towns_are_narrowed_until_few_pairs_are_left(spark, monkeypatch, gap_km):
+    monkeypatch.setattr(proximity, "PAIRS_PER_CUBE_PAIR", 50)
+    rng, degree, most = random.Random(5), km_between((0, 0), (1, 0)), []
+    turns = [rng.uniform(0, math.tau) for _ in range(1200)]
+    apart = (gap_km + 2) / math.sqrt(2)
+    points = [((math.cos(t) + n % 2 * apart) / degree, (math.sin(t) + n % 2 * apart) / degree) for n, t in enumerate(turns)]
+
+    def watched(rows, materialize=proximity.materialize_measured, **aggregates):
+        table, found = materialize(rows, **aggregates)
+        most.append(found["most"])
+        return table, found
+
+    monkeypatch.setattr(proximity, "materialize_measured", watched)
+    clusters = proximity.chain_clusters(positioned(spark, points, "a"), "a", 7).select("cluster").distinct().count()
+    assert clusters == (1 if min(km_between(a, b) for a in points[::2] for b in points[1::2]) <= 7 else 2)
+    assert clusters == 1 + (gap_km > 7) and most[0] > 5000 and most[-1] <= 50
+
+
 def test_small_group_medians_skip_nulls_and_average_the_middle_two(spark):
     values = [(1, v) for v in (10, 1, None, 3, 2)] + [(2, None), (3, 2**31 - 1), (3, 2**31 - 1), (4, -5)]
     found = small_group_medians(constant_rows(spark, values, "k int, v int"), ["k"], ["v"], n="count(*)")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,11 @@ from landloom.kernels.spreading import Choice, lowest, most_common, spread_in_bl
 from landloom.operators.raster.patches import BLOCK_CELLS
 from landloom.operators.relational import join_side, summarize
 from landloom.sources.namespace import constant_rows
-from landloom.sources.scratch import materialize_measured
+from landloom.sources.scratch import materialize_measured, release
 
 BLOCK = ["block_x", "block_y"]
+# Blocks are filed in sheets of 4 by 4.
+SHEET_SHIFT = 2
 
 
 def steps_to_class(land_use: DataFrame, class_id: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
@@ -37,28 +42,72 @@ def spread(cells: DataFrame, choose: Choice, block_cells: int = BLOCK_CELLS) ->
 
     Adds ``steps``, the distance to the nearest cell that was labelled to begin with; it stays null, as does the label,
     where none can be reached. Every block settles its own cells, given the edge cells of the blocks around it. A pass
-    thus carries a label across a whole block, stores only edge cells, and revisits only the blocks next to a change.
+    thus carries a label across a whole block, and wakes only the blocks next to a change. Cells and edge cells are
+    filed by sheet, so that a pass reads and writes only the sheets on its front.
     """
     cells, found = materialize_measured(
         _in_blocks(cells, block_cells, "px", "py"),
+        filed_by="sheet",
         one_block="min(block_x) <=> max(block_x) AND min(block_y) <=> max(block_y)",
     )
-    edges = constant_rows(cells.sparkSession, [], "px int, py int, label bigint, steps int")
-    unsettled = None if found["one_block"] else cells
-    while unsettled is not None:
-        fresh = _settle(unsettled, edges, choose, block_cells).where(
-            f"pmod(px + 1, {block_cells}) <= 1 OR pmod(py + 1, {block_cells}) <= 1"
+    edges = _EdgeCells(cells)
+    woken, outside = None if found["one_block"] else cells, edges.of([])
+    while woken is not None:
+        settled = _settle(woken, outside, choose, block_cells).select("px", "py", "label", "steps")
+        on_edge = f"steps IS NOT NULL AND (pmod(px + 1, {block_cells}) <= 1 OR pmod(py + 1, {block_cells}) <= 1)"
+        sheets, changes = edges.update(_facing(settled.where(on_edge), block_cells))
+        outside = edges.of(sheets)
+        blocks = join_side(outside.where("changed").select(*BLOCK), changes)
+        outside = outside.join(blocks, BLOCK, "semi")
+        woken = cells.where(F.col("sheet").isin(sheets)).join(blocks, BLOCK, "semi") if changes else None
+    return _settle(cells, edges.of(edges.sheets), choose, block_cells)
+
+
+class _EdgeCells:
+    """The reached edge cells that face each block. A sheet's are in the scratch table of the last pass to reach it."""
+
+    def __init__(self, cells: DataFrame):
+        schema = "px int, py int, block_x long, block_y long, label long, steps int, changed boolean, sheet long"
+        self._none = constant_rows(cells.sparkSession, [], schema)
+        self._tables: dict[DataFrame, set[int]] = {}
+
+    @property
+    def sheets(self) -> list[int]:
+        return [sheet for held in self._tables.values() for sheet in held]
+
+    def of(self, sheets: Sequence[int]) -> DataFrame:
+        parts = [
+            table.where(F.col("sheet").isin(wanted))
+            for table, held in self._tables.items()
+            if (wanted := held.intersection(sheets))
+        ]
+        return reduce(DataFrame.unionByName, parts, self._none)
+
+    def update(self, fresh: DataFrame) -> tuple[list[int], int]:
+        """Take in newer values. Returns the sheets in which some are flagged as ``changed``, and how many are."""
+        fresh, reached = materialize_measured(fresh, sheets="collect_set(sheet)")
+        both = self.of(reached["sheets"]).unionByName(fresh, allowMissingColumns=True)
+        values = summarize(
+            both,
+            ["px", "py", *BLOCK, "sheet"],
+            old="max(struct(label, steps)) FILTER (WHERE changed IS NOT NULL)",
+            new="max_by(struct(label, steps), changed IS NULL)",
+        )
+        table, found = materialize_measured(
+            values.selectExpr("px", "py", *BLOCK, "new.*", "NOT new <=> old AS changed", "sheet"),
+            filed_by="sheet",
+            sheets="collect_set(IF(changed, sheet, NULL))",
+            changes="count_if(changed)",
         )
-        updated, found = materialize_measured(_updated(edges, fresh), changes="count_if(changed)")
-        edges = updated.drop("changed")
-        woken = _facing(updated.where("changed"), block_cells).select(*BLOCK).distinct()
-        # An edge cell faces at most two other blocks.
-        unsettled = cells.join(join_side(woken, 2 * found["changes"]), BLOCK, "semi") if found["changes"] else None
-    return _settle(cells, edges, choose, block_cells)
+        remaining = {older: held.difference(reached["sheets"]) for older, held in self._tables.items()}
+        release(fresh, *(older for older, held in remaining.items() if not held))
+        self._tables = {older: held for older, held in remaining.items() if held} | {table: set(reached["sheets"])}
+        return list(found["sheets"]), found["changes"]
 
 
 def _in_blocks(cells: DataFrame, size: int, px: str, py: str) -> DataFrame:
-    return cells.selectExpr("*", f"floor(({px}) / {size}) AS block_x", f"floor(({py}) / {size}) AS block_y")
+    blocks = cells.selectExpr("*", f"floor(({px}) / {size}) AS block_x", f"floor(({py}) / {size}) AS block_y")
+    return blocks.withColumn("sheet", pack_cell(*(f"({axis} >> {SHEET_SHIFT})" for axis in BLOCK)))
 
 
 def _facing(edges: DataFrame, size: int) -> DataFrame:
@@ -71,24 +120,11 @@ def _facing(edges: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _settle(cells: DataFrame, edges: DataFrame, choose: Choice, size: int) -> DataFrame:
+def _settle(cells: DataFrame, outside: DataFrame, choose: Choice, size: int) -> DataFrame:
     schema = cells.selectExpr("*", "int(NULL) AS steps").schema
     return (
         cells.groupBy(*BLOCK)
-        .cogroup(_facing(edges, size).groupBy(*BLOCK))
-        .applyInArrow(lambda key, own, outside: spread_in_block(key, own, outside, size, choose), schema)
-        .drop(*BLOCK)
-    )
-
-
-def _updated(edges: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The reached edge cells with their newest values, flagged where these have ``changed``."""
-    old = edges.selectExpr("px", "py", "struct(label, steps) AS old")
-    new = fresh.where("steps IS NOT NULL").selectExpr("px", "py", "struct(label, steps) AS new")
-    return old.join(new, ["px", "py"], "full").selectExpr(
-        "px",
-        "py",
-        "coalesce(new, old).label AS label",
-        "coalesce(new, old).steps AS steps",
-        "new IS NOT NULL AND NOT new <=> old AS changed",
+        .cogroup(outside.groupBy(*BLOCK))
+        .applyInArrow(lambda key, own, around: spread_in_block(key, own, around, size, choose), schema)
+        .drop(*BLOCK, "sheet")
     )

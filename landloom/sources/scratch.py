@@ -31,13 +31,12 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them as read from a scratch table."""
-    folder = _new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder.path)
-    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    _WRITTEN[table] = folder
-    return table
+def materialize(rows: DataFrame, filed_by: str | None = None) -> DataFrame:
+    """Compute the rows once, and return them as read from a scratch table.
+
+    A filter on the column ``filed_by`` then reads only the files of the values that it asks for.
+    """
+    return _write(_gathered(rows, filed_by), filed_by)
 
 
 def release(*tables: DataFrame) -> None:
@@ -52,11 +51,13 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, filed_by: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also evaluate the named SQL aggregates in the same pass."""
     observation = Observation()
-    measured = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    return materialize(measured), observation.get
+    measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return _write(_gathered(rows, filed_by).observe(observation, *measures), filed_by), observation.get
 
 
 @contextmanager
@@ -68,6 +69,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _gathered(rows: DataFrame, filed_by: str | None) -> DataFrame:
+    return rows.hint("rebalance", filed_by) if filed_by else rows
+
+
+def _write(rows: DataFrame, filed_by: str | None) -> DataFrame:
+    folder = _new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder.path, partitionBy=filed_by)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _WRITTEN[table] = folder
+    return table
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
     run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
     files.make_temporary_folder(spark, run_folder)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from landloom.queries import land_use, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
 from landloom.sources.namespace import constant_rows
-from tests.support import flood, records, tuples
+from tests.support import flood, plan_of, records, session_settings, tuples
 
 GRID = DEFAULTS.grid
 SMALL_BLOCK = 8
@@ -148,6 +149,35 @@ def test_gaps_are_filled_by_majority_across_blocks(spark, classes):
     assert tuples(found) == filled(known, classes)
 
 
+def test_a_large_holed_patch_is_traced_in_small_batches(spark):
+    classes = {(x, y): 2 for x in range(60) for y in range(60) if (x % 3, y % 3) != (1, 1) and (x, y) != (2, 2)}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_outlines(patches.outline_patches(patches.as_runs(as_frame(spark, classes)), GRID, SMALL_BLOCK), classes)
+
+
+def test_later_passes_work_only_on_the_front_and_release_what_they_supersede(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "SHEET_SHIFT", 0)
+    settled = {(x, y): 1 for x in range(40) for y in range(16, 56)}
+    classes = settled | {(x, 0): 3 for x in range(1, 48)} | {(0, 0): 1}
+    settle, materialize, reads, writes = spreading._settle, spreading.materialize_measured, [], []
+
+    def watched_settle(cells, *arguments):
+        reads.append((cells.count(), "PartitionFilters" in plan_of(cells)))
+        return settle(cells, *arguments)
+
+    def watched_write(rows, **options):
+        table, found = materialize(rows, **options)
+        writes.append((table.count(), [Path(file.removeprefix("file:")) for file in table.inputFiles()]))
+        return table, found
+
+    monkeypatch.setattr(spreading, "_settle", watched_settle)
+    monkeypatch.setattr(spreading, "materialize_measured", watched_write)
+    assert tuples(spreading.steps_to_class(as_frame(spark, classes), 1, SMALL_BLOCK)) == ways_to_water(classes)
+    assert len(reads) > 6 and all(cells <= 2 * SMALL_BLOCK and pruned for cells, pruned in reads[2:-1])
+    assert writes[1][0] > 700 and all(rows <= 4 * SMALL_BLOCK for rows, _ in writes[5:])
+    assert sum(any(map(Path.exists, paths)) for _, paths in writes) <= len(writes) // 2
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_the_queries_on_a_classified_map_match_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -7,15 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landloom.functions.grid import cell_of_point
-from landloom.functions.numeric import present
 from landloom.functions.spectral import FEATURES, INDICES
-from landloom.operators.raster.composites import build_feature_image, complete_cells
+from landloom.operators.raster.composites import build_feature_image
 from landloom.operators.raster.scenes import with_features
 from landloom.operators.relational import summarize
 from landloom.settings import Grid, LandUseSettings
 
 CELL = ["px", "py"]
 
+WRITTEN = " AND ".join(["is_sampled", *(f"{feature} IS NOT NULL" for feature in FEATURES)])
+# How many points were loaded, sampled, written and dropped, and how often each feature was missing.
+COVERAGE = {
+    "loaded": "count(*)",
+    "sampled": "count_if(is_sampled)",
+    "written": f"count_if({WRITTEN})",
+    "dropped": f"count_if(is_sampled AND NOT ({WRITTEN}))",
+    **{f"null_{feature}": f"count_if(is_sampled AND {feature} IS NULL)" for feature in FEATURES},
+}
+
 
 def locate(points: DataFrame, grid: Grid) -> DataFrame:
     """Add the cell under each point's ``lon`` and ``lat``."""
@@ -38,20 +47,12 @@ def sample_image(points: DataFrame, image: DataFrame, grid: Grid) -> DataFrame:
 
 def training_rows(sampled: DataFrame) -> DataFrame:
     """The sampled points that have all ten features. Labels travel with their points, so repeated ids are harmless."""
-    return complete_cells(sampled.where("is_sampled")).drop("is_sampled")
+    return sampled.where(WRITTEN).drop("is_sampled")
 
 
 def coverage(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many points were loaded, sampled, written and dropped, and how often each feature was missing."""
-    return summarize(
-        sampled.withColumn("complete", present(*FEATURES)),
-        keys,
-        loaded="count(*)",
-        sampled="count_if(is_sampled)",
-        written="count_if(is_sampled AND complete)",
-        dropped="count_if(is_sampled AND NOT complete)",
-        **{f"null_{feature}": f"count_if(is_sampled AND {feature} IS NULL)" for feature in FEATURES},
-    )
+    """The figures of :data:`COVERAGE` for each group of sampled points."""
+    return summarize(sampled, keys, **COVERAGE)
 
 
 def index_series(points: DataFrame, observations: DataFrame, grid: Grid) -> DataFrame:

@@ -7,13 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from landloom.concurrency import concurrently
 from landloom.errors import MissingInputError
 from landloom.functions.spectral import FEATURES
-from landloom.operators.raster.sampling import coverage, sample_image, training_rows
+from landloom.operators.raster.sampling import COVERAGE, WRITTEN, sample_image, training_rows
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
-from landloom.sources.scratch import materialize
+from landloom.sources.scratch import materialize_measured, release
 from landloom.sources.tables import TRAINING_SAMPLES
 
 log = logging.getLogger(__name__)
@@ -26,32 +25,32 @@ class SamplingReport:
     written: int
     dropped: int
     nulls_per_feature: dict[str, int]
-    written_per_class: dict[str, int]
+    # By the scheme's class names. Rows of any other class count under None.
+    written_per_class: dict[str | None, int]
 
 
 def write_training_samples(
     points: DataFrame, image: DataFrame, target: Namespace, settings: LandUseSettings = DEFAULTS
 ) -> SamplingReport:
     """Replace the training table with the points that have all ten features. Lost points are counted, not replaced."""
-    if points.isEmpty():
-        raise MissingInputError("There are no label points; run the 'labels' stage first.")
-    sampled = materialize(sample_image(points, image, settings.grid))
-    complete = training_rows(sampled)
-    _, totals, classes = concurrently(
-        target.spark,
-        [
-            lambda: target.replace(TRAINING_SAMPLES, complete),
-            coverage(sampled, []).first,
-            complete.groupBy("class_name").count().collect,
-        ],
+    classes = {f"class_{place}": each for place, each in enumerate(settings.scheme.classes)}
+    sampled, totals = materialize_measured(
+        sample_image(points, image, settings.grid),
+        **COVERAGE,
+        **{name: f"count_if({WRITTEN} AND class_id = {each.class_id})" for name, each in classes.items()},
     )
+    if not totals["loaded"]:
+        raise MissingInputError("There are no label points; run the 'labels' stage first.")
+    target.replace(TRAINING_SAMPLES, training_rows(sampled))
+    release(sampled)
+    per_class = {each.name: totals[name] for name, each in classes.items()}
     report = SamplingReport(
-        loaded=totals.loaded,
-        sampled=totals.sampled,
-        written=totals.written,
-        dropped=totals.dropped,
+        loaded=totals["loaded"],
+        sampled=totals["sampled"],
+        written=totals["written"],
+        dropped=totals["dropped"],
         nulls_per_feature={feature: totals[f"null_{feature}"] for feature in FEATURES},
-        written_per_class=dict(classes),
+        written_per_class=per_class | {None: totals["written"] - sum(per_class.values())},
     )
     log.info("%d points loaded, %d sampled, %d written", report.loaded, report.sampled, report.written)
     log.info("%d points dropped for missing features: %s", report.dropped, report.nulls_per_feature)

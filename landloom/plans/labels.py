@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from landloom.errors import MissingInputError
 from landloom.operators.vector.labels import audit_quota, draw_label_points, label_candidates
 from landloom.operators.vector.polygons import classed_polygons, near_box
 from landloom.settings import DEFAULTS, LandUseSettings
@@ -23,13 +24,17 @@ class LabelReport:
     off_quota: list[str]
 
 
-def write_label_points(features: DataFrame, target: Namespace, settings: LandUseSettings = DEFAULTS) -> LabelReport:
+def write_label_points(
+    features: DataFrame, target: Namespace, settings: LandUseSettings = DEFAULTS, allow_empty: bool = True
+) -> LabelReport:
     """Replace the label table with the sample that the area of interest, quota and seed give."""
-    candidates = label_candidates(classed_polygons(near_box(features, settings.aoi)), settings.aoi)
+    candidates = label_candidates(classed_polygons(near_box(features, settings.aoi), settings.scheme), settings.aoi)
+    if not allow_empty and candidates.isEmpty():
+        raise MissingInputError("No polygon in the area of interest gives a label point.")
     target.create()
-    points = target.replace(LABEL_POINTS, draw_label_points(candidates, settings.quota, settings.seed))
+    points = target.replace(LABEL_POINTS, draw_label_points(candidates, settings.quota, settings.seed, settings.scheme))
 
-    classes = audit_quota(points, settings.quota).collect()
+    classes = audit_quota(points, settings.quota, settings.scheme).collect()
     report = LabelReport(
         points_per_class={each.class_name: each.point_count for each in classes},
         total_points=classes[0].total_points,

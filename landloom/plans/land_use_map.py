@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from landloom.functions.land_classes import class_color, class_name
+from landloom.concurrency import concurrently
 from landloom.operators.learning.scoring import Classifier, classify_image
 from landloom.operators.raster.composites import true_color
+from landloom.operators.raster.tiles import class_pyramid, color_pyramid
 from landloom.operators.vector.labels import point_markers
 from landloom.plans.map_frame import land_use_legend, view_of
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
 from landloom.sources.tables import LAND_USE_LAYER, LAND_USE_LEGEND, LAND_USE_VIEW, SAMPLE_MARKERS, TRUE_COLOR_LAYER
+from landloom.sources.tile_store import LAND_USE_TILES, TRUE_COLOR_TILES, write_tiles
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +35,24 @@ def write_land_use_map(
 
     Two layers are made from ``image``, so it should be read from a table rather than composited anew.
     """
-    names = {"class_name": class_name("class_id"), "color": class_color("class_id")}
+    scheme = settings.scheme
+    names = {"class_name": scheme.name("class_id"), "color": scheme.color("class_id")}
     written = target.replace_all(
         (LAND_USE_LAYER, classify_image(image, classifier).withColumns(names)),
-        (TRUE_COLOR_LAYER, true_color(image)),
-        (SAMPLE_MARKERS, point_markers(points)),
-        (LAND_USE_LEGEND, land_use_legend(target.spark)),
+        (TRUE_COLOR_LAYER, true_color(image, settings.stretch)),
+        (SAMPLE_MARKERS, point_markers(points, scheme)),
+        (LAND_USE_LEGEND, land_use_legend(target.spark, scheme)),
         (LAND_USE_VIEW, view_of(target.spark, settings.aoi)),
     )
     report = MapReport(cell_count=written[LAND_USE_LAYER.name], point_count=written[SAMPLE_MARKERS.name])
     log.info("Mapped %d cells, with %d label points on top", report.cell_count, report.point_count)
     return report
+
+
+def write_pyramids(target: Namespace, settings: LandUseSettings = DEFAULTS) -> None:
+    """Replace both tile pyramids with those of the classified and the true-colour layer that ``target`` holds."""
+    pyramids = [
+        (LAND_USE_TILES, class_pyramid(target.read(LAND_USE_LAYER), settings.grid, settings.scheme)),
+        (TRUE_COLOR_TILES, color_pyramid(target.read(TRUE_COLOR_LAYER), settings.grid)),
+    ]
+    concurrently(target.spark, [partial(write_tiles, target, *pyramid) for pyramid in pyramids])

@@ -5,12 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
+from landloom.functions.sphere import on_globe
 from landloom.operators.air.latest import latest_in_country
 from landloom.operators.air.markers import station_markers
 from landloom.plans.map_frame import station_legend, view_of
 from landloom.settings import DEFAULT_COUNTRY, DEFAULT_COUNTRY_VIEW, Box
 from landloom.sources.namespace import Namespace
-from landloom.sources.scratch import materialize
+from landloom.sources.scratch import materialize_measured, release
 from landloom.sources.tables import AIR_READINGS, STATION_LEGEND, STATION_MARKERS, STATION_VIEW
 
 log = logging.getLogger(__name__)
@@ -23,19 +27,39 @@ class StationMapReport:
 
 
 def write_station_map(
-    source: Namespace, target: Namespace, country: str = DEFAULT_COUNTRY, view: Box = DEFAULT_COUNTRY_VIEW
+    source: Namespace,
+    target: Namespace,
+    country: str = DEFAULT_COUNTRY,
+    view: Box | None = None,
+    scale: BandScale = DEFAULT_SCALE,
 ) -> StationMapReport:
-    """Replace the marker layer, its legend and its view. A country without readings is no error, and gets no map."""
-    source.verify(AIR_READINGS)
-    latest = materialize(latest_in_country(source.read(AIR_READINGS), country))
-    report = StationMapReport(*latest.selectExpr("count(*)", "count(DISTINCT location)").first())
+    """Replace the marker layer, its legend and its view.
+
+    Without a ``view``, any but the default country is framed by its stations. A country without readings is no error:
+    it gets no map, and an earlier map is retired.
+    """
+    readings = latest_in_country(source.read(AIR_READINGS), country)
+    place = "row_number() OVER (PARTITION BY location ORDER BY pollutant) AS place"
+    latest, found = materialize_measured(
+        readings.selectExpr("*", place), latest="count(*)", stations="count_if(place = 1 AND location IS NOT NULL)"
+    )
+    report = StationMapReport(found["latest"], found["stations"])
     log.info("%d latest readings from %d stations in %r", report.latest_count, report.station_count, country)
     if report.latest_count:
+        view = view or (DEFAULT_COUNTRY_VIEW if country == DEFAULT_COUNTRY else _frame(latest))
         target.replace_all(
-            (STATION_MARKERS, station_markers(latest)),
-            (STATION_LEGEND, station_legend(target.spark)),
+            (STATION_MARKERS, station_markers(latest, scale)),
+            (STATION_LEGEND, station_legend(target.spark, scale)),
             (STATION_VIEW, view_of(target.spark, view)),
         )
     else:
+        target.retire(STATION_MARKERS, STATION_LEGEND, STATION_VIEW)
         log.warning("No map was written for %r, as it has no located readings", country)
+    release(latest)
     return report
+
+
+def _frame(readings: DataFrame) -> Box:
+    """The box around the readings that have a place on the globe, or else the whole globe."""
+    edges = "nvl(min(longitude), -180)", "nvl(min(latitude), -90)", "nvl(max(longitude), 180)", "nvl(max(latitude), 90)"
+    return Box(*readings.where(on_globe("longitude", "latitude")).selectExpr(*edges).first())

@@ -12,10 +12,10 @@ from landloom.operators.learning.scoring import Classifier
 from landloom.operators.raster.composites import build_feature_image
 from landloom.plans.features import SamplingReport, write_training_samples
 from landloom.plans.labels import LabelReport, write_label_points
-from landloom.plans.land_use_map import MapReport, write_land_use_map
+from landloom.plans.land_use_map import MapReport, write_land_use_map, write_pyramids
 from landloom.plans.train import TrainingReport, train_model
 from landloom.settings import DEFAULTS, LandUseSettings
-from landloom.sources import files, tables
+from landloom.sources import files, model_store, tables
 from landloom.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
@@ -27,18 +27,29 @@ Report = LabelReport | SamplingReport | TrainingReport | MapReport
 
 @dataclass(frozen=True)
 class Workflow:
-    """Reads map features and imagery from ``source``, and keeps every stage's tables and its progress in ``target``."""
+    """Reads map features and imagery from ``source``, and keeps every stage's tables and its progress in ``target``.
+
+    Models go there too, unless the settings name a ``model_dir``. With ``tiles``, the map stage also writes the
+    classified and the true-colour layer as tile pyramids.
+    """
 
     source: Namespace
     target: Namespace
     settings: LandUseSettings = DEFAULTS
+    tiles: bool = False
 
     def run(self) -> dict[str, Report]:
         """Finish an interrupted run with the same settings or, if there is none, make a whole new one."""
+        self.source.verify(tables.MAP_FEATURES, tables.SCENES, tables.SCENE_PIXELS)
         finished = self.finished_stages()
         first = next((place for place, stage in enumerate(STAGES) if stage not in finished), 0)
         return {stage: self.run_stage(stage) for stage in STAGES[first:]}
 
+    def run_without_training(self) -> dict[str, Report]:
+        """Map the area with a model that an earlier run stored."""
+        model_store.load_version(self._models, self.settings.model_version)
+        return {stage: self.run_stage(stage) for stage in STAGES if stage != "train"}
+
     def run_stage(self, stage: str) -> Report:
         """Run one stage. Those after it then count as unfinished, as their input has changed."""
         if stage not in STAGES:
@@ -55,6 +66,10 @@ class Workflow:
         progress = files.read_note(self.target.spark, self._progress_path)
         return progress["finished"] if progress.get("recipe") == self._recipe else []
 
+    @property
+    def _models(self) -> Namespace:
+        return Namespace(self.target.spark, self.settings.model_dir or self.target.root)
+
     @property
     def _recipe(self) -> str:
         return f"{self.source.root} {self.settings}"
@@ -72,22 +87,23 @@ class Workflow:
         raise MissingInputError(f"Table {table.name} is missing or empty; run the {made_by!r} stage first.")
 
     def _labels(self) -> LabelReport:
-        self.source.verify(tables.MAP_FEATURES)
         return write_label_points(self.source.read(tables.MAP_FEATURES), self.target, self.settings)
 
     def _features(self) -> SamplingReport:
         points = self._stored(tables.LABEL_POINTS, made_by="labels")
-        self.source.verify(tables.SCENES, tables.SCENE_PIXELS)
         scenes, pixels = self.source.read(tables.SCENES), self.source.read(tables.SCENE_PIXELS)
         # The map stage classifies this very table, so imagery that arrives in between cannot make the two differ.
         image = self.target.replace(tables.FEATURE_IMAGE, build_feature_image(scenes, pixels, self.settings))
         return write_training_samples(points, image, self.target, self.settings)
 
     def _train(self) -> TrainingReport:
-        return train_model(self._stored(tables.TRAINING_SAMPLES, made_by="features"), self.target, self.settings)
+        return train_model(self._stored(tables.TRAINING_SAMPLES, made_by="features"), self._models, self.settings)
 
     def _map(self) -> MapReport:
-        classifier = Classifier.load(self.target, self.settings.model_version)
+        classifier = Classifier.load(self._models, self.settings.model_version, self.settings.scheme)
         image = self._stored(tables.FEATURE_IMAGE, made_by="features")
         points = self._stored(tables.LABEL_POINTS, made_by="labels")
-        return write_land_use_map(image, points, classifier, self.target, self.settings)
+        report = write_land_use_map(image, points, classifier, self.target, self.settings)
+        if self.tiles:
+            write_pyramids(self.target, self.settings)
+        return report

@@ -31,6 +31,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if there is a folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it is missing."""
+    file_system, location = _resolve(spark, path)
+    return [it.getPath().getName() for it in file_system.listStatus(location)] if file_system.exists(location) else []
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (file_system, location), (_, destination) = _resolve(spark, path), _resolve(spark, to)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {to}")
+
+
+def swap_in(spark: SparkSession, spare: str, live: str) -> None:
+    """Let a finished folder trade places with the live one, if there is one. Nothing is copied or removed."""
+    finish_swap(spark, spare, live)
+    try:
+        if exists(spark, live):
+            move(spark, live, f"{spare}.swapping")
+        move(spark, spare, live)
+    finally:
+        finish_swap(spark, spare, live)
+
+
+def finish_swap(spark: SparkSession, spare: str, live: str) -> None:
+    """Put the folder that an interrupted :func:`swap_in` held aside into whichever of the two places is free."""
+    if exists(spark, f"{spare}.swapping"):
+        move(spark, f"{spare}.swapping", spare if exists(spark, live) else live)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in absolute form, with its file system."""
     file_system, location = _resolve(spark, path)

@@ -37,7 +37,7 @@ def save_version(store: Namespace, nodes: DataFrame, version: str) -> int:
 
 def import_versions(store: Namespace, nodes: DataFrame) -> None:
     """Store every version that the rows hold, such as another store's. The table is created if missing."""
-    if store.has(FOREST_NODES) and not all(_PARTITION in file for file in store.read(FOREST_NODES).inputFiles()):
+    if store.has(FOREST_NODES) and not all(_PARTITION in it for it in store.read_back(FOREST_NODES).inputFiles()):
         raise ValueError(f"{store.path(FOREST_NODES)} is not laid out by version; import it into a new store first")
     (
         conform(nodes, FOREST_NODES)
@@ -51,6 +51,7 @@ def import_versions(store: Namespace, nodes: DataFrame) -> None:
 
 def version_nodes(store: Namespace, version: str) -> DataFrame:
     """The nodes stored under exactly this version, if any. An unpartitioned table of nodes can be read too."""
+    store.verify(FOREST_NODES)
     nodes = store.spark.read.schema(f"{FOREST_NODES.schema}, {_PARTITION} string").parquet(store.path(FOREST_NODES))
     digest = hashlib.sha256(version.encode()).hexdigest()
     return (

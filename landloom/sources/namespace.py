@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,31 +39,64 @@ class Namespace:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared schema. Fails if the table is missing."""
+        """Read a table with its declared schema. Fails if the table, or one of its columns, is missing."""
+        self.verify(table)
+        return self.read_back(table)
+
+    def read_back(self, table: Table) -> DataFrame:
+        """:meth:`read` without the check of columns, for a table that this job has just written."""
         return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.columns)
 
+    def missing_columns(self, table: Table) -> list[str]:
+        """The declared columns that a table lacks. A folder that has no files yet lacks none."""
+        try:
+            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
+        return [name for name in table.columns if name not in stored]
+
     def verify(self, *tables: Table) -> None:
-        """Fail if a table lacks a declared column, which :meth:`read` would silently fill with nulls."""
+        """Fail if a table lacks a declared column, which Spark would silently fill with nulls."""
         for table in tables:
-            stored = {name.lower() for name in self.spark.read.parquet(self.path(table)).columns}
-            if missing := [name for name in table.columns if name not in stored]:
+            if missing := self.missing_columns(table):
                 raise MissingInputError(f"{self.path(table)} lacks the columns {', '.join(missing)}")
 
     def read_stream(self, table: Table, max_files_per_batch: int = 10_000) -> DataFrame:
-        """Read a table as a stream of the files that arrive in it."""
-        # The file source refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
-        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.root))
+        """Read a table as a stream of the files that arrive in it. It can be one file, or a folder of any layout."""
+        self.verify(table)
+        path = self.path(table)
+        if not files.is_folder(self.spark, path):
+            # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+            path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.root)) + f"/{table.name}[.]parquet"
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(f"{root}/{table.name}[.]parquet")
+        return reader.parquet(path).selectExpr(*table.columns)
 
     def create(self) -> None:
         """Create the namespace unless it exists."""
         files.make_folder(self.spark, str(self.root))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        conform(rows, table).write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        """Make the rows the table's whole content, and return them as stored. A failure leaves the table as it was."""
+        return self.replace_with(table, conform(rows, table).write)
+
+    def replace_with(self, table: Table, writer: DataFrameWriter) -> DataFrame:
+        """:meth:`replace` for a writer that lays the table out in its own way.
+
+        The new content is written under ``_spare`` and then trades places with the old, which stays there until the
+        next replacement overwrites it.
+        """
+        spare = f"{self.root}/_spare/{table.name}"
+        files.finish_swap(self.spark, spare, self.path(table))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(spare)
+        files.swap_in(self.spark, spare, self.path(table))
+        return self.read_back(table)
+
+    def retire(self, *tables: Table) -> None:
+        """Take tables out of the namespace, if they are in it. Their files are kept under ``_retired``."""
+        for table in filter(self.has, tables):
+            files.move(self.spark, self.path(table), f"{self.root}/_retired/{table.name}-{time.time_ns()}")
 
     def replace_all(self, *contents: tuple[Table, DataFrame]) -> dict[str, int]:
         """Replace several tables side by side, and return the number of rows written to each, by name."""

@@ -63,6 +63,11 @@ BAND_SAMPLES = Table("band_samples", {**_POINT, **_LABEL, **_REFLECTANCES})
 STUDY_AREAS = Table("study_areas", {"area_id": "bigint", "area_name": "string", **_EDGES})
 ZONE_OUTLINES = Table("zone_outlines", {"zone_id": "bigint", "zone_name": "string", "wkt": "string"})
 
+# Validated map polygons
+
+POLYGON_STORE = Table("polygon_store", {**MAP_FEATURES.columns, **_EDGES})
+POLYGON_QUARANTINE = Table("polygon_quarantine", {**MAP_FEATURES.columns, "fault": "string"})
+
 # Models
 
 FOREST_NODES = Table(

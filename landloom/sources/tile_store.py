@@ -17,19 +17,11 @@ _SHEET_FORMAT = "z%dx%dy%d"
 
 
 def write_tiles(target: Namespace, layer: Table, pixels: DataFrame) -> DataFrame:
-    """Replace a layer with a pyramid's pixels, and return them as stored."""
+    """Replace a layer with a pyramid's pixels, and return them as stored. A failure keeps the earlier pyramid."""
     sheet = f"format_string('{_SHEET_FORMAT}', zoom, tile_x >> {SHEET_SHIFT}, tile_y >> {SHEET_SHIFT}) AS sheet"
-    (
-        conform(pixels, layer)
-        .selectExpr("*", sheet)
-        .hint("rebalance", "sheet")
-        .sortWithinPartitions("sheet", "tile_x", "tile_y")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("sheet")
-        .parquet(target.path(layer))
-    )
-    return target.read(layer)
+    filed = conform(pixels, layer).selectExpr("*", sheet).hint("rebalance", "sheet")
+    ordered = filed.sortWithinPartitions("sheet", "tile_x", "tile_y")
+    return target.replace_with(layer, ordered.write.partitionBy("sheet"))
 
 
 def read_tile(source: Namespace, layer: Table, zoom: int, x: int, y: int) -> DataFrame:

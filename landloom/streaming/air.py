@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.pm25 import band_label
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
 from landloom.functions.times import utc_day, utc_hour
 from landloom.operators.air.history import BY_STATION, VALID_PM25, daily_alerts, merge_alerts
-from landloom.operators.air.latest import MEASURED, STATION, latest_everywhere
+from landloom.operators.air.latest import MEASURED, SERIES, STATION, latest_everywhere
 from landloom.operators.relational import look_up, summarize, with_previous
+from landloom.sources import files
 from landloom.sources.namespace import Namespace
 from landloom.sources.scratch import cached
 from landloom.sources.tables import AIR_READINGS, Table
-from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable
+from landloom.streaming.sinks import MaintainedTable, ShardedTable
 
-# Tables keyed by station are spread over this many shards. Those keyed by time have a shard per day or week.
+# A new table keyed by station is spread over this many shards. Those keyed by time have a shard per day or week.
 STATION_SHARDS = 8
 
 STATION_DAY = [*STATION, "day"]
@@ -44,17 +45,22 @@ PM25_ALERTS = Table(
         "label": "string",
     },
 )
-PM25_DAY_ENDS = Table(
-    "pm25_day_ends", {**_STATION_DAY, "timestamp": "timestamp", "value": "double", "batch_id": "bigint"}
-)
+MEASURED_READINGS = Table("measured_readings", {**AIR_READINGS.columns, "hour_start": "timestamp"})
+PM25_READINGS = Table("pm25_readings", {**_STATION_DAY, "timestamp": "timestamp", "value": "double"})
+PM25_DAY_ENDS = Table("pm25_day_ends", {**PM25_READINGS.columns, "carried": "double"})
+PM25_LAST_DAYS = Table("pm25_last_days", _STATION_DAY)
 PM25_BAND_CHANGES = Table(
     "pm25_band_changes",
     {**_STATION_DAY, "changed_at": "timestamp", "pm25": "double", "label": "string", "previous_label": "string"},
 )
 
 
-def _station_shard() -> Column:
-    return F.expr(f"pmod(xxhash64(country, location), {STATION_SHARDS})")
+def _by_station(target: Namespace, table: Table, shards: int) -> ShardedTable:
+    """A table of ``shards`` hash shards if it is new. It keeps the number that it was made with."""
+    note = f"{target.root}/_settings/{table.name}.json"
+    if not (stored := files.read_note(target.spark, note)):
+        files.write_note(target.spark, note, stored := {"shards": shards})
+    return ShardedTable(target, table, F.expr(f"pmod(xxhash64(country, location), {stored['shards']:d})"))
 
 
 def _day_shard(day: Column | str) -> Column:
@@ -68,95 +74,121 @@ def _week_shard(day: Column | str) -> Column:
 class LatestReadings(MaintainedTable):
     """The newest located reading of every station and pollutant. A late row never displaces a newer one."""
 
-    def __init__(self, target: Namespace):
-        super().__init__(UpsertTable(target, LATEST_READINGS, _station_shard()))
+    def __init__(self, target: Namespace, shards: int = STATION_SHARDS):
+        super().__init__(_by_station(target, LATEST_READINGS, shards))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.combine(batch_id, latest_everywhere(batch), latest_everywhere)
+        self.output.combine(batch_id, latest_everywhere(batch), SERIES, latest_everywhere)
 
 
 class Pm25Alerts(MaintainedTable):
     """One alert per station and day with unhealthy PM2.5, raised at once and revised as more readings come."""
 
     def __init__(self, target: Namespace):
-        super().__init__(UpsertTable(target, PM25_ALERTS, _day_shard("day")))
+        super().__init__(ShardedTable(target, PM25_ALERTS, _day_shard("day")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.output.combine(batch_id, daily_alerts(batch), merge_alerts)
+        self.output.combine(batch_id, daily_alerts(batch), STATION_DAY, merge_alerts)
 
 
 class HourlyPollutants(MaintainedTable):
-    """Hourly statistics per city, pollutant and unit. A repeated row counts once, however much later it comes."""
+    """Hourly statistics per city, pollutant and unit. A repeated row counts once, however much later it comes.
+
+    A journal of the rows seen so far tells which rows are new, and only their statistics are merged into the table.
+    """
 
     def __init__(self, target: Namespace):
-        super().__init__(UpsertTable(target, HOURLY_POLLUTANTS, _week_shard(utc_day("hour_start"))))
-        self.journal = Journal(target, "measured_readings", _day_shard(utc_day("hour_start")))
+        super().__init__(ShardedTable(target, HOURLY_POLLUTANTS, _week_shard(utc_day("hour_start"))))
+        self.journal = ShardedTable(self.state, MEASURED_READINGS, _day_shard(utc_day("hour_start")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measured = batch.where(f"timestamp IS NOT NULL AND {MEASURED}").withColumn("hour_start", utc_hour("timestamp"))
-        self.journal.record(batch_id, measured)
-        touched = measured.select(*CITY_HOUR).distinct()
-        readings = self.journal.with_history(batch_id, measured, touched)
-        hours = summarize(
-            readings.distinct(), CITY_HOUR, reading_count="count(*)", mean_value="avg(value)", max_value="max(value)"
-        )
-        self.output.replace(batch_id, touched, hours)
+        with cached(measured.distinct()) as arrived:
+            seen = self.journal.earlier(batch_id, arrived.select("hour_start").distinct())
+            with cached(look_up(arrived, seen, arrived.columns, "anti")) as new:
+                each = new.selectExpr(*CITY_HOUR, "1L AS reading_count", "value AS mean_value", "value AS max_value")
+                self.output.combine(batch_id, _merge_hours(each), CITY_HOUR, _merge_hours)
+                self.journal.append(batch_id, new)
 
 
 class BandChanges(MaintainedTable):
     """Every moment at which a station's PM2.5 band changes. Late readings add, alter and withdraw entries.
 
-    A station's log is rebuilt a day at a time, from that day's readings and the reading that the day before ended on.
-    New readings thus affect only their own day and the station's next day with readings.
+    A station's log is rebuilt a day at a time, from that day's readings and the value ``carried`` over from its day
+    before. New readings thus affect only their own day and the station's next day with readings. To find those, a
+    batch reads the day ends of its own stations alone, from its earliest day up to the last that each station has.
     """
 
-    def __init__(self, target: Namespace):
-        super().__init__(UpsertTable(target, PM25_BAND_CHANGES, _week_shard("day")))
-        self.journal = Journal(target, "pm25_readings", _day_shard("day"))
-        self.day_ends = UpsertTable(target, PM25_DAY_ENDS, _station_shard())
+    def __init__(self, target: Namespace, shards: int = STATION_SHARDS, scale: BandScale = DEFAULT_SCALE):
+        super().__init__(ShardedTable(target, PM25_BAND_CHANGES, _week_shard("day")))
+        self.journal = ShardedTable(self.state, PM25_READINGS, _day_shard("day"))
+        self.day_ends = ShardedTable(self.state, PM25_DAY_ENDS, _week_shard("day"))
+        self.last_days = _by_station(self.state, PM25_LAST_DAYS, shards)
+        self.scale = scale
 
     def read(self) -> DataFrame:
         return super().read().drop("day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(VALID_PM25).select(*STATION, utc_day("timestamp").alias("day"), "timestamp", "value")
-        self.journal.record(batch_id, valid)
-        self.day_ends.combine(batch_id, _day_ends(valid.withColumn("batch_id", F.lit(batch_id))), _day_ends)
-
-        by_day = f"OVER ({BY_STATION} ORDER BY day)"
-        affected = (
-            self.day_ends.read()
-            .selectExpr(
-                *STATION_DAY,
-                f"lag(value) {by_day} AS carried",
-                f"{batch_id} IN (batch_id, lag(batch_id) {by_day}) AS affected",
-            )
-            .where("affected")
-        )
-        with cached(affected):
+        with cached(valid), cached(_affected_days(valid, self._day_ends_around(batch_id, valid))) as affected:
             days = affected.select(*STATION_DAY)
-            readings = look_up(self.journal.with_history(batch_id, valid, days), affected, STATION_DAY)
-            self.output.replace(batch_id, days, _band_changes(readings))
+            readings = self.journal.earlier(batch_id, days).unionByName(valid)
+            readings = look_up(readings, affected.select(*STATION_DAY, "carried"), STATION_DAY)
+            self.output.replace(batch_id, days, _band_changes(readings, self.scale))
+            self.day_ends.replace(batch_id, days, affected)
+            self.last_days.combine(batch_id, _last_days(valid), STATION, _last_days)
+            self.journal.append(batch_id, valid)
+
+    def _day_ends_around(self, batch_id: int, valid: DataFrame) -> DataFrame:
+        if batch_id == 0:
+            return self.day_ends.read_shards([])
+        arrived = summarize(valid, STATION, earliest="min(day)")
+        known = look_up(arrived, self.last_days.earlier(batch_id, arrived.select(*STATION)), STATION)
+        spans = known.selectExpr(*STATION, "least(earliest, day) AS since", "day AS until")
+        weeks = spans.select(_week_shard("since"), _week_shard("until")).distinct().collect()
+        shards = [shard for shard in self.day_ends.shards() if any(first <= shard <= last for first, last in weeks)]
+        return look_up(self.day_ends.read_shards(shards), spans, STATION).where("day >= since").drop("since", "until")
+
+
+def _merge_hours(parts: DataFrame) -> DataFrame:
+    return summarize(
+        parts,
+        CITY_HOUR,
+        reading_count="sum(reading_count)",
+        mean_value="sum(mean_value * reading_count) / sum(reading_count)",
+        max_value="max(max_value)",
+    )
 
 
-def _day_ends(readings: DataFrame) -> DataFrame:
-    """The reading that each station's day ends on, and the last batch that touched the day."""
-    return summarize(
-        readings,
+def _last_days(days: DataFrame) -> DataFrame:
+    return summarize(days, STATION, day="max(day)")
+
+
+def _affected_days(readings: DataFrame, day_ends: DataFrame) -> DataFrame:
+    """The new ends of the days that have new readings, or that now carry another value over."""
+    days = summarize(
+        readings.selectExpr("*", "true AS is_new").unionByName(day_ends, allowMissingColumns=True),
         STATION_DAY,
         timestamp="max(timestamp)",
         value="max_by(value, struct(timestamp, -value))",
-        batch_id="max(batch_id)",
+        has_new="count(is_new) > 0",
+        stored="max(IF(is_new, NULL, struct(carried)))",
     )
+    # What the earliest stored day carried over is what came before all these days.
+    by_day = f"{BY_STATION} ORDER BY day"
+    opening = f"first(stored, true) OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    carried = days.selectExpr("*", f"coalesce(lag(value) OVER ({by_day}), ({opening}).carried) AS carried")
+    return carried.where("has_new OR NOT carried <=> stored.carried").select(*PM25_DAY_ENDS.columns)
 
 
-def _band_changes(readings: DataFrame) -> DataFrame:
+def _band_changes(readings: DataFrame, scale: BandScale) -> DataFrame:
     moments = summarize(readings, [*STATION_DAY, "timestamp"], pm25="min(value)", carried="min(carried)")
     return (
         with_previous(moments, STATION_DAY, "timestamp", stretch="floor(unix_seconds(timestamp) / 60)", value="pm25")
         .selectExpr(*STATION_DAY, "timestamp AS changed_at", "pm25", "coalesce(previous, carried) AS before")
         .withColumns(
-            {"label": band_label("pm25"), "previous_label": F.when(F.isnotnull("before"), band_label("before"))}
+            {"label": scale.label("pm25"), "previous_label": F.when(F.isnotnull("before"), scale.label("before"))}
         )
         .where("NOT label <=> previous_label")
         .drop("before")

@@ -14,8 +14,9 @@ from landloom.operators.raster.scenes import archive_observations, clear_observa
 from landloom.operators.relational import summarize
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
+from landloom.sources.scratch import cached
 from landloom.sources.tables import Table
-from landloom.streaming.sinks import Journal, MaintainedTable, UpsertTable
+from landloom.streaming.sinks import MaintainedTable, ShardedTable
 
 # Tables keyed by cell have one shard per square of 2^10 cells a side, so a scene touches only the ground under it.
 SHEET_SHIFT = 10
@@ -24,6 +25,7 @@ _CELL = {"px": "int", "py": "int"}
 CLEAR_MOSAIC = Table(
     "clear_mosaic", {**_CELL, "scene_id": "bigint", "acquired": "date", **dict.fromkeys(BANDS, "double")}
 )
+CLEAR_OBSERVATIONS = Table("clear_observations", {**_CELL, **dict.fromkeys(BANDS, "int")})
 LIVE_LAND_USE = Table("live_land_use", {**_CELL, "clear_count": "bigint", "ndvi": "double", "class_id": "bigint"})
 SCENE_LAND_USE = Table(
     "scene_land_use",
@@ -39,12 +41,12 @@ class ClearMosaic(MaintainedTable):
     """Each cell's most recent cloud-free view with all six bands."""
 
     def __init__(self, target: Namespace, scenes: DataFrame, settings: LandUseSettings = DEFAULTS):
-        super().__init__(UpsertTable(target, CLEAR_MOSAIC, _sheet_shard()))
+        super().__init__(ShardedTable(target, CLEAR_MOSAIC, _sheet_shard()))
         self.scenes, self.settings = scenes, settings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         views = full_clear_views(archive_observations(self.scenes, batch, self.settings))
-        self.output.combine(batch_id, newest_views(views), newest_views)
+        self.output.combine(batch_id, newest_views(views), CELL, newest_views)
 
 
 class LiveLandUse(MaintainedTable):
@@ -53,18 +55,18 @@ class LiveLandUse(MaintainedTable):
     def __init__(
         self, target: Namespace, scenes: DataFrame, classifier: Classifier, settings: LandUseSettings = DEFAULTS
     ):
-        super().__init__(UpsertTable(target, LIVE_LAND_USE, _sheet_shard()))
-        self.journal = Journal(target, "clear_observations", _sheet_shard())
+        super().__init__(ShardedTable(target, LIVE_LAND_USE, _sheet_shard()))
+        self.journal = ShardedTable(self.state, CLEAR_OBSERVATIONS, _sheet_shard())
         self.scenes, self.classifier, self.settings = scenes, classifier, settings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         observations = clip(clear_observations(self.scenes, batch, self.settings), self.settings)
-        arrived = observations.select(*CELL, *BANDS)
-        self.journal.record(batch_id, arrived)
-        touched = arrived.select(*CELL).distinct()
-        image = with_features(median_composite(self.journal.with_history(batch_id, arrived, touched)))
-        cells = self.classifier.classify(image).selectExpr(*CELL, "clear_count", "ndvi", "classification AS class_id")
-        self.output.replace(batch_id, touched, cells)
+        with cached(observations.select(*CELL, *BANDS)) as arrived:
+            touched = arrived.select(*CELL).distinct()
+            image = with_features(median_composite(self.journal.earlier(batch_id, touched).unionByName(arrived)))
+            cells = self.classifier.classify(image).withColumnRenamed("classification", "class_id")
+            self.output.replace(batch_id, touched, cells)
+            self.journal.append(batch_id, arrived)
 
 
 class SceneLandUse(MaintainedTable):
@@ -74,13 +76,13 @@ class SceneLandUse(MaintainedTable):
         self, target: Namespace, scenes: DataFrame, classifier: Classifier, settings: LandUseSettings = DEFAULTS
     ):
         month = F.expr("bigint(year(acquired) * 100 + month(acquired))")
-        super().__init__(UpsertTable(target, SCENE_LAND_USE, month))
+        super().__init__(ShardedTable(target, SCENE_LAND_USE, month))
         self.scenes, self.classifier, self.settings = scenes, classifier, settings
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         observations = clip(clear_observations(self.scenes, batch, self.settings), self.settings)
         pixels = classify_image(with_features(observations), self.classifier).selectExpr("*", "1L AS pixel_count")
-        self.output.combine(batch_id, _scene_totals(pixels), _scene_totals)
+        self.output.combine(batch_id, _scene_totals(pixels), ["scene_id", "acquired"], _scene_totals)
 
 
 def _scene_totals(counts: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +17,22 @@ from landloom.sources.namespace import Namespace, conform, constant_rows
 from landloom.sources.scratch import cached
 from landloom.sources.tables import Table
 
+# A shard that has been appended to so often is written anew in one piece.
+MAX_APPENDS = 8
+
+# What a batch writes, the shards that this replaces, and the shards that it is added to.
+Change = tuple[DataFrame, list[int], list[int]]
+
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table partitioned by ``shard``, a BIGINT expression of its key. Any Parquet reader sees its current rows."""
+class ShardedTable:
+    """A table partitioned by ``shard``, a BIGINT expression of its key. Any Parquet reader sees its current rows.
+
+    Batch 0 starts the table afresh. A later batch reads only the shards that it touches, and writes its change once,
+    to a staging folder from which it is moved into place. A replay finds it staged and only finishes the moves, so a
+    crash at any point neither loses rows nor merges a batch twice. A table that is computed from another's earlier
+    rows must therefore get the batch before that one does.
+    """
 
     namespace: Namespace
     table: Table
@@ -29,89 +42,114 @@ class UpsertTable:
         """The table's rows; none before the first batch."""
         if not self.namespace.has(self.table):
             return constant_rows(self.namespace.spark, [], self.table.schema)
-        return self.namespace.read(self.table)
+        return self.namespace.read_back(self.table)
+
+    def shards(self) -> list[int]:
+        """The shards that the table has."""
+        names = files.children(self.namespace.spark, self.namespace.path(self.table))
+        return [int(name.removeprefix("shard=")) for name in names if name.startswith("shard=")]
+
+    def read_shards(self, shards: Iterable[int]) -> DataFrame:
+        """Read some shards without listing the others."""
+        spark = self.namespace.spark
+        folders = [folder for folder in map(self._folder, shards) if files.exists(spark, folder)]
+        return spark.read.schema(self.table.schema).parquet(*folders)
+
+    def earlier(self, batch_id: int, groups: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``groups`` in all its columns."""
+        if batch_id == 0:
+            return self.read_shards([]).limit(0)
+        return look_up(self.read_shards(self._shards_of(groups)), groups, groups.columns, "semi")
 
-    def combine(self, batch_id: int, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold a batch's partial results into the table. ``reduce`` makes one row of all the rows of a key."""
-        self._upsert(batch_id, changes, changes, lambda stored: reduce(stored.unionByName(changes)))
+    def combine(
+        self, batch_id: int, changes: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold a batch's partial results into the table. ``reduce`` merges all the rows that share a ``key``."""
+
+        @contextmanager
+        def change() -> Iterator[Change]:
+            with cached(changes):
+                groups = changes.select(*key)
+                with self._replacement(batch_id, groups, lambda old: reduce(old.unionByName(changes))) as replacement:
+                    yield replacement
+
+        self._commit(batch_id, changes, change)
 
     def replace(self, batch_id: int, groups: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that agree with a row of ``groups`` in all its columns."""
-        self._upsert(
-            batch_id, groups, rows, lambda stored: look_up(stored, groups, groups.columns, "anti").unionByName(rows)
-        )
+        self._commit(batch_id, rows, lambda: self._replacement(batch_id, groups, lambda old: rows))
 
-    def _upsert(
-        self, batch_id: int, touched: DataFrame, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        spark, path = self.namespace.spark, self.namespace.path(self.table)
-        staging = f"{self.namespace.root}/_staging/{self.table.name}"
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add rows in files of their own. The number of files in a shard stays bounded."""
+
+        @contextmanager
+        def change() -> Iterator[Change]:
+            touched = self._shards_of(rows)
+            full = [shard for shard in touched if self._state(shard).get("appends", 0) >= MAX_APPENDS]
+            yield self.read_shards(full).unionByName(rows), full, sorted(set(touched) - set(full))
+
+        self._commit(batch_id, rows, change)
+
+    @contextmanager
+    def _replacement(self, batch_id: int, groups: DataFrame, renew: Callable[[DataFrame], DataFrame]) -> Iterator[Change]:
+        """The new content of just those shards in which a row changes."""
+        with cached(self.earlier(batch_id, groups)) as old, cached(conform(renew(old), self.table)) as new:
+            changed = self._shards_of(new.exceptAll(old).union(old.exceptAll(new)))
+            others = look_up(self.read_shards(changed), groups, groups.columns, "anti")
+            yield others.unionByName(new.where(self.shard.isin(changed))), changed, []
+
+    def _commit(self, batch_id: int, first: DataFrame, change: Callable[[], AbstractContextManager[Change]]) -> None:
+        spark, staging = self.namespace.spark, f"{self.namespace.root}/_staging/{self.table.name}"
         if batch_id == 0:
             files.write_note(spark, f"{staging}.json", {})
-            self._write(conform(rows, self.table), "static")
+            self._write(first, self.namespace.path(self.table))
             return
-
-        # The new content of the touched shards is staged in full before the table changes. A replay finds it staged
-        # and only publishes it again, so a crash at any point neither loses rows nor merges a batch twice.
         staged = files.read_note(spark, f"{staging}.json")
         if staged.get("batch_id") != batch_id:
-            with cached(touched):
-                staged = {"batch_id": batch_id, "shards": touched.select(F.collect_set(self.shard)).first()[0]}
-                stored = _read_shards(spark, path, self.table.schema, staged["shards"]).drop("shard")
-                conform(merge(stored), self.table).write.mode("overwrite").parquet(staging)
+            with change() as (content, replaced, extended):
+                self._write(content, staging)
+            for shard in replaced:
+                files.write_note(spark, f"{staging}/shard={shard}/_state.json", {"batch_id": batch_id})
+            staged = {"batch_id": batch_id, "replaced": replaced, "extended": extended}
             files.write_note(spark, f"{staging}.json", staged)
-        self._publish(spark.read.schema(self.table.schema).parquet(staging), staged["shards"])
-
-    def _publish(self, content: DataFrame, shards: Sequence[int]) -> None:
-        filled = self._write(content, "dynamic")
-        for emptied in set(shards) - set(filled):
-            content.limit(0).write.mode("overwrite").parquet(f"{self.namespace.path(self.table)}/shard={emptied}")
-
-    def _write(self, content: DataFrame, overwrite_mode: str) -> list[int]:
+        self._publish(staging, **staged)
+
+    def _publish(self, staging: str, batch_id: int, replaced: list[int], extended: list[int]) -> None:
+        spark = self.namespace.spark
+        for shard in replaced:
+            if self._state(shard).get("batch_id") != batch_id:
+                files.swap_in(spark, f"{staging}/shard={shard}", self._folder(shard))
+        for shard in extended:
+            for name in files.children(spark, f"{staging}/shard={shard}"):
+                files.move(spark, f"{staging}/shard={shard}/{name}", f"{self._folder(shard)}/{name}")
+            appends = self._state(shard).get("appends", 0) + 1
+            files.write_note(spark, f"{self._folder(shard)}/_state.json", {"appends": appends})
+
+    def _write(self, content: DataFrame, path: str) -> None:
         """Write whole shards in few files each. Rebalancing splits a large shard among tasks."""
-        sharded = content.withColumn("shard", self.shard).hint("rebalance", "shard")
-        return _write_shards(sharded, self.namespace.path(self.table), ["shard"], overwrite_mode)
-
-
-@dataclass(frozen=True)
-class Journal:
-    """Every row seen so far, for results that a late row can only be worked into by recomputing its group.
-
-    Rows that arrive together mostly share a shard, so they are written without a shuffle.
-    """
+        sharded = conform(content, self.table).withColumn("shard", self.shard).hint("rebalance", "shard")
+        sharded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(path)
 
-    namespace: Namespace
-    name: str
-    shard: Column
+    def _shards_of(self, rows: DataFrame) -> list[int]:
+        return rows.select(F.collect_set(self.shard)).first()[0]
 
-    @property
-    def path(self) -> str:
-        return f"{self.namespace.root}/_journals/{self.name}"
+    def _folder(self, shard: int) -> str:
+        return f"{self.namespace.path(self.table)}/shard={shard}"
 
-    def record(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, in partitions of its own that a replay overwrites."""
-        numbered = rows.withColumns({"shard": self.shard, "batch_id": F.lit(batch_id)})
-        _write_shards(numbered, self.path, ["shard", "batch_id"], "dynamic" if batch_id else "static")
-
-    def with_history(self, batch_id: int, rows: DataFrame, groups: DataFrame) -> DataFrame:
-        """A batch's rows, and those of earlier batches that agree with a row of ``groups`` in all its columns."""
-        if batch_id == 0:
-            return rows
-        shards = groups.select(F.collect_set(self.shard)).first()[0]
-        stored = _read_shards(self.namespace.spark, self.path, f"{rows.schema.toDDL()}, batch_id bigint", shards)
-        earlier = stored.where(f"batch_id < {batch_id}").select(*rows.columns)
-        return look_up(earlier, groups, groups.columns, "semi").unionByName(rows)
+    def _state(self, shard: int) -> dict:
+        return files.read_note(self.namespace.spark, f"{self._folder(shard)}/_state.json")
 
 
 class MaintainedTable(ABC):
     """An output table together with the rule that works a micro-batch into it.
 
-    The stream's checkpoint is kept in the table's namespace, so that a new instance on it resumes where the last
-    stopped.
+    The stream's checkpoint, and any tables of ``state``, are kept in the table's namespace, so that a new instance on
+    it resumes where the last stopped.
     """
 
-    def __init__(self, output: UpsertTable):
+    def __init__(self, output: ShardedTable):
         self.output = output
+        self.state = Namespace(output.namespace.spark, f"{output.namespace.root}/_state")
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,22 +169,3 @@ class MaintainedTable(ABC):
         """Apply everything that has arrived, stop, and return the table."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
-
-
-def _write_shards(rows: DataFrame, path: str, partitions: Sequence[str], overwrite_mode: str) -> list[int]:
-    """Write rows into their partitions, and return the shards written."""
-    written = Observation()
-    (
-        rows.observe(written, F.expr("collect_set(shard) AS shards"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-    return list(written.get["shards"])
-
-
-def _read_shards(spark: SparkSession, path: str, schema: str, shards: Sequence[int]) -> DataFrame:
-    """Read some shards without listing the others."""
-    folders = [folder for shard in shards if files.exists(spark, folder := f"{path}/shard={shard}")]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -2,7 +2,10 @@
 
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from landloom import Namespace
 from landloom.queries import live
+from landloom.sources import files
 from landloom.sources.tables import AIR_READINGS, FOREST_NODES, SCENE_PIXELS, SCENES
-from landloom.streaming.sinks import UpsertTable
+from landloom.streaming import sinks
+from landloom.streaming.air import BandChanges, HourlyPollutants, LatestReadings
 from tests.odd_tables import START
-from tests.support import assert_same_rows, defined_result, store, tuples
+from tests.support import assert_same_rows, defined_result, frame, store, tuples
 
 STREAMS = {
     live.stream_latest_readings: AIR_READINGS,
@@ -27,38 +32,67 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_late_rows_and_a_crash_leave_the_table_exact(spark, odd_dir, source, target, monkeypatch, query):
-    odd, table = Namespace(spark, odd_dir), STREAMS[query]
+def deliver_twice(spark, odd_dir, folder, query, partitioned, before_second):
+    """Deliver the awkward rows in two random parts, and compare the table with its definition after each."""
+    odd, source, table = Namespace(spark, odd_dir), Namespace(spark, f"{folder}/source"), STREAMS[query]
+    flat = Namespace(spark, f"{folder}/flat") if partitioned else source
     for fixed in (SCENES, FOREST_NODES):
-        shutil.copytree(odd.path(fixed), source.path(fixed))
+        for namespace in {source, flat}:
+            shutil.copytree(odd.path(fixed), namespace.path(fixed))
     rows = pq.read_table(odd.path(table))
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
 
     def catch_up():
-        result = query(spark, source.root, output_dir=target.root)
-        assert_same_rows(result.toArrow(), defined_result(query.__name__, source.root))
+        return query(spark, source.root, output_dir=f"{folder}/target")
 
-    store(source, table, rows.take(order[300:]), "first")
-    catch_up()
+    for name, part in (("first", rows.take(order[300:])), ("second", rows.take(order[:300]))):
+        store(flat, table, part, name)
+        if partitioned:
+            pq.write_to_dataset(part, source.path(table), ["country" if table is AIR_READINGS else "scene_id"])
+        if name == "second":
+            before_second(catch_up)
+        assert_same_rows(catch_up().toArrow(), defined_result(query.__name__, flat.root))
 
-    # The job dies when the table has changed but Spark has not yet recorded the batch, which it then replays.
-    store(source, table, rows.take(order[:300]), "second")
-    publish = UpsertTable._publish
 
-    def publish_and_die(*arguments):
-        publish(*arguments)
-        raise OSError("made-up crash")
+def for_all_streams(spark, odd_dir, tmp_path, partitioned, before_second=lambda catch_up: None):
+    with ThreadPoolExecutor(4) as pool:
+        runs = [
+            pool.submit(deliver_twice, spark, odd_dir, tmp_path / query.__name__, query, partitioned, before_second)
+            for query in STREAMS
+        ]
+    for run in runs:
+        run.result()
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(UpsertTable, "_publish", publish_and_die)
-        catch_up()
-    catch_up()
 
+def test_late_rows_and_a_crash_leave_every_table_exact(spark, odd_dir, tmp_path, monkeypatch):
+    publish, crashed = sinks.ShardedTable._publish, set()
 
-def pm25(day, value):
-    moment = START + timedelta(day)
-    return {"country": "TH", "location": "Pier", "pollutant": "pm25", "value": value, "timestamp": moment}
+    # The job dies when its output has changed but Spark has not yet recorded the batch, which it then replays.
+    def publish_and_die(table, staging, **staged):
+        publish(table, staging, **staged)
+        if table.namespace.root.endswith("target") and staging not in crashed:
+            crashed.add(staging)
+            raise OSError("made-up crash")
+
+    def crash(catch_up):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            catch_up()
+
+    monkeypatch.setattr(sinks.ShardedTable, "_publish", publish_and_die)
+    for_all_streams(spark, odd_dir, tmp_path, partitioned=False, before_second=crash)
+
+
+def test_every_stream_reads_a_partitioned_table(spark, odd_dir, tmp_path):
+    for_all_streams(spark, odd_dir, tmp_path, partitioned=True)
+
+
+def pm25(day, value, location="Pier"):
+    place = {"country": "TH", "location": location, "latitude": 1.0, "longitude": 2.0}
+    return {**place, "pollutant": "pm25", "value": value, "timestamp": START + timedelta(day)}
+
+
+def stored_files(target):
+    return set(Path(target.root).glob("**/*.parquet/shard=*/*.parquet"))
 
 
 def test_a_late_reading_withdraws_a_change_on_a_much_later_day(spark, source, target):
@@ -79,3 +113,53 @@ def test_a_batch_rewrites_only_the_shards_that_it_touches(spark, source, target)
 
     before, after = files_after("first", pm25(0, 60.0), pm25(1, 60.0)), files_after("second", pm25(1, 300.0))
     assert len(before) == len(after) == 2 and len(before & after) == 1
+
+
+def test_the_change_log_survives_a_crash_in_the_middle_of_each_of_its_tables(spark, target, monkeypatch):
+    log, move, moves = BandChanges(target), files.move, count()
+    log.apply(frame(spark, AIR_READINGS, [pm25(0, 5.0), pm25(30, 60.0)]), 0)
+
+    def move_and_die(*arguments):
+        move(*arguments)
+        if next(moves) % 3 == 1:
+            raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", move_and_die)
+        for attempts in count(1):
+            with suppress(OSError):
+                log.apply(frame(spark, AIR_READINGS, [pm25(10, 70.0), pm25(31, 1.0)]), 1)
+                break
+    log.apply(frame(spark, AIR_READINGS, [pm25(10.1, 6.0)]), 2)
+    assert attempts > 3
+    assert [row[1] for row in tuples(log.read(), "changed_at", "pm25")] == [5, 70, 6, 60, 1]
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_old_days(spark, target):
+    log = BandChanges(target)
+    log.apply(frame(spark, AIR_READINGS, [pm25(day, 5.0 + day % 2 * 50) for day in range(0, 70, 7)]), 0)
+    last_week = max(log.day_ends.shards())
+    old = {file for file in stored_files(target) if 100 < int(file.parent.name.partition("=")[2]) < last_week}
+    # The old days' files are corrupted on purpose, so that reading one would fail.
+    for file in old:
+        file.write_bytes(b"not to be read")
+    log.apply(frame(spark, AIR_READINGS, [pm25(63.01, 300.0), pm25(80, 5.0)]), 1)
+    assert len(old) == 3 * 9 and {file.read_bytes() for file in old} == {b"not to be read"}
+
+
+def test_a_journal_keeps_few_files_over_many_batches(spark, target, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_APPENDS", 1)
+    hours = HourlyPollutants(target)
+    for batch_id in range(5):
+        hours.apply(frame(spark, AIR_READINGS, [pm25(0, float(batch_id)), pm25(0, 0.0)]), batch_id)
+        assert len(hours.journal.read().inputFiles()) <= 2
+    assert tuples(hours.read(), "reading_count", "mean_value", "max_value") == [(5, 2, 4)]
+
+
+def test_only_the_shards_with_a_newer_reading_are_rewritten_and_their_number_is_kept(spark, target):
+    stations = [f"station {n}" for n in range(30)]
+    LatestReadings(target, shards=3).apply(frame(spark, AIR_READINGS, [pm25(5, 1.0, it) for it in stations]), 0)
+    before, resumed = stored_files(target), LatestReadings(target, shards=50)
+    resumed.apply(frame(spark, AIR_READINGS, [pm25(6, 2.0, stations[0]), *(pm25(4, 3.0, it) for it in stations)]), 1)
+    assert (len(before), len(stored_files(target)), len(before & stored_files(target))) == (3, 3, 2)
+    assert tuples(resumed.read(), "value") == [(1,)] * 29 + [(2,)]

@@ -5,17 +5,22 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from landloom import queries
+from landloom.functions.land_classes import ClassScheme
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
+from landloom.plans.refresh import refresh_tables
 from landloom.plans.station_map import write_station_map
 from landloom.plans.workflow import STAGES, Workflow
-from landloom.settings import DEFAULT_COUNTRY, DEFAULT_COUNTRY_VIEW, DEFAULTS, Box, Grid, LandUseSettings
+from landloom.settings import DEFAULT_COUNTRY, DEFAULTS, Box, Grid, LandUseSettings, Stretch
 from landloom.sources.catalog import publish
 from landloom.sources.geojson import write_geojson
 from landloom.sources.namespace import Namespace
@@ -40,25 +45,41 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _station_map(arguments: argparse.Namespace) -> None:
     source, target = _namespaces(arguments)
-    write_station_map(source, target, arguments.country, Box(*arguments.view))
+    write_station_map(source, target, arguments.country, arguments.view and Box(*arguments.view), arguments.scale)
     if arguments.database:
         publish(target, arguments.database)
 
 
 def _land_use(arguments: argparse.Namespace) -> None:
-    workflow = Workflow(*_namespaces(arguments), _settings(arguments))
+    workflow = Workflow(*_namespaces(arguments), _settings(arguments), arguments.tiles)
     if arguments.stage:
         workflow.run_stage(arguments.stage)
+    elif arguments.no_training:
+        workflow.run_without_training()
     else:
         workflow.run()
     if arguments.database:
         publish(workflow.target, arguments.database)
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    source, target = _namespaces(arguments)
+    refresh_tables(source, target, _settings(arguments))
+    if arguments.database:
+        publish(target, arguments.database)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = queries.by_name()[arguments.name]
-    options = {"settings": _settings(arguments), "country": arguments.country, "output_dir": arguments.job_dir}
-    accepted = {name: value for name, value in options.items() if name in inspect.signature(query).parameters}
+    parameters = inspect.signature(query).parameters
+    options = {
+        "settings": _settings(arguments, parameters["settings"].default if "settings" in parameters else DEFAULTS),
+        "country": arguments.country,
+        "scale": arguments.scale,
+        "new_scale": arguments.new_scale,
+        "output_dir": arguments.job_dir,
+    }
+    accepted = {name: value for name, value in options.items() if name in parameters and value is not None}
     result = query(_session(), arguments.input, **accepted)
     if not arguments.output:
         result.show(truncate=60)
@@ -82,9 +103,20 @@ def _namespaces(arguments: argparse.Namespace) -> tuple[Namespace, Namespace]:
     return Namespace(spark, arguments.input), Namespace(spark, arguments.output)
 
 
-def _settings(arguments: argparse.Namespace) -> LandUseSettings:
-    values = {field.name: getattr(arguments, field.name) for field in dataclasses.fields(LandUseSettings)}
-    return LandUseSettings(**{**values, "aoi": Box(*arguments.aoi), "grid": Grid(*arguments.grid)})
+def _settings(arguments: argparse.Namespace, defaults: LandUseSettings = DEFAULTS) -> LandUseSettings:
+    """The defaults, but for what the command line sets."""
+    given = {name: value for name in vars(defaults) if (value := getattr(arguments, name)) is not None}
+    builders = {"aoi": Box, "grid": Grid, "stretch": lambda *parts: Stretch(*parts[:3], *map(float, parts[3:]))}
+    built = {name: build(*given[name]) for name, build in builders.items() if name in given}
+    return dataclasses.replace(defaults, **given | built)
+
+
+def _scheme(path: str) -> ClassScheme:
+    return ClassScheme.from_json(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _scale(path: str) -> BandScale:
+    return BandScale(json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,32 +125,38 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--output", required=True, help="folder for the job's tables")
     writing.add_argument("--database", help="also list the output tables in this database of the Spark catalog")
     country.add_argument("--country", default=DEFAULT_COUNTRY)
-    settings.add_argument("--aoi", nargs=4, type=float, metavar=_EDGES, default=dataclasses.astuple(DEFAULTS.aoi))
-    settings.add_argument(
-        "--grid", nargs=3, type=float, metavar=("WEST", "NORTH", "METRES"), default=dataclasses.astuple(DEFAULTS.grid)
-    )
+    scale = {"type": _scale, "metavar": "FILE", "help": "JSON list of [upper bound, colour, label]"}
+    country.add_argument("--scale", default=DEFAULT_SCALE, **scale)
+    settings.add_argument("--aoi", nargs=4, type=float, metavar=_EDGES)
+    settings.add_argument("--grid", nargs=3, type=float, metavar=("WEST", "NORTH", "METRES"))
+    settings.add_argument("--stretch", nargs=5, metavar=("RED", "GREEN", "BLUE", "BLACK", "WHITE"))
+    settings.add_argument("--scheme", type=_scheme, metavar="FILE", help="JSON object of classes and tag rules")
     for name, default in vars(DEFAULTS).items():
         if not dataclasses.is_dataclass(default):
-            kind = date.fromisoformat if isinstance(default, date) else type(default)
-            settings.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=f"default {default}")
+            kind = date.fromisoformat if isinstance(default, date) else str if default is None else type(default)
+            settings.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default {default}")
 
     parser = argparse.ArgumentParser("landloom", description="Air-quality and land-use analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True)
 
     stations = commands.add_parser("station-map", parents=[reading, writing, country], help="write a station map")
-    stations.add_argument(
-        "--view", nargs=4, type=float, metavar=_EDGES, default=dataclasses.astuple(DEFAULT_COUNTRY_VIEW)
-    )
+    stations.add_argument("--view", nargs=4, type=float, metavar=_EDGES)
     stations.set_defaults(command=_station_map)
 
     land_use = commands.add_parser("land-use", parents=[reading, writing, settings], help="run or resume the workflow")
     land_use.add_argument("--stage", choices=STAGES, help="run only this stage")
+    land_use.add_argument("--no-training", action="store_true", help="map with a model that an earlier run stored")
+    land_use.add_argument("--tiles", action="store_true", help="also write the map and the image as tile pyramids")
     land_use.set_defaults(command=_land_use)
 
+    refresh = commands.add_parser("refresh", parents=[reading, writing, settings], help="rebuild labels and samples")
+    refresh.set_defaults(command=_refresh)
+
     query = commands.add_parser("query", parents=[reading, country, settings], help="show or save a query's result")
     query.add_argument("name", choices=queries.by_name(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     query.add_argument("--job-dir", help="folder in which a whole job or a stream keeps its tables between runs")
+    query.add_argument("--new-scale", **scale)
     query.add_argument("--format", choices=("parquet", "orc", "json", "csv", "geojson"), default="parquet")
     query.set_defaults(command=_query)
 

@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.operators.air import audits, exposure, history, latest, markers, summaries
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
+from landloom.operators.air import audits, exposure, history, latest, markers, neighbours, summaries
 from landloom.operators.vector.polygons import with_centroid
 from landloom.plans.station_map import write_station_map
 from landloom.queries.inputs import Inputs, output_namespace
-from landloom.settings import DEFAULT_COUNTRY
+from landloom.settings import DEFAULT_COUNTRY, DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace, constant_rows
 from landloom.sources.tables import STATION_MARKERS
 
+# A stricter scale that could replace the default one: inclusive upper bounds in µg/m³, colours and labels.
+REVISED_SCALE = BandScale(
+    [
+        (15.0, "blue", "Very good"),
+        (25.0, "green", "Good"),
+        (37.5, "yellow", "Moderate"),
+        (75.0, "orange", "Poor"),
+        (math.inf, "red", "Very poor"),
+    ]
+)
+
 
 def station_map(
-    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    country: str = DEFAULT_COUNTRY,
+    output_dir: str | None = None,
+    scale: BandScale = DEFAULT_SCALE,
 ) -> DataFrame:
     """Write a country's station map, and return its markers coloured by the latest PM2.5 reading."""
     target = output_namespace(spark, output_dir)
-    report = write_station_map(Namespace(spark, data_dir), target, country)
-    written = target.read(STATION_MARKERS) if report.latest_count else constant_rows(spark, [], STATION_MARKERS.schema)
-    return written.drop("popup")
+    report = write_station_map(Namespace(spark, data_dir), target, country, scale=scale)
+    if not report.latest_count:
+        return constant_rows(spark, [], STATION_MARKERS.schema).drop("popup")
+    return target.read_back(STATION_MARKERS).drop("popup")
 
 
 def latest_readings(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -43,9 +62,16 @@ def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.country_counts(Inputs(spark, data_dir).readings())
 
 
-def pm25_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def pm25_band_shares(spark: SparkSession, data_dir: str, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """Each country's legend, with the share of its PM2.5 readings in every band."""
-    return summaries.band_shares(Inputs(spark, data_dir).readings())
+    return summaries.band_shares(Inputs(spark, data_dir).readings(), scale=scale)
+
+
+def pm25_band_revision(
+    spark: SparkSession, data_dir: str, scale: BandScale = DEFAULT_SCALE, new_scale: BandScale = REVISED_SCALE
+) -> DataFrame:
+    """How many readings and stations would move to which band if another PM2.5 scale replaced the current one."""
+    return summaries.band_moves(Inputs(spark, data_dir).readings(), scale, new_scale)
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +99,19 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.outages(Inputs(spark, data_dir).readings())
 
 
-def daily_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_station_status(spark: SparkSession, data_dir: str, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """The station map replayed: each station's latest PM2.5 reading and band at the end of every day."""
-    return history.daily_status(Inputs(spark, data_dir).readings())
+    return history.daily_status(Inputs(spark, data_dir).readings(), scale=scale)
 
 
-def pm25_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def pm25_rolling_day(spark: SparkSession, data_dir: str, scale: BandScale = DEFAULT_SCALE) -> DataFrame:
     """Each station's hourly PM2.5 mean, its trailing 24-hour mean, and the band of that."""
-    return history.rolling_means(Inputs(spark, data_dir).readings())
+    return history.rolling_means(Inputs(spark, data_dir).readings(), scale=scale)
+
+
+def station_neighbor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's hourly PM2.5 against the median of the stations within 25 km, which exposes faulty sensors."""
+    return neighbours.compare_with_neighbours(Inputs(spark, data_dir).readings())
 
 
 def pm25_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +124,21 @@ def city_pm25_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.worst_cities(Inputs(spark, data_dir).readings())
 
 
-def nearest_station_pm25(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def nearest_station_pm25(
+    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, settings: LandUseSettings = DEFAULTS
+) -> DataFrame:
     """For every classed polygon, the nearest reporting station within 25 km and its current PM2.5."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return exposure.nearest_pm25(with_centroid(inputs.classed_polygons()), inputs.pm25_sites(country))
 
 
-def land_use_near_stations(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+def land_use_near_stations(
+    spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, settings: LandUseSettings = DEFAULTS
+) -> DataFrame:
     """Each station's current PM2.5 beside the mapped land use within one kilometre of it."""
-    inputs = Inputs(spark, data_dir)
-    return exposure.land_use_around(inputs.pm25_sites(country), with_centroid(inputs.classed_polygons()))
+    inputs = Inputs(spark, data_dir, settings)
+    polygons = with_centroid(inputs.classed_polygons())
+    return exposure.land_use_around(inputs.pm25_sites(country), polygons, scheme=settings.scheme)
 
 
 def pm25_surface(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:

@@ -74,7 +74,7 @@ def band_formulas(
 
 def true_color_image(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The composite's red, green and blue stretched into an 8-bit layer."""
-    return composites.true_color(feature_image(spark, data_dir, settings))
+    return composites.true_color(feature_image(spark, data_dir, settings), settings.stretch)
 
 
 def true_color_tiles(
@@ -108,7 +108,7 @@ def build_training_samples(
     points = inputs.field_points()
     image = sampling.image_under_points(points, inputs.scenes(), inputs.pixels(), settings)
     write_training_samples(points, image, target, settings)
-    return target.read(TRAINING_SAMPLES)
+    return target.read_back(TRAINING_SAMPLES)
 
 
 def sampling_coverage(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ from landloom.operators.air.latest import latest_in_country, pm25_sites
 from landloom.operators.learning.samples import split_by_id, usable_samples
 from landloom.operators.learning.scoring import Classifier, classify_image
 from landloom.operators.raster.composites import build_feature_image
-from landloom.operators.raster.scenes import clear_observations
+from landloom.operators.raster.scenes import clear_observations, clip
 from landloom.operators.vector.areas import valid_areas
 from landloom.operators.vector.polygons import classed_polygons, near_box
 from landloom.settings import DEFAULTS, LandUseSettings
@@ -21,6 +21,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS):
         self.source = Namespace(spark, data_dir)
+        self.models = Namespace(spark, settings.model_dir or data_dir)
         self.settings = settings
 
     def readings(self) -> DataFrame:
@@ -33,14 +34,14 @@ class Inputs:
         return self.source.read(tables.MAP_FEATURES)
 
     def classed_polygons(self) -> DataFrame:
-        return classed_polygons(self.features())
+        return classed_polygons(self.features(), self.settings.scheme)
 
     def features_near_aoi(self) -> DataFrame:
         """The features whose extent overlaps the area of interest. Dropping the rest first spares costlier tests."""
         return near_box(self.features(), self.settings.aoi)
 
     def classed_polygons_near_aoi(self) -> DataFrame:
-        return classed_polygons(self.features_near_aoi())
+        return classed_polygons(self.features_near_aoi(), self.settings.scheme)
 
     def areas(self) -> DataFrame:
         return valid_areas(self.source.read(tables.STUDY_AREAS))
@@ -64,14 +65,19 @@ class Inputs:
         return build_feature_image(self.scenes(), self.pixels(), self.settings)
 
     def split_samples(self) -> DataFrame:
-        return split_by_id(usable_samples(self.source.read(tables.BAND_SAMPLES)), self.settings)
+        return split_by_id(usable_samples(self.source.read(tables.BAND_SAMPLES), self.settings.scheme), self.settings)
 
-    def classifier(self) -> Classifier:
-        return Classifier.load(self.source, self.settings.model_version)
+    def classifier(self, version: str | None = None) -> Classifier:
+        version = self.settings.model_version if version is None else version
+        return Classifier.load(self.models, version, self.settings.scheme)
 
     def land_use(self) -> DataFrame:
-        """The classified map, as ``(px, py, class_id)``."""
-        return classify_image(self.feature_image(), self.classifier()).select("px", "py", "class_id")
+        """The classified map, as ``(px, py, class_id)``: the layer in the settings' ``map_dir``, or a new one."""
+        if self.settings.map_dir:
+            cells = clip(Namespace(self.source.spark, self.settings.map_dir).read(tables.LAND_USE_LAYER), self.settings)
+        else:
+            cells = classify_image(self.feature_image(), self.classifier())
+        return cells.select("px", "py", "class_id")
 
 
 def output_namespace(spark: SparkSession, output_dir: str | None) -> Namespace:

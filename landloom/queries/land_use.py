@@ -1,4 +1,8 @@
-"""Queries that make the classified map, and that analyse it."""
+"""Queries that make the classified map, and that analyse it.
+
+To analyse the map of a workflow, name its output folder in the settings: as ``map_dir`` for the layer that it stored,
+or as ``model_dir`` to classify anew with the forest that it trained.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +10,42 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.functions.land_classes import WATER
+from landloom.functions.land_classes import ANY_VALUE, WATER, ClassScheme, LandClass, TagRule
 from landloom.operators.learning import clustering, map_checks
-from landloom.operators.learning.scoring import Classifier, with_vote_counts
+from landloom.operators.learning.nearest import nearest_spectra
+from landloom.operators.learning.samples import TRAIN
+from landloom.operators.learning.scoring import with_vote_counts
 from landloom.operators.learning.validation import learn_from_labelled_cells
 from landloom.operators.raster import patches, spreading, tiles, zonal
 from landloom.operators.raster.composites import complete_cells
+from landloom.operators.raster.sampling import CELL, locate
 from landloom.operators.raster.scenes import clip
+from landloom.operators.relational import summarize
 from landloom.plans.land_use_map import write_land_use_map
 from landloom.plans.workflow import Workflow
 from landloom.queries.inputs import Inputs, output_namespace
-from landloom.settings import DEFAULTS, LandUseSettings
+from landloom.settings import DEFAULTS, LandUseSettings, Stretch
 from landloom.sources.namespace import Namespace
 from landloom.sources.scratch import materialize
-from landloom.sources.tables import LAND_USE_LAYER
-from landloom.sources.tile_store import LAND_USE_TILES, write_tiles
+from landloom.sources.tables import LABEL_POINTS, LAND_USE_LAYER, TRUE_COLOR_LAYER
+from landloom.sources.tile_store import LAND_USE_TILES, TRUE_COLOR_TILES, write_tiles
 
 DEFAULT_CHALLENGER = "rf_v2"
 DEFAULT_TURNING_DAY = date(2023, 7, 1)
 
+# Three coarse classes, over a false-colour image in which vegetation is red.
+COARSE_SETTINGS = LandUseSettings(
+    scheme=ClassScheme(
+        classes=[LandClass(10, "wet", "navy"), LandClass(20, "vegetated", "olive"), LandClass(30, "built", "gray")],
+        rules=[
+            TagRule(30, {"building": ANY_VALUE, "landuse": ["residential"]}),
+            TagRule(10, {"natural": ["water"], "waterway": ANY_VALUE}),
+            TagRule(20, {"landuse": ["farmland", "forest"], "leisure": ["pitch"]}),
+        ],
+    ),
+    stretch=Stretch(red="b8", green="b4", blue="b3", black=0.02, white=0.45),
+)
+
 
 def land_use_map(
     spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, output_dir: str | None = None
@@ -33,7 +54,7 @@ def land_use_map(
     inputs, target = Inputs(spark, data_dir, settings), output_namespace(spark, output_dir)
     classifier = inputs.classifier()
     write_land_use_map(materialize(inputs.feature_image()), inputs.field_points(), classifier, target, settings)
-    return target.read(LAND_USE_LAYER)
+    return target.read_back(LAND_USE_LAYER)
 
 
 def land_use_end_to_end(
@@ -42,14 +63,44 @@ def land_use_end_to_end(
     """Run, or resume, the workflow from raw polygons and imagery to a classified map, and return that map."""
     target = output_namespace(spark, output_dir)
     Workflow(Namespace(spark, data_dir), target, settings).run()
-    return target.read(LAND_USE_LAYER).drop("color")
+    return target.read_back(LAND_USE_LAYER).drop("color")
+
+
+def custom_scheme_map(
+    spark: SparkSession, data_dir: str, settings: LandUseSettings = COARSE_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Run the workflow under one's own classes, rules and stretch, and return each cell's label, class and colours."""
+    target = output_namespace(spark, output_dir)
+    Workflow(Namespace(spark, data_dir), target, settings).run()
+    labels = summarize(locate(target.read_back(LABEL_POINTS), settings.grid), CELL, label_class_id="min(class_id)")
+    cells = target.read_back(LAND_USE_LAYER).join(target.read_back(TRUE_COLOR_LAYER), CELL).join(labels, CELL, "left")
+    return cells.select(*CELL, "label_class_id", "class_id", "class_name", "color", *tiles.CHANNELS)
+
+
+def publish_trained_map(
+    spark: SparkSession,
+    data_dir: str,
+    settings: LandUseSettings = DEFAULTS,
+    output_dir: str | None = None,
+    train: bool = True,
+) -> DataFrame:
+    """Train a forest, or take an earlier run's, and publish its map and the true-colour image as tile pyramids."""
+    target = output_namespace(spark, output_dir)
+    workflow = Workflow(Namespace(spark, data_dir), target, settings, tiles=True)
+    if train:
+        workflow.run()
+    else:
+        workflow.run_without_training()
+    image = target.read_back(TRUE_COLOR_TILES).selectExpr("'true_color' AS layer", "*")
+    classes = target.read_back(LAND_USE_TILES).selectExpr("'land_use' AS layer", "*")
+    return image.unionByName(classes, allowMissingColumns=True)
 
 
 def land_use_tiles(
     spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the classified map as a pyramid of web map tiles in the class palette."""
-    pyramid = tiles.class_pyramid(Inputs(spark, data_dir, settings).land_use(), settings.grid)
+    pyramid = tiles.class_pyramid(Inputs(spark, data_dir, settings).land_use(), settings.grid, settings.scheme)
     return write_tiles(output_namespace(spark, output_dir), LAND_USE_TILES, pyramid)
 
 
@@ -65,16 +116,22 @@ def spectral_clusters(spark: SparkSession, data_dir: str, settings: LandUseSetti
     return clustering.cluster_cells(complete_cells(Inputs(spark, data_dir, settings).feature_image()), settings.seed)
 
 
+def nearest_training_spectrum(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+    """Every cell's most similar training sample and its distance from it, which shows where a model extrapolates."""
+    inputs = Inputs(spark, data_dir, settings)
+    return nearest_spectra(complete_cells(inputs.feature_image()), inputs.split_samples().where(TRAIN))
+
+
 def map_accuracy_by_class(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The map checked against field points: producer's and user's accuracy for each class."""
     inputs = Inputs(spark, data_dir, settings)
-    return map_checks.accuracy_per_class(inputs.field_points(), inputs.land_use(), settings.grid)
+    return map_checks.accuracy_per_class(inputs.field_points(), inputs.land_use(), settings.grid, settings.scheme)
 
 
 def class_area_estimates(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Each class's true area with its standard error: the mapped area corrected by field points."""
     inputs = Inputs(spark, data_dir, settings)
-    return map_checks.estimate_areas(inputs.field_points(), inputs.land_use(), settings.grid)
+    return map_checks.estimate_areas(inputs.field_points(), inputs.land_use(), settings.grid, settings.scheme)
 
 
 def model_version_changes(
@@ -82,7 +139,7 @@ def model_version_changes(
 ) -> DataFrame:
     """How the map would change if the ``challenger`` version replaced the current one."""
     inputs = Inputs(spark, data_dir, settings)
-    old, new = inputs.classifier(), Classifier.load(inputs.source, challenger)
+    old, new = inputs.classifier(), inputs.classifier(challenger)
     return map_checks.compare_models(inputs.feature_image(), old, new)
 
 

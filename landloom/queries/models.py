@@ -44,9 +44,9 @@ def split_counts(spark: SparkSession, data_dir: str, settings: LandUseSettings =
     return samples.split_counts(Inputs(spark, data_dir, settings).split_samples(), ["class_id"])
 
 
-def class_spectral_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_spectral_profiles(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Each class's spectral signature, which shows the features that separate the classes."""
-    return samples.spectral_profiles(Inputs(spark, data_dir).split_samples())
+    return samples.spectral_profiles(Inputs(spark, data_dir, settings).split_samples())
 
 
 def train_land_use_model(
@@ -54,9 +54,9 @@ def train_land_use_model(
 ) -> DataFrame:
     """Train a forest, store it under its version, log the run, and describe it."""
     source, store = Namespace(spark, data_dir), output_namespace(spark, output_dir)
-    source.verify(BAND_SAMPLES)
+    spectra = source.read(BAND_SAMPLES)
     concurrently(spark, [partial(_copy_models, source, store), partial(_copy_runs, source, store)])
-    report = train_model(source.read(BAND_SAMPLES), store, settings)
+    report = train_model(spectra, store, settings)
     return constant_rows(spark, [astuple(report.run)], MODEL_RUNS.schema).selectExpr(
         "model_version",
         "train_count",
@@ -90,10 +90,10 @@ def load_model_version(spark: SparkSession, data_dir: str, model_version: str =
     return registry.in_tree_order(nodes).drop("model_version")
 
 
-def forest_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_integrity_audit(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """For each stored version, its damaged nodes and the votes that it silently loses on the samples."""
-    inputs = Inputs(spark, data_dir)
-    return registry.audit_forests(inputs.source.read(FOREST_NODES), inputs.split_samples())
+    inputs = Inputs(spark, data_dir, settings)
+    return registry.audit_forests(inputs.models.read(FOREST_NODES), inputs.split_samples(), settings.scheme)
 
 
 def classify_samples(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
@@ -106,13 +106,14 @@ def classify_samples(spark: SparkSession, data_dir: str, settings: LandUseSettin
 def confusion_matrix(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Actual against predicted classes of the test samples under the stored forest."""
     inputs = Inputs(spark, data_dir, settings)
-    return evaluation.named_confusion(inputs.classifier().classify(inputs.split_samples().where(TEST)))
+    return evaluation.named_confusion(inputs.classifier().classify(inputs.split_samples().where(TEST)), settings.scheme)
 
 
 def model_scorecard(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Every stored version scored on the same test samples and ranked by accuracy, with kappa."""
     inputs = Inputs(spark, data_dir, settings)
-    return evaluation.score_versions(inputs.split_samples().where(TEST), inputs.source.read(FOREST_NODES))
+    nodes = inputs.models.read(FOREST_NODES)
+    return evaluation.score_versions(inputs.split_samples().where(TEST), nodes, settings.scheme)
 
 
 def log_model_metrics(
@@ -136,8 +137,8 @@ def latest_run_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The ten features ranked by how much they contribute to a newly fitted forest."""
-    model = training.fit_forest(Inputs(spark, data_dir, settings).split_samples().where(TRAIN), settings)
-    ranked = [(*share, rank) for rank, share in enumerate(training.ranked_importance(model).items(), start=1)]
+    forest = training.fit_forest(Inputs(spark, data_dir, settings).split_samples().where(TRAIN), settings)
+    ranked = [(*share, rank) for rank, share in enumerate(forest.ranked_importance().items(), start=1)]
     return constant_rows(spark, ranked, "feature string, importance double, importance_rank int")
 
 
@@ -145,14 +146,26 @@ def reloaded_model_predictions(spark: SparkSession, data_dir: str, settings: Lan
     """Every sample's class under a newly fitted forest, and under that forest stored as rows and reloaded."""
     split = Inputs(spark, data_dir, settings).split_samples()
     store, version = Namespace.temporary(spark), settings.model_version
-    model = training.fit_forest(split.where(TRAIN), settings)
-    model_store.save_version(store, training.export_forest(spark, model, version), version)
-    classified = Classifier.load(store, version).classify(split).drop("tally")
-    return training.with_fitted_vote(classified, model, "trained_class_id").selectExpr(
+    forest = training.fit_forest(split.where(TRAIN), settings)
+    model_store.save_version(store, forest.export(spark, version), version)
+    classified = Classifier.load(store, version, settings.scheme).classify(split).drop("tally")
+    return training.with_fitted_vote(classified, forest, settings.scheme, "trained_class_id").selectExpr(
         "point_id", "class_id", "split", "trained_class_id", "classification AS reloaded_class_id"
     )
 
 
+def fully_grown_forest(
+    spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Grow and store a forest of full-size trees, and return its nodes with their depth and training support."""
+    train = Inputs(spark, data_dir, settings).split_samples().where(TRAIN)
+    train, class_sizes = training.store_for_fitting(train, TRAIN, settings.scheme)
+    store, version = output_namespace(spark, output_dir), settings.model_version
+    model_store.save_version(store, training.fit_forest(train, settings, class_sizes).export(spark, version), version)
+    nodes = registry.with_support(model_store.version_nodes(store, version), train, settings.scheme)
+    return nodes.drop("model_version").withColumnRenamed("support", "train_count")
+
+
 def spatial_cross_validation(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """How well the forest transfers to unseen places, judged by holding out whole spatial blocks."""
     return validation.cross_validate(Inputs(spark, data_dir, settings).split_samples(), settings)

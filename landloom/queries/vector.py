@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.functions.geometry import vertex_count
-from landloom.functions.land_classes import class_name
+from landloom.functions.geometry import EDGES, vertex_count
 from landloom.operators.raster.patches import outline_patches
 from landloom.operators.vector import areas, dissolve, labels, polygons, rasterize, zones
+from landloom.plans.ingest import ingest_polygons
 from landloom.plans.labels import write_label_points
 from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
-from landloom.sources.tables import LABEL_POINTS, MAP_FEATURES
+from landloom.sources.tables import LABEL_POINTS, POLYGON_QUARANTINE, POLYGON_STORE
 
 
 def build_label_points(
@@ -19,15 +19,22 @@ def build_label_points(
 ) -> DataFrame:
     """Write and return the label table: a reproducible sample of polygon centroids for each land-use class."""
     inputs, target = Inputs(spark, data_dir), output_namespace(spark, output_dir)
-    inputs.source.verify(MAP_FEATURES)
     write_label_points(inputs.features(), target, settings)
-    return target.read(LABEL_POINTS)
+    return target.read_back(LABEL_POINTS)
 
 
-def feature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_map_polygons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the well-formed polygons with their boxes, quarantine the others with their fault, and list both."""
+    target = output_namespace(spark, output_dir)
+    ingest_polygons(Inputs(spark, data_dir).features(), target)
+    both = target.read_back(POLYGON_STORE).unionByName(target.read_back(POLYGON_QUARANTINE), allowMissingColumns=True)
+    return both.selectExpr("coalesce(osm_id, osm_way_id) AS feature_id", "fault", *EDGES)
+
+
+def feature_classes(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The four land-use tags of every polygon that they give a class, with that class."""
-    classed = polygons.classify_by_tags(polygons.polygon_features(Inputs(spark, data_dir).features()))
-    return classed.drop("geometry").withColumn("class_name", class_name("class_id"))
+    classed = polygons.classify_by_tags(polygons.polygon_features(Inputs(spark, data_dir).features()), settings.scheme)
+    return classed.drop("geometry").withColumn("class_name", settings.scheme.name("class_id"))
 
 
 def features_in_aoi(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
@@ -46,7 +53,7 @@ def polygon_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_quota_audit(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Whether each class has enough candidate polygons in the area of interest to fill its quota."""
     candidates = labels.label_candidates(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings.aoi)
-    return labels.audit_quota(candidates, settings.quota)
+    return labels.audit_quota(candidates, settings.quota, settings.scheme)
 
 
 def stray_label_points(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
@@ -55,14 +62,14 @@ def stray_label_points(spark: SparkSession, data_dir: str, settings: LandUseSett
     return labels.stray_points(candidates, settings.aoi)
 
 
-def sample_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_markers(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The field points as one coloured marker layer per class, with tooltips in Thai and English."""
-    return labels.point_markers(Inputs(spark, data_dir).field_points())
+    return labels.point_markers(Inputs(spark, data_dir).field_points(), settings.scheme)
 
 
-def overlapping_class_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_class_polygons(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Doubtful labels: the polygons whose centroid falls inside a polygon of another class."""
-    return labels.conflicting_labels(Inputs(spark, data_dir).classed_polygons())
+    return labels.conflicting_labels(Inputs(spark, data_dir, settings).classed_polygons(), settings.scheme)
 
 
 def rasterize_labels(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
@@ -79,7 +86,7 @@ def vectorize_label_patches(spark: SparkSession, data_dir: str, settings: LandUs
 def dissolve_class_polygons(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """Each class's touching and overlapping polygons merged into one layer without overlaps, clipped to the area."""
     merged = dissolve.dissolve(Inputs(spark, data_dir, settings).classed_polygons_near_aoi(), settings.aoi)
-    return dissolve.describe_layer(merged.withColumn("class_name", class_name("class_id")))
+    return dissolve.describe_layer(merged.withColumn("class_name", settings.scheme.name("class_id")))
 
 
 def area_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +94,15 @@ def area_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.map_views(Inputs(spark, data_dir).areas())
 
 
-def features_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_by_area(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """How many polygons of each class meet, and lie inside, each study area."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return areas.count_polygons(inputs.classed_polygons(), inputs.areas())
 
 
 def label_points_by_area(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
     """The label sample of every study area, drawn in one run."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, settings)
     return areas.draw_points_per_area(inputs.classed_polygons(), inputs.areas(), settings.quota, settings.seed)
 
 

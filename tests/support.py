@@ -1,8 +1,7 @@
 """Building small tables, and comparing results."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,9 +52,7 @@ def evaluate(spark, function, kind, values):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
@@ -104,8 +101,8 @@ def defined_result(query, data_dir):
 
 
 def assert_same_rows(actual, expected):
-    """Two Arrow tables have the same columns and the same bag of rows, doubles to nine digits."""
-    assert actual.column_names == expected.column_names
+    """Two Arrow tables have the same columns, of the same kinds, and the same bag of rows, doubles to nine digits."""
+    assert [_kind(field) for field in actual.schema] == [_kind(field) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
     schema = pa.schema([field.with_nullable(True) for field in actual.schema])
     for field, got, wanted in zip(schema, _ordered(actual.cast(schema)), _ordered(expected.cast(schema))):
@@ -116,6 +113,13 @@ def assert_same_rows(actual, expected):
             assert got.to_pylist() == wanted.to_pylist(), field.name
 
 
+def _kind(field):
+    """A column's name and type, but for the width of integers and the zone of instants, in which engines differ."""
+    if pa.types.is_integer(field.type) or pa.types.is_decimal(field.type) and field.type.scale == 0:
+        return field.name, "integer"
+    return field.name, "instant" if pa.types.is_timestamp(field.type) else str(field.type).removeprefix("large_")
+
+
 def _ordered(table):
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     coarse = [

@@ -6,12 +6,23 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from landloom import Namespace
-from landloom.functions.pm25 import band_color, band_label
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
 from landloom.functions.popups import two_decimals
 from landloom.operators.air import audits, history, latest, markers, summaries
 from landloom.queries import air
 from landloom.sources.tables import AIR_READINGS
-from tests.support import INF, NAN, assert_quantile, evaluate, frame, plan_of, records, tuples
+from tests.support import (
+    INF,
+    NAN,
+    assert_quantile,
+    assert_same_rows,
+    defined_result,
+    evaluate,
+    frame,
+    plan_of,
+    records,
+    tuples,
+)
 
 NOON = datetime(2024, 1, 5, 12, tzinfo=timezone.utc)
 
@@ -35,7 +46,7 @@ def test_bands_include_their_upper_bound(spark):
         NAN: ("gray", "Unknown"),
         None: ("gray", "Unknown"),
     }
-    found = zip(*(evaluate(spark, function, "double", expected) for function in (band_color, band_label)))
+    found = zip(*(evaluate(spark, function, "double", expected) for function in (DEFAULT_SCALE.color, DEFAULT_SCALE.label)))
     assert list(found) == list(expected.values())
 
 
@@ -126,3 +137,23 @@ def test_active_stations_are_counted_closely_per_day_and_week(spark):
         assert row.reading_count == 2 * len(seen[day])
         assert row.day_stations == pytest.approx(len(seen[day]), rel=0.03)
         assert row.week_stations == pytest.approx(len(week), rel=0.03)
+
+
+@pytest.mark.parametrize("bounds", [[], [2, 1], [1, 1], [1, NAN], [None]])
+def test_a_scale_whose_bounds_do_not_ascend_is_refused(bounds):
+    with pytest.raises(ValueError, match="must ascend"):
+        BandScale([(bound, "red", f"band {place}") for place, bound in enumerate(bounds)])
+
+
+def test_swapping_the_scales_swaps_the_old_and_new_bands(spark, odd_dir):
+    short = BandScale([(20, "white", "Low"), (60, "black", "It's high")])
+    forward = air.pm25_band_revision(spark, odd_dir, DEFAULT_SCALE, short)
+    swapped = ["country", "new_label", "old_label", "new_color", "old_color", "reading_count", "share", "station_count"]
+    assert tuples(forward) == tuples(air.pm25_band_revision(spark, odd_dir, short, DEFAULT_SCALE), *swapped)
+    assert set(tuples(forward, "new_label")) == {("Low",), ("It's high",), ("Unknown",)}
+
+
+def test_neighbour_medians_do_not_depend_on_how_hours_are_dealt_out(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("landloom.operators.air.neighbours.STATION_HOURS_PER_TASK", 10)
+    found = air.station_neighbor_check(spark, odd_dir).toArrow()
+    assert_same_rows(found, defined_result("station_neighbor_check", odd_dir))

@@ -1,12 +1,14 @@
 """Every query that has a SQL definition returns what the definition does, and the others cope with no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from landloom import MissingInputError, queries
 from landloom.queries.definitions import has_definition
-from tests.support import assert_same_rows, defined_result, plan_of
+from tests.support import assert_same_rows, defined_result
 
 QUERIES = queries.by_name()
 NEED_SAMPLES = {
@@ -14,39 +16,55 @@ NEED_SAMPLES = {
     "feature_importance",
     "reloaded_model_predictions",
     "forest_tuning",
+    "fully_grown_forest",
     "land_use_end_to_end",
+    "custom_scheme_map",
+    "publish_trained_map",
 }
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan
 
 
 @pytest.fixture(scope="module")
 def outcome(spark, request):
-    """The rows and plan of a query on a folder.
+    """The rows of a query on a folder. Its columns are checked, as are its plan and that of every table it writes.
 
     Planning a query keeps only one core busy, so those of all selected tests are started side by side.
     """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
 
     def run(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        assert_scalable(result)
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    running = {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-    }
-    yield lambda name, folder: running.pop((name, folder)).result()
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        pool = ThreadPoolExecutor(5)
+        running = {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+        yield lambda name, folder: running.pop((name, folder)).result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition(outcome, request, name, folder):
     expected = defined_result(name, request.getfixturevalue(folder))
-    rows, plan = outcome(name, folder)
-    assert_same_rows(rows, expected)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert_same_rows(outcome(name, folder), expected)
 
 
 @pytest.mark.parametrize("folder", ["empty_dir"])
@@ -56,5 +74,4 @@ def test_query_without_a_definition_copes_with_empty_tables(outcome, name, folde
         with pytest.raises(MissingInputError):
             outcome(name, folder)
     else:
-        rows, _ = outcome(name, folder)
-        assert rows.num_rows == (5 if name == "spatial_cross_validation" else 0)
+        assert outcome(name, folder).num_rows == (5 if name == "spatial_cross_validation" else 0)

@@ -1,25 +1,31 @@
 """What the whole jobs write, report and refuse."""
 
 import json
+import shutil
 from dataclasses import replace
+from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from landloom import Box, LandUseSettings, MissingInputError, Namespace, cli
+from landloom import BandScale, Box, LandUseSettings, MissingInputError, Namespace, cli
 from landloom.operators.raster.sampling import locate
+from landloom.operators.raster.tiles import class_pyramid
 from landloom.plans.features import write_training_samples
+from landloom.plans.ingest import ingest_polygons, stored_polygons
 from landloom.plans.labels import LabelReport, write_label_points
 from landloom.plans.land_use_map import write_land_use_map
+from landloom.plans.refresh import refresh_tables
 from landloom.plans.station_map import StationMapReport, write_station_map
 from landloom.plans.workflow import STAGES, Workflow
-from landloom.queries import imagery, land_use, vector
+from landloom.queries import imagery, land_use, live, models, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
-from landloom.sources import scratch, tables
+from landloom.sources import files, scratch, tables, tile_store
 from landloom.sources.geojson import write_geojson
 from tests.odd_tables import area_feature, rectangle
-from tests.support import arrow_rows, frame, store, tuples
+from tests.support import arrow_rows, frame, plan_of, records, store, tuples
 
 SMALL = replace(DEFAULTS, tree_count=5, max_depth=4)
 
@@ -35,6 +41,80 @@ def test_a_station_map_is_replaced_by_a_rerun(source, target):
     write_station_map(source, target, "LA")
     [marker] = target.read(tables.STATION_MARKERS).collect()
     assert marker.popup.startswith("<b>c</b>")
+    assert tuples(target.read(tables.STATION_VIEW), "center_lat", "center_lon") == [(1, 2)]
+    write_station_map(source, target, "nowhere")
+    assert not any(map(target.has, (tables.STATION_MARKERS, tables.STATION_LEGEND, tables.STATION_VIEW)))
+
+
+def test_a_station_map_takes_its_colours_from_the_given_scale(source, target):
+    place = {"country": "TH", "location": "a", "city": "Port", "latitude": 1.0, "longitude": 2.0}
+    store(source, tables.AIR_READINGS, [place | {"pollutant": "pm25", "value": 9.0}])
+    write_station_map(source, target, scale=BandScale([(5, "white", "Clean"), (10, "pink", "Hazy")]))
+    assert tuples(target.read(tables.STATION_MARKERS), "color", "tooltip") == [("pink", "a (Hazy)")]
+    assert [row[-1] for row in tuples(target.read(tables.STATION_LEGEND))] == ["Clean", "Hazy", "Unknown", "No PM2.5 data"]
+
+
+@pytest.mark.parametrize("table", [tables.LAND_USE_LAYER, tile_store.LAND_USE_TILES], ids=lambda table: table.name)
+def test_a_failed_replace_keeps_the_old_rows(spark, target, monkeypatch, table):
+    def write(value):
+        rows = spark.range(4).selectExpr(*(f"{value} AS {name}" for name in table.columns))
+        (tile_store.write_tiles if "zoom" in table.columns else Namespace.replace)(target, table, rows)
+
+    def failing_move(spark, path, to, move=files.move):
+        if path.endswith(f"_spare/{table.name}"):
+            raise OSError("made-up failure")
+        move(spark, path, to)
+
+    write("1")
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        write("IF(id < 3, 2, raise_error('made-up failure'))")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(files, "move", failing_move)
+        write("2")
+    assert tuples(target.read(table), "class_id") == [(1,)] * 4
+    write("3")
+    assert tuples(target.read(table), "class_id") == [(3,)] * 4
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "jobs"),
+    [
+        (tables.SCENE_PIXELS, "qa60", [land_use.land_use_map, imagery.build_training_samples, live.stream_land_use_map]),
+        (tables.SCENES, "cloud_pct", [land_use.land_use_end_to_end, imagery.true_color_tiles, land_use.land_use_tiles]),
+        (tables.MAP_FEATURES, "all_tags", [vector.build_label_points, vector.ingest_map_polygons]),
+        (tables.BAND_SAMPLES, "b8", [models.train_land_use_model, models.fully_grown_forest]),
+        (tables.FOREST_NODES, "threshold", [land_use.land_use_map, models.save_model_version]),
+        (tables.SURVEY_POINTS, "lon", [imagery.build_training_samples]),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_missing_input_column_fails_a_job_before_it_writes(spark, odd_dir, source, target, table, column, jobs):
+    shutil.copytree(odd_dir, source.root, ignore=shutil.ignore_patterns(f"{table.name}.parquet"))
+    store(source, table, pq.read_table(Namespace(spark, odd_dir).path(table)).drop_columns(column))
+    for job in jobs:
+        with pytest.raises(MissingInputError, match=f"lacks the columns {column}"):
+            job(spark, source.root, output_dir=target.root)
+    assert files.children(spark, target.root) == []
+
+
+def test_a_refresh_rebuilds_both_tables_unless_it_has_no_label_points(spark, tiny_dir, target):
+    labels, sampling = refresh_tables(Namespace(spark, tiny_dir), target)
+    with pytest.raises(MissingInputError, match="label point"):
+        refresh_tables(Namespace(spark, tiny_dir), target, LandUseSettings(aoi=Box(-50, -50, -49, -49)))
+    assert tuples(target.read(tables.LABEL_POINTS)) == tuples(vector.build_label_points(spark, tiny_dir))
+    assert labels.total_points == sampling.loaded >= sampling.written == target.read(tables.TRAINING_SAMPLES).count() > 0
+
+
+def test_the_polygon_store_gives_the_same_labels_and_filters_by_box_at_the_scan(spark, odd_dir, target):
+    features = Inputs(spark, odd_dir).features()
+    for _ in range(2):
+        report = ingest_polygons(features, target)
+    assert report.stored == target.read(tables.POLYGON_STORE).count()
+    assert sum(report.quarantined.values()) == target.read(tables.POLYGON_QUARANTINE).count() > 0
+    near = stored_polygons(target, DEFAULTS.aoi)
+    write_label_points(near, target)
+    assert tuples(target.read(tables.LABEL_POINTS)) == tuples(vector.build_label_points(spark, odd_dir))
+    assert "LessThanOrEqual(west,100.65)" in plan_of(near)
 
 
 def test_a_country_without_readings_gets_no_map_and_no_error(source, target):
@@ -89,6 +169,35 @@ def test_the_workflow_maps_most_label_points_as_their_class(spark, sample_dir, t
     assert points.join(mapped, ["px", "py"]).selectExpr("avg(int(label = class_id))").first()[0] >= 0.75
 
 
+def test_a_trained_map_is_tiled_analysed_and_published_again_without_training(spark, tiny_dir, target, tmp_path):
+    published = land_use.publish_trained_map(spark, tiny_dir, SMALL, target.root)
+    layer, columns = target.read(tables.LAND_USE_LAYER), tile_store.LAND_USE_TILES.columns
+    assert tuples(published.where("layer = 'land_use'"), *columns) == tuples(class_pyramid(layer, SMALL.grid))
+    image_tiles = imagery.true_color_tiles(spark, tiny_dir)
+    assert tuples(published.where("layer = 'true_color'"), *image_tiles.columns) == tuples(image_tiles)
+    assert tuples(tile_store.read_tile(target, tile_store.LAND_USE_TILES, 0, 0, 0), "cell_count") == [(layer.count(),)]
+
+    own_model, own_map = replace(SMALL, model_dir=target.root), replace(SMALL, map_dir=target.root)
+    for settings in (own_model, own_map):
+        totals = land_use.land_use_totals(spark, tiny_dir, settings).where("cell_count > 0")
+        assert tuples(totals, "class_id", "cell_count") == tuples(layer.groupBy("class_id").count())
+    again = land_use.publish_trained_map(spark, tiny_dir, own_model, str(tmp_path / "again"), train=False)
+    assert tuples(again) == tuples(published) and target.read(tables.MODEL_RUNS).count() == 1
+
+
+def test_the_workflow_follows_the_given_classes_rules_and_stretch(spark, sample_dir, target):
+    cells = land_use.custom_scheme_map(spark, sample_dir, output_dir=target.root)
+    legend = [(10, "wet", "navy"), (20, "vegetated", "olive"), (30, "built", "gray")]
+    assert sorted(set(tuples(cells, "class_id", "class_name", "color"))) == legend
+    assert tuples(target.read(tables.LAND_USE_LEGEND), "class_id", "class_name", "color") == legend
+    confusion = json.loads(target.read(tables.MODEL_RUNS).first().confusion_matrix_json)
+    assert confusion["class_order"] == ["wet", "vegetated", "built"] and len(confusion["matrix"]) == 3
+    assert cells.selectExpr("avg(int(label_class_id = class_id))").first()[0] >= 0.75
+    for row in records(cells.join(target.read(tables.FEATURE_IMAGE).dropna(), ["px", "py"], "full")):
+        levels = (255 * (Fraction(round(row[band] * 20_000), 2) - 200) / 4300 for band in ("b8", "b4", "b3"))
+        assert [row["red"], row["green"], row["blue"]] == [min(max((2 * level + 1) // 2, 0), 255) for level in levels]
+
+
 def test_a_resumed_workflow_skips_finished_stages_and_gives_the_same_map(spark, tiny_dir, tmp_path):
     unbroken, resumed = (
         Workflow(Namespace(spark, tiny_dir), Namespace(spark, str(tmp_path / name)), SMALL) for name in ("one", "two")
@@ -122,6 +231,12 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in stored
 
 
+def test_only_scratch_tables_are_released(spark, target):
+    own, other = scratch.materialize(spark.range(1)), target.replace(tables.SCENES, frame(spark, tables.SCENES, [{}]))
+    scratch.release(own, other)
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (own, other)] == [False, True]
+
+
 def test_the_command_line_runs_a_job_and_publishes_its_tables(spark, tiny_dir, target):
     folders = ["--input", tiny_dir, "--output", target.root]
     assert cli.main(["land-use", *folders, "--stage", "map"]) == 1
@@ -130,6 +245,17 @@ def test_the_command_line_runs_a_job_and_publishes_its_tables(spark, tiny_dir, t
     assert spark.table("maps.land_use_layer").count() == target.read(tables.LAND_USE_LAYER).count() > 0
 
 
+def test_the_command_line_reads_a_class_scheme_whose_first_match_wins(spark, source, tmp_path):
+    tags = [[("roof:shape", "dome"), ("sport", "golf")], [("sport", "golf")], [("sport", "chess")]]
+    store(source, tables.MAP_FEATURES, [area_feature(n, [[rectangle(0, 0, 1, 1)]], *it) for n, it in enumerate(tags)])
+    classes = [{"class_id": 7, "name": "roofed", "color": "red"}, {"class_id": 5, "name": "green", "color": "lime"}]
+    rules = [{"class_id": 7, "tags": {"roof:shape": None}}, {"class_id": 5, "tags": {"sport": ["golf"]}}]
+    scheme, result = tmp_path / "scheme.json", str(tmp_path / "result")
+    scheme.write_text(json.dumps({"classes": classes, "rules": rules}))
+    assert cli.main(["query", "feature_classes", "--input", source.root, "--scheme", str(scheme), "--output", result]) == 0
+    assert tuples(spark.read.parquet(result), "feature_id", "class_name") == [(0, "roofed"), (1, "green")]
+
+
 def test_the_command_line_saves_a_query(spark, odd_dir, tmp_path):
     path = str(tmp_path / "result")
     assert cli.main(["query", "latest_readings", "--input", odd_dir, "--country", "XA", "--output", path]) == 0

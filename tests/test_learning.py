@@ -1,6 +1,7 @@
 """Fitted models have no fixed answer, so they are held to accuracy on held-out rows and to exact export."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -8,15 +9,16 @@ import pytest
 
 from landloom import MissingInputError
 from landloom.functions.spectral import FEATURES
-from landloom.operators.learning import training, validation
+from landloom.operators.learning import nearest, training, validation
 from landloom.operators.learning.clustering import cluster_cells
+from landloom.operators.learning.scoring import Classifier
 from landloom.operators.raster.composites import complete_cells
 from landloom.plans.train import train_model
 from landloom.queries import land_use, models, vector
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
 from landloom.sources.tables import BAND_SAMPLES, FEATURE_IMAGE, FOREST_NODES, MODEL_RUNS, TRAINING_SAMPLES
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, defined_result, frame, records, tuples
 
 SMALL = replace(DEFAULTS, tree_count=7, max_depth=5)
 
@@ -53,7 +55,7 @@ def test_the_same_rows_give_the_same_trees_in_any_layout(spark, odd_dir):
     samples = Inputs(spark, odd_dir).split_samples()
     samples = samples.union(samples.where("class_id = 4").selectExpr("*", "explode(sequence(1, 50)) AS n").drop("n"))
     layouts = (samples, samples.repartition(5).sortWithinPartitions("b8"))
-    first, second = (tuples(training.export_forest(spark, training.fit_forest(rows, SMALL), "v")) for rows in layouts)
+    first, second = (tuples(training.fit_forest(rows, SMALL).export(spark, "v")) for rows in layouts)
     assert first == second
 
 
@@ -73,16 +75,39 @@ def test_the_reloaded_forest_votes_like_the_fitted_one(spark, sample_dir):
     assert (test.reloaded_class_id == test.class_id).mean() >= 0.85
 
 
-def test_a_forest_on_two_samples_knows_only_their_classes(spark):
-    spectra = [{"class_id": class_id, **dict.fromkeys(FEATURES, class_id / 10)} for class_id in (2, 4)]
-    samples = frame(spark, TRAINING_SAMPLES, spectra)
-    model = training.fit_forest(samples, SMALL)
-    assert set(tuples(training.export_forest(spark, model, "v"), "class_id")) == {(None,), (2,), (4,)}
-    assert tuples(training.with_fitted_vote(samples, model, "vote"), "class_id", "vote") == [(2, 2), (4, 4)]
+def test_one_rule_fits_any_number_of_rows_and_knows_only_their_classes(spark):
+    rules = []
+    for count in (1, 2, 49, 50, 5000):
+        classes = [(2, 4)[n % 2] for n in range(count)]
+        spectra = [{"class_id": it, **dict.fromkeys(FEATURES, it + n / count)} for n, it in enumerate(classes)]
+        forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), DEFAULTS)
+        assert set(tuples(forest.export(spark, "v").where("feature IS NULL"), "class_id")) == {(it,) for it in classes}
+        rules.append({setting.name: value for setting, value in forest.model.extractParamMap().items()})
+    unlimited = {"maxDepth": 30, "maxBins": 256, "minInstancesPerNode": 1, "minWeightFractionPerNode": 0}
+    assert all(rule == rules[0] | unlimited | {"bootstrap": True, "subsamplingRate": 0.5} for rule in rules)
+
+
+def test_a_fully_grown_forest_reports_the_depth_and_support_of_every_node(spark, sample_dir, target):
+    grown = records(models.fully_grown_forest(spark, sample_dir, output_dir=target.root))
+    nodes, support = {(node["tree_index"], node["node_id"]): node for node in grown}, Counter()
+    samples = Inputs(spark, sample_dir).split_samples()
+    train = records(samples.where("split = 'train'"))
+    for row in train:
+        for tree in range(100):
+            node, depth = nodes[tree, 0], 0
+            while node:
+                support[tree, node["node_id"], depth] += 1
+                side = node["feature"] and ("left_id" if row[node["feature"]] <= node["threshold"] else "right_id")
+                node, depth = side and nodes[tree, node[side]], depth + 1
+    assert {(*key, node["depth"]): node["train_count"] for key, node in nodes.items()} == support
+    assert sum(node["feature"] is None for node in grown) / 100 >= len(train) / 35
+    classified = Classifier.load(target, DEFAULTS.model_version).classify(samples)
+    accuracy = dict(classified.selectExpr("split", "int(class_id = classification)").groupBy("split").avg().collect())
+    assert accuracy["train"] >= 0.93 and accuracy["test"] >= 0.8
 
 
 def test_every_spatial_fold_is_held_out_once(spark, sample_dir):
-    folds = models.spatial_cross_validation(spark, sample_dir, SMALL).collect()
+    folds = models.spatial_cross_validation(spark, sample_dir).collect()
     assert [row.fold for row in folds] == list(range(5))
     for row in folds:
         assert row.train_count == sum(other.test_count for other in folds if other != row)
@@ -105,6 +130,13 @@ def test_tuning_picks_by_validation_and_tests_only_the_best(spark, sample_dir):
     assert (best.fit_count, best.validation_count) == ((values < 0.55).sum(), values.between(0.55, 0.7, "left").sum())
     assert best.test_accuracy >= 0.85
 
+    samples = Inputs(spark, sample_dir).split_samples()
+    for row in (row for row in rows if row.tree_count == 25):
+        alone = training.fit_forest(samples.where("random_value < 0.55"), replace(DEFAULTS, tree_count=25, max_depth=row.max_depth))
+        validating = samples.where("random_value >= 0.55 AND split = 'train'")
+        classified = Classifier(alone.export(spark, "v")).classify(validating)
+        assert row.validation_accuracy == classified.selectExpr("avg(int(classification = class_id))").first()[0]
+
 
 def test_a_forest_learns_from_all_cells_under_polygons(spark, sample_dir):
     cells = land_use.train_on_polygon_cells(spark, sample_dir)
@@ -113,7 +145,8 @@ def test_a_forest_learns_from_all_cells_under_polygons(spark, sample_dir):
     assert tuples(cells, "px", "py", "label_class_id") == tuples(expected, "px", "py", "class_id")
     rows = cells.where("label_class_id IS NOT NULL").toPandas()
     assert ((rows.split == "test") == ((rows.px // 4 + 3 * (rows.py // 4)) % 10 >= 7)).all()
-    assert (rows.class_id == rows.label_class_id)[rows.split == "train"].mean() >= 0.75
+    accuracy = (rows.class_id == rows.label_class_id).groupby(rows.split).mean()
+    assert accuracy["train"] >= 0.75 and accuracy["test"] >= 0.65
 
 
 def test_without_polygons_no_cell_gets_a_class(spark, odd_dir):
@@ -134,6 +167,18 @@ def test_spectral_clusters_are_tight_and_settled(spark, sample_dir):
     assert cells.squared_distance.mean() <= 2
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_cells(complete_cells(Inputs(spark, sample_dir).feature_image()), seed=1, max_iterations=1)
+
+
+def test_the_nearest_spectrum_is_found_across_many_regions_and_tasks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "SAMPLES_PER_REGION", 40)
+    monkeypatch.setattr(nearest, "ROWS_PER_TASK", 70)
+    found = land_use.nearest_training_spectrum(spark, sample_dir).toArrow()
+    assert_same_rows(found, defined_result("nearest_training_spectrum", sample_dir))
+
+
 @pytest.mark.parametrize("count", [0, 1, 20])
 def test_equal_cells_form_one_cluster(spark, count):
     cells = frame(spark, FEATURE_IMAGE, [{"px": n, "py": 0, **dict.fromkeys(FEATURES, 0.1)} for n in range(count)])

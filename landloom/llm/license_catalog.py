@@ -58,6 +58,17 @@ def _families() -> Iterator[tuple[str, tuple[str, list[str]]]]:
 
 LICENSES.update(_families())
 
+# The digests of the canonical full texts of the long licences.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "CC0-1.0": "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188",
+    "GPL-2.0": "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5",
+    "GPL-3.0": "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00",
+    "LGPL-2.1": "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f",
+    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-2.0": "b203b68ce18fc8813145291e137d23b974d9d04de13b0366be0bb4431a2d1cb1",
+}
+
 # The parts of a one-sentence notice, ahead of the licence's name.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This code is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -67,9 +78,11 @@ SCHEMA = "license_id string, category string, text string"
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, the standard headers of long ones, and one-sentence notices of all."""
-    rows = [(name, category, text) for name, (category, _) in LICENSES.items() for text in _wordings(name)]
-    return constant_rows(spark, [*rows, (RESERVED, "reserved", "All rights reserved.")], SCHEMA)
+    """Full texts of common licences, the long ones by digest, with their standard headers and one-sentence notices."""
+    texts = [(name, category, text, None) for name, (category, _) in LICENSES.items() for text in _wordings(name)]
+    digests = [(name, LICENSES[name][0], None, digest) for name, digest in FULL_TEXT_DIGESTS.items()]
+    reservation = RESERVED, "reserved", "All rights reserved.", None
+    return constant_rows(spark, [*texts, *digests, reservation], f"{SCHEMA}, digest string")
 
 
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:

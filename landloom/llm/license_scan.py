@@ -50,15 +50,16 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # The word alone makes no copyright line, as a licence's own sentences can start a line with it.
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(?:portions\s+)?(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*(?:\d{4}|[<\[{]))"
+_YEAR = r"\d{4}|[<\[{]"
+_COPYRIGHT_LINE = rf"^[^\p{{L}}\p{{N}}]*(?:portions\s+)?(?:copyright[\s:]*(?:\(c\)|©|{_YEAR})|©|\(c\)\s*(?:{_YEAR}))"
 _RESERVED_LINE = "allrightsreserved"
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Look every document up in a table of ``known`` texts ``(license_id, category, text)``.
 
-    The entire text is looked up, and so is each entire paragraph and line, which is where notices stand. Only digests
-    are joined, and no text is shuffled. Returns one row per document:
+    A known row may give its ``digest`` in place of its text. The entire text of a document is looked up, and so is each
+    entire paragraph and line, which is where notices stand. No text is shuffled. Returns one row per document:
 
     - ``doc_id``, and ``digest``: the SHA-256 of its canonical text, which also groups copies of unknown licences.
     - ``licenses``: the sorted ids found in it, and ``category``: the strictest of theirs, or null.
@@ -91,11 +92,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame, key: str = "doc_id", t
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    lined = with_computed(known.select("license_id", "category", "text"), lines=_canonical_lines(valid_text("text")))
+    given = F.col("digest") if "digest" in known.columns else F.lit(None)
+    entries = known.select("license_id", "category", "text", given.alias("given")).where("license_id IS NOT NULL")
+    lined = with_computed(entries, lines=_canonical_lines(valid_text("text")))
     # A known text can be the reservation of rights itself.
-    canonical = F.coalesce(F.nullif(_whole("lines"), F.lit("")), F.array_join("lines", ""))
-    usable = lined.withColumn("text", canonical).where("license_id IS NOT NULL AND text != ''")
-    return usable.select(F.sha2("text", 256).alias("digest"), "license_id", "category").distinct()
+    canonical = F.coalesce(*(F.nullif(text, F.lit("")) for text in (_whole("lines"), F.array_join("lines", ""))))
+    digests = lined.select(F.coalesce("given", F.sha2(canonical, 256)).alias("digest"), "license_id", "category")
+    return digests.where("digest IS NOT NULL").distinct()
 
 
 def _whole(lines: str) -> Column:
@@ -111,8 +114,8 @@ def _canonical_lines(text: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), spellings[word]).otherwise(word)
 
     def canonical(line: Column) -> Column:
-        words = F.regexp_extract_all(line, F.lit(r"[\p{L}\p{N}]+|&"), 0)
+        words = F.transform(F.regexp_extract_all(line, F.lit(r"[\p{L}\p{N}]+|&"), 0), respelled)
         reservation = F.when(line.contains("all rights reserved"), _RESERVED_LINE).otherwise("")
-        return F.when(line.rlike(_COPYRIGHT_LINE), reservation).otherwise(F.array_join(F.transform(words, respelled), ""))
+        return F.when(line.rlike(_COPYRIGHT_LINE), reservation).otherwise(F.array_join(words, ""))
 
     return F.transform(F.split(F.lower(text), r"\r\n?|\n"), canonical)

@@ -1,8 +1,11 @@
 import hashlib
 import textwrap
 from importlib import resources
+from pathlib import Path
 
-from landloom.llm.license_catalog import RESERVED, SCHEMA, built_in_licenses, read_license_folder
+import pytest
+
+from landloom.llm.license_catalog import FULL_TEXT_DIGESTS, RESERVED, SCHEMA, built_in_licenses, read_license_folder
 from landloom.llm.license_scan import scan_licenses
 from landloom.sources.namespace import constant_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -14,17 +17,20 @@ def stored(name):
 
 
 MIT, BSD = stored("MIT"), stored("BSD-3-Clause")
+RESPELLED = MIT.upper().replace('"', "”").replace("SUBLICENSE", "SUB-LICENCE").replace(" AND ", " & ")
+OWNED = f"© 1999 Someone\nAll rights reserved.\n\n{BSD.replace('HOLDER OR', 'OWNER OR')}"
+NOTICES = f"{prose(1, 50_000)}\nReleased under the MIT Licence!\nLicensed under CC BY-NC 4.0."
 # Each text with the licences in it, their category, and whether the whole of it is a known text.
 CASES = [
     (f"MIT License\r\n\r\nCopyright (c) 2021 A. Nobody\r\n\r\n{MIT}", ["MIT"], "permissive", True),
-    (MIT.upper().replace('"', "”").replace("SUBLICENSE", "SUB-LICENCE").replace(" AND ", " & "), ["MIT"], "permissive", True),
+    (RESPELLED, ["MIT"], "permissive", True),
     *((textwrap.indent(textwrap.fill(MIT, width), " * "), ["MIT"], "permissive", True) for width in (20, 37, 64)),
     (MIT.replace("above copyright", "above\ncopyright"), ["MIT"], "permissive", True),
     (MIT.replace("free of charge", "for a fee"), [], None, False),
     (MIT + "Not for military use.", [], None, False),
-    (f"© 1999 Someone\nAll rights reserved.\n\n{BSD.replace('HOLDER OR', 'OWNER OR')}", ["BSD-3-Clause", RESERVED], "permissive", True),
+    (OWNED, ["BSD-3-Clause", RESERVED], "permissive", True),
     (f"{textwrap.indent(stored('MPL-2.0'), '# ')}\nimport os\n", ["MPL-2.0"], "copyleft", False),
-    (f"{prose(1, 50_000)}\nReleased under the MIT Licence!\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted", False),
+    (NOTICES, ["CC-BY-NC-4.0", "MIT"], "restricted", False),
     ("Words.\nThis work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"], "copyleft", False),
     ("Words.\nCopyright 2020 Someone. All rights reserved.", [RESERVED], "reserved", False),
     ("This is not released under the MIT License.", [], None, False),
@@ -41,9 +47,20 @@ def test_licences_are_known_through_any_layout_but_not_through_edits(spark):
     assert "Python" not in plan_of(found) and "BroadcastHashJoin" in plan_of(found)
 
 
+def test_the_long_licences_of_this_system_match_their_digests(spark):
+    names = {name: name.removesuffix(".0") if "GPL" in name else name for name in FULL_TEXT_DIGESTS}
+    files = [Path("/usr/share/common-licenses", name) for name in names.values()]
+    if not all(map(Path.exists, files)):
+        pytest.skip("This system ships no licence texts.")
+    rows = documents(spark, [file.read_text().replace("https:", "http:") for file in files])
+    found = tuples(scan_licenses(rows, built_in_licenses(spark)), "doc_id", "licenses", "is_license_text")
+    assert found == [(number, [name], True) for number, name in enumerate(names)]
+
+
 def test_own_catalogues_repeated_rows_and_empty_tables(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\n\nDo as you like,\nwhilst you can.\n")
-    odd = [("Twin", None, "do as you like while you can"), (None, "x", "text"), ("Blank", "x", "..."), ("Null", "x", None)]
+    odd = [("Twin", None, "do as you like while you can"), (None, "x", "text")]
+    odd += [("Blank", "x", "..."), ("Null", "x", None)]
     known = read_license_folder(spark, str(tmp_path)).union(constant_rows(spark, odd, SCHEMA))
     rows = documents(spark, [*["Do as you like - while you can"] * 2, None, "text"], [None, None, 1, 1])
 

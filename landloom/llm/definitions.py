@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what some corpus queries return. It favours the obvious, and is meant for small tables."""
+"""Plain DuckDB SQL that states what some corpus queries return. It is meant for small tables."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
@@ -58,7 +58,9 @@ WITH RECURSIVE worded AS (
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN postings USING (doc_id) GROUP BY doc_id
 ), shared AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM postings x JOIN postings y USING (shingle) GROUP BY a, b
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM postings x JOIN postings y USING (shingle)
+    GROUP BY a, b
 ), links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)

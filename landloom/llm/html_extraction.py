@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.columns import annotate, columns_except, valid_text
+from landloom.llm.columns import annotate, valid_text
 from landloom.llm.kernels.dom import Page
 from landloom.llm.kernels.pruning import Node, main_text
 from landloom.operators.relational import look_up, summarize
@@ -40,12 +40,10 @@ def extract_main_text(
     Null or empty html, and a page without an article, give the empty text. Broken and cut markup is read as far as it
     goes, at any length and depth. Every row is kept, and exact copies of a page count once in its site's tree.
     """
-    packed = pages.select(
-        F.struct(*columns_except(pages, ["text"])).alias("page"),
-        F.coalesce(F.lower(F.regexp_extract(valid_text(url), _HOST, 1)), F.lit("")).alias("host"),
-        F.coalesce(valid_text(html), F.lit("")).alias("html"),
-    ).withColumn("html_hash", F.xxhash64("html"))
-    outlines = _outlines(packed)
+    markup = F.coalesce(F.make_valid_utf8(F.col("page")[html].cast("string")), F.lit(""))
+    host = F.coalesce(F.lower(F.regexp_extract(valid_text(url), _HOST, 1)), F.lit(""))
+    packed = pages.select(F.struct("*").alias("page"), host.alias("host")).withColumn("html_hash", F.xxhash64(markup))
+    outlines = _outlines(packed.select(*_PAGE, markup.alias("html")))
     trees, found = scratch.materialize_measured(_style_trees(outlines), size="count(*)")
 
     shared, own = {}, F.lit(None).cast("int")
@@ -59,12 +57,13 @@ def extract_main_text(
 
     def extract(*columns: pa.Array) -> list[list[str]]:
         texts = []
-        for markup, host, nodes in zip(*(values.to_pylist() for values in columns)):
+        for content, site, nodes in zip(*(values.to_pylist() for values in columns)):
             tree = {node.pop("node"): Node(**node) for node in nodes} if nodes else shared
-            texts.append(main_text(Page(markup, host), tree))
+            texts.append(main_text(Page(content, site), tree))
         return [texts]
 
-    return annotate(packed, "text string", extract, F.col("html"), F.col("host"), own).select("page.*", "text")
+    kept = (F.col("page")[name].alias(name) for name in pages.columns if name.lower() != "text")
+    return annotate(packed, "text string", extract, markup, F.col("host"), own).select(*kept, "text")
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
         return [[Page(markup, host).outline() for markup, host in zip(markups.to_pylist(), hosts.to_pylist())]]
 
     schema = "outline array<struct<node: bigint, feature: bigint, chars: int>>"
-    outlined = annotate(pages.where("host != ''").drop("page"), schema, outline, F.col("html"), F.col("host"))
+    outlined = annotate(pages.where("host != ''"), schema, outline, F.col("html"), F.col("host"))
     return outlined.drop("html").dropDuplicates(_PAGE).select(*_PAGE, F.inline("outline"))
 
 

@@ -70,8 +70,8 @@ class Features:
     def gradient(self, errors: np.ndarray, size: int) -> np.ndarray:
         """The errors by word and label, summed by feature and label."""
         slots = np.concatenate([*self._per_character, *self._per_word])
-        words = np.concatenate([self._owner] * len(self._per_character) + [np.arange(len(errors))] * len(self._per_word))
-        used = slots > 0
+        owners = [self._owner] * len(self._per_character) + [np.arange(len(errors))] * len(self._per_word)
+        words, used = np.concatenate(owners), slots > 0
         return np.stack([np.bincount(slots[used], error[words[used]], size) for error in errors.T], axis=1)
 
 
@@ -86,7 +86,7 @@ class LanguageTagger:
         self.transitions = np.zeros((labels, labels), np.float32)
 
     def fit(self, passages: pa.Array, labels: np.ndarray, passages_per_sequence: int, seed: int) -> None:
-        """Maximize, by AdaGrad, the likelihood of code-switched sequences spliced from passages in one language each."""
+        """Maximize, by AdaGrad, the likelihood of code-switched sequences spliced from single-language passages."""
         random = np.random.default_rng(seed)
         squares = np.ones_like(self._weights), np.ones_like(self.transitions)
         for _ in range(EPOCHS):

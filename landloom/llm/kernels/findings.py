@@ -29,12 +29,16 @@ _KNOWN_FORMATS = (
     r"eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}",
 )
 _KNOWN_FORMAT = rf"\b({'|'.join(_KNOWN_FORMATS)})"
-_PRIVATE_KEY = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[\w+/=\s]{0,24}-----END[A-Z ]+-----)?)"
+_PRIVATE_KEY = (
+    r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[\w+/=\s]{0,24}-----END[A-Z ]+-----)?)"
+)
 _ASSIGNED = (
     r"(?i:(?:password|passwd|passphrase|pwd|secret|token|key|credential|auth)\w{0,16}[\"']?[ \t]{0,8}(?:=>|:=|[:=])"
     r"[ \t]{0,8}[\"'`]?(?:bearer |basic )?|bearer )([^\s\"'`,;]{6,})"
 )
 _MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]"
+# Template variables, environment variables, attributes and calls.
+_CODE = r"[$%]?[<{(]|\$[A-Z_]+$|[A-Za-z_]+[.(\[][A-Za-z_.()\[\]]*$"
 
 # Each kind of candidate with its pattern, and a hint that the text must hold. Where two overlap, the first wins.
 KINDS = {
@@ -46,13 +50,19 @@ KINDS = {
 }
 
 # Words that, near a candidate or in its path, speak for or against a secret.
-SECRET_WORDS = frozenset("api apikey auth authorization bearer credential key passphrase passwd password pwd secret token".split())
+SECRET_WORDS = frozenset(
+    "api apikey auth authorization bearer credential key passphrase passwd password pwd secret token".split()
+)
 IDENTIFIER_WORDS = frozenset(
     "build cache checksum commit digest etag fingerprint guid hash id image integrity md public request revision sha"
     " trace uuid version".split()
 )
-EXAMPLE_WORDS = frozenset("demo doc docs dummy example examples fake fixture fixtures mock readme sample test tests".split())
-CONFIG_WORDS = frozenset("conf config credentials deploy env ini prod production properties settings toml yaml yml".split())
+EXAMPLE_WORDS = frozenset(
+    "demo doc docs dummy example examples fake fixture fixtures mock readme sample test tests".split()
+)
+CONFIG_WORDS = frozenset(
+    "conf config credentials deploy env ini prod production properties settings toml yaml yml".split()
+)
 GENERATED_WORDS = frozenset("changelog dist lock log manifest min sum svg vendor".split())
 
 
@@ -119,6 +129,7 @@ class Describer:
     def __call__(self, candidate: str, before: str, after: str, path: str) -> Features:
         size, steps, lowered = len(candidate), max(1, len(candidate) - 1), candidate.lower()
         classes = [_character_class(char) for char in candidate]
+        letter_pairs = (pair for pair in pairwise(lowered) if all(map(str.isalpha, pair)))
         covered = {at for end, length in self._dictionary.iter(lowered) for at in range(end - length + 1, end + 1)}
         leading, folders = _words(before)[::-1][:NEIGHBOUR_WORDS], _words(path)
         return Features(
@@ -131,10 +142,10 @@ class Describer:
             class_changes=sum(a != b for a, b in pairwise(classes)) / steps,
             repeats=sum(a == b for a, b in pairwise(lowered)) / steps,
             ascents=sum(ord(b) - ord(a) == 1 for a, b in pairwise(lowered)) / steps,
-            vowel_changes=sum((a + b).isalpha() and (a in "aeiou") != (b in "aeiou") for a, b in pairwise(lowered)) / steps,
+            vowel_changes=sum((a in "aeiou") != (b in "aeiou") for a, b in letter_pairs) / steps,
             dictionary_coverage=len(covered) / size,
             has_known_format=bool(re.match(f"{_KNOWN_FORMAT}|-----BEGIN", candidate)),
-            looks_like_code=bool(re.match(r"[$%]?[<{(]|\$[A-Z_]+$|[A-Za-z_]+(\.[A-Za-z_]+)*[.(\[]([A-Za-z_.]*[)\]]?$)", candidate)),
+            looks_like_code=bool(re.match(_CODE, candidate)),
             is_assigned=bool(re.search(r"[:=>][ \t]*[\"'`]?$", before)),
             path_is_example=not EXAMPLE_WORDS.isdisjoint(folders),
             path_is_config=not CONFIG_WORDS.isdisjoint(folders),

@@ -21,9 +21,10 @@ LEAD_SHARE = 0.25
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright"
-    " foot footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
+    copyright foot footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main page post story wrap wrapper".split())
 # Elements that running text is made of.
@@ -154,8 +155,8 @@ def _name_words(element: Element) -> frozenset[str]:
 
 
 def _is_landmark(element: Element) -> bool:
-    attributes = element.attributes
-    return element.tag in ("article", "main") or attributes.get("role") == "main" or "articleBody" in attributes.values()
+    role, part = element.attributes.get("role"), element.attributes.get("itemprop")
+    return element.tag in ("article", "main") or role == "main" or part == "articleBody"
 
 
 def _descendants(elements: list[Element], roots: Iterable[Element]) -> set[Element]:

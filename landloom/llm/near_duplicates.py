@@ -131,8 +131,8 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     own_texts = texts.join(join_side(contested.select(*_ROW, "node"), found["size"]), _ROW)
     own_texts = own_texts.select("node", "text").dropDuplicates(["node"])
-    shingled = annotate(own_texts, "shingles array<bigint>", partial(full_sets, similarity.shingle_words), F.col("text"))
-    sets = materialize(shingled.drop("text"))
+    shingler = partial(full_sets, similarity.shingle_words)
+    sets = materialize(annotate(own_texts, "shingles array<bigint>", shingler, F.col("text")).drop("text"))
 
     pieces = star_components(_links_to_pivots(members, contested, sets, similarity))
     remaining = remaining_links(members.where("node != pivot"), pieces, sets, similarity.percent)
@@ -159,6 +159,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links_to_pivots(members: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes ``a`` that pass both tests against a pivot ``b``. Only those that pass the first bring their sets."""
+
     def with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(table.selectExpr(f"node AS {end}", f"{value} AS of_{end}"), end)
@@ -170,6 +172,5 @@ def _links_to_pivots(members: DataFrame, signatures: DataFrame, sets: DataFrame,
     verified = with_computed(with_both(candidates, signatures, "signature"), agreement=agreement)
     verified = verified.where(f"agreement >= {similarity.least_agreement}").select("a", "b")
     compared = with_computed(with_both(verified, sets, "shingles"), common=F.size(F.array_intersect("of_a", "of_b")))
-    return compared.where(f"100L * common >= {similarity.percent:d}L * (size(of_a) + size(of_b) - common)").select(
-        "a", "b"
-    )
+    similar = f"100L * common >= {similarity.percent:d}L * (size(of_a) + size(of_b) - common)"
+    return compared.where(similar).select("a", "b")

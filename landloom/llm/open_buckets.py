@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from landloom.llm.kernels.minhash import link_tile
 from landloom.llm.narrow_tables import NarrowTable
 from landloom.operators.relational import join_side, look_up, spread_evenly, summarize
+from landloom.sources.namespace import constant_rows
 from landloom.sources.scratch import materialize_measured, release
 
 # A block holds about this many shingles. A small set counts as LEAST_WEIGHT of them, which bounds its sets as well.
 BLOCK_SHINGLES = 250_000
 LEAST_WEIGHT = 250
 
+_EDGES = "a bigint, b bigint"
+
 
 def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` between components, enough to connect any two that hold similar nodes of one bucket.
@@ -36,7 +39,7 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame,
         look_up(placed, pools, ["bucket"]).select("pool", "node", "component").distinct(), size="count(*)"
     )
     if not found["size"]:
-        return seats.selectExpr("component AS a", "pool AS b")
+        return constant_rows(sets.sparkSession, [], _EDGES)
     hopeful = NarrowTable(_with_reach(sets.join(join_side(seats, found["size"]), "node"), percent))
     smallest = summarize(hopeful.rows, ["pool"], smallest="min(size)")
     contenders = NarrowTable(look_up(hopeful.rows, smallest, ["pool"]).where("reach >= smallest"))
@@ -59,7 +62,7 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame,
         return link_tile(tile, percent)
 
     tile_key = ["pool", "low_block", "high_block"]
-    return spread_evenly(tiles, *tile_key).groupBy(*tile_key).applyInArrow(link, "a bigint, b bigint")
+    return spread_evenly(tiles, *tile_key).groupBy(*tile_key).applyInArrow(link, _EDGES)
 
 
 def _with_reach(seated: DataFrame, percent: int) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 
 from landloom.operators.relational import summarize
 
-STRETCH = 2048
+PARTS_PER_STRETCH = 2048
 
 
-def with_total_before(rows: DataFrame, value: str, order: Sequence[str], name: str, stretch: int = STRETCH) -> DataFrame:
+def with_total_before(rows: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
     """Add as ``name`` the sum of ``value`` over all earlier rows.
 
-    ``order`` is unique, and its first column numbers parts from 0. Each ``stretch`` of parts is summed on its own, and
+    ``order`` is unique, and its first column numbers parts from 0. Each stretch of parts is summed on its own, and
     only one total per stretch meets the others.
     """
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    stretched = rows.selectExpr("*", f"{order[0]} div {stretch:d} AS _stretch")
+    stretched = rows.selectExpr("*", f"{order[0]} div {PARTS_PER_STRETCH} AS _stretch")
     bases = summarize(stretched, ["_stretch"], _total=f"sum({value})").selectExpr(
         "_stretch", f"coalesce(sum(_total) OVER (ORDER BY _stretch {earlier}), 0) AS _base"
     )

@@ -5,7 +5,7 @@ To improve the forest on a corpus, label rows of :func:`list_candidates` with ``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,7 +112,9 @@ def redact_secrets(
     return masked.select(*(value.alias(name) for name, value in values.items()))
 
 
-def list_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
+def list_candidates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None
+) -> DataFrame:
     """Every candidate in clear, with its ``doc_id``, ``path``, place and the text ``before`` and ``after`` it."""
     rows = documents.select(column(key).alias("doc_id"), _or_empty(path).alias("path"), valid_text(text).alias("text"))
     schema = f"found array<struct<{_FINDING}, candidate: string, before: string, after: string>>"
@@ -120,7 +122,7 @@ def list_candidates(documents: DataFrame, key: str = "doc_id", text: str = "text
     return found.select("doc_id", "path", F.inline("found"))
 
 
-def _scorer(model: SecretModel):
+def _scorer(model: SecretModel) -> Callable[[pa.Array, pa.Array], list[list[tuple]]]:
     """A function that gives each text's candidates, each with its share of the votes."""
     describe, trees = model.describe, model.trees
 

@@ -36,8 +36,12 @@ _HEX = "0123456789abcdef"
 _BASE62 = ascii_letters + digits
 _BASE64 = _BASE62 + "+/"
 
-_SECRET_NAMES = "password passwd db_password pwd secret client_secret token access_token api_key apiKey auth_key".split()
-_IDENTIFIER_NAMES = "commit sha256 md5 checksum digest etag request_id trace_id uuid integrity cache_key revision".split()
+_SECRET_NAMES = (
+    "password passwd db_password pwd secret client_secret token access_token api_key apiKey auth_key".split()
+)
+_IDENTIFIER_NAMES = (
+    "commit sha256 md5 checksum digest etag request_id trace_id uuid integrity cache_key revision".split()
+)
 _ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '", " => '")
 _ANY_PATHS = ("", "", "", "web/page", "forum/thread", "src/main.py", "lib/client.js", "notes.txt")
 _SECRET_PATHS = ("config/settings.yml", ".env", "deploy/production.properties", "tests/conftest.py")
@@ -110,14 +114,14 @@ class _Draw(Random):
     def placeholder(self) -> str:
         name, filler = self.identifier(1, 4), self.choice("xX*0.")
         masked = self.choice(["AKIA" + "X" * 16, "ghp_" + "x" * 36, "sk_live_" + "0" * 24, "sk-" + "x" * 32])
-        counted = self.choice([digits[1:] + "0" + ascii_lowercase, ascii_lowercase, "abc123" * 4])[: self.randint(6, 24)]
+        counted = self.choice(["1234567890" + ascii_lowercase, ascii_lowercase, "abc123" * 4])[: self.randint(6, 24)]
         wrapped = self.choice(["<{}>", "${{{}}}", "{{{{{}}}}}", "your_{}_here"]).format(name)
         return self.choice([name, name, wrapped, wrapped, filler * self.randint(6, 40), masked, counted])
 
     def expression(self) -> str:
         name = self.identifier(1, 3).replace("-", "_")
-        calls = [f"os.environ{self.choice(['[', '.get('])}", f"{self.syllables()}.{name}", f"{name}()", f"${name.upper()}"]
-        return self.choice([*calls, self.syllables()])
+        lookups = "os.environ" + self.choice(["[", ".get("]), f"{self.syllables()}.{name}"
+        return self.choice([*lookups, f"{name}()", f"${name.upper()}", self.syllables()])
 
     def identifier(self, least: int, most: int) -> str:
         words = self.choices(DICTIONARY, k=self.randint(least, most))

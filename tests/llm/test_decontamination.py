@@ -42,13 +42,15 @@ def test_shifts_skip_no_occurrence(data, length):
     table = PatternTable([" ".join(pattern).encode() for pattern in patterns], length)
     found = table.occurrences(Words(pa.array([", ".join(text) for text in texts])))
     places = ((row, at) for row, text in enumerate(texts) for at in range(len(text)))
-    assert sorted(hit[:2] for hit in found) == [(r, at) for r, at in places if tuple(texts[r][at:][:length]) in patterns]
+    expected = [(row, at) for row, at in places if tuple(texts[row][at:][:length]) in patterns]
+    assert sorted(hit[:2] for hit in found) == expected
 
 
 @pytest.mark.parametrize("max_table_bytes", [1 << 20, 9000])
 def test_passages_equal_a_naive_search_in_one_pass_or_several(spark, max_table_bytes):
     random, long = Random(1), [prose(seed, 25) for seed in range(3)]
-    items = [(2, long[0]), (10, long[0]), (10, long[1]), (None, long[2]), (3, "Two, WORDS"), (4, "àé"), (5, None), (6, "?!")]
+    items = [(2, long[0]), (10, long[0]), (10, long[1]), (None, long[2])]
+    items += [(3, "Two, WORDS"), (4, "àé"), (5, None), (6, "?!")]
     texts = [*ODD_TEXTS, "two words", "two words", "ÀÉ", "é àé", "two", "words", long[0].upper().replace(" ", "_\n")]
     texts += [prose(9, 30_000) + " " + long[1], " ".join(long[0].split()[:9]), " ".join(long[0].split()[9:18])]
     texts += [f"é {prose(n, 20)} {' '.join(random.choice(long).split()[n:][:12])} {prose(-n, 5)}" for n in range(4, 20)]
@@ -60,7 +62,8 @@ def test_passages_equal_a_naive_search_in_one_pass_or_several(spark, max_table_b
     for row in found:
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == searched_naively(row["text"], items)
         for it in row["passages"]:
-            assert words_of(row["text"][it["start"] : it["end"]]) == words_of(row["text"])[it["first_word"] :][: it["n_words"]]
+            hit = words_of(row["text"])[it["first_word"] :][: it["n_words"]]
+            assert words_of(row["text"][it["start"] : it["end"]]) == hit
 
 
 def test_clean_documents_pass_unchanged_and_unshuffled(spark):

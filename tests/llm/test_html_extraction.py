@@ -22,17 +22,19 @@ LAYOUTS = {
     "{paragraphs}<p class=w>We store biscuits on your device</div><div class=v><p>{remark}</div>",
     "named": "<header><h1>The Site</h1></header><div class='content-sidebar-wrap'><h1>{title}</h1><div class=entry>"
     "{paragraphs}<div class='ad-slot'>{remark}</div></div><div id=comments><p>{remark} {remark} {remark}</div></div>",
-    "semantic": "<nav><a href=/>Home</a></nav><main><article><header><h1>{title}</h1></header>{paragraphs}<aside>{remark}"
-    "</aside><section class=comments><article><p>{remark}</article></section></article><form>{remark}</form></main>",
+    "semantic": "<nav><a href=/>Home</a></nav><main><article><header><h1>{title}</h1></header>{paragraphs}"
+    "<aside>{remark}</aside><section class=comments><article><p>{remark}</article></section></article>"
+    "<form>{remark}</form></main>",
 }
 
 
 def site_pages():
     for site, layout in LAYOUTS.items():
         for number in range(12):
-            title, lines = prose(f"{site} {number}", 4), [prose(f"{site} {number} {n}", 25) for n in range(2 + number % 4)]
+            title, rotating = prose(f"{site} {number}", 4), prose(number % 2, 9)
+            lines = [prose(f"{site} {number} {n}", 25) for n in range(2 + number % 4)]
             paragraphs = "".join(f"<p>{line}</p>" for line in lines)
-            markup = layout.format(title=title, paragraphs=paragraphs, rotating=prose(number % 2, 9), remark=prose(number, 8))
+            markup = layout.format(title=title, paragraphs=paragraphs, rotating=rotating, remark=prose(number, 8))
             yield f"https://{site}.example.com/{number}", markup, "\n".join([title] * ("{title}" in layout) + lines)
 
 
@@ -49,7 +51,8 @@ def test_each_sites_template_is_removed_with_broadcast_or_joined_trees(spark, ma
         ("https://long.example.com/", f"<article><p>{long}", long),
     ]
     rows = constant_rows(spark, [(number, *case[:2]) for number, case in enumerate(cases)], PAGES)
-    found = extract_main_text(with_clashing_columns(rows, "text", "host", "page"), max_broadcast_nodes=max_broadcast_nodes)
+    rows = with_clashing_columns(rows, "text", "host", "page")
+    found = extract_main_text(rows, max_broadcast_nodes=max_broadcast_nodes)
     assert ("Exchange" in plan_of(found)) == (max_broadcast_nodes == 0)
     assert tuples(found, "page_id", "text", "host") == [(n, case[2], "extra") for n, case in enumerate(cases)]
 
@@ -58,11 +61,12 @@ def test_each_sites_template_is_removed_with_broadcast_or_joined_trees(spark, ma
     ("markup", "expected"),
     [
         ("<p>a &amp;lt; b&nbsp;&#233;&#x41; \n\t c&copy</p>", "a &lt; b éA c©"),
-        ("<title>T</title><style>p{}</style><p>in<b>line</b> <script>x='</p>'</script>goes<!-- no --> on", "inline goes on"),
-        ("<article><p><b>open<br><p>tags<ul><li>one<li>two</ul>tail</article><footer>end", "open\ntags\none\ntwo\ntail"),
-        ("<p>seen<span hidden>not <b>this</b></span></p><div style='display: none'><p>nor this</div><p>too", "seen\ntoo"),
+        ("<title>Title</title><style>p{}</style><p>body", "body"),
+        ("<p>in<b>line</b> <script>x='</p>'</script>goes<!-- no --> on", "inline goes on"),
+        ("<article><p><b>open<br><p>tags<ul><li>1<li>2</ul>tail</article><footer>end", "open\ntags\n1\n2\ntail"),
+        ("<p>seen<span hidden>not <b>this</b></span></p><div style='display: none'><p>no</div><p>too", "seen\ntoo"),
         ("<form><h1>Wrapped</h1><p>in one big form</p></form>", "Wrapped\nin one big form"),
-        ("<div><p>Text with <a href=x>a link</a> inside it</p><ul><li><a href=y>Menu</a></ul></div>", "Text with a link inside it"),
+        ("<div><p>Text with <a href=x>a link</a></p><ul><li><a href=y>Menu</a></ul></div>", "Text with a link"),
         ("<article><table><tr><th>a<th>b<tr><td>1<td>2</table></article>", "a\nb\n1\n2"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("</div></p><![bogus[x]]><p>stray &#" + "9" * 5000 + ";", "stray �"),
@@ -81,7 +85,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
         blocks = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", markup)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    articles = [(key, article(markup)) for key, markup in tuples(read_table(spark, sample_dir, "pages"), "page_id", "html")]
+    pages = tuples(read_table(spark, sample_dir, "pages"), "page_id", "html")
+    articles = [(key, article(markup)) for key, markup in pages]
     found = tuples(queries.page_texts(spark, sample_dir), "page_id", "text", "n_chars")
     assert found == [(key, text, len(text)) for key, text in articles]
 

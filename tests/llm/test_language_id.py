@@ -67,7 +67,8 @@ def test_odd_texts_and_the_far_end_of_long_ones(spark, tagger):
 
 def test_only_unidentified_mixed_or_unwanted_documents_go(spark, tagger):
     thirds = " ".join(speech(language, 3, 50) for language in SYLLABLES)
-    rows = with_clashing_columns(documents(spark, [speech("one", 1, 9), speech("two", 1, 9), thirds, "42", None]), "score")
+    texts = [speech("one", 1, 9), speech("two", 1, 9), thirds, "42", None]
+    rows = with_clashing_columns(documents(spark, texts), "score")
     assert tuples(keep_identified(rows, tagger)) == tuples(rows.where("doc_id < 2"))
     assert tuples(keep_identified(rows, tagger, languages=["two"]), "doc_id") == [(1,)]
 

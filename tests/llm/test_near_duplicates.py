@@ -85,6 +85,7 @@ def test_bands_follow_the_threshold():
 def test_stars_close_long_chains_and_hubs(spark):
     random = Random(5)
     chain = random.sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (900, 901), (901, 900), (None, 1)]
+    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300))]
+    edges += [(7, 7), (900, 901), (901, 900), (None, 1)]
     found = star_components(constant_rows(spark, edges, "a bigint, b bigint"))
     assert tuples(found) == [*((n, 0) for n in range(1, 60)), *((n, 100) for n in (*range(101, 300), 500)), (901, 900)]

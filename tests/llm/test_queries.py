@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from landloom.llm import definitions, queries
+from landloom.llm.__main__ import main
 from tests.support import assert_same_rows, tuples
 
 
@@ -30,6 +31,13 @@ def test_shards_hold_every_text_as_it_was(spark, tiny_dir):
     assert tuples(queries.shuffled_shards(spark, tiny_dir), "doc_id", "size", "text_crc32") == sorted(expected)
 
 
+def test_the_command_line_keeps_token_files_and_saves_their_listing(spark, tiny_dir, tmp_path):
+    listing, tokens = str(tmp_path / "listing"), str(tmp_path / "dataset")
+    main(["token_file_contents", "--input", tiny_dir, "--output", listing, "--job-dir", tokens])
+    assert spark.read.parquet(listing).count() == pq.read_metadata(f"{tiny_dir}/documents.parquet").num_rows
+    assert list(tmp_path.glob("dataset/tokens/*.zst"))
+
+
 def test_every_licence_notice_in_the_corpus_is_recognized(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     stating = [(row["doc_id"],) for row in stored if "icense" in row["text"] or "rights reserved" in row["text"]]

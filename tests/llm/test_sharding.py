@@ -14,6 +14,7 @@ SMALL_BUCKETS = {"bucket_bytes": 40_000}
 
 def test_every_row_lands_in_one_gapless_slot_of_even_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "COPIES_PER_RUN", 70)
+    monkeypatch.setattr("landloom.llm.running_totals.PARTS_PER_STRETCH", 3)
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, 5) for n in range(600)), *["the same row"] * 300]
     rows = with_clashing_columns(documents(spark, texts, [None, *range(610), *[7] * 300]), "slot", "held", "first")
     rows = rows.selectExpr("*", "map('key', doc_id) AS tags")
@@ -24,7 +25,8 @@ def test_every_row_lands_in_one_gapless_slot_of_even_shards(spark, tmp_path, mon
     sizes = Counter(shard for shard, _ in places)
     assert places == [(shard, slot) for shard in range(8) for slot in range(sizes[shard])]
     assert max(sizes.values()) - min(sizes.values()) == 1
-    assert all(20 < copies < 60 for _, copies in stored.where("text = 'the same row'").groupBy("shard").count().collect())
+    copies = Counter(tuples(stored.where("text = 'the same row'"), "shard"))
+    assert len(copies) == 8 and 20 < min(copies.values()) <= max(copies.values()) < 60
     for file in tmp_path.glob("out/shard=*/*.parquet"):
         assert set(np.diff(pq.ParquetFile(file).read(["slot"])["slot"])) <= {1}
 

@@ -51,7 +51,8 @@ def test_files_hold_every_document_in_order_and_serve_single_frames(spark, tmp_p
     ]
 
     stored = sorted(path.glob("tokens/*.zst"))
-    plain = zstandard.ZstdDecompressor().stream_reader(b"".join(it.read_bytes() for it in stored), read_across_frames=True)
+    content = b"".join(file.read_bytes() for file in stored)
+    plain = zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True)
     assert len(stored) > 2 and np.frombuffer(plain.readall(), "<u2").tolist() == sum(expected, [])
 
     # The first frame is corrupted on purpose, and a stray file stands for what a lost executor leaves behind.

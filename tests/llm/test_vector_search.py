@@ -44,9 +44,11 @@ def test_pairs_that_cannot_reach_the_floor_do_not_survive():
 
 def test_blocks_add_up_to_a_naive_search_on_odd_rows(spark):
     usable = list(enumerate(np.random.default_rng(1).integers(-9, 9, (200, 6)).tolist()))
-    usable += [(300 + n, [8] * 6) for n in range(40)] + [(400, [9] * 6)] * 3 + [(401, []), (402, [-9, 4]), (403, [0] * 6)]
+    usable += [(300 + n, [8] * 6) for n in range(40)] + [(400, [9] * 6)] * 3
+    usable += [(401, []), (402, [-9, 4]), (403, [0] * 6)]
     odd = [(None, [9] * 6), (500, None), (501, [9, None, 9])]
-    rows = with_clashing_columns(constant_rows(spark, usable + odd, "vec_id long, embedding array<long>"), "id", "score")
+    rows = constant_rows(spark, usable + odd, "vec_id long, embedding array<long>")
+    rows = with_clashing_columns(rows, "id", "score")
     queries = {key: vector for key, vector in usable if key % 10 == 0 or key > 400}
     found = top_inner_products(rows.where("(vec_id % 10 = 0 OR vec_id > 400) IS NOT FALSE"), rows, 5, block_values=90)
     assert tuples(found) == ranked_naively(queries.items(), usable, 5)
@@ -57,7 +59,8 @@ def test_floats_few_candidates_and_empty_sides(spark):
     rows = constant_rows(spark, vectors, "vec_id long, embedding array<double>")
     found = top_inner_products(rows.where("vec_id != 2"), rows, 5, exclude_self=False)
     assert tuples(found) == [(1, 1, 1, 1.25), (1, 2, 2, 0.625)]
-    assert tuples(top_inner_products(rows.limit(0), rows, 5)) == tuples(top_inner_products(rows, rows.limit(0), 5)) == []
+    assert tuples(top_inner_products(rows.limit(0), rows, 5)) == []
+    assert tuples(top_inner_products(rows, rows.limit(0), 5)) == []
 
 
 def test_quantizing_floors_and_marks_what_has_no_integer(spark):

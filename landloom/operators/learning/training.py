@@ -15,6 +15,9 @@ from landloom.operators.relational import with_computed
 from landloom.settings import LandUseSettings
 from landloom.sources.scratch import materialize_measured
 
+# What a task holds of split statistics in one pass. Nodes that do not fit are split in the next.
+SPLIT_STATISTICS_MB = 64
+
 
 def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
     """MLlib's estimator under the settings. It does not depend on the rows, and limits neither leaf size nor count."""
@@ -26,6 +29,7 @@ def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
         subsamplingRate=settings.bag_fraction,
         featureSubsetStrategy=str(settings.features_per_split),
         seed=settings.seed,
+        maxMemoryInMB=SPLIT_STATISTICS_MB,
     )
 
 

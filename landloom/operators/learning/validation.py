@@ -15,13 +15,12 @@ from landloom.operators.learning.evaluation import agreement
 from landloom.operators.learning.samples import FOLD_COUNT, TEST, TRAIN, split_by_square, with_spatial_fold
 from landloom.operators.learning.scoring import Classifier
 from landloom.operators.learning.training import fit_forest, store_for_fitting
-from landloom.operators.relational import summarize
 from landloom.settings import LandUseSettings
 from landloom.sources.namespace import constant_rows
 from landloom.sources.scratch import materialize_measured
 
-# Each fit holds some hundred megabytes of split statistics in every task, so only a few run side by side.
-CONCURRENT_FITS = 2
+# Each fit holds its split statistics in every task, so only a few run side by side.
+CONCURRENT_FITS = 3
 
 FOLD_SCHEMA = "fold int, train_count long, test_count long, correct_count long, overall_accuracy double, kappa double"
 TUNING_SCHEMA = (

@@ -216,7 +216,7 @@ def _cube_links(points: DataFrame, side: float, km: float) -> DataFrame:
             wholes = pairs.withColumn("whole", F.col(f"{end}.at")).drop(end)
             pairs = wholes.join(halves.withColumnRenamed("cube", end), "whole")
 
-    # The points in reach of the other cube's extent look for a partner among each other. A semi-join stops at the first.
+    # The points in reach of the other cube's extent look for a partner there. A semi-join stops at the first.
     def facing(end: str, other: str) -> DataFrame:
         placed = _in_cube(points, "point", side).selectExpr(f"array({', '.join(CUBE)}) AS at", "point")
         inside = pairs.selectExpr("*", f"{end}.at", "near.at || far.at AS pair").join(placed, "at")

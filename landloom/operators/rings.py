@@ -13,7 +13,7 @@ _CHAINS = "shape bigint, id bigint, next bigint, area double, path array<struct<
 
 
 def trace_rings(borders: DataFrame, tile: int) -> DataFrame:
-    """The simple, closed rings ``(shape, area, path)`` of edges ``(shape, x1, y1, x2, y2)`` with the shape on their left.
+    """The simple rings ``(shape, area, path)`` of edges ``(shape, x1, y1, x2, y2)`` with the shape on their left.
 
     Each edge goes on by the leftmost way out of its end. Edges are then sorted by square tiles of the given side and
     chained one Arrow batch at a time, so Python never sees more of them at once however dense they lie. Most rings

@@ -21,4 +21,5 @@ def refresh_tables(
     features, scenes, pixels = map(source.read, (MAP_FEATURES, SCENES, SCENE_PIXELS))
     labels = write_label_points(features, target, settings, allow_empty=False)
     points = target.read_back(LABEL_POINTS)
-    return labels, write_training_samples(points, image_under_points(points, scenes, pixels, settings), target, settings)
+    image = image_under_points(points, scenes, pixels, settings)
+    return labels, write_training_samples(points, image, target, settings)

@@ -91,7 +91,9 @@ class ShardedTable:
         self._commit(batch_id, rows, change)
 
     @contextmanager
-    def _replacement(self, batch_id: int, groups: DataFrame, renew: Callable[[DataFrame], DataFrame]) -> Iterator[Change]:
+    def _replacement(
+        self, batch_id: int, groups: DataFrame, renew: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[Change]:
         """The new content of just those shards in which a row changes."""
         with cached(self.earlier(batch_id, groups)) as old, cached(conform(renew(old), self.table)) as new:
             changed = self._shards_of(new.exceptAll(old).union(old.exceptAll(new)))

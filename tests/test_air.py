@@ -46,7 +46,7 @@ def test_bands_include_their_upper_bound(spark):
         NAN: ("gray", "Unknown"),
         None: ("gray", "Unknown"),
     }
-    found = zip(*(evaluate(spark, function, "double", expected) for function in (DEFAULT_SCALE.color, DEFAULT_SCALE.label)))
+    found = zip(*(evaluate(spark, it, "double", expected) for it in (DEFAULT_SCALE.color, DEFAULT_SCALE.label)))
     assert list(found) == list(expected.values())
 
 

@@ -118,7 +118,8 @@ def test_two_dense_towns_are_narrowed_until_few_pairs_are_left(spark, monkeypatc
     rng, degree, most = random.Random(5), km_between((0, 0), (1, 0)), []
     turns = [rng.uniform(0, math.tau) for _ in range(1200)]
     apart = (gap_km + 2) / math.sqrt(2)
-    points = [((math.cos(t) + n % 2 * apart) / degree, (math.sin(t) + n % 2 * apart) / degree) for n, t in enumerate(turns)]
+    in_km = [(math.cos(turn) + n % 2 * apart, math.sin(turn) + n % 2 * apart) for n, turn in enumerate(turns)]
+    points = [(x / degree, y / degree) for x, y in in_km]
 
     def watched(rows, materialize=proximity.materialize_measured, **aggregates):
         table, found = materialize(rows, **aggregates)

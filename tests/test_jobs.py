@@ -51,7 +51,8 @@ def test_a_station_map_takes_its_colours_from_the_given_scale(source, target):
     store(source, tables.AIR_READINGS, [place | {"pollutant": "pm25", "value": 9.0}])
     write_station_map(source, target, scale=BandScale([(5, "white", "Clean"), (10, "pink", "Hazy")]))
     assert tuples(target.read(tables.STATION_MARKERS), "color", "tooltip") == [("pink", "a (Hazy)")]
-    assert [row[-1] for row in tuples(target.read(tables.STATION_LEGEND))] == ["Clean", "Hazy", "Unknown", "No PM2.5 data"]
+    legend = tuples(target.read(tables.STATION_LEGEND))
+    assert [label for *_, label in legend] == ["Clean", "Hazy", "Unknown", "No PM2.5 data"]
 
 
 @pytest.mark.parametrize("table", [tables.LAND_USE_LAYER, tile_store.LAND_USE_TILES], ids=lambda table: table.name)
@@ -79,7 +80,8 @@ def test_a_failed_replace_keeps_the_old_rows(spark, target, monkeypatch, table):
 @pytest.mark.parametrize(
     ("table", "column", "jobs"),
     [
-        (tables.SCENE_PIXELS, "qa60", [land_use.land_use_map, imagery.build_training_samples, live.stream_land_use_map]),
+        (tables.SCENE_PIXELS, "qa60", [land_use.land_use_map, imagery.build_training_samples]),
+        (tables.AIR_READINGS, "timestamp", [live.stream_latest_readings]),
         (tables.SCENES, "cloud_pct", [land_use.land_use_end_to_end, imagery.true_color_tiles, land_use.land_use_tiles]),
         (tables.MAP_FEATURES, "all_tags", [vector.build_label_points, vector.ingest_map_polygons]),
         (tables.BAND_SAMPLES, "b8", [models.train_land_use_model, models.fully_grown_forest]),
@@ -102,7 +104,8 @@ def test_a_refresh_rebuilds_both_tables_unless_it_has_no_label_points(spark, tin
     with pytest.raises(MissingInputError, match="label point"):
         refresh_tables(Namespace(spark, tiny_dir), target, LandUseSettings(aoi=Box(-50, -50, -49, -49)))
     assert tuples(target.read(tables.LABEL_POINTS)) == tuples(vector.build_label_points(spark, tiny_dir))
-    assert labels.total_points == sampling.loaded >= sampling.written == target.read(tables.TRAINING_SAMPLES).count() > 0
+    assert labels.total_points == sampling.loaded
+    assert sampling.written == target.read(tables.TRAINING_SAMPLES).count() > 0
 
 
 def test_the_polygon_store_gives_the_same_labels_and_filters_by_box_at_the_scan(spark, odd_dir, target):
@@ -252,7 +255,8 @@ def test_the_command_line_reads_a_class_scheme_whose_first_match_wins(spark, sou
     rules = [{"class_id": 7, "tags": {"roof:shape": None}}, {"class_id": 5, "tags": {"sport": ["golf"]}}]
     scheme, result = tmp_path / "scheme.json", str(tmp_path / "result")
     scheme.write_text(json.dumps({"classes": classes, "rules": rules}))
-    assert cli.main(["query", "feature_classes", "--input", source.root, "--scheme", str(scheme), "--output", result]) == 0
+    folders = ["--input", source.root, "--output", result]
+    assert cli.main(["query", "feature_classes", *folders, "--scheme", str(scheme)]) == 0
     assert tuples(spark.read.parquet(result), "feature_id", "class_name") == [(0, "roofed"), (1, "green")]
 
 

@@ -132,7 +132,8 @@ def test_tuning_picks_by_validation_and_tests_only_the_best(spark, sample_dir):
 
     samples = Inputs(spark, sample_dir).split_samples()
     for row in (row for row in rows if row.tree_count == 25):
-        alone = training.fit_forest(samples.where("random_value < 0.55"), replace(DEFAULTS, tree_count=25, max_depth=row.max_depth))
+        shape = replace(DEFAULTS, tree_count=25, max_depth=row.max_depth)
+        alone = training.fit_forest(samples.where("random_value < 0.55"), shape)
         validating = samples.where("random_value >= 0.55 AND split = 'train'")
         classified = Classifier(alone.export(spark, "v")).classify(validating)
         assert row.validation_accuracy == classified.selectExpr("avg(int(classification = class_id))").first()[0]

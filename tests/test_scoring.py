@@ -85,7 +85,8 @@ def test_forests_of_any_size_give_the_same_votes(spark, max_nodes):
     rng = random.Random(4)
     versions = {version: odd_tables.forest(rng, version, 9) for version in ("1", "01")}
     rows = random_rows(rng, 10) * 2
-    classifier = Classifier(frame(spark, FOREST_NODES, versions["1"] + versions["01"]), max_bytes=max_nodes * NODE_BYTES)
+    stored = frame(spark, FOREST_NODES, versions["1"] + versions["01"])
+    classifier = Classifier(stored, max_bytes=max_nodes * NODE_BYTES)
     classified = classifier.classify(frame(spark, TRAINING_SAMPLES, [*rows, rows[0] | {"point_id": -1, "evi": None}]))
     expected = [(row["point_id"], name, walked_tally(nodes, row)) for name, nodes in versions.items() for row in rows]
     expected += [(-1, name, [0] * 4) for name in versions]

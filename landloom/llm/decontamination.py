@@ -14,7 +14,7 @@ from landloom.operators.relational import with_computed
 from landloom.sources import scratch
 
 WINDOW_WORDS = 10
-# The memory that the windows of one pass may take up, on the driver and in each worker.
+# The memory that the windows of one pass may take up in any one process.
 MAX_TABLE_BYTES = 96 << 20
 
 _BYTES_PER_WINDOW = 300

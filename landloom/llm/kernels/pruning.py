@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from landloom.llm.kernels.dom import HEADINGS, Element, Page
 
-# The least importance of a branch inside the article's body, and of one that lies between the headline and the body.
+# The least importance of a branch inside the article's body, and of one beside it.
 MIN_IMPORTANCE = 0.35
 MIN_IMPORTANCE_OUTSIDE = 0.85
 # The more styles a node has, the more its presentation counts: by one less this number to the power of the styles.
@@ -21,11 +22,11 @@ LEAD_SHARE = 0.25
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright foot footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie cookies
+    copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+TALK_WORDS = frozenset("comment comments disqus related replies reply".split())
 CONTENT_WORDS = frozenset("article body content entry main page post story wrap wrapper".split())
 # Elements that running text is made of.
 PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
@@ -47,51 +48,84 @@ class Node(NamedTuple):
 def main_text(page: Page, tree: Mapping[int, Node]) -> str:
     """The blocks of a page's article, one per line."""
     elements = _without_furniture(page.elements)
-    worded = [element for element in elements if element.chars]
-    if not worded:
-        return ""
     nodes = {element.node: tree.get(element.node, Node()) for element in elements}
     chars, link_chars = Counter(), Counter()
-    for element in worded:
+    for element in elements:
         chars[element.node] += element.chars
         link_chars[element.node] += element.link_chars * (element.tag not in HEADINGS)
-    unlinked = {node: max(0.0, 1 - link_chars[node] / chars[node]) for node in chars}
-    content = {node: nodes[node].content * unlinked[node] for node in chars}
-
-    declared = _descendants(elements, filter(_is_landmark, elements))
-    candidates = [element for element in worded if element in declared] or worded
-    mass = Counter()
-    for node, kind in {element.node: element.kind for element in candidates}.items():
-        mass[kind] += (content[node] + 0.001 * unlinked[node]) * (nodes[node].chars_per_page or chars[node])
-    [(heaviest, most)] = mass.most_common(1)
-    paragraphs = [element for element in candidates if element.kind == heaviest]
-    telling = [element for element in paragraphs if content[element.node] >= MIN_IMPORTANCE]
-    if not (telling or candidates[0] in declared or any(element.tag == "h1" for element in worded)):
-        return ""
+    unlinked = {node: max(0.0, 1 - link_chars[node] / count) for node, count in chars.items() if count}
+    content = {node: nodes[node].content * share for node, share in unlinked.items()}
+    # Text that every page repeats keeps a trace of weight, as a site's pages may all hold the same article.
+    weights = {it: (content[it] + 0.001 * unlinked[it]) * (nodes[it].chars_per_page or chars[it]) for it in content}
 
-    body = _body(telling or paragraphs, elements)
-    inside, spine = _descendants(elements, [body]), _ancestors(telling or paragraphs)
-    ahead = [it for it in elements[: elements.index(body)] if it.chars and content[it.node] >= MIN_IMPORTANCE]
-    leads = [it for it in ahead if mass[it.kind] >= LEAD_SHARE * most and content[it.node] >= MIN_IMPORTANCE_OUTSIDE]
+    paragraphs, mass = _weightiest_paragraphs(elements, weights, content)
+    if not paragraphs:
+        return ""
+    body = _body(paragraphs, elements)
+    inside = _descendants(elements, [body])
     has_headline = any(element.tag == "h1" for element in inside)
-    opener = [] if has_headline else [element for element in ahead if element.tag == "h1"][-1:] or leads[:1]
-    spine |= _ancestors(opener)
-    between = set(elements[elements.index(opener[0]) : elements.index(body)]) if opener else set()
+    fringe = [] if has_headline else _fringe(body, elements, mass, content)
 
     importance, unlinked_share = _composite_importance(elements, nodes, content), _means(elements, unlinked)
-    kept = set(spine)
+    kept, beside = _ancestors([*paragraphs, *fringe[:1]]), set(fringe)
     for element in elements:
-        if element.parent in kept and element in inside:
-            # Running text stays with its container, even a heading that every article of the site has.
-            is_prose = element.tag in PROSE_PARTS or element.tag == "h1" or element.tag in PROSE and not element.name
-            if (unlinked_share if is_prose else importance)[element] >= MIN_IMPORTANCE:
-                kept.add(element)
-        elif element.parent in kept and element in between and importance[element] >= MIN_IMPORTANCE_OUTSIDE:
+        if element.parent not in kept:
+            continue
+        # Running text stays with the body, even a heading that every article of the site has.
+        worth = unlinked_share if element in inside and _is_running_text(element) else importance
+        if worth[element] >= (MIN_IMPORTANCE if element in inside else MIN_IMPORTANCE_OUTSIDE):
             kept.add(element)
-    kept &= inside | between
+    kept &= inside | beside
     return "\n".join(text for element, text in page.blocks if element in kept)
 
 
+def _weightiest_paragraphs(
+    elements: list[Element], weights: dict[int, float], content: dict[int, float]
+) -> tuple[list[Element], dict[int, float]]:
+    """The elements of the kind that holds the most important text, if any is, and the mass of every kind.
+
+    An article's paragraphs share a container, while comments and teasers each have their own, and so weigh less.
+    """
+    worded = [element for element in elements if element.chars]
+    declared = _descendants(elements, _landmarks(elements))
+    kinds = defaultdict(list)
+    for element in [element for element in worded if element in declared] or worded:
+        kinds[element.kind].append(element)
+    mass = {
+        kind: sum(weights[node] for node in {it.node for it in alike}) / math.sqrt(len({it.parent for it in alike}))
+        for kind, alike in kinds.items()
+    }
+    paragraphs = kinds[max(mass, key=mass.get)] if mass else []
+    telling = [element for element in paragraphs if content[element.node] >= MIN_IMPORTANCE]
+    vouched_for = any(element in declared or element.tag == "h1" for element in worded)
+    return telling or (paragraphs if vouched_for else []), mass
+
+
+def _fringe(body: Element, elements: list[Element], mass: dict[int, float], content: dict[int, float]) -> list[Element]:
+    """What may belong to the article outside its body, starting with the element that opens it.
+
+    That is all from the headline or a weighty lead on, and running text that follows in the headline's own container.
+    """
+    start, most = elements.index(body), max(mass.values())
+    ahead = [it for it in elements[:start] if it.chars and content[it.node] >= MIN_IMPORTANCE]
+    telling = [it for it in ahead if content[it.node] >= MIN_IMPORTANCE_OUTSIDE]
+    openers = (
+        [it for it in ahead if it.tag == "h1"][-1:]
+        or [it for it in telling if mass.get(it.kind, 0) >= LEAD_SHARE * most]
+        or [it for it in telling[-1:] if it.tag in HEADINGS]
+    )
+    if not openers:
+        return []
+    container = openers[0].parent
+    wraps_article = container and container.parent and container in _ancestors([body])
+    closing = [it for it in elements[start:] if wraps_article and it.parent is container and _is_running_text(it)]
+    return [*elements[elements.index(openers[0]) : start], *_descendants(elements, closing)]
+
+
+def _is_running_text(element: Element) -> bool:
+    return element.tag in PROSE_PARTS or element.tag == "h1" or element.tag in PROSE and not element.name
+
+
 def _composite_importance(elements: list[Element], nodes: dict[int, Node], content: dict[int, float]) -> dict:
     """Each branch's importance: the mean of its parts by length, raised as far as its presentation varies."""
     lifts = {key: (1 - ATTENUATION**node.styles) * node.presentation for key, node in nodes.items()}
@@ -127,20 +161,20 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
     chars = {element: element.chars for element in elements}
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-    around_main = _ancestors(it for it in elements if "main" in (it.tag, it.attributes.get("role")))
+    around_main = _ancestors(filter(_is_main, elements))
     around_headline = _ancestors(element for element in elements if element.tag == "h1")
-    in_landmark = _descendants(elements, filter(_is_landmark, elements))
+    in_landmark = _descendants(elements, _landmarks(elements))
 
     def is_furniture(element: Element) -> bool:
         words = _name_words(element) if element.attributes else frozenset()
         is_header = element.tag == "header" or "header" in words and element.tag not in HEADINGS
         declared = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
+        declared |= not words.isdisjoint(TALK_WORDS)
         if not (is_header or declared or words & FURNITURE_WORDS) or element in around_main:
             return False
         if is_header and (element in in_landmark or words & CONTENT_WORDS - {"page", "main"}):
             return False
-        is_talk = not words.isdisjoint(("comment", "comments", "related", "replies", "reply"))
-        wraps = element in around_headline and not is_header or words & CONTENT_WORDS and not (declared or is_talk)
+        wraps = element in around_headline and not is_header or words & CONTENT_WORDS and not declared
         return not (wraps and 2 * chars[element] > chars[elements[0]])
 
     furniture = _descendants(elements, filter(is_furniture, elements))
@@ -154,9 +188,16 @@ def _name_words(element: Element) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
 
 
-def _is_landmark(element: Element) -> bool:
-    role, part = element.attributes.get("role"), element.attributes.get("itemprop")
-    return element.tag in ("article", "main") or role == "main" or part == "articleBody"
+def _landmarks(elements: list[Element]) -> list[Element]:
+    """What the markup calls the main content. Of several ``article`` elements, those without a headline are teasers."""
+    articles = [element for element in elements if element.tag == "article"]
+    if len(articles) > 1:
+        articles = list(_ancestors(it for it in elements if it.tag == "h1").intersection(articles))
+    return articles + [it for it in elements if _is_main(it) or it.attributes.get("itemprop") == "articleBody"]
+
+
+def _is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.attributes.get("role"))
 
 
 def _descendants(elements: list[Element], roots: Iterable[Element]) -> set[Element]:

@@ -6,7 +6,7 @@
    in the bucket, and settles most buckets.
 4. Where a bucket's other nodes still lie in several components, :mod:`landloom.llm.open_buckets` finds the remaining
    links exactly.
-5. Large-star and small-star rounds turn links into components.
+5. Large-star and small-star steps turn links into components.
 """
 
 from __future__ import annotations

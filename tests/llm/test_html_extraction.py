@@ -68,6 +68,8 @@ def test_each_sites_template_is_removed_with_broadcast_or_joined_trees(spark, ma
         ("<form><h1>Wrapped</h1><p>in one big form</p></form>", "Wrapped\nin one big form"),
         ("<div><p>Text with <a href=x>a link</a></p><ul><li><a href=y>Menu</a></ul></div>", "Text with a link"),
         ("<article><table><tr><th>a<th>b<tr><td>1<td>2</table></article>", "a\nb\n1\n2"),
+        ("<div><h2>Title</h2><div><p>The long body</div><p>Coda</div><p>Legal", "Title\nThe long body\nCoda"),
+        ("<div><p>The story itself, in full</div>" + "<article><p>A teaser</article>" * 4, "The story itself, in full"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("</div></p><![bogus[x]]><p>stray &#" + "9" * 5000 + ";", "stray �"),
         ("<div>" * 20_000 + "deep", "deep"),

@@ -190,9 +190,11 @@ def vectorize_land_patches(spark: SparkSession, data_dir: str, settings: LandUse
     return patches.outline_patches(patches.as_runs(Inputs(spark, data_dir, settings).land_use()), settings.grid)
 
 
-def distance_to_water(spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS) -> DataFrame:
+def distance_to_water(
+    spark: SparkSession, data_dir: str, settings: LandUseSettings = DEFAULTS, water_class_id: int = WATER.class_id
+) -> DataFrame:
     """Every mapped cell's shortest way over the map to open water."""
-    ways = spreading.steps_to_class(Inputs(spark, data_dir, settings).land_use(), WATER.class_id)
+    ways = spreading.steps_to_class(Inputs(spark, data_dir, settings).land_use(), water_class_id)
     return ways.withColumnsRenamed({"steps": "step_count", "goal_px": "water_px", "goal_py": "water_py"})
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.functions.pm25 import DEFAULT_SCALE, BandScale
 from landloom.queries.inputs import Inputs, output_namespace
 from landloom.settings import DEFAULTS, LandUseSettings
 from landloom.sources.namespace import Namespace
@@ -30,9 +31,11 @@ def stream_pm25_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Pm25Alerts(output_namespace(spark, output_dir)).catch_up(_readings(spark, data_dir))
 
 
-def stream_pm25_band_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pm25_band_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scale: BandScale = DEFAULT_SCALE
+) -> DataFrame:
     """Every moment at which a station's marker changes colour, corrected when readings come late."""
-    return BandChanges(output_namespace(spark, output_dir)).catch_up(_readings(spark, data_dir))
+    return BandChanges(output_namespace(spark, output_dir), scale=scale).catch_up(_readings(spark, data_dir))
 
 
 def stream_latest_clear_pixels(

@@ -1,6 +1,7 @@
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -31,7 +32,8 @@ def test_indices_are_taken_from_reflectances(spark):
 
 
 def test_the_display_stretch_is_clamped_and_takes_halves_up(spark):
-    assert evaluate(spark, display_channel, "double", [-5, 100, 99.5, 1000, 4000, None]) == [0, 9, 8, 85, 255, None]
+    channel = partial(display_channel, black=0.0, white=0.3)
+    assert evaluate(spark, channel, "double", [-5, 100, 99.5, 1000, 4000, None]) == [0, 9, 8, 85, 255, None]
 
 
 def test_a_known_place_falls_in_its_tile(spark):

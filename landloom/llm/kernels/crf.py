@@ -136,15 +136,18 @@ def forward_backward(potentials: np.ndarray, moves: np.ndarray, lengths: np.ndar
     reaching = lengths.size - np.cumsum(np.bincount(lengths))[:-1]
     position, rank = unfold(reaching)
     word = bounds_of(lengths)[np.argsort(-lengths, kind="stable")][rank] + position
-    edges = bounds_of(reaching).tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    edges = bounds_of(reaching)
     local, ones = potentials.take(word, axis=0), np.ones_like(moves)
 
+    def step(at: int) -> tuple[slice, slice]:
+        earlier, first, end = edges[at - 1 : at + 2].tolist()
+        return slice(earlier, earlier + end - first), slice(first, end)
+
     forward, backward = local.copy(), np.ones_like(local)
-    for before, here in steps:
+    for before, here in map(step, range(1, reaching.size)):
         mass = forward[before].dot(moves) * local[here]
         forward[here] = mass / mass.dot(ones)
-    for before, here in reversed(steps):
+    for before, here in map(step, reversed(range(1, reaching.size))):
         mass = (backward[here] * local[here]).dot(moves.T)
         backward[before] = mass / mass.dot(ones)
 

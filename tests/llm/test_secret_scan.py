@@ -54,7 +54,7 @@ def test_secrets_are_found_and_look_alikes_are_dismissed(spark, model):
     scanned = scan_for_secrets(documents(spark, texts + LOOK_ALIKES), model, path="source")
     found = [[(row.text[it.start : it.end], it.is_secret) for it in row.findings] for row in scanned.collect()]
     assert found[: len(texts)] == [[(secret, True)] for secret in SECRETS.values()]
-    assert [[verdict for _, verdict in row] for row in found[len(texts) :]] == [[False]] * len(LOOK_ALIKES)
+    assert [[flagged for _, flagged in row] for row in found[len(texts) :]] == [[False]] * len(LOOK_ALIKES)
     assert "Exchange" not in plan_of(scanned)
 
 

@@ -96,7 +96,9 @@ def _weightiest_paragraphs(
         for kind, alike in kinds.items()
     }
     paragraphs = kinds[max(mass, key=mass.get)] if mass else []
-    telling = [element for element in paragraphs if content[element.node] >= MIN_IMPORTANCE]
+    # In a layout without names, a rotating advert is of the same kind as the article, but falls short of it.
+    least = max([MIN_IMPORTANCE, *(MIN_IMPORTANCE_OUTSIDE * content[element.node] for element in paragraphs)])
+    telling = [element for element in paragraphs if content[element.node] >= least]
     vouched_for = any(element in declared or element.tag == "h1" for element in worded)
     return telling or (paragraphs if vouched_for else []), mass
 

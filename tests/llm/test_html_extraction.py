@@ -14,9 +14,10 @@ from tests.support import plan_of, tuples
 
 PAGES = "page_id bigint, url string, html string"
 
-# Made-up sites. The first three give no hint of what is template, so that only their style trees can tell.
+# Made-up sites. The first four give no hint of what is template, so that only their style trees can tell.
 LAYOUTS = {
     "plain": "<div>Welcome to our site, dear reader</div><div>{paragraphs}</div><div>Printed in a small town</div>",
+    "flat": "<div><p>{rotating}</div><div>{paragraphs}</div><div><p>Come back soon</div>",
     "table": "<table><tr><td>Our shop is open daily<td><h1>{title}</h1>{paragraphs}<td>{rotating}</table>",
     "coded": "<div class=x1>{rotating}</div><div class=y><h1>{title}</h1><div class=z>Tell your friends about us</div>"
     "{paragraphs}<p class=w>We store biscuits on your device</div><div class=v><p>{remark}</div>",

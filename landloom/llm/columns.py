@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landloom.llm.kernels.text import slices
+from landloom.llm.kernels.text import SLICE_BYTES, slices
 from landloom.sharing import share
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
@@ -30,12 +32,22 @@ def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [column(name) for name in rows.columns if name.lower() not in taken]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let the session send Python a few slices of text at a time, unless it has a batch size of its own.
+
+    A batch is held outside the heap, twice by the JVM and once by the worker.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 3 * SLICE_BYTES)
+
+
 def annotate(rows: DataFrame, schema: str, kernel: Callable[..., Sequence], text: Column, *more: Column) -> DataFrame:
     """Add the columns of ``schema`` in one pass without a shuffle. They replace any columns of the same names.
 
     The kernel gets the input columns as Arrow arrays, a few megabytes of ``text`` at a time, and returns one sequence
     per new column. It is broadcast, so its size must have a bound, and it lives on between the tasks of a worker.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_schema(fields))
     shared = share(rows.sparkSession, kernel)
@@ -47,6 +59,8 @@ def annotate(rows: DataFrame, schema: str, kernel: Callable[..., Sequence], text
                 results = shared.value(*batch[part].flatten())
                 arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+            # Workers are reused from stage to stage, and would otherwise hold on to the peak of each.
+            pa.default_memory_pool().release_unused()
 
     inputs = F.struct(*(value.alias(f"input_{place}") for place, value in enumerate([text, *more])))
     # A generator keeps the optimizer from copying the call into each filter on its results.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -13,8 +12,6 @@ from tokenizers import Tokenizer
 
 from landloom.llm.kernels.text import ChunkMemo, flatten
 
-CHUNKS_PER_CALL = 4096
-
 # The first bytes of every character that could be white space.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _ASCII_LETTERS = [byte for byte in range(128) if chr(byte).isalpha()]
@@ -60,11 +57,9 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, chunks: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(chunks), CHUNKS_PER_CALL):
-            texts = [chunk.decode() for chunk in chunks[first : first + CHUNKS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+    def _encode(self, chunk: bytes) -> bytes:
+        ids = self._tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids
+        return array("i", ids).tobytes()
 
 
 def _splits_at_words(parts: dict) -> bool:

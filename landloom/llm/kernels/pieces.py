@@ -7,7 +7,7 @@ import math
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from operator import itemgetter
 
@@ -47,7 +47,7 @@ class PieceModel:
         data, bounds = flatten(self._normalized(texts))
         opens = np.ones(data.size, bool)
         opens[1:] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        encoded = self._memo.encode(data, bounds, opens, lambda chunks: map(self._segment, map(bytes.decode, chunks)))
+        encoded = self._memo.encode(data, bounds, opens, lambda chunk: self._segment(chunk.decode()))
         return encoded if self.byte_ids else self._one_id_per_unknown_run(encoded)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -95,16 +95,6 @@ class PieceModel:
         ids = [self.byte_ids[byte] for byte in char.encode()] if self.byte_ids else [self.unknown_id]
         return self._entry(char, self._worst_score - UNKNOWN_PENALTY, ids)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost pair first, ends in these two."""
-        symbols = list(left + right)
-        while options := [
-            (-self.pieces[a + b][1], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in self.pieces
-        ]:
-            _, place = min(options)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
-
     def _one_id_per_unknown_run(self, encoded: pa.ListArray) -> pa.ListArray:
         ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         kept = np.ones(ids.size + 1, bool)
@@ -122,7 +112,7 @@ class PieceModel:
 
     @cached_property
     def _follows(self) -> Callable[[str, str], bool]:
-        return lru_cache(200_000)(self._stay_apart) if self.merges else lambda left, right: True
+        return lru_cache(100_000)(partial(_stay_apart, self.pieces)) if self.merges else lambda left, right: True
 
     @cached_property
     def _never_joined(self) -> np.ndarray:
@@ -148,3 +138,12 @@ class PieceModel:
     @cached_property
     def _memo(self) -> ChunkMemo:
         return ChunkMemo()
+
+
+def _stay_apart(pieces: dict[str, tuple[int, float]], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best and leftmost pair first, ends in these two."""
+    symbols = list(left + right)
+    while options := [(-pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in pieces]:
+        _, at = min(options)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols == ([left, right] if left else [right])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Kernels see about this much text at a time, which bounds their memory whatever the size of Spark's batches.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -90,31 +90,36 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class ChunkMemo:
-    """Token ids of texts that fall into independently encoded chunks, with each distinct chunk encoded once."""
+    """Token ids of texts that fall into independently encoded chunks, with each distinct chunk encoded once.
 
-    MAX_ENTRIES = 400_000
-    MAX_CHUNK_BYTES = 64
+    Chunks and ids are held as two Arrow arrays. When these outgrow ``MAX_BYTES``, only the latest chunks stay.
+    """
+
+    MAX_BYTES = 24 << 20
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.binary())
 
     def encode(
-        self, data: np.ndarray, bounds: np.ndarray, opens: np.ndarray, encode: Callable[[list[bytes]], Iterable[bytes]]
+        self, data: np.ndarray, bounds: np.ndarray, opens: np.ndarray, encode: Callable[[bytes], bytes]
     ) -> pa.ListArray:
-        """The ids of each text. ``opens`` marks where chunks start; ``encode`` packs their ids as 32-bit integers."""
+        """The ids of each text. ``opens`` marks where chunks start; ``encode`` packs one's ids as 32-bit integers."""
         opens = np.append(opens, True)
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
         chunks = cut(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > self.MAX_ENTRIES:
-            self._known = {chunk: ids for chunk, ids in zip(distinct, packed) if ids is not None}
-        unseen = distinct[missing].tolist()
-        for place, chunk, ids in zip(missing, unseen, encode(unseen)):
-            packed[place] = ids
-            if len(chunk) <= self.MAX_CHUNK_BYTES:
-                self._known[chunk] = ids
-        ids, ends = unpack(pa.array(packed, pa.large_binary()).take(chunks.indices))
+        distinct = chunks.dictionary.cast(pa.binary())
+
+        places = np.full(len(distinct) + 1, -1)
+        places[pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()] = np.arange(len(self._chunks))
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(self._chunks) + np.arange(missing.size)
+        unseen = distinct.take(missing)
+        encoded = pa.array(map(encode, unseen.to_numpy(zero_copy_only=False)), pa.binary())
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, unseen]), pa.concat_arrays([self._ids, encoded])
+
+        packed = self._ids.take(places[:-1])
+        if self._chunks.nbytes + self._ids.nbytes > self.MAX_BYTES:
+            self._chunks, self._ids = distinct, packed
+        ids, ends = unpack(packed.cast(pa.large_binary()).take(chunks.indices))
         return pa.ListArray.from_arrays(ends[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32))

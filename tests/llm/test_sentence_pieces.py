@@ -61,7 +61,7 @@ def test_the_best_path_has_the_pieces_of_the_likeliest_segmentation(unigram, tex
 
 
 def test_a_corpus_encodes_as_in_the_library_while_the_memo_overflows(bpe, tiny_dir, monkeypatch):
-    monkeypatch.setattr(ChunkMemo, "MAX_ENTRIES", 5000)
+    monkeypatch.setattr(ChunkMemo, "MAX_BYTES", 300_000)
     library, model = bpe
     for batch in pq.read_table(f"{tiny_dir}/documents.parquet").to_batches(40):
         assert model.encode(batch["text"]).to_pylist() == library.encode(batch["text"].to_pylist(), num_threads=1)

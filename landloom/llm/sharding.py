@@ -33,7 +33,7 @@ def write_shuffled_shards(
     the shards are at most one apart. The same rows, ``seed`` and ``bucket_bytes`` give the same order, however the
     input is split and whichever tasks are retried. ``text`` names the column that makes up most of a row's size. Each
     bucket is one task, which needs about five times its size in memory: for many terabytes, make buckets as large as
-    that allows.
+    that allows. ``rows`` is read once more ahead of the two passes, to count what each bucket will get.
 
     Every row is kept, with nulls in any column. Equal texts are scattered independently, and so are the copies of a
     repeated row, however many. A text longer than a bucket makes its own bucket that much larger. With fewer rows

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 from landloom.llm.kernels.text import ChunkMemo, flatten
 
+# How the byte-level alphabet spells a space.
+_SPACE = "\u0120"
 # The first bytes of every character that could be white space.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _ASCII_LETTERS = [byte for byte in range(128) if chr(byte).isalpha()]
@@ -58,7 +60,11 @@ class TokenEncoder:
         return tokenizer
 
     def _encode(self, chunk: bytes) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids
+        # The pattern leaves a word of ASCII letters whole, so that can go straight to the tokenizer's model.
+        if self._splits_at_words and chunk.removeprefix(b" ").isalpha():
+            ids = [token.id for token in self._tokenizer.model.tokenize(chunk.decode().replace(" ", _SPACE))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids
         return array("i", ids).tobytes()
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landloom.llm.columns import column, valid_text
+from landloom.llm.columns import column, prefer_small_batches, valid_text
 from landloom.llm.kernels.byte_bpe import TokenEncoder
 from landloom.llm.kernels.seekable import FrameReader, FrameWriter
 from landloom.llm.kernels.text import slices
@@ -73,6 +73,7 @@ def write_token_files(
         raise ValueError("end_id must not be negative")
     if files.exists(spark, path):
         raise FileExistsError(f"{path} exists already")
+    prefer_small_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     encoder = share(spark, TokenEncoder(definition, special_tokens_as_text))
@@ -161,7 +162,7 @@ def read_token_files(
     requests = summarize(index, ["file"], documents=F.sort_array(F.collect_list(F.struct("frame", "doc_id"))))
     requests = requests.join(spark.read.schema(_FILES).parquet(f"{path}/files"), "file")
     returned = ", ".join(f"{name} {kind}" for name, (kind, _) in fields.items())
-    return spread_evenly(requests, "file").mapInArrow(read, returned)
+    return spread_evenly(requests).mapInArrow(read, returned)
 
 
 def _tokens_uri(spark: SparkSession, path: str) -> str:

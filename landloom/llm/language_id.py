@@ -30,9 +30,9 @@ def fit_language_tagger(
 ) -> LanguageTagger:
     """Learn a tagger from documents that each carry one language.
 
-    The fit sees a bounded sample. Per language, up to ``max_documents`` distinct texts are drawn by a seeded hash.
-    Their commonest words are that language's lexicon, and up to ``max_passages`` passages of 1 to 24 words are drawn
-    from all parts of them. Passages are spliced at random into code-switched sequences with a label on every word.
+    The fit sees a bounded sample. Per language, about ``max_documents`` distinct texts are drawn by a seeded hash.
+    Their 1,000 commonest words are that language's lexicon, and at most ``max_passages`` passages of 1 to 24 words are
+    drawn from all parts of them. Passages are spliced at random into code-switched sequences with every word labelled.
 
     Rows without a language or without a letter are not learned from, and copies of a text count once. With no rows
     left the tagger knows no language. More than 100 languages are refused.
@@ -40,21 +40,21 @@ def fit_language_tagger(
     rows = labelled.select(column(language).cast("string").alias("lang"), valid_text(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    drawn = top_rows(rows.select("lang", "draw").distinct(), ["lang"], "draw", max_documents, "rank")
-    last_draws = dict(summarize(drawn, ["lang"], draw="max(draw)").orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(last_draws) > MAX_LANGUAGES:
+    counted = summarize(rows, ["lang"], texts="approx_count_distinct(draw)").orderBy("lang").take(MAX_LANGUAGES + 1)
+    shares = {name: max_documents / texts for name, texts in counted}
+    if len(shares) > MAX_LANGUAGES:
         raise ValueError(f"The column {language} holds more than {MAX_LANGUAGES} languages")
-    if not last_draws:
+    if not shares:
         return LanguageTagger([], [])
 
-    last_draw = F.map_from_arrays(F.lit(list(last_draws)), F.lit(list(last_draws.values())))[F.col("lang")]
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
     words = F.regexp_extract_all(F.lower("text"), F.lit(rf"[\p{{L}}\p{{M}}]{{1,{MAX_WORD_LETTERS}}}"), 0)
-    sample = rows.where(F.col("draw") <= last_draw).dropDuplicates(["lang", "draw"])
+    sample = rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["lang", "draw"])
     sample = scratch.materialize(sample.select("lang", "draw", words.alias("words")))
     lexicons, passages = dict(_lexicons(sample).collect()), _passages(sample, max_passages).toArrow()
     scratch.release(sample)
 
-    tagger = LanguageTagger(list(last_draws), [lexicons.get(name, []) for name in last_draws])
+    tagger = LanguageTagger(list(shares), [lexicons.get(name, []) for name in shares])
     passages = passages.sort_by([("lang", "ascending"), ("rank", "ascending")])
     labels = pc.index_in(passages["lang"], pa.array(tagger.languages, passages["lang"].type)).to_numpy()
     tagger.fit(passages["passage"].combine_chunks(), labels, PASSAGES_PER_SEQUENCE, seed)

@@ -18,7 +18,8 @@ from landloom.streaming.imagery import ClearMosaic, LiveLandUse, SceneLandUse
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest reading per station and pollutant, kept current for all countries."""
-    return LatestReadings(output_namespace(spark, output_dir)).catch_up(_readings(spark, data_dir))
+    readings = _readings(spark, data_dir)
+    return LatestReadings(output_namespace(spark, output_dir)).catch_up(readings)
 
 
 def stream_hourly_pollutants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +36,8 @@ def stream_pm25_band_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scale: BandScale = DEFAULT_SCALE
 ) -> DataFrame:
     """Every moment at which a station's marker changes colour, corrected when readings come late."""
-    return BandChanges(output_namespace(spark, output_dir), scale=scale).catch_up(_readings(spark, data_dir))
+    readings = _readings(spark, data_dir)
+    return BandChanges(output_namespace(spark, output_dir), scale=scale).catch_up(readings)
 
 
 def stream_latest_clear_pixels(

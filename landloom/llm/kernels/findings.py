@@ -29,23 +29,31 @@ _KNOWN_FORMATS = (
     r"eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}",
 )
 _KNOWN_FORMAT = rf"\b({'|'.join(_KNOWN_FORMATS)})"
+# A web token tried after every hyphen of a long run would read that run again each time.
+_NO_TOKEN_IN_RUN = r"(?!(?<=-)eyJ)"
+# The lines of a key may be parted by escaped line breaks, as in JSON, and may follow headers, as in an encrypted key.
+_BREAK = r"(?:\s|\\{1,4}[rn])+"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]{0,200}(?=[\r\n\\])"
 _PRIVATE_KEY = (
-    r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+(?:[\w+/=\s]{0,24}-----END[A-Z ]+-----)?)"
+    rf"(-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}{_KEY_HEADER}){{0,8}}"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{16,}})+(?:[\w+/=\s\\]{{0,64}}-----END[A-Z ]+-----)?)"
 )
-_ASSIGNED = (
+_SECRET_NAME = (
     r"(?i:(?:password|passwd|passphrase|pwd|secret|token|key|credential|auth)\w{0,16}[\"']?[ \t]{0,8}(?:=>|:=|[:=])"
-    r"[ \t]{0,8}[\"'`]?(?:bearer |basic )?|bearer )([^\s\"'`,;]{6,})"
+    r"[ \t]{0,8}[\"'`]?(?:bearer |basic )?|bearer )"
 )
+# Commas and semicolons end a value unless it is quoted.
+_VALUE = r"((?<=\")[^\s\"]{6,}(?=\")|(?<=')[^\s']{6,}(?=')|[^\s\"'`,;]{6,})"
 _MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]"
 # Template variables, environment variables, attributes and calls.
 _CODE = r"[$%]?[<{(]|\$[A-Z_]+$|[A-Za-z_]+[.(\[][A-Za-z_.()\[\]]*$"
 
 # Each kind of candidate with its pattern, and a hint that the text must hold. Where two overlap, the first wins.
 KINDS = {
-    "private_key": (_PRIVATE_KEY, "PRIVATE KEY-----"),
-    "known_format": (_KNOWN_FORMAT, _KNOWN_FORMAT),
-    "url_password": (r"://[^\s:/@]{1,64}:([^\s/@]{4,})@", r"://\S+@"),
-    "assignment": (_ASSIGNED, _ASSIGNED),
+    "private_key": (_PRIVATE_KEY, "PRIVATE KEY(?: BLOCK)?-----"),
+    "known_format": (_NO_TOKEN_IN_RUN + _KNOWN_FORMAT, _KNOWN_FORMAT),
+    "url_password": (r"://[^\s:/@]{0,64}:([^\s/@]{4,})@", r"://\S+@"),
+    "assignment": (_SECRET_NAME + _VALUE, _SECRET_NAME + r"\S{6}"),
     "opaque_string": (rf"(?<![\w+/-])(?=[\w+/-]*?(?:{_MIXED}))([\w+/-]{{20,}}={{0,2}})", _MIXED),
 }
 
@@ -150,7 +158,7 @@ class Describer:
             path_is_example=not EXAMPLE_WORDS.isdisjoint(folders),
             path_is_config=not CONFIG_WORDS.isdisjoint(folders),
             path_is_generated=not GENERATED_WORDS.isdisjoint(folders),
-            secret_word_distance=0 if re.search(r"://[^\s:/]+:$", before) else _distance(leading, SECRET_WORDS),
+            secret_word_distance=0 if re.search(r"://[^\s:/]*:$", before) else _distance(leading, SECRET_WORDS),
             identifier_word_distance=_distance(leading, IDENTIFIER_WORDS),
             example_word_near=not EXAMPLE_WORDS.isdisjoint(leading + _words(after)[:NEIGHBOUR_WORDS]),
         )

@@ -1,13 +1,16 @@
 """Every credential here is made up for the tests, and opens nothing."""
 
+import time
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landloom import MissingInputError
 from landloom.llm.inputs import read_table
+from landloom.llm.kernels.findings import find_candidates
 from landloom.llm.secret_scan import MASK, fit_secret_model, list_candidates, redact_secrets, scan_for_secrets
 from landloom.llm.starter_findings import starter_findings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -18,6 +21,10 @@ def drawn(length, alphabet=ascii_letters + digits, seed=0):
     return "".join(Random(seed + length).choices(alphabet, k=length))
 
 
+def armoured(title, *headers, line_end="\n"):
+    return line_end.join([f"-----BEGIN {title}-----", *headers, drawn(64), drawn(63), "Ab==", f"-----END {title}-----"])
+
+
 HEX = drawn(40, "0123456789abcdef")
 SECRETS = {
     'token = "{}" and so on': HEX,
@@ -25,7 +32,12 @@ SECRETS = {
     "the key {} was rotated": "AKIA" + drawn(16, ascii_uppercase + digits),
     "mysql://root:{}@db.example.com/app": drawn(15),
     "Authorization: Bearer {}": drawn(44),
-    "{}\nafter": f"-----BEGIN PRIVATE KEY-----\n{drawn(64)}\n{drawn(63)}\nAb==\n-----END PRIVATE KEY-----",
+    "redis://:{}@cache.example.com:6379": drawn(16),
+    "db_password = '{}'; next": f"{drawn(7)},{drawn(4)};{drawn(6)}",
+    "{}\nafter": armoured("PRIVATE KEY"),
+    "encrypted\n{}": armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:32]}", ""),
+    "exported\r\n{}": armoured("PGP PRIVATE KEY BLOCK", "Version: 2", "", line_end="\r\n"),
+    '"private_key": "{}\\n"': armoured("PRIVATE KEY", line_end="\\n"),
 }
 LOOK_ALIKES = [
     f"fixed in commit {HEX} today",
@@ -70,6 +82,17 @@ def test_only_the_secrets_are_masked_in_odd_and_long_texts(spark, model):
     assert records(scan_for_secrets(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize(
+    "unit", ["eyJ-", "eyJabcdefgh.", "://a:", "key='", 'key="a,', "a1-", "-----BEGIN PRIVATE KEY-----\nComment: ", "\\n"]
+)
+def test_a_megabyte_of_near_matches_is_searched_quickly_and_to_its_end(unit):
+    key = "AKIA" + drawn(16, ascii_uppercase + digits)
+    started = time.process_time()
+    [found] = find_candidates(pa.array([f"-----BEGIN PRIVATE KEY-----{unit * (10**6 // len(unit))}@ {key}"]))
+    assert found[-1].candidate == key
+    assert time.process_time() - started < 10
+
+
 def test_the_sample_corpus_is_flagged_just_where_it_holds_a_credential(spark, model, sample_dir):
     scanned = scan_for_secrets(read_table(spark, sample_dir, "documents"), model, path="source").selectExpr(
         "exists(findings, it -> it.is_secret) AS flagged",

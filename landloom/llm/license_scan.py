@@ -49,17 +49,21 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+_LINE_END = r"\r\n?|\n"
 # The word alone makes no copyright line, as a licence's own sentences can start a line with it.
 _YEAR = r"\d{4}|[<\[{]"
 _COPYRIGHT_LINE = rf"^[^\p{{L}}\p{{N}}]*(?:portions\s+)?(?:copyright[\s:]*(?:\(c\)|©|{_YEAR})|©|\(c\)\s*(?:{_YEAR}))"
 _RESERVED_LINE = "allrightsreserved"
+# How a line of a source comment starts. Lines that name an interpreter or an encoding are no part of one.
+_COMMENT_LINE = r"^\s*(?:#(?!!|\s*-\*-)|//|/?\*|--|;|%)"
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Look every document up in a table of ``known`` texts ``(license_id, category, text)``.
 
     A known row may give its ``digest`` in place of its text. The entire text of a document is looked up, and so is each
-    entire paragraph and line, which is where notices stand. No text is shuffled. Returns one row per document:
+    entire paragraph, line and run of source comment lines, which is where notices and file headers stand. No text is
+    shuffled. Returns one row per document:
 
     - ``doc_id``, and ``digest``: the SHA-256 of its canonical text, which also groups copies of unknown licences.
     - ``licenses``: the sorted ids found in it, and ``category``: the strictest of theirs, or null.
@@ -74,6 +78,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame, key: str = "doc_id", t
     lined = with_computed(texts, lines=_canonical_lines(F.col("text")), text_hash=F.xxhash64("text"))
     paragraphs = F.split(F.array_join(F.array_remove("lines", _RESERVED_LINE), "\n"), r"\n\n+")
     parts = F.array_union(F.transform(paragraphs, lambda it: F.array_join(F.split(it, "\n"), "")), "lines")
+    parts = F.array_union(parts, _comment_blocks(F.col("text"), "lines"))
     units = lined.select("doc_id", "text_hash", F.posexplode(F.array_prepend(parts, _whole("lines"))))
     matches = (
         units.selectExpr("doc_id", "text_hash", "pos = 0 AS is_whole", "sha2(col, 256) AS digest")
@@ -106,6 +111,17 @@ def _whole(lines: str) -> Column:
     return F.array_join(F.array_remove(lines, _RESERVED_LINE), "")
 
 
+def _comment_blocks(text: Column, lines: str) -> Column:
+    """The canonical text of each run of comment lines, which can hold several paragraphs."""
+
+    def part(line: Column, canonical: Column) -> Column:
+        wording = F.when(canonical != _RESERVED_LINE, canonical).otherwise("")
+        closing = F.when(line.contains("*/"), "\n").otherwise("")
+        return F.when(line.rlike(_COMMENT_LINE), F.concat(wording, closing)).otherwise("\n")
+
+    return F.split(F.array_join(F.zip_with(F.split(text, _LINE_END), lines, part), ""), r"\n+")
+
+
 def _canonical_lines(text: Column) -> Column:
     """Each line's letters and digits alone. Of a copyright line, only a reservation of rights is left."""
     spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
@@ -118,4 +134,4 @@ def _canonical_lines(text: Column) -> Column:
         reservation = F.when(line.contains("all rights reserved"), _RESERVED_LINE).otherwise("")
         return F.when(line.rlike(_COPYRIGHT_LINE), reservation).otherwise(F.array_join(words, ""))
 
-    return F.transform(F.split(F.lower(text), r"\r\n?|\n"), canonical)
+    return F.transform(F.split(F.lower(text), _LINE_END), canonical)

@@ -16,6 +16,10 @@ def stored(name):
     return (resources.files("landloom.llm") / "license_texts" / f"{name}.txt").read_text()
 
 
+def commented(text, marker):
+    return "".join(f"{marker} {line}\n" for line in f"Copyright 2020 A. Nobody\n\n{text}".splitlines())
+
+
 MIT, BSD = stored("MIT"), stored("BSD-3-Clause")
 RESPELLED = MIT.upper().replace('"', "”").replace("SUBLICENSE", "SUB-LICENCE").replace(" AND ", " & ")
 OWNED = f"© 1999 Someone\nAll rights reserved.\n\n{BSD.replace('HOLDER OR', 'OWNER OR')}"
@@ -30,6 +34,10 @@ CASES = [
     (MIT + "Not for military use.", [], None, False),
     (OWNED, ["BSD-3-Clause", RESERVED], "permissive", True),
     (f"{textwrap.indent(stored('MPL-2.0'), '# ')}\nimport os\n", ["MPL-2.0"], "copyleft", False),
+    (f"#!/bin/sh\n{commented(stored('Apache-2.0'), '#')}\n# Start\nls\n", ["Apache-2.0"], "permissive", False),
+    (f"/*\n{commented(BSD, ' *')} */\n#include <stdio.h>\n", ["BSD-3-Clause"], "permissive", False),
+    (f"package main\n{commented(MIT, '//')}func main() {{}}", ["MIT"], "permissive", False),
+    (f"{commented(MIT + 'Not for military use.', '//')}package main", [], None, False),
     (NOTICES, ["CC-BY-NC-4.0", "MIT"], "restricted", False),
     ("Words.\nThis work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"], "copyleft", False),
     ("Words.\nCopyright 2020 Someone. All rights reserved.", [RESERVED], "reserved", False),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landloom.llm.columns import annotate, column
 from landloom.llm.components import star_components
 from landloom.llm.kernels.minhash import MinHasher, full_sets
-from landloom.llm.open_buckets import remaining_links
+from landloom.llm.open_buckets import joined_components
 from landloom.operators.relational import first_row, join_side, look_up, summarize, with_computed
 from landloom.sources.scratch import materialize, materialize_measured, release
 
@@ -135,8 +135,7 @@ def _group(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = materialize(annotate(own_texts, "shingles array<bigint>", shingler, F.col("text")).drop("text"))
 
     pieces = star_components(_links_to_pivots(members, contested, sets, similarity))
-    remaining = remaining_links(members.where("node != pivot"), pieces, sets, similarity.percent)
-    components = star_components(remaining.union(pieces))
+    components = joined_components(members.where("node != pivot"), pieces, sets, similarity.percent)
     release(members, contested, sets)
 
     placed = nodes.join(components, "node", "left").selectExpr(

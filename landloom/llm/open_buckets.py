@@ -3,29 +3,33 @@
 Such a bucket can be huge: a passage that many short texts share fills one, and so do the weaker copies of a much copied
 text. Its pairs are never listed. A count of the shingles that each node shares with other components rules most nodes
 out in linear time. The rest are compared in tiles of bounded size, which leave out the pairs within the largest
-component.
+component. They meet a few blocks first and ever more after that, and each sweep spares the next one all the nodes that
+it has joined to that component. A pool's last sweep leaves no other pair out.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from landloom.llm.components import star_components
 from landloom.llm.kernels.minhash import link_tile
 from landloom.llm.narrow_tables import NarrowTable
 from landloom.operators.relational import join_side, look_up, spread_evenly, summarize
-from landloom.sources.namespace import constant_rows
 from landloom.sources.scratch import materialize_measured, release
 
 # A block holds about this many shingles. A small set counts as LEAST_WEIGHT of them, which bounds its sets as well.
 BLOCK_SHINGLES = 250_000
 LEAST_WEIGHT = 250
+# How many blocks a node meets in the first sweep, and by what factor each later one widens.
+SWEEP_BLOCKS = 8
 
 _EDGES = "a bigint, b bigint"
 
 
-def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` between components, enough to connect any two that hold similar nodes of one bucket.
+def joined_components(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components after joining any two that hold similar nodes of one bucket.
 
     The tables are ``(bucket, node)``, ``(node, component)`` and ``(node, shingles)``. A node without a component is its
     own.
@@ -39,23 +43,42 @@ def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame,
         look_up(placed, pools, ["bucket"]).select("pool", "node", "component").distinct(), size="count(*)"
     )
     if not found["size"]:
-        return constant_rows(sets.sparkSession, [], _EDGES)
+        release(seats)
+        return components
     hopeful = NarrowTable(_with_reach(sets.join(join_side(seats, found["size"]), "node"), percent))
     smallest = summarize(hopeful.rows, ["pool"], smallest="min(size)")
     contenders = NarrowTable(look_up(hopeful.rows, smallest, ["pool"]).where("reach >= smallest"))
     release(seats)
     hopeful.release()
-    tiles = (
-        sets.join(join_side(_in_blocks(contenders.rows), contenders.size), "node")
-        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
-        .selectExpr(
-            "pool",
-            "least(block, partner) AS low_block",
-            "greatest(block, partner) AS high_block",
-            "block",
-            "component",
-            "shingles",
-        )
+
+    width = SWEEP_BLOCKS
+    while contenders.size:
+        blocked = NarrowTable(_in_blocks(contenders.rows))
+        contenders.release()
+        blocked_sets = sets.join(join_side(blocked.rows, blocked.size), "node")
+        components = star_components(_sweep(blocked_sets, width, percent).union(components))
+        unfinished = blocked.rows.where(f"blocks > {width}").join(components, "node", "left")
+        component = F.coalesce(components.component, "node").alias("component")
+        contenders = NarrowTable(unfinished.select("pool", "node", "size", component))
+        blocked.release()
+        width *= SWEEP_BLOCKS
+    contenders.release()
+    return components
+
+
+def _sweep(blocked_sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The edges ``(a, b)`` between components when each minor block meets its pool's last ``width`` blocks."""
+    first_met = f"greatest(blocks - {width}, 0)"
+    partners = f"""array_union(
+        IF(block < minor, sequence({first_met}, blocks - 1), array()),
+        IF(block >= {first_met}, sequence(0, minor - 1), array()))"""
+    tiles = blocked_sets.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
+        "pool",
+        "least(block, partner) AS low_block",
+        "greatest(block, partner) AS high_block",
+        "block",
+        "component",
+        "shingles",
     )
 
     def link(tile: pa.Table) -> pa.Table:
@@ -82,9 +105,9 @@ def _with_reach(seated: DataFrame, percent: int) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Each node's ``block``, and the number of blocks, from 0 on, that it has to meet as ``partners``.
+    """Each node's ``block``, from 0, and its pool's number of ``blocks``.
 
-    A pool's largest component fills its last blocks, which need not meet each other.
+    A pool's largest component fills its last blocks, which need not meet each other. The ``minor`` ones come first.
     """
     weights = summarize(nodes, ["pool", "component"], weight=f"sum(greatest(size, {LEAST_WEIGHT}))")
     layout = summarize(
@@ -99,5 +122,7 @@ def _in_blocks(nodes: DataFrame) -> DataFrame:
         "node",
         "component",
         "IF(component = largest, minor + pmod(xxhash64(node), major), pmod(xxhash64(node), minor)) AS block",
-        "IF(component = largest, minor, minor + major) AS partners",
+        "size",
+        "minor",
+        "minor + major AS blocks",
     )

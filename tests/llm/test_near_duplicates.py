@@ -53,6 +53,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert tuples(found) == [(n, len(sets[n]), least, n == least) for n, least in sorted(grouped_naively(sets).items())]
 
 
+def test_weak_copies_leave_the_sweeps_early_and_rare_links_are_still_found(spark, monkeypatch):
+    def spied(blocked_sets, width, percent):
+        outsiders.append(blocked_sets.where("block < minor").count())
+        return sweep(blocked_sets, width, percent)
+
+    sweep, outsiders = open_buckets._sweep, []
+    for name, value in {"BLOCK_SHINGLES": 5000, "SWEEP_BLOCKS": 3, "_sweep": spied}.items():
+        monkeypatch.setattr(open_buckets, name, value)
+    copies = [[*range(100), 1000 + n] for n in range(400)]
+    twins = [[*range(70), *range(2000 + 30 * (n // 2), 2030 + 30 * (n // 2)), 5000 + n] for n in range(40)]
+    sets = constant_rows(spark, list(enumerate(copies + twins)), "node bigint, shingles array<bigint>")
+    unlinked = constant_rows(spark, [], "node bigint, component bigint")
+
+    found = open_buckets.joined_components(sets.selectExpr("0L AS bucket", "node"), unlinked, sets, 80)
+
+    assert tuples(found) == [*((n, 0) for n in range(1, 400)), *((n + 1, n) for n in range(400, 440, 2))]
+    assert len(outsiders) == 3 and outsiders[0] == 439 and max(outsiders[1:]) <= len(twins)
+
+
 def test_one_row_of_each_group_stays_even_if_rows_or_ids_repeat(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(1, a), (1, a), (1, b), (2, a + " more"), (3, b), (3, c), (None, a), (4, None), (4, None), (5, "")]

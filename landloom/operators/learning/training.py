@@ -16,7 +16,9 @@ from landloom.settings import LandUseSettings
 from landloom.sources.scratch import materialize_measured
 
 # What a task holds of split statistics in one pass. Nodes that do not fit are split in the next.
-SPLIT_STATISTICS_MB = 64
+SPLIT_STATISTICS_MB = 32
+# In how many groups, side by side, the trees are grown.
+GROVES = 8
 
 
 def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
@@ -37,7 +39,7 @@ def fit_forest(
     samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
 ) -> FittedForest:
     """Fit a forest to the ``class_id`` and ten features of all the rows."""
-    return fit_random_forest(samples, FEATURES, forest_estimator(settings), class_sizes)
+    return fit_random_forest(samples, FEATURES, forest_estimator(settings), class_sizes, GROVES)
 
 
 def store_for_fitting(samples: DataFrame, fits: str, scheme: ClassScheme) -> tuple[DataFrame, dict[int, int]]:
@@ -53,7 +55,7 @@ def with_fitted_vote(rows: DataFrame, forest: FittedForest, scheme: ClassScheme,
     MLlib's forest averages probabilities instead, so each of its trees is asked on its own.
     """
     voted, ballots = rows.select("*", feature_vector(forest.features)), []
-    for tree in forest.model.trees:
+    for tree in (tree for grove in forest.groves for tree in grove.trees):
         ballots.append(f"ballot_{len(ballots)}")
         voted = tree.setPredictionCol(ballots[-1]).setProbabilityCol("").setRawPredictionCol("").transform(voted)
     votes = F.transform(F.array(*ballots), lambda index: forest.class_at(index))

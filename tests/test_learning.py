@@ -82,9 +82,18 @@ def test_one_rule_fits_any_number_of_rows_and_knows_only_their_classes(spark):
         spectra = [{"class_id": it, **dict.fromkeys(FEATURES, it + n / count)} for n, it in enumerate(classes)]
         forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), DEFAULTS)
         assert set(tuples(forest.export(spark, "v").where("feature IS NULL"), "class_id")) == {(it,) for it in classes}
-        rules.append({setting.name: value for setting, value in forest.model.extractParamMap().items()})
+        rules.append([{it.name: value for it, value in grove.extractParamMap().items()} for grove in forest.groves])
     unlimited = {"maxDepth": 30, "maxBins": 256, "minInstancesPerNode": 1, "minWeightFractionPerNode": 0}
-    assert all(rule == rules[0] | unlimited | {"bootstrap": True, "subsamplingRate": 0.5} for rule in rules)
+    expected = [grove | unlimited | {"bootstrap": True, "subsamplingRate": 0.5} for grove in rules[0]]
+    assert all(rule == expected for rule in rules)
+
+
+@pytest.mark.parametrize("count", [1, 19])
+def test_groves_add_up_to_the_forest_and_grow_different_trees(spark, tiny_dir, count):
+    forest = training.fit_forest(Inputs(spark, tiny_dir).split_samples(), replace(SMALL, tree_count=count))
+    nodes = tuples(forest.export(spark, "v"), "tree_index", "node_id", "feature", "threshold")
+    assert [tree for tree, node_id, *_ in nodes if node_id == 0] == list(range(count))
+    assert len({tuple(node[1:] for node in nodes if node[0] == tree) for tree in range(count)}) == count
 
 
 def test_a_fully_grown_forest_reports_the_depth_and_support_of_every_node(spark, sample_dir, target):

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 
 from landloom.functions.land_classes import ClassScheme
 from landloom.functions.spectral import FEATURES
-from landloom.operators.random_forest import FittedForest, feature_vector, fit_random_forest
-from landloom.operators.relational import with_computed
+from landloom.operators.deep_forest import DeepForest, fit_deep_forest
+from landloom.operators.learning.scoring import Classifier
 from landloom.settings import LandUseSettings
 from landloom.sources.scratch import materialize_measured
 
-# What a task holds of split statistics in one pass. Nodes that do not fit are split in the next.
-SPLIT_STATISTICS_MB = 32
 # In how many groups, side by side, the trees are grown.
 GROVES = 8
 
 
 def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
-    """MLlib's estimator under the settings. It does not depend on the rows, and limits neither leaf size nor count."""
+    """The settings as MLlib's parameters. They do not depend on the rows, and limit neither leaf size nor count."""
     return RandomForestClassifier(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
@@ -31,15 +29,14 @@ def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
         subsamplingRate=settings.bag_fraction,
         featureSubsetStrategy=str(settings.features_per_split),
         seed=settings.seed,
-        maxMemoryInMB=SPLIT_STATISTICS_MB,
     )
 
 
 def fit_forest(
     samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
-) -> FittedForest:
+) -> DeepForest:
     """Fit a forest to the ``class_id`` and ten features of all the rows."""
-    return fit_random_forest(samples, FEATURES, forest_estimator(settings), class_sizes, GROVES)
+    return fit_deep_forest(samples, FEATURES, forest_estimator(settings), class_sizes, GROVES)
 
 
 def store_for_fitting(samples: DataFrame, fits: str, scheme: ClassScheme) -> tuple[DataFrame, dict[int, int]]:
@@ -49,16 +46,10 @@ def store_for_fitting(samples: DataFrame, fits: str, scheme: ClassScheme) -> tup
     return stored, {class_id: found[name] for class_id, name in zip(scheme.ids, counts)}
 
 
-def with_fitted_vote(rows: DataFrame, forest: FittedForest, scheme: ClassScheme, name: str) -> DataFrame:
+def with_fitted_vote(rows: DataFrame, forest: DeepForest, scheme: ClassScheme, name: str) -> DataFrame:
     """Add the majority vote of the fitted trees themselves, as a check on their export.
 
-    MLlib's forest averages probabilities instead, so each of its trees is asked on its own.
+    The rows are binned as for fitting and walk the trees by bin, so no exported threshold and no stored row takes part.
     """
-    voted, ballots = rows.select("*", feature_vector(forest.features)), []
-    for tree in (tree for grove in forest.groves for tree in grove.trees):
-        ballots.append(f"ballot_{len(ballots)}")
-        voted = tree.setPredictionCol(ballots[-1]).setProbabilityCol("").setRawPredictionCol("").transform(voted)
-    votes = F.transform(F.array(*ballots), lambda index: forest.class_at(index))
-    tally = ", ".join(f"size(votes) - size(array_remove(votes, {class_id}L))" for class_id in scheme.ids)
-    tallied = with_computed(voted, votes=votes).selectExpr(*rows.columns, f"array({tally}) AS tally")
-    return tallied.withColumn(name, scheme.leading("tally")).drop("tally")
+    binned = rows.select(F.struct(*rows.columns).alias("_row"), *forest.bins())
+    return Classifier(forest.binned_trees(), scheme).classify(binned).selectExpr("_row.*", f"classification AS {name}")

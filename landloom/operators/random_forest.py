@@ -1,20 +1,19 @@
-"""Fitting random forests with MLlib to any features and classes, and turning them into rows."""
+"""Fitting random forests with MLlib to samples of bounded size, and turning them into rows.
+
+MLlib holds the whole forest in one process. For one that grows with a table, see ``deep_forest``.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import accumulate
-from random import Random
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.concurrency import concurrently
 from landloom.errors import MissingInputError
 from landloom.sources import scratch
 
@@ -23,28 +22,21 @@ MAX_ROWS_PER_PARTITION = 100_000
 
 @dataclass(frozen=True)
 class FittedForest:
-    """MLlib models whose trees make one forest, with the feature and the class that each index stands for."""
+    """An MLlib model, with the feature and the class that each index stands for."""
 
-    groves: tuple[RandomForestClassificationModel, ...]
+    model: RandomForestClassificationModel
     features: tuple[str, ...]
     class_ids: tuple[int, ...]
 
     def export(self, spark: SparkSession, version: str) -> DataFrame:
         """The trees as rows of the model table: a class on every leaf, and a split on every other node."""
-
-        def saved(grove: RandomForestClassificationModel, first_tree: int) -> DataFrame:
-            grove.write().save(f"{path}/{first_tree}")
-            nodes = spark.read.parquet(f"{path}/{first_tree}/data")
-            return nodes.selectExpr(f"treeID + {first_tree}L AS tree_index", "nodeData")
-
         path = scratch.new_path(spark, "forest")
-        first_trees = accumulate((grove.getNumTrees for grove in self.groves), initial=0)
-        parts = concurrently(spark, [partial(saved, *it) for it in zip(self.groves, first_trees)])
+        self.model.write().save(f"{path}/model")
         node = F.col("nodeData")
         splits = node.leftChild >= 0
-        return reduce(DataFrame.union, parts).select(
+        return spark.read.parquet(f"{path}/model/data").select(
             F.lit(version).alias("model_version"),
-            "tree_index",
+            F.col("treeID").cast("bigint").alias("tree_index"),
             node.id.cast("bigint").alias("node_id"),
             F.when(splits, F.get(F.lit(list(self.features)), node.split.featureIndex)).alias("feature"),
             F.when(splits, F.get(node.split.leftCategoriesOrThreshold, 0)).alias("threshold"),
@@ -57,29 +49,18 @@ class FittedForest:
         """The class that MLlib knows by an index."""
         return F.get(F.lit(list(self.class_ids)), index.cast("int")).cast("bigint")
 
-    def ranked_importance(self) -> dict[str, float]:
-        """Each feature's share of the forest's decrease in impurity, highest first."""
-        totals = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        shares = zip(self.features, (totals / (totals.sum() or 1)).tolist())
-        return dict(sorted(shares, key=lambda share: (-share[1], share[0])))
-
 
 def fit_random_forest(
     rows: DataFrame,
     features: Sequence[str],
     estimator: RandomForestClassifier,
     class_sizes: Mapping[int, int] | None = None,
-    groves: int = 1,
 ) -> FittedForest:
     """Fit the estimator to the ``class_id`` and the features of all rows. Known ``class_sizes`` save counting them.
 
     MLlib seeds its sampling per partition, so the rows are first dealt and sorted by their content. The same rows
     then give the same trees, whatever files they came in and whichever tasks had to be retried. Only classes that have
     rows get an index, the largest first: a tree that happens to draw no row votes for that one.
-
-    Trees are independent, so they can be grown in several ``groves`` side by side, each on all the rows and with a seed
-    drawn from the estimator's. That fills the cores without more partitions, each of which would have to send its split
-    statistics for every node.
     """
     if class_sizes is None:
         class_sizes = dict(rows.groupBy("class_id").count().collect())
@@ -88,10 +69,9 @@ def fit_random_forest(
         raise MissingInputError("There are no train samples to fit a forest on.")
     index = (F.array_position(F.lit(class_ids).cast("array<bigint>"), F.col("class_id")) - 1).cast("double")
     label = index.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_ids))}})
-    dealt = _dealt_by_content(rows.select("class_id", *features), _partition_count(sum(class_sizes.values()), groves))
+    dealt = _dealt_by_content(rows.select("class_id", *features), _partition_count(sum(class_sizes.values())))
     with scratch.cached(dealt.select(feature_vector(features), label)) as labelled:
-        fits = [partial(grove.fit, labelled) for grove in _grove_estimators(estimator, groves)]
-        return FittedForest(tuple(concurrently(rows.sparkSession, fits)), tuple(features), tuple(class_ids))
+        return FittedForest(estimator.fit(labelled), tuple(features), tuple(class_ids))
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -99,19 +79,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def _grove_estimators(estimator: RandomForestClassifier, groves: int) -> list[RandomForestClassifier]:
-    """Copies of the estimator that share its trees evenly. The first keeps its seed."""
-    trees, seed = estimator.getNumTrees(), estimator.getSeed()
-    seeds = [seed, *Random(seed).sample(range(2**31), min(groves, trees) - 1)]
-    return [
-        estimator.copy().setNumTrees(len(range(place, trees, groves))).setSeed(own_seed)
-        for place, own_seed in enumerate(seeds)
-    ]
-
-
-def _partition_count(rows: int, groves: int) -> int:
+def _partition_count(rows: int) -> int:
     """Never follows from the cluster, and grows slowly with the rows: each partition reports on every tree node."""
-    return math.ceil(max(rows ** (1 / 3) / 6 / groves, rows / MAX_ROWS_PER_PARTITION))
+    return math.ceil(max(rows ** (1 / 3) / 6, rows / MAX_ROWS_PER_PARTITION))
 
 
 def _dealt_by_content(rows: DataFrame, partitions: int) -> DataFrame:

@@ -93,7 +93,7 @@ class LandUseSettings:
     model_version: str = "rf_v1"
     train_fraction: float = 0.7
     tree_count: int = 100
-    # MLlib allows no greater depth. It looks for splits among so many quantiles of each feature.
+    # No greater depth is allowed. Splits are looked for among so many quantiles of each feature.
     max_depth: int = 30
     max_bins: int = 256
     # Each tree draws this share of the train rows, with replacement, and each split tries so many features.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ class Trees:
         self._threshold = np.append(nodes["threshold"].to_numpy(), 0.0)
         self._vote = np.append(np.where(nodes["feature"].is_null(), _places(nodes["class_id"], class_ids), -1), -1)
 
+    def pack(self) -> bytes:
+        """The arrays in compressed form, for :meth:`unpack`."""
+        state = pickle.dumps(vars(self))
+        return len(state).to_bytes(8, "little") + pa.compress(state, "zstd", asbytes=True)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Trees:
+        """Packed trees, ready to walk without sorting and linking their nodes again."""
+        trees = cls.__new__(cls)
+        vars(trees).update(pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")))
+        return trees
+
     def count_votes(self, values: np.ndarray) -> np.ndarray:
         """Votes by row, forest and class for a matrix of features. A row with a NaN gets none."""
         slots = self.class_count + 1
@@ -107,6 +120,18 @@ def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1)
 
 
+def feature_runs(batches: Iterable[Sequence[pa.Array]], rows: int) -> Iterator[np.ndarray]:
+    """The :func:`feature_matrix` of consecutive batches, joined until they have so many rows."""
+    run = []
+    for columns in batches:
+        run.append(feature_matrix(columns))
+        if sum(map(len, run)) >= rows:
+            joined, run = np.concatenate(run), []
+            yield joined
+    if run:
+        yield np.concatenate(run)
+
+
 def nested_lists(values: np.ndarray) -> pa.Array:
     """An n-dimensional array as an Arrow array of nested lists."""
     lists = pa.array(values.ravel())

@@ -6,9 +6,8 @@ its leaf. A tree whose walk breaks off, loops or ends on no known class casts no
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,32 +18,40 @@ from pyspark.sql import functions as F
 from landloom.errors import UnknownModelError
 from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.spectral import FEATURES
-from landloom.kernels.trees import NODE_BYTES, Trees, feature_matrix, nested_lists
-from landloom.operators.relational import look_up, summarize
+from landloom.kernels.trees import NODE_BYTES, Trees, feature_matrix, feature_runs, nested_lists
+from landloom.operators.relational import summarize
 from landloom.sharing import share
 from landloom.sources import model_store
 from landloom.sources.namespace import Namespace
-from landloom.sources.scratch import materialize
+from landloom.sources.scratch import materialize, release
 from landloom.sources.tables import FOREST_NODES
 
 # The most that the node arrays of one broadcast may take up.
 MAX_BROADCAST_BYTES = 64 << 20
+# Linking nodes takes several times their size in memory, so more than these are linked in tasks.
+MAX_COLLECTED_NODES = 300_000
+# A task unpacks each tree of a shard once for so many rows.
+ROWS_PER_UNPACKING = 400_000
+
+_ARRIVALS_SCHEMA = "model_version string, tree_index bigint, node_id bigint, arrivals bigint"
 
 
 class Classifier:
     """The forests in a table of nodes, ready to vote.
 
-    Node arrays of up to ``max_bytes`` are broadcast at once, and classifying then shuffles nothing. Larger forests are
-    broadcast in shards of whole trees, one after the other, and their votes are added up. A single tree must fit.
+    Small forests are broadcast at once as node arrays, and classifying then shuffles nothing. The trees of larger ones
+    are linked and compressed in tasks, and broadcast in shards of up to ``max_bytes``, one after the other. The rows
+    carry their votes from shard to shard, and a task unpacks one tree at a time. A single tree must fit unpacked.
     """
 
     def __init__(self, nodes: DataFrame, scheme: ClassScheme = DEFAULT_SCHEME, max_bytes: int = MAX_BROADCAST_BYTES):
         self.scheme = scheme
         self._nodes = nodes.selectExpr(*FOREST_NODES.columns)
-        self._max_nodes = max_bytes // NODE_BYTES
-        head = self._nodes.limit(self._max_nodes + 1).toArrow()
-        self.is_empty = head.num_rows == 0
-        self._whole = self._broadcast(head) if head.num_rows <= self._max_nodes else None
+        self._max_bytes, self._max_nodes = max_bytes, max_bytes // NODE_BYTES
+        size = self._nodes.count()
+        self.is_empty = size == 0
+        is_small = size <= min(self._max_nodes, MAX_COLLECTED_NODES)
+        self._whole = self._broadcast(self._nodes.toArrow()) if is_small else None
 
     @classmethod
     def load(cls, store: Namespace, version: str, scheme: ClassScheme = DEFAULT_SCHEME) -> Classifier:
@@ -61,39 +68,59 @@ class Classifier:
         ``classification`` is the class with the most votes, ties to the lowest. It is null if no tree votes, which
         is so for every row that lacks a feature.
         """
-        tallied = _tally(rows, self._whole) if self._whole else self._tally_in_shards(materialize(rows))
+        tallied = _tally(rows, self._whole) if self._whole else self._tally_in_shards(rows)
         return tallied.withColumn("classification", self.scheme.leading("tally"))
 
     def count_arrivals(self, rows: DataFrame) -> DataFrame:
         """How many of the rows, which must have all features, end on each node: ``arrivals``, if there are any."""
-        counts = _arrivals(rows, self._whole) if self._whole else self._by_shard(lambda trees: _arrivals(rows, trees))
+        counts = _arrivals(rows, self._whole) if self._whole else self._arrivals_in_shards(rows)
         return summarize(counts, ["model_version", "tree_index", "node_id"], arrivals="sum(arrivals)")
 
     def _tally_in_shards(self, rows: DataFrame) -> DataFrame:
-        spectra = materialize(rows.select(*FEATURES).distinct())
-        total = f"array({', '.join(f'int(sum(tally[{place}]))' for place in range(len(self.scheme.ids)))})"
-        tallies = summarize(
-            self._by_shard(lambda trees: _tally(spectra, trees)), [*FEATURES, "model_version"], tally=total
-        )
-        return look_up(rows, tallies, FEATURES)
-
-    def _by_shard(self, work: Callable[[Broadcast], DataFrame]) -> DataFrame:
-        """The rows that each shard gives. They are written out before the next one is loaded."""
-        count, results = math.ceil(1.5 * self._nodes.count() / self._max_nodes), []
-        pending = [(count, residue) for residue in range(count)]
-        while pending:
-            modulus, residue = pending.pop()
-            shard = self._nodes.where(f"pmod(xxhash64(model_version, tree_index), {modulus}) = {residue}")
-            head = shard.limit(self._max_nodes + 1).toArrow()
-            if head.num_rows > self._max_nodes:
-                if shard.select("model_version", "tree_index").distinct().count() == 1:
-                    raise ValueError(f"A single tree has more than {self._max_nodes} nodes; raise max_bytes.")
-                pending += [(2 * modulus, residue), (2 * modulus, residue + modulus)]
-            elif head.num_rows:
-                trees = self._broadcast(head)
-                results.append(materialize(work(trees)))
-                trees.destroy()
-        return reduce(DataFrame.union, results)
+        versions = sorted(row[0] for row in self._packed.select("model_version").distinct().collect())
+        tallied = _on_all_cores(rows)
+        for place, shard in enumerate(self._shards()):
+            votes = _shard_votes(shard, versions, len(self.scheme.ids))
+            if place:
+                votes = F.zip_with("_votes", votes, lambda old, new: F.zip_with(old, new, lambda a, b: a + b))
+            earlier, tallied = tallied, materialize(tallied.withColumn("_votes", votes))
+            release(earlier)
+        return _by_version(tallied, F.col("_votes"), versions).drop("_votes")
+
+    def _arrivals_in_shards(self, rows: DataFrame) -> DataFrame:
+        spectra = materialize(_on_all_cores(rows.select(*FEATURES)))
+        counts = [materialize(_shard_arrivals(spectra, shard)) for shard in self._shards()]
+        release(spectra)
+        return reduce(DataFrame.union, counts)
+
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """Each packed ``tree`` with its ``size`` in bytes, and a ``place`` that ascends through the files."""
+        class_ids, trees = self.scheme.ids, self._nodes.groupBy("model_version", "tree_index")
+        if not trees.count().where(f"count > {self._max_nodes}").isEmpty():
+            raise ValueError(f"A single tree has more than {self._max_nodes} nodes; raise max_bytes.")
+
+        def pack(nodes: pa.Table) -> pa.Table:
+            tree = Trees(nodes, FEATURES, class_ids)
+            return pa.table({"model_version": tree.versions, "tree": [tree.pack()]})
+
+        packed = trees.applyInArrow(pack, "model_version string, tree binary")
+        return materialize(packed.selectExpr("*", "length(tree) AS size", "monotonically_increasing_id() AS place"))
+
+    def _shards(self) -> Iterator[Broadcast]:
+        """Lists of packed trees. Each is destroyed before the next is loaded, so its results must be written out."""
+        shards, load = [], 0
+        for place, size in sorted(self._packed.select("place", "size").collect()):
+            if not shards or load + size > self._max_bytes:
+                shards.append([])
+                load = 0
+            shards[-1].append(place)
+            load += size
+        for places in shards:
+            trees = self._packed.where(F.col("place").between(places[0], places[-1])).select("tree")
+            shard = trees.sparkSession.sparkContext.broadcast([bytes(row.tree) for row in trees.collect()])
+            yield shard
+            shard.destroy()
 
     def _broadcast(self, nodes: pa.Table) -> Broadcast:
         return share(self._nodes.sparkSession, Trees(nodes, FEATURES, self.scheme.ids))
@@ -104,9 +131,28 @@ def _tally(rows: DataFrame, trees: Broadcast) -> DataFrame:
     def tallies(*columns: pa.Array) -> pa.Array:
         return nested_lists(trees.value.count_votes(feature_matrix(columns)))
 
-    tallied = rows.select("*", F.posexplode(tallies(*FEATURES)).alias("_forest", "tally"))
-    versions = F.lit(trees.value.versions).cast("array<string>")
-    return tallied.withColumn("model_version", F.get(versions, "_forest")).drop("_forest")
+    return _by_version(rows, tallies(*FEATURES), trees.value.versions)
+
+
+def _by_version(rows: DataFrame, tallies: Column, versions: list[str]) -> DataFrame:
+    tallied = rows.select("*", F.posexplode(tallies).alias("_forest", "tally"))
+    return tallied.withColumn("model_version", F.get(F.lit(versions).cast("array<string>"), "_forest")).drop("_forest")
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _shard_votes(shard: Broadcast, versions: Sequence[str], class_count: int) -> Column:
+    @F.arrow_udf("array<array<int>>")
+    def tallies(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for values in feature_runs(batches, ROWS_PER_UNPACKING):
+            votes = np.zeros((len(values), len(versions), class_count), np.int32)
+            for tree in map(Trees.unpack, shard.value):
+                votes[:, versions.index(tree.versions[0])] += tree.count_votes(values)[:, 0]
+            yield nested_lists(votes)
+
+    return tallies(*FEATURES)
 
 
 def _arrivals(rows: DataFrame, trees: Broadcast) -> DataFrame:
@@ -118,8 +164,18 @@ def _arrivals(rows: DataFrame, trees: Broadcast) -> DataFrame:
         reached = np.flatnonzero(arrivals[:-1])
         yield pa.record_batch({**trees.value.keys_at(reached), "arrivals": arrivals[reached]})
 
-    schema = "model_version string, tree_index bigint, node_id bigint, arrivals bigint"
-    return rows.select(*FEATURES).mapInArrow(count, schema)
+    return rows.select(*FEATURES).mapInArrow(count, _ARRIVALS_SCHEMA)
+
+
+def _shard_arrivals(spectra: DataFrame, shard: Broadcast) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for values in feature_runs((batch.columns for batch in batches), ROWS_PER_UNPACKING):
+            for tree in map(Trees.unpack, shard.value):
+                ends = np.concatenate([ends.ravel() for _, ends in tree.walk(values)])
+                reached, arrivals = np.unique(ends[ends < tree.size], return_counts=True)
+                yield pa.record_batch({**tree.keys_at(reached), "arrivals": arrivals})
+
+    return spectra.mapInArrow(count, _ARRIVALS_SCHEMA)
 
 
 def votes_cast(tally: str) -> Column:

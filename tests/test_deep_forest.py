@@ -25,6 +25,17 @@ def no_forest_in_one_process(monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("MLlib gathers every node"))
 
 
+@pytest.fixture
+def packed_trees(monkeypatch):
+    """Makes every forest count as large from the moment that it is called."""
+
+    def switch():
+        monkeypatch.setattr(scoring, "MAX_COLLECTED_NODES", 0)
+        monkeypatch.setattr(scoring.Classifier, "_broadcast", lambda *_: pytest.fail("The nodes were collected"))
+
+    return switch
+
+
 def impurity(rows):
     weights = np.bincount(rows["label"], rows["weight"])
     return weights.sum() - (weights**2).sum() / max(weights.sum(), 1)
@@ -65,3 +76,9 @@ def test_the_trees_do_not_depend_on_how_many_rows_a_task_may_hold(spark, sample_
 def test_folds_are_fitted_without_gathering_a_forest(spark, tiny_dir):
     folds = models.spatial_cross_validation(spark, tiny_dir, FEW).collect()
     assert sum(row.correct_count for row in folds) / sum(row.test_count for row in folds) >= 0.7
+
+
+def test_a_run_is_judged_alike_by_packed_trees(spark, tiny_dir, packed_trees):
+    expected = records(models.train_land_use_model(spark, tiny_dir, FEW))
+    packed_trees()
+    assert records(models.train_land_use_model(spark, tiny_dir, FEW)) == expected

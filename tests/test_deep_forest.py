@@ -88,3 +88,9 @@ def test_importance_goes_to_the_only_feature_that_splits(spark):
     spectra = [{"class_id": 1 + n // 50, **dict.fromkeys(FEATURES, 0.5), "ndwi": n / 100} for n in range(100)]
     forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), replace(FEW, features_per_split=10))
     assert forest.ranked_importance() == dict.fromkeys(FEATURES, 0) | {"ndwi": 1}
+
+
+def test_tuning_fits_every_shape_without_gathering_a_forest(spark, sample_dir):
+    samples = Inputs(spark, sample_dir).split_samples()
+    stumps, deep = validation.tune_forest(samples, DEFAULTS, tree_counts=[3], max_depths=[1, 8]).collect()
+    assert deep.is_best and deep.validation_accuracy > stumps.validation_accuracy

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.sphere import on_globe, position
-from landloom.operators.relational import first_row, summarize
+from landloom.operators.relational import first_row, shortlist_greatest, summarize
 from landloom.sources.tables import AIR_READINGS
 
 STATION = ["country", "location"]
@@ -25,7 +25,8 @@ NEWEST_FIRST = ", ".join(
 
 def latest_everywhere(readings: DataFrame) -> DataFrame:
     """The newest located reading of each station and pollutant. An older located row beats a newer unlocated one."""
-    return first_row(readings.where(f"country IS NOT NULL AND {LOCATED}"), SERIES, NEWEST_FIRST)
+    located = readings.where(f"country IS NOT NULL AND {LOCATED}")
+    return first_row(shortlist_greatest(located, SERIES, "timestamp"), SERIES, NEWEST_FIRST)
 
 
 def latest_in_country(readings: DataFrame, country: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SHORTLIST_LANES = 256
 # The most rows, each of a few numbers, that are ever marked for broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+# The most 64-bit words in a broadcast Bloom filter.
+FILTER_WORDS = 1 << 19
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str | Column) -> DataFrame:
@@ -49,6 +51,23 @@ def shortlist_with_ties(rows: DataFrame, keys: Sequence[str], order: str, limit:
     return ranked.where(f"_rank <= {limit:d}").drop("_lane", "_rank")
 
 
+def shortlist_greatest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Some rows, among them all with their group's greatest ``value``; null is the least.
+
+    Ranking sorts all that a task reads, while this neither sorts nor shuffles the rows. The groups' maxima go into a
+    Bloom filter, which can be broadcast however many groups there are: more of them only let more other rows through.
+    The filter is built at once, in a pass of its own, so the rows must be the same whenever they are read.
+    """
+    mark = f"xxhash64({', '.join(keys)}, {value})"
+    word = f"pmod(shiftright({mark}, 12), {FILTER_WORDS}) AS _word"
+    bits = f"(shiftleft(1L, int({mark} & 63)) | shiftleft(1L, int(shiftright({mark}, 6) & 63)))"
+    greatest = summarize(rows, keys, **{value: f"max({value})"})
+    words = summarize(greatest.selectExpr("*", word), ["_word"], _bits=f"bit_or({bits})")
+    built = rows.sparkSession.createDataFrame(words.toArrow(), words.schema)
+    marked = rows.selectExpr("*", word).join(join_side(built, FILTER_WORDS), "_word")
+    return marked.where(f"(_bits & {bits}) = {bits}").drop("_word", "_bits")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, stretch: str, value: str) -> DataFrame:
     """Add as ``previous`` the non-null ``value`` of the row before, in groups too large for one window.
 

@@ -77,6 +77,27 @@ def test_the_latest_readings_are_cut_down_before_their_only_shuffle(spark, tiny_
     assert plan.count("hashpartitioning") == 1
 
 
+@pytest.fixture
+def ranked_counts(monkeypatch):
+    """How many rows each ranking of readings has to sort."""
+    counts, first_row = [], latest.first_row
+
+    def counted(rows, keys, order):
+        counts.append(rows.count())
+        return first_row(rows, keys, order)
+
+    monkeypatch.setattr(latest, "first_row", counted)
+    return counts
+
+
+def test_only_the_newest_readings_of_a_series_are_sorted(spark, ranked_counts):
+    rows = [reading(hours, location=location) for hours in range(200) for location in ("Pier", None)]
+    rows += [reading(199, value=5.0), reading(timestamp=None), reading(location="Undated", timestamp=None, value=7.0)]
+    found = latest.latest_everywhere(frame(spark, AIR_READINGS, rows)).select("location", "value").collect()
+    assert dict(found) == {"Pier": 5.0, None: 10.0, "Undated": 7.0}
+    assert ranked_counts == [4]
+
+
 def test_markers_tell_a_missing_value_from_a_missing_reading(spark):
     rows = [reading(location="a", value=None), reading(location="b", pollutant="pm10"), reading(city=None)]
     found = markers.station_markers(frame(spark, AIR_READINGS, rows))

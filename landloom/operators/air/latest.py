@@ -48,8 +48,9 @@ def country_counts(readings: DataFrame) -> DataFrame:
     """Latest readings, stations and markers per country; zeros for a country without located readings."""
     # Unlocated rows lose to all located ones but stay in, so that their country does not vanish.
     flagged = readings.where("country IS NOT NULL").selectExpr("*", f"{LOCATED} AS located")
+    shortlist = shortlist_greatest(flagged, [*SERIES, "located"], "timestamp")
     return summarize(
-        first_row(flagged, SERIES, f"located DESC, {NEWEST_FIRST}"),
+        first_row(shortlist, SERIES, f"located DESC, {NEWEST_FIRST}"),
         ["country"],
         latest_count="count_if(located)",
         station_count="count(DISTINCT location) FILTER (WHERE located)",

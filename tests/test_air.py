@@ -98,6 +98,14 @@ def test_only_the_newest_readings_of_a_series_are_sorted(spark, ranked_counts):
     assert ranked_counts == [4]
 
 
+def test_country_counts_sort_only_the_newest_located_and_unlocated_readings(spark, ranked_counts):
+    rows = [reading(hours) for hours in range(200)] + [reading(300, latitude=None)]
+    rows += [reading(hours, country="LA", latitude=None) for hours in range(200)]
+    found = latest.country_counts(frame(spark, AIR_READINGS, rows))
+    assert tuples(found.drop("newest")) == [("LA", 0, 0, 0), ("TH", 1, 1, 1)]
+    assert ranked_counts == [3]
+
+
 def test_markers_tell_a_missing_value_from_a_missing_reading(spark):
     rows = [reading(location="a", value=None), reading(location="b", pollutant="pm10"), reading(city=None)]
     found = markers.station_markers(frame(spark, AIR_READINGS, rows))

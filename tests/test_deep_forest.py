@@ -84,6 +84,12 @@ def test_a_run_is_judged_alike_by_packed_trees(spark, tiny_dir, packed_trees):
     assert records(models.train_land_use_model(spark, tiny_dir, FEW)) == expected
 
 
+def test_packed_trees_count_the_same_support(spark, tiny_dir, packed_trees):
+    expected = Counter(models.fully_grown_forest(spark, tiny_dir, FEW).collect())
+    packed_trees()
+    assert Counter(models.fully_grown_forest(spark, tiny_dir, FEW).collect()) == expected
+
+
 def test_importance_goes_to_the_only_feature_that_splits(spark):
     spectra = [{"class_id": 1 + n // 50, **dict.fromkeys(FEATURES, 0.5), "ndwi": n / 100} for n in range(100)]
     forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), replace(FEW, features_per_split=10))

@@ -90,6 +90,14 @@ def test_packed_trees_count_the_same_support(spark, tiny_dir, packed_trees):
     assert Counter(models.fully_grown_forest(spark, tiny_dir, FEW).collect()) == expected
 
 
+def test_packed_trees_vote_alike_by_bins_and_by_stored_thresholds(spark, tiny_dir, packed_trees):
+    packed_trees()
+    rows = models.reloaded_model_predictions(spark, tiny_dir, FEW).collect()
+    expected = Inputs(spark, tiny_dir).split_samples().select("point_id", "class_id", "split").collect()
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, expected))
+    assert {row[3:] for row in rows} == {(it, it) for it in DEFAULTS.scheme.ids}
+
+
 def test_importance_goes_to_the_only_feature_that_splits(spark):
     spectra = [{"class_id": 1 + n // 50, **dict.fromkeys(FEATURES, 0.5), "ndwi": n / 100} for n in range(100)]
     forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), replace(FEW, features_per_split=10))

@@ -104,6 +104,11 @@ def test_importance_goes_to_the_only_feature_that_splits(spark):
     assert forest.ranked_importance() == dict.fromkeys(FEATURES, 0) | {"ndwi": 1}
 
 
+def test_polygon_cells_are_learnt_without_gathering_a_forest(spark, sample_dir):
+    train = land_use.train_on_polygon_cells(spark, sample_dir, FEW).where("split = 'train'")
+    assert train.selectExpr("avg(int(class_id <=> label_class_id))").first()[0] >= 0.7
+
+
 def test_tuning_fits_every_shape_without_gathering_a_forest(spark, sample_dir):
     samples = Inputs(spark, sample_dir).split_samples()
     stumps, deep = validation.tune_forest(samples, DEFAULTS, tree_counts=[3], max_depths=[1, 8]).collect()

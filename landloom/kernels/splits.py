@@ -15,6 +15,8 @@ ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 # With more histogram cells than this per row, sorting the rows finds the occupied ones faster than marking them.
 MAX_CELLS_PER_ROW = 32
+# With more rows than this per class and bin, a node is counted faster by itself than together with others.
+CROWDED_ROWS_PER_CELL = 3
 
 # Ascending cells, each ``node * bins + bin`` and at least one per node, and the weights in them by class and cell.
 Histogram = tuple[np.ndarray, np.ndarray]
@@ -81,10 +83,9 @@ def drawn_rows(
                 pending += zip(children(key), (places.compress(goes_left), places.compress(~goes_left)))
 
 
-def class_weights(rule: Rule, key: int, rows: np.ndarray) -> np.ndarray:
+def class_weights(rule: Rule, tried: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The weight of one node's rows by tried feature, class and bin. Those of several blocks add up."""
     offsets, weights = rows["label"].astype(np.intp) * rule.bins, rows["weight"].astype(float)
-    tried = rule.tried(np.array([key])).ravel()
     counts = [np.bincount(offsets + rows["bins"][:, it], weights, rule.classes * rule.bins) for it in tried]
     return np.reshape(counts, (-1, rule.classes, rule.bins))
 
@@ -105,13 +106,41 @@ def decide(rule: Rule, keys: np.ndarray, histograms: Iterable[Histogram]) -> dic
     }
 
 
+def decide_counted(rule: Rule, keys: np.ndarray, weights: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+    """:func:`decide` from the :func:`class_weights` of each node."""
+    cells = np.arange(keys.size * rule.bins)
+    return decide(rule, keys, [(cells, it) for it in np.concatenate(weights, axis=2)])
+
+
 def grow(rule: Rule, pieces: Sequence[tuple[int, np.ndarray]]) -> Iterator[dict[str, np.ndarray]]:
-    """The subtrees under some nodes, level by level, from all their rows in pieces of any order."""
-    keys = np.unique([key for key, _ in pieces])
+    """The subtrees under some nodes, in batches of nodes, from all their rows in pieces of any order.
+
+    Most rows stay in a few crowded nodes for most of their way. Each of those keeps its rows in one run, so no row
+    has to look up its node, its features or its cell.
+    """
     # A weightless row changes no split, and makes a leaf of a tree that drew nothing.
-    pieces = [*pieces, *((key, np.zeros(1, rule.record)) for key in keys)]
-    at = np.repeat(keys.searchsorted([key for key, _ in pieces]), [len(rows) for _, rows in pieces])
-    bins, labels, weights = (np.concatenate([rows[name] for _, rows in pieces]) for name in rule.record.names)
+    gathered = {key: [np.zeros(1, rule.record)] for key, _ in pieces}
+    for key, rows in pieces:
+        gathered[key].append(rows)
+    nodes = {key: np.frombuffer(b"".join(it.tobytes() for it in own), rule.record) for key, own in gathered.items()}
+    while keys := [key for key, rows in nodes.items() if len(rows) > CROWDED_ROWS_PER_CELL * rule.classes * rule.bins]:
+        tries = zip(keys, rule.tried(np.array(keys)).T)
+        level = decide_counted(rule, np.array(keys), [class_weights(rule, tried, nodes[key]) for key, tried in tries])
+        yield level
+        for key, feature, last_bin in zip(keys, level["feature"].tolist(), level["last_bin"].tolist()):
+            rows = nodes.pop(key)
+            if feature >= 0:
+                goes_left = rows["bins"][:, feature] <= last_bin
+                nodes.update(zip(children(key), (rows.compress(goes_left), rows.compress(~goes_left))))
+    if nodes:
+        yield from _grow_together(rule, nodes)
+
+
+def _grow_together(rule: Rule, nodes: Mapping[int, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+    """The subtrees under many small nodes, a level of all of them at a time."""
+    keys = np.array(list(nodes))
+    at = np.repeat(np.arange(keys.size), [len(rows) for rows in nodes.values()])
+    bins, labels, weights = (np.concatenate([rows[name] for rows in nodes.values()]) for name in rule.record.names)
     bins, labels, weights = bins.ravel(), labels.astype(np.intp), weights.astype(float)
     starts = np.arange(at.size) * rule.features
     while keys.size:

@@ -28,7 +28,7 @@ from landloom.kernels.splits import (
     Rule,
     children,
     class_weights,
-    decide,
+    decide_counted,
     drawn_rows,
     grow,
     quantile_cuts,
@@ -42,6 +42,8 @@ from landloom.sources.namespace import constant_rows
 BLOCK_ROWS = 65_536
 # The most drawn rows under a node whose subtree one task grows.
 SUBTREE_ROWS = 500_000
+# Starting a task costs a good part of growing that many rows, so it takes up to so many loads, one after the other.
+LOADS_PER_TASK = 8
 # As in MLlib, thresholds are quantiles of about as many rows as the square of the bins, and of no fewer than this.
 MIN_QUANTILE_ROWS = 10_000
 MAX_DEPTH = 30
@@ -249,38 +251,41 @@ def _split_large_nodes(blocks: DataFrame, rule: Rule, splits: Splits, keys: set[
     rule = replace(rule, trees=sorted({key >> ID_BITS for key in keys}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+        totals, tried = {}, dict(zip(keys, rule.tried(np.array(list(keys))).T))
         for block, rows in (row for batch in batches for row in zip(*batch.columns)):
             for key, drawn in drawn_rows(rule, block.as_py(), np.frombuffer(rows.as_py(), rule.record), splits, keys):
-                totals[key] = totals.get(key, 0) + class_weights(rule, key, drawn)
+                totals[key] = totals.get(key, 0) + class_weights(rule, tried[key], drawn)
         for key, weights in totals.items():
             yield pa.record_batch({"key": [key], "weights": [weights.tobytes()]})
 
     def split(counts: pa.Table) -> pa.Table:
         weights = sum(np.frombuffer(it.as_py()) for it in counts["weights"]).reshape(-1, rule.classes, rule.bins)
-        return pa.table(decide(rule, counts["key"][:1].to_numpy(), [(np.arange(rule.bins), it) for it in weights]))
+        return pa.table(decide_counted(rule, counts["key"][:1].to_numpy(), [weights]))
 
     counted = blocks.mapInArrow(count, "key long, weights binary")
     return counted.groupBy("key").applyInArrow(split, _NODE_SCHEMA).collect()
 
 
 def _grow_subtrees(blocks: DataFrame, rule: Rule, splits: Splits, sizes: Mapping[int, float]) -> DataFrame:
-    """All nodes from the small ones down. Those share a task for as long as their rows fit in ``SUBTREE_ROWS``."""
-    tasks, task, load = {}, 0, 0.0
+    """All nodes from the small ones down. Those share a load for as long as their rows fit in ``SUBTREE_ROWS``."""
+    loads, count, filled = {}, 1, 0.0
     for key, size in sorted(sizes.items()):
-        if load + size > SUBTREE_ROWS:
-            task, load = task + 1, 0.0
-        tasks[key], load = task, load + size
+        if filled + size > SUBTREE_ROWS:
+            count, filled = count + 1, 0.0
+        loads[key], filled = count - 1, filled + size
+    tasks = max(math.ceil(count / LOADS_PER_TASK), min(count, blocks.sparkSession.sparkContext.defaultParallelism))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in (row for batch in batches for row in zip(*batch.columns)):
-            for key, drawn in drawn_rows(rule, block.as_py(), np.frombuffer(rows.as_py(), rule.record), splits, tasks):
-                yield pa.record_batch({"task": [tasks[key]], "key": [key], "rows": [drawn.tobytes()]})
+            for key, drawn in drawn_rows(rule, block.as_py(), np.frombuffer(rows.as_py(), rule.record), splits, loads):
+                yield pa.record_batch({"load": [loads[key]], "key": [key], "rows": [drawn.tobytes()]})
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (row for batch in batches for row in zip(batch["key"], batch["rows"]))
-        if pieces := [(key.as_py(), np.frombuffer(rows.as_py(), rule.record)) for key, rows in received]:
-            yield from map(pa.record_batch, grow(rule, pieces))
-
-    dealt = blocks.mapInArrow(deal, "task long, key long, rows binary")
-    return dealt.repartitionById(task + 1, F.col("task").cast("int")).mapInArrow(finish, _NODE_SCHEMA)
+        received = {}
+        for load, key, rows in (row.values() for batch in batches for row in batch.to_pylist()):
+            received.setdefault(load, []).append((key, np.frombuffer(rows, rule.record)))
+        for load in sorted(received):
+            yield from map(pa.record_batch, grow(rule, received.pop(load)))
+
+    dealt = blocks.mapInArrow(deal, "load long, key long, rows binary")
+    return dealt.repartitionById(tasks, F.col("load").cast("int")).mapInArrow(finish, _NODE_SCHEMA)

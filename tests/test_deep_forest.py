@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from landloom.functions.spectral import FEATURES
+from landloom.kernels import splits
 from landloom.kernels.splits import ID_MASK, Rule, children, grow
 from landloom.operators import deep_forest
 from landloom.operators.learning import scoring, training, validation
@@ -64,6 +65,29 @@ def test_every_split_is_the_best_of_the_features_tried(depth, bins):
     assert not nodes
 
 
+@pytest.mark.parametrize("depth", [2, 30])
+def test_crowded_nodes_are_split_by_themselves_and_alike(monkeypatch, depth):
+    rule = Rule(1, [0], bag_fraction=0.5, max_depth=depth, features_per_split=2, features=5, bins=16, classes=3)
+    rng, rows = np.random.default_rng(0), np.empty(5000, rule.record)
+    rows["bins"], rows["label"] = rng.integers(16, size=(5000, 5)), rng.integers(3, size=5000)
+    rows["weight"] = rng.integers(1, 4, size=5000)
+    histogram, sizes = splits._histogram, [0]
+
+    def measured(rule, nodes, cells, *rest):
+        sizes.append(np.bincount(cells // rule.bins).max())
+        return histogram(rule, nodes, cells, *rest)
+
+    def grown():
+        names = ("key", "feature", "last_bin", "label", "gain", "size")
+        return sorted(node for level in grow(rule, [(0, rows)]) for node in zip(*map(level.get, names)))
+
+    monkeypatch.setattr(splits, "_histogram", measured)
+    nodes = grown()
+    assert max(sizes) < len(rows) / 10
+    monkeypatch.setattr(splits, "CROWDED_ROWS_PER_CELL", len(rows))
+    assert grown() == nodes
+
+
 def test_the_trees_do_not_depend_on_how_many_rows_a_task_may_hold(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(deep_forest, "BLOCK_ROWS", 700)
     monkeypatch.setattr(training, "GROVES", 1)
@@ -73,6 +97,16 @@ def test_the_trees_do_not_depend_on_how_many_rows_a_task_may_hold(spark, sample_
     assert records(training.fit_forest(samples.repartition(3), FEW).nodes.orderBy("key")) == in_one_task
 
 
+def test_a_task_grows_several_loads_of_subtrees(spark, monkeypatch):
+    monkeypatch.setattr(deep_forest, "SUBTREE_ROWS", 50)
+    monkeypatch.setattr(training, "GROVES", 1)
+    cores = spark.sparkContext.defaultParallelism
+    spectra = [{"class_id": 1 + n // 50, **dict.fromkeys(FEATURES, n / 100)} for n in range(100)]
+    forest = training.fit_forest(frame(spark, TRAINING_SAMPLES, spectra), replace(FEW, tree_count=3 * cores))
+    assert len(forest.nodes.inputFiles()) <= cores + 1
+    assert forest.nodes.count() == 3 * 3 * cores
+
+
 def test_folds_are_fitted_without_gathering_a_forest(spark, tiny_dir):
     folds = models.spatial_cross_validation(spark, tiny_dir, FEW).collect()
     assert sum(row.correct_count for row in folds) / sum(row.test_count for row in folds) >= 0.7

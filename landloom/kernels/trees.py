@@ -14,6 +14,9 @@ NODE_BYTES = 8 * 6 + 1
 # So many walks, each a row and a tree, are in flight at once; they then stay in the processor's cache.
 WALKS_PER_STEP = 1 << 15
 LEVELS_PER_SWEEP = 3
+# A node that more rows reach tests them as one run. That ends at some depth, because such runs do not notice loops.
+CROWDED_ROWS = 2000
+MAX_CROWDED_DEPTH = 64
 
 
 class Trees:
@@ -26,7 +29,7 @@ class Trees:
     def __init__(self, nodes: pa.Table, features: Sequence[str], class_ids: Sequence[int]):
         nodes = nodes.sort_by([(name, "ascending") for name in ("model_version", "tree_index", "node_id")])
         self.versions = pc.unique(nodes["model_version"]).to_pylist()
-        self.class_count = len(class_ids)
+        self.feature_count, self.class_count = len(features), len(class_ids)
         self.size = nodes.num_rows
 
         forest, tree_index = _places(nodes["model_version"], self.versions), nodes["tree_index"].to_numpy()
@@ -41,22 +44,33 @@ class Trees:
         # One more node, the last, is where broken walks end. A node that ends walks leads to itself.
         feature = np.append(_places(nodes["feature"], features), -1)
         children = np.stack([np.append(_places(pa.array(side), own), -1) for side in sides], axis=1)
+        self._threshold = np.append(nodes["threshold"].to_numpy(), 0.0)
+        # No value is at most a missing threshold, so both ways lead right.
+        children[:, 1] = np.where(np.isnan(self._threshold), *children.T)
         self._ends = feature < 0
         self._next = np.where(self._ends[:, None], np.arange(feature.size)[:, None], children % feature.size).ravel()
         self._feature = np.maximum(feature, 0)
-        self._threshold = np.append(nodes["threshold"].to_numpy(), 0.0)
         self._vote = np.append(np.where(nodes["feature"].is_null(), _places(nodes["class_id"], class_ids), -1), -1)
 
     def pack(self) -> bytes:
-        """The arrays in compressed form, for :meth:`unpack`."""
-        state = pickle.dumps(vars(self))
-        return len(state).to_bytes(8, "little") + pa.compress(state, "zstd", asbytes=True)
+        """Each feature's distinct thresholds and the compressed arrays, for :class:`PackedTrees`."""
+        testing, cuts, cut = ~self._ends & ~np.isnan(self._threshold), [], np.zeros(self.size + 1, np.int32)
+        for feature in range(self.feature_count):
+            own = np.flatnonzero(testing & (self._feature == feature))
+            distinct, places = np.unique(self._threshold[own], return_inverse=True)
+            cut[own] = 1 + sum(map(len, cuts)) + places
+            cuts.append(distinct)
+        state = pickle.dumps(vars(self) | {"_threshold": cut})
+        return pickle.dumps((cuts, len(state), pa.compress(state, "zstd", asbytes=True)))
 
     @classmethod
-    def unpack(cls, packed: bytes) -> Trees:
-        """Packed trees, ready to walk without sorting and linking their nodes again."""
+    def unpack(cls, packed: bytes, cuts: Sequence[np.ndarray], rank_type: np.dtype) -> Trees:
+        """Packed trees, already linked, that test the rank of a value among its feature's ``cuts``."""
+        own_cuts, size, state = pickle.loads(packed)
         trees = cls.__new__(cls)
-        vars(trees).update(pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")))
+        vars(trees).update(pickle.loads(pa.decompress(state, size, "zstd")))
+        ranks = np.concatenate([[0], *map(np.searchsorted, cuts, own_cuts)])
+        trees._threshold = ranks.astype(rank_type).take(trees._threshold)
         return trees
 
     def count_votes(self, values: np.ndarray) -> np.ndarray:
@@ -74,7 +88,36 @@ class Trees:
         step = max(1, WALKS_PER_STEP // max(1, self._roots.size))
         for first in range(0, len(values), step):
             rows = slice(first, first + step)
-            yield rows, self._descend(values[rows])
+            count, trees = len(values[rows]), self._roots.size
+            ends = self._descend(values[rows], np.repeat(np.arange(count), trees), np.tile(self._roots, count))
+            yield rows, ends.reshape(count, trees)
+
+    def walk_single(self, values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Like :meth:`walk`, for a single tree and many rows at once. ``columns`` is a transposed copy of the values.
+
+        Most rows share most of their way. A crowded node compares one column with one threshold, and only the rows
+        that have left the crowd look up their own nodes.
+        """
+        pending, nodes, runs = [(self._roots.item(), np.arange(len(values)), 0)], [], []
+        while pending:
+            node, rows, depth = pending.pop()
+            if rows.size <= CROWDED_ROWS or depth == MAX_CROWDED_DEPTH or self._ends[node]:
+                nodes.append(node)
+                runs.append(rows)
+            else:
+                goes_left = columns[self._feature[node]].take(rows) <= self._threshold[node]
+                pending.append((self._next.item(2 * node), rows.compress(~goes_left), depth + 1))
+                pending.append((self._next.item(2 * node + 1), rows.compress(goes_left), depth + 1))
+        rows, at = np.concatenate(runs), np.repeat(nodes, [run.size for run in runs])
+        ends = np.empty_like(at)
+        for first in range(0, rows.size, WALKS_PER_STEP):
+            step = slice(first, first + WALKS_PER_STEP)
+            ends[rows[step]] = self._descend(values, rows[step], at[step])
+        return ends
+
+    def votes_at(self, places: np.ndarray) -> np.ndarray:
+        """The position among the classes of the vote of the nodes at some places, or -1."""
+        return self._vote.take(places)
 
     def keys_at(self, places: np.ndarray) -> dict[str, Sequence]:
         """The version, tree and id of the nodes at some places."""
@@ -82,9 +125,9 @@ class Trees:
         version = pa.array(self.versions, pa.string()).take(self._forest[tree])
         return {"model_version": version, "tree_index": self._tree_index[tree], "node_id": self._node_id[places]}
 
-    def _descend(self, values: np.ndarray) -> np.ndarray:
-        flat, at = values.ravel(), np.tile(self._roots, len(values))
-        row_start = np.repeat(np.arange(len(values)) * values.shape[1], self._roots.size)
+    def _descend(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the walks end that have brought some rows to the nodes ``at``."""
+        flat, row_start = values.ravel(), rows * values.shape[1]
         walk, ends, mark, sweeps = np.arange(at.size), np.empty_like(at), at, 0
         while at.size:
             for _ in range(LEVELS_PER_SWEEP):
@@ -97,7 +140,48 @@ class Trees:
             sweeps += 1
             walk, row_start, at = walk.take(going), row_start.take(going), at.take(going)
             mark = at if sweeps.bit_count() == 1 else mark.take(going)
-        return ends.reshape(len(values), self._roots.size)
+        return ends
+
+
+class PackedTrees:
+    """Single packed trees that are unpacked and walked one at a time, by many rows at once.
+
+    Walking waits mostly for memory. So each value is replaced by its rank among the trees' thresholds, which takes the
+    same turns and mostly fits in a byte, and similar rows are put side by side.
+    """
+
+    def __init__(self, packed: Sequence[bytes]):
+        self._packed = packed
+        self._cuts = [np.unique(np.concatenate(own)) for own in zip(*(pickle.loads(tree)[0] for tree in packed))]
+
+    def count_votes(self, values: np.ndarray, versions: Sequence[str], class_count: int) -> np.ndarray:
+        """Votes by row, version and class for a matrix of features. A row with a NaN gets none."""
+        order, ranks = self._ranked(values)
+        votes = np.zeros((len(versions), class_count, len(values)), np.int32)
+        for tree, ends in self._walk(ranks):
+            cast = tree.votes_at(ends)
+            for place, own in enumerate(votes[versions.index(tree.versions[0])]):
+                own += cast == place
+        votes = votes.transpose(2, 0, 1)[order.argsort()]
+        votes[np.isnan(values).any(axis=1)] = 0
+        return votes
+
+    def ends(self, values: np.ndarray) -> Iterator[tuple[Trees, np.ndarray]]:
+        """Each tree, with the places where the rows end in it, in any order."""
+        return self._walk(self._ranked(values)[1])
+
+    def _ranked(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order of the rows by the quarter that each of their ranks lies in, and the ranks in that order."""
+        top = max(map(len, self._cuts))
+        columns = np.array(list(map(np.searchsorted, self._cuts, values.T)), np.min_scalar_type(top))
+        order = np.lexsort(columns // (top // 4 + 1))
+        return order, np.ascontiguousarray(columns.T[order])
+
+    def _walk(self, ranks: np.ndarray) -> Iterator[tuple[Trees, np.ndarray]]:
+        columns = ranks.T.copy()
+        for packed in self._packed:
+            tree = Trees.unpack(packed, self._cuts, ranks.dtype)
+            yield tree, tree.walk_single(ranks, columns)
 
 
 def with_depth_and_support(tree: pa.Table) -> pa.Table:

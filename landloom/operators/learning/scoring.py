@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from landloom.errors import UnknownModelError
 from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.spectral import FEATURES
-from landloom.kernels.trees import NODE_BYTES, Trees, feature_matrix, feature_runs, nested_lists
+from landloom.kernels.trees import NODE_BYTES, PackedTrees, Trees, feature_matrix, feature_runs, nested_lists
 from landloom.operators.relational import summarize
 from landloom.sharing import share
 from landloom.sources import model_store
@@ -146,11 +146,9 @@ def _on_all_cores(rows: DataFrame) -> DataFrame:
 def _shard_votes(shard: Broadcast, versions: Sequence[str], class_count: int) -> Column:
     @F.arrow_udf("array<array<int>>")
     def tallies(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        trees = PackedTrees(shard.value)
         for values in feature_runs(batches, ROWS_PER_UNPACKING):
-            votes = np.zeros((len(values), len(versions), class_count), np.int32)
-            for tree in map(Trees.unpack, shard.value):
-                votes[:, versions.index(tree.versions[0])] += tree.count_votes(values)[:, 0]
-            yield nested_lists(votes)
+            yield nested_lists(trees.count_votes(values, versions, class_count))
 
     return tallies(*FEATURES)
 
@@ -169,9 +167,9 @@ def _arrivals(rows: DataFrame, trees: Broadcast) -> DataFrame:
 
 def _shard_arrivals(spectra: DataFrame, shard: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = PackedTrees(shard.value)
         for values in feature_runs((batch.columns for batch in batches), ROWS_PER_UNPACKING):
-            for tree in map(Trees.unpack, shard.value):
-                ends = np.concatenate([ends.ravel() for _, ends in tree.walk(values)])
+            for tree, ends in trees.ends(values):
                 reached, arrivals = np.unique(ends[ends < tree.size], return_counts=True)
                 yield pa.record_batch({**tree.keys_at(reached), "arrivals": arrivals})
 

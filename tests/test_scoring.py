@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from landloom import Namespace, UnknownModelError
 from landloom.functions.land_classes import DEFAULT_SCHEME
 from landloom.functions.spectral import FEATURES
-from landloom.kernels.trees import NODE_BYTES, Trees
+from landloom.kernels.trees import NODE_BYTES, PackedTrees, Trees
 from landloom.operators.learning.evaluation import with_agreement
 from landloom.operators.learning.scoring import Classifier
 from landloom.plans.train import log_run
@@ -74,6 +74,29 @@ def test_trees_with_shared_children_or_long_loops_score_at_once(spark):
     assert tallies == [walked_tally(ladder + loop, row) for row in rows] and set(map(sum, tallies)) == {1, 2}
 
 
+@pytest.mark.parametrize("crowd", [0, 20, 1000])
+def test_ranked_rows_that_walk_in_crowds_end_where_they_would_alone(spark, monkeypatch, crowd):
+    monkeypatch.setattr("landloom.kernels.trees.CROWDED_ROWS", crowd)
+    monkeypatch.setattr("landloom.kernels.trees.WALKS_PER_STEP", 64)
+    rng = random.Random(5)
+
+    def stump(index, threshold, left_id=1):
+        split = {"feature": "b2", "threshold": threshold, "left_id": left_id, "right_id": 2}
+        own = enumerate([split, {"class_id": 1}, {"class_id": 2}])
+        return [{"model_version": "v", "tree_index": index, "node_id": n, **node} for n, node in own]
+
+    nodes = [*odd_tables.forest(rng, "v", 40, 0.1), *stump(-99, 0.1, left_id=0)]
+    # More thresholds than a byte can rank.
+    for index, threshold in enumerate([None, np.nan, np.inf, -np.inf, *(n / 1000 for n in range(300))], start=10_000):
+        nodes += stump(index, threshold)
+    rows = random_rows(rng, 100)
+    rows += [rows[0] | {"b2": it} for it in (np.inf, -np.inf, -0.0)]
+    trees = ([node for node in nodes if node["tree_index"] == it] for it in {node["tree_index"] for node in nodes})
+    packed = PackedTrees([Trees(arrow_rows(FOREST_NODES, tree), FEATURES, CLASS_IDS).pack() for tree in trees])
+    votes = packed.count_votes(np.array([[row[name] for name in FEATURES] for row in rows]), ["v"], len(CLASS_IDS))
+    assert votes[:, 0].tolist() == [walked_tally(nodes, row) for row in rows]
+
+
 def test_a_tree_too_large_to_broadcast_is_refused(spark):
     nodes = frame(spark, FOREST_NODES, [{"model_version": "v", "tree_index": 0, "node_id": n} for n in range(3)])
     with pytest.raises(ValueError, match="more than 2 nodes"):

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A node takes an id, a feature, a threshold, two children, a vote and a flag.
+# A node takes a feature, a threshold, two children, a vote, a flag and, until it is linked, an id.
 NODE_BYTES = 8 * 6 + 1
 # So many walks, each a row and a tree, are in flight at once; they then stay in the processor's cache.
 WALKS_PER_STEP = 1 << 15
@@ -37,9 +37,8 @@ class Trees:
         is_root[1:] |= tree_index[1:] != tree_index[:-1]
         self._roots = np.flatnonzero(is_root)
         self._forest, self._tree_index = forest[self._roots], tree_index[self._roots]
-        self._node_id = nodes["node_id"].to_numpy()
 
-        tree, ids = np.cumsum(is_root), np.unique(self._node_id)
+        tree, ids = np.cumsum(is_root), np.unique(nodes["node_id"].to_numpy())
         own, *sides = (tree * (ids.size + 1) + _places(nodes[name], ids) for name in ("node_id", "right_id", "left_id"))
         # One more node, the last, is where broken walks end. A node that ends walks leads to itself.
         feature = np.append(_places(nodes["feature"], features), -1)
@@ -119,11 +118,16 @@ class Trees:
         """The position among the classes of the vote of the nodes at some places, or -1."""
         return self._vote.take(places)
 
-    def keys_at(self, places: np.ndarray) -> dict[str, Sequence]:
-        """The version, tree and id of the nodes at some places."""
-        tree = np.searchsorted(self._roots, places, "right") - 1
-        version = pa.array(self.versions, pa.string()).take(self._forest[tree])
-        return {"model_version": version, "tree_index": self._tree_index[tree], "node_id": self._node_id[places]}
+    def by_tree(self, arrivals: np.ndarray) -> pa.RecordBatch:
+        """Counts by place as one row per tree. Its ``arrivals`` are compressed, and in order of node id."""
+        runs = (arrivals[first:end].astype("<i8") for first, end in zip(self._roots, [*self._roots[1:], self.size]))
+        return pa.record_batch(
+            {
+                "model_version": pa.array(self.versions, pa.string()).take(self._forest),
+                "tree_index": self._tree_index,
+                "arrivals": pa.array([pa.compress(run, "zstd", asbytes=True) for run in runs], pa.binary()),
+            }
+        )
 
     def _descend(self, values: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where the walks end that have brought some rows to the nodes ``at``."""
@@ -166,9 +170,10 @@ class PackedTrees:
         votes[np.isnan(values).any(axis=1)] = 0
         return votes
 
-    def ends(self, values: np.ndarray) -> Iterator[tuple[Trees, np.ndarray]]:
-        """Each tree, with the places where the rows end in it, in any order."""
-        return self._walk(self._ranked(values)[1])
+    def count_arrivals(self, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """How many rows end on each node, :meth:`Trees.by_tree`."""
+        for tree, ends in self._walk(self._ranked(values)[1]):
+            yield tree.by_tree(np.bincount(ends, minlength=tree.size))
 
     def _ranked(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """An order of the rows by the quarter that each of their ranks lies in, and the ranks in that order."""
@@ -184,11 +189,16 @@ class PackedTrees:
             yield tree, tree.walk_single(ranks, columns)
 
 
-def with_depth_and_support(tree: pa.Table) -> pa.Table:
-    """A sound tree's nodes with their ``depth`` and, in place of ``arrivals``, the sum of those below: ``support``."""
+def with_depth_and_support(tree: pa.Table, counts: pa.Table) -> pa.Table:
+    """A sound tree's nodes with their ``depth``, and as ``support`` the counted ``arrivals`` at and below them."""
     tree = tree.sort_by("node_id")
-    left, right = (_places(tree[side], tree["node_id"].to_numpy()) for side in ("left_id", "right_id"))
-    depth, support = np.zeros(len(tree), np.int32), tree["arrivals"].fill_null(0).to_numpy().copy()
+    ids = tree["node_id"].to_numpy()
+    left, right = (_places(tree[side], ids) for side in ("left_id", "right_id"))
+    depth, support = np.zeros(len(tree), np.int32), np.zeros(len(tree), np.int64)
+    for arrivals in counts["arrivals"]:
+        support += np.frombuffer(pa.decompress(arrivals.as_buffer(), support.nbytes, "zstd"), "<i8")
+    # Walks end on the first copy of a repeated node.
+    support = support[ids.searchsorted(ids)]
     levels, level = [], np.array([0])
     while (splits := level[left[level] >= 0]).size:
         levels.append(splits)
@@ -196,7 +206,7 @@ def with_depth_and_support(tree: pa.Table) -> pa.Table:
         depth[level] = len(levels)
     for splits in reversed(levels):
         support[splits] = support[left[splits]] + support[right[splits]]
-    return tree.drop_columns("arrivals").append_column("depth", [depth]).append_column("support", [support])
+    return tree.append_column("depth", [depth]).append_column("support", [support])
 
 
 def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

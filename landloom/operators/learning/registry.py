@@ -36,10 +36,10 @@ def in_tree_order(nodes: DataFrame) -> DataFrame:
 
 def with_support(nodes: DataFrame, samples: DataFrame, scheme: ClassScheme) -> DataFrame:
     """Add to the nodes of sound trees their ``depth``, and as ``support`` the samples whose walk reaches them."""
-    tree = ["model_version", "tree_index"]
-    reached = nodes.join(Classifier(nodes, scheme).count_arrivals(samples), [*tree, "node_id"], "left")
+    tree = ["tree_index", "model_version"]
+    arrivals = Classifier(nodes, scheme).count_arrivals(samples)
     schema = nodes.selectExpr("*", "0 AS depth", "0L AS support").schema
-    return reached.groupBy(*tree).applyInArrow(with_depth_and_support, schema)
+    return nodes.groupBy(*tree).cogroup(arrivals.groupBy(*tree)).applyInArrow(with_depth_and_support, schema)
 
 
 def audit_forests(nodes: DataFrame, samples: DataFrame, scheme: ClassScheme) -> DataFrame:

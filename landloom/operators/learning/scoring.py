@@ -19,7 +19,6 @@ from landloom.errors import UnknownModelError
 from landloom.functions.land_classes import DEFAULT_SCHEME, ClassScheme
 from landloom.functions.spectral import FEATURES
 from landloom.kernels.trees import NODE_BYTES, PackedTrees, Trees, feature_matrix, feature_runs, nested_lists
-from landloom.operators.relational import summarize
 from landloom.sharing import share
 from landloom.sources import model_store
 from landloom.sources.namespace import Namespace
@@ -33,7 +32,7 @@ MAX_COLLECTED_NODES = 300_000
 # A task unpacks each tree of a shard once for so many rows.
 ROWS_PER_UNPACKING = 400_000
 
-_ARRIVALS_SCHEMA = "model_version string, tree_index bigint, node_id bigint, arrivals bigint"
+_ARRIVALS_SCHEMA = "model_version string, tree_index bigint, arrivals binary"
 
 
 class Classifier:
@@ -72,9 +71,12 @@ class Classifier:
         return tallied.withColumn("classification", self.scheme.leading("tally"))
 
     def count_arrivals(self, rows: DataFrame) -> DataFrame:
-        """How many of the rows, which must have all features, end on each node: ``arrivals``, if there are any."""
-        counts = _arrivals(rows, self._whole) if self._whole else self._arrivals_in_shards(rows)
-        return summarize(counts, ["model_version", "tree_index", "node_id"], arrivals="sum(arrivals)")
+        """How many of the rows, which must have all features, end on each node.
+
+        Every run of rows gives one row per tree, whose ``arrivals`` hold the counts of all its nodes. A row per node
+        would grow with the square of the samples, as the runs and the nodes of a fully grown tree both follow them.
+        """
+        return _arrivals(rows, self._whole) if self._whole else self._arrivals_in_shards(rows)
 
     def _tally_in_shards(self, rows: DataFrame) -> DataFrame:
         versions = sorted(row[0] for row in self._packed.select("model_version").distinct().collect())
@@ -159,8 +161,7 @@ def _arrivals(rows: DataFrame, trees: Broadcast) -> DataFrame:
         for batch in batches:
             for _, ends in trees.value.walk(feature_matrix(batch.columns)):
                 np.add.at(arrivals, ends.ravel(), 1)
-        reached = np.flatnonzero(arrivals[:-1])
-        yield pa.record_batch({**trees.value.keys_at(reached), "arrivals": arrivals[reached]})
+        yield trees.value.by_tree(arrivals)
 
     return rows.select(*FEATURES).mapInArrow(count, _ARRIVALS_SCHEMA)
 
@@ -169,9 +170,7 @@ def _shard_arrivals(spectra: DataFrame, shard: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = PackedTrees(shard.value)
         for values in feature_runs((batch.columns for batch in batches), ROWS_PER_UNPACKING):
-            for tree, ends in trees.ends(values):
-                reached, arrivals = np.unique(ends[ends < tree.size], return_counts=True)
-                yield pa.record_batch({**tree.keys_at(reached), "arrivals": arrivals})
+            yield from trees.count_arrivals(values)
 
     return spectra.mapInArrow(count, _ARRIVALS_SCHEMA)
 

@@ -11,11 +11,11 @@ from landloom.functions.spectral import FEATURES
 from landloom.kernels import splits
 from landloom.kernels.splits import ID_MASK, Rule, children, grow
 from landloom.operators import deep_forest
-from landloom.operators.learning import scoring, training, validation
+from landloom.operators.learning import registry, scoring, training, validation
 from landloom.queries import land_use, models
 from landloom.queries.inputs import Inputs
 from landloom.settings import DEFAULTS
-from landloom.sources.tables import TRAINING_SAMPLES
+from landloom.sources.tables import FOREST_NODES, TRAINING_SAMPLES
 from tests.support import frame, records, tuples
 
 FEW = replace(DEFAULTS, tree_count=3)
@@ -124,6 +124,21 @@ def test_packed_trees_count_the_same_support(spark, tiny_dir, packed_trees):
     assert Counter(models.fully_grown_forest(spark, tiny_dir, FEW).collect()) == expected
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_arrivals_travel_as_a_row_per_tree_and_not_per_node(spark, packed_trees, packed):
+    if packed:
+        packed_trees()
+    tests = [{"feature": "b2", "threshold": float(n), "left_id": 301 + n, "right_id": n + 1} for n in range(300)]
+    comb = enumerate([*tests, *[{"class_id": 1}] * 301])
+    nodes = frame(spark, FOREST_NODES, [{"model_version": "v", "tree_index": 0, "node_id": n, **it} for n, it in comb])
+    rows = frame(spark, TRAINING_SAMPLES, [dict.fromkeys(FEATURES, float(n)) for n in range(300)] * 2).repartition(2)
+    assert scoring.Classifier(nodes).count_arrivals(rows).count() <= max(2, spark.sparkContext.defaultParallelism)
+    expected = [(n, n, 600 - 2 * n) for n in range(301)] + [(301 + n, n + 1, 2) for n in range(300)]
+    supported = registry.with_support(nodes, rows, DEFAULTS.scheme)
+    assert sorted(tuples(supported, "node_id", "depth", "support")) == expected
+    assert tuples(registry.with_support(nodes, rows.limit(0), DEFAULTS.scheme), "support") == [(0,)] * 601
+
+
 def test_packed_trees_vote_alike_by_bins_and_by_stored_thresholds(spark, tiny_dir, packed_trees):
     packed_trees()
     rows = models.reloaded_model_predictions(spark, tiny_dir, FEW).collect()

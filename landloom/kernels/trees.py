@@ -18,6 +18,8 @@ LEVELS_PER_SWEEP = 3
 CROWDED_ROWS = 2000
 MAX_CROWDED_DEPTH = 64
 
+_REBUILT_ARRAYS = ("_feature", "_threshold", "_next")
+
 
 class Trees:
     """The forests in a table of stored nodes as flat arrays, in order of version, tree and node.
@@ -59,7 +61,10 @@ class Trees:
             distinct, places = np.unique(self._threshold[own], return_inverse=True)
             cut[own] = 1 + sum(map(len, cuts)) + places
             cuts.append(distinct)
-        state = pickle.dumps(vars(self) | {"_threshold": cut})
+        # A cut implies its feature, and the steps from one split's children to the next one's are mostly alike.
+        steps = np.diff(self._next.reshape(-1, 2)[~self._ends], axis=0, prepend=0)
+        cut, vote = cut.astype(np.min_scalar_type(cut.max())), self._vote.astype(np.min_scalar_type(~self.class_count))
+        state = pickle.dumps((cut, steps, vars(self) | {"_vote": vote, **dict.fromkeys(_REBUILT_ARRAYS)}))
         return pickle.dumps((cuts, len(state), pa.compress(state, "zstd", asbytes=True)))
 
     @classmethod
@@ -67,9 +72,12 @@ class Trees:
         """Packed trees, already linked, that test the rank of a value among its feature's ``cuts``."""
         own_cuts, size, state = pickle.loads(packed)
         trees = cls.__new__(cls)
-        vars(trees).update(pickle.loads(pa.decompress(state, size, "zstd")))
-        ranks = np.concatenate([[0], *map(np.searchsorted, cuts, own_cuts)])
-        trees._threshold = ranks.astype(rank_type).take(trees._threshold)
+        cut, steps, kept = pickle.loads(pa.decompress(state, size, "zstd"))
+        vars(trees).update(kept)
+        trees._feature = np.repeat([0, *range(len(own_cuts))], [1, *map(len, own_cuts)]).take(cut)
+        trees._threshold = np.concatenate([[0], *map(np.searchsorted, cuts, own_cuts)]).astype(rank_type).take(cut)
+        trees._next = np.arange(cut.size).repeat(2)
+        trees._next.reshape(-1, 2)[np.flatnonzero(~trees._ends)] = steps.cumsum(axis=0)
         return trees
 
     def count_votes(self, values: np.ndarray) -> np.ndarray:

@@ -98,7 +98,7 @@ class Classifier:
     @cached_property
     def _packed(self) -> DataFrame:
         """Each packed ``tree`` with its ``size`` in bytes, and a ``place`` that ascends through the files."""
-        class_ids, trees = self.scheme.ids, self._nodes.groupBy("model_version", "tree_index")
+        class_ids, trees = self.scheme.ids, self._nodes.groupBy("tree_index", "model_version")
         if not trees.count().where(f"count > {self._max_nodes}").isEmpty():
             raise ValueError(f"A single tree has more than {self._max_nodes} nodes; raise max_bytes.")
 

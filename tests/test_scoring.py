@@ -97,6 +97,20 @@ def test_ranked_rows_that_walk_in_crowds_end_where_they_would_alone(spark, monke
     assert votes[:, 0].tolist() == [walked_tally(nodes, row) for row in rows]
 
 
+def test_a_packed_tree_takes_under_two_bytes_a_node(spark):
+    rng, count = random.Random(6), 20_000
+    tests = ({"feature": rng.choice(FEATURES), "threshold": rng.randrange(255) / 700} for _ in range(count))
+    splits = [{**test, "left_id": 2 * n + 1, "right_id": 2 * n + 2} for n, test in enumerate(tests)]
+    tree = [*splits, *({"class_id": rng.choice(CLASS_IDS)} for _ in range(count + 1))]
+    nodes = [{"model_version": "v", "tree_index": 0, "node_id": n, **node} for n, node in enumerate(tree)]
+    packed = Trees(arrow_rows(FOREST_NODES, nodes), FEATURES, CLASS_IDS).pack()
+    assert len(packed) < 2 * len(nodes)
+    rows = random_rows(rng, 30)
+    values = np.array([[row[name] for name in FEATURES] for row in rows])
+    votes = PackedTrees([packed]).count_votes(values, ["v"], len(CLASS_IDS))
+    assert votes[:, 0].tolist() == [walked_tally(nodes, row) for row in rows]
+
+
 def test_a_tree_too_large_to_broadcast_is_refused(spark):
     nodes = frame(spark, FOREST_NODES, [{"model_version": "v", "tree_index": 0, "node_id": n} for n in range(3)])
     with pytest.raises(ValueError, match="more than 2 nodes"):

@@ -10,6 +10,7 @@ from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
@@ -37,9 +38,7 @@ class Rule:
 
     @property
     def record(self) -> np.dtype:
-        """A binned row. Its weight is the number of its copies, or of the times that a tree drew it."""
-        bins, label = np.min_scalar_type(self.bins - 1), np.min_scalar_type(self.classes - 1)
-        return np.dtype([("bins", bins, (self.features,)), ("label", label), ("weight", np.uint32)])
+        return record_type(self.features, self.bins, self.classes)
 
     def tried(self, keys: np.ndarray) -> np.ndarray:
         """The features that nodes may split on, by try and node."""
@@ -48,6 +47,19 @@ class Rule:
         return np.ascontiguousarray(order[:, : self.features_per_split].T)
 
 
+def record_type(features: int, bins: int, classes: int) -> np.dtype:
+    """A binned row. Its weight is the number of its copies, or of the times that a tree drew it."""
+    bin_type, label_type = np.min_scalar_type(bins - 1), np.min_scalar_type(classes - 1)
+    return np.dtype([("bins", bin_type, (features,)), ("label", label_type), ("weight", np.uint32)])
+
+
+def ancestors(key: int) -> Iterator[int]:
+    """The keys of the nodes above one."""
+    while node_id := key & ID_MASK:
+        key += (node_id - 1) // 2 - node_id
+        yield key
+
+
 def children(key: int | np.ndarray) -> tuple:
     """The keys of the left and the right child."""
     left = key + (key & ID_MASK) + 1
@@ -63,14 +75,26 @@ def quantile_cuts(sample: np.ndarray, bins: int) -> np.ndarray:
     return values[gaps] / 2 + values[gaps + 1] / 2
 
 
-def drawn_rows(
-    rule: Rule, block: int, rows: np.ndarray, splits: Mapping[int, tuple[int, int]], wanted: Container[int]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Draw from a block for every tree, send the draw down the known splits, and yield what reaches wanted nodes."""
-    columns, rates = np.ascontiguousarray(rows["bins"].T), rule.bag_fraction * rows["weight"]
+def draw(rule: Rule, block: int, rows: np.ndarray) -> Iterator[bytes]:
+    """For every tree, how often it draws each row of a block: the width of those counts, and the counts compressed."""
+    rates = rule.bag_fraction * rows["weight"]
     for tree in rule.trees:
         weights = np.random.default_rng([rule.seed, tree, block]).poisson(rates)
-        pending = [(tree << ID_BITS, np.flatnonzero(weights))]
+        weights = weights.astype(np.min_scalar_type(weights.max()))
+        yield bytes([weights.itemsize]) + pa.compress(weights, "zstd", asbytes=True)
+
+
+def drawn_rows(
+    rule: Rule, rows: np.ndarray, draws: Sequence[bytes], splits: Mapping[int, tuple[int, int]], wanted: Container[int]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Send each tree's :func:`draw` from a block down the given splits, and yield what reaches wanted nodes."""
+    columns = np.ascontiguousarray(rows["bins"].T)
+    for tree, counts in zip(rule.trees, draws, strict=True):
+        root, width = tree << ID_BITS, counts[0]
+        if root not in wanted and root not in splits:
+            continue
+        weights = np.frombuffer(pa.decompress(counts[1:], width * len(rows), "zstd"), f"u{width}")
+        pending = [(root, np.flatnonzero(weights > 0))]
         while pending:
             key, places = pending.pop()
             if key in wanted:

@@ -1,15 +1,16 @@
 """Random forests whose size grows with the rows. Their nodes are made in tasks and kept in a table.
 
-The rows are binned once. A node with many rows is split from class counts that Spark sums over all blocks, one pass per
-level. Once a node is small, its rows are shuffled to one task, which grows its whole subtree. Both choose the same
-split, so the trees do not depend on where that happens.
+The rows are binned and drawn once. A node with many rows is split from class counts that Spark sums over all blocks,
+one pass per level. Once a node is small, its rows are shuffled to one task, which grows its whole subtree. Both choose
+the same split, so the trees do not depend on where that happens.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 from random import Random
@@ -26,12 +27,15 @@ from landloom.kernels.splits import (
     ID_BITS,
     ID_MASK,
     Rule,
+    ancestors,
     children,
     class_weights,
     decide_counted,
+    draw,
     drawn_rows,
     grow,
     quantile_cuts,
+    record_type,
 )
 from landloom.kernels.trees import feature_matrix
 from landloom.operators.relational import summarize
@@ -114,8 +118,39 @@ class DeepForest:
         )
 
 
+@dataclass(frozen=True)
+class BinnedRows:
+    """Train rows in cached blocks, their number with repeats, and what the indexes in them stand for."""
+
+    blocks: DataFrame
+    count: int
+    features: tuple[str, ...]
+    bins: int
+    cuts: tuple[np.ndarray, ...]
+    class_ids: tuple[int, ...]
+
+
+@contextmanager
+def binned_rows(
+    rows: DataFrame, features: Sequence[str], bins: int, class_sizes: Mapping[int, int] | None = None
+) -> Iterator[BinnedRows]:
+    """Prepare rows for any number of fits within a block. Known ``class_sizes`` save counting them."""
+    distinct = scratch.materialize(summarize(rows, ["class_id", *features], copies="count(*)"))
+    if class_sizes is None:
+        class_sizes = dict(distinct.groupBy("class_id").sum("copies").collect())
+    class_ids = sorted((it for it, size in class_sizes.items() if size), key=lambda it: (-class_sizes[it], it))
+    if not class_ids:
+        raise MissingInputError("There are no train samples to fit a forest on.")
+    count = distinct.count()
+    cuts, record = _cuts(distinct, count, features, bins), record_type(len(features), bins, len(class_ids))
+    with scratch.cached(_blocks(distinct, count, features, cuts, class_ids, record)) as blocks:
+        blocks.count()
+        yield BinnedRows(blocks, sum(class_sizes.values()), tuple(features), bins, cuts, tuple(class_ids))
+    scratch.release(distinct)
+
+
 def fit_deep_forest(
-    rows: DataFrame,
+    rows: DataFrame | BinnedRows,
     features: Sequence[str],
     estimator: RandomForestClassifier,
     class_sizes: Mapping[int, int] | None = None,
@@ -131,31 +166,27 @@ def fit_deep_forest(
     Trees are independent, so they can be grown in several ``groves`` side by side, each on all the rows and with a seed
     drawn from the estimator's. One grove then fills the cores while another waits for the end of a pass.
     """
-    spark, features = rows.sparkSession, tuple(features)
-    distinct = scratch.materialize(summarize(rows, ["class_id", *features], copies="count(*)"))
-    if class_sizes is None:
-        class_sizes = dict(distinct.groupBy("class_id").sum("copies").collect())
-    class_ids = sorted((it for it, size in class_sizes.items() if size), key=lambda it: (-class_sizes[it], it))
-    if not class_ids:
-        raise MissingInputError("There are no train samples to fit a forest on.")
-    estimators = _grove_estimators(estimator, groves)
+    if not isinstance(rows, BinnedRows):
+        with binned_rows(rows, features, estimator.getMaxBins(), class_sizes) as binned:
+            return fit_deep_forest(binned, features, estimator, groves=groves)
+    if (rows.features, rows.bins) != (tuple(features), estimator.getMaxBins()):
+        raise ValueError("The rows were binned for other features or another number of bins")
+    spark, estimators = rows.blocks.sparkSession, _grove_estimators(estimator, groves)
     first_trees = accumulate((grove.getNumTrees() for grove in estimators), initial=0)
-    rules = [_rule(*grove, len(features), len(class_ids)) for grove in zip(estimators, first_trees)]
-    count = distinct.count()
-    cuts = _cuts(distinct, count, features, estimator.getMaxBins())
+    rules = [_rule(*grove, len(features), len(rows.class_ids)) for grove in zip(estimators, first_trees)]
     folder = scratch.new_path(spark, "forest")
 
     def write_grove(blocks: DataFrame, rule: Rule) -> str:
         path = f"{folder}/{rule.trees[0]}"
-        _grow_grove(blocks, sum(class_sizes.values()), rule).drop("size", "left_size").write.parquet(path)
+        own = blocks.withColumn("draws", F.slice("draws", rule.trees[0] + 1, len(rule.trees)))
+        _grow_grove(own, rows.count, rule).drop("size", "left_size").write.parquet(path)
         return path
 
-    with scratch.cached(_blocks(distinct, count, features, cuts, class_ids, rules[0].record)) as blocks:
+    with scratch.cached(_with_draws(rows.blocks, rules)) as blocks:
         blocks.count()
         paths = concurrently(spark, [partial(write_grove, blocks, rule) for rule in rules])
-    scratch.release(distinct)
     nodes = spark.read.schema(_STORED_SCHEMA).parquet(*paths)
-    return DeepForest(nodes, tuple(estimators), features, cuts, tuple(class_ids))
+    return DeepForest(nodes, tuple(estimators), rows.features, rows.cuts, rows.class_ids)
 
 
 def _grove_estimators(estimator: RandomForestClassifier, groves: int) -> list[RandomForestClassifier]:
@@ -231,6 +262,18 @@ def _blocks(
     return packed.repartitionById(min(blocks, distinct.sparkSession.sparkContext.defaultParallelism), "block")
 
 
+def _with_draws(blocks: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``rows`` of each block with the ``draws`` of all trees, which cost more than any pass that reads them."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in (row for batch in batches for row in zip(*batch.columns)):
+            records = np.frombuffer(rows.as_py(), rules[0].record)
+            draws = [counts for rule in rules for counts in draw(rule, block.as_py(), records)]
+            yield pa.record_batch({"rows": [rows.as_py()], "draws": [draws]})
+
+    return blocks.mapInArrow(add, "rows binary, draws array<binary>")
+
+
 def _grow_grove(blocks: DataFrame, row_count: int, rule: Rule) -> DataFrame:
     """The nodes of some trees. Only those with more than ``SUBTREE_ROWS`` drawn rows are ever collected."""
     sizes = {tree << ID_BITS: row_count * rule.bag_fraction for tree in rule.trees}
@@ -248,12 +291,12 @@ def _grow_grove(blocks: DataFrame, row_count: int, rule: Rule) -> DataFrame:
 
 def _split_large_nodes(blocks: DataFrame, rule: Rule, splits: Splits, keys: set[int]) -> list[Row]:
     """Decide some nodes in one pass: tasks count the classes in their blocks, and the counts meet by node."""
-    rule = replace(rule, trees=sorted({key >> ID_BITS for key in keys}))
+    splits = {above: splits[above] for key in keys for above in ancestors(key)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, tried = {}, dict(zip(keys, rule.tried(np.array(list(keys))).T))
-        for block, rows in (row for batch in batches for row in zip(*batch.columns)):
-            for key, drawn in drawn_rows(rule, block.as_py(), np.frombuffer(rows.as_py(), rule.record), splits, keys):
+        for rows, draws in (row for batch in batches for row in zip(*batch.columns)):
+            for key, drawn in drawn_rows(rule, np.frombuffer(rows.as_py(), rule.record), draws.as_py(), splits, keys):
                 totals[key] = totals.get(key, 0) + class_weights(rule, tried[key], drawn)
         for key, weights in totals.items():
             yield pa.record_batch({"key": [key], "weights": [weights.tobytes()]})
@@ -276,9 +319,10 @@ def _grow_subtrees(blocks: DataFrame, rule: Rule, splits: Splits, sizes: Mapping
     tasks = max(math.ceil(count / LOADS_PER_TASK), min(count, blocks.sparkSession.sparkContext.defaultParallelism))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in (row for batch in batches for row in zip(*batch.columns)):
-            for key, drawn in drawn_rows(rule, block.as_py(), np.frombuffer(rows.as_py(), rule.record), splits, loads):
-                yield pa.record_batch({"load": [loads[key]], "key": [key], "rows": [drawn.tobytes()]})
+        for rows, draws in (row for batch in batches for row in zip(*batch.columns)):
+            reached = drawn_rows(rule, np.frombuffer(rows.as_py(), rule.record), draws.as_py(), splits, loads)
+            if pieces := [{"load": loads[key], "key": key, "rows": drawn.tobytes()} for key, drawn in reached]:
+                yield pa.RecordBatch.from_pylist(pieces)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = {}

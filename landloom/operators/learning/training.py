@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.land_classes import ClassScheme
 from landloom.functions.spectral import FEATURES
-from landloom.operators.deep_forest import DeepForest, fit_deep_forest
+from landloom.operators.deep_forest import BinnedRows, DeepForest, binned_rows, fit_deep_forest
 from landloom.operators.learning.scoring import Classifier
 from landloom.settings import LandUseSettings
 from landloom.sources.scratch import materialize_measured
@@ -32,8 +33,15 @@ def forest_estimator(settings: LandUseSettings) -> RandomForestClassifier:
     )
 
 
-def fit_forest(
+def binned_samples(
     samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
+) -> AbstractContextManager[BinnedRows]:
+    """Prepare samples once for several calls of :func:`fit_forest`."""
+    return binned_rows(samples, FEATURES, settings.max_bins, class_sizes)
+
+
+def fit_forest(
+    samples: DataFrame | BinnedRows, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
 ) -> DeepForest:
     """Fit a forest to the ``class_id`` and ten features of all the rows."""
     return fit_deep_forest(samples, FEATURES, forest_estimator(settings), class_sizes, GROVES)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from landloom.concurrency import concurrently
 from landloom.functions.literals import double
 from landloom.functions.spectral import FEATURES
+from landloom.operators.deep_forest import BinnedRows
 from landloom.operators.learning.evaluation import agreement
 from landloom.operators.learning.samples import FOLD_COUNT, TEST, TRAIN, split_by_square, with_spatial_fold
 from landloom.operators.learning.scoring import Classifier
-from landloom.operators.learning.training import fit_forest, store_for_fitting
+from landloom.operators.learning.training import binned_samples, fit_forest, store_for_fitting
 from landloom.settings import LandUseSettings
 from landloom.sources.namespace import constant_rows
 from landloom.sources.scratch import materialize_measured
@@ -72,13 +73,14 @@ def tune_forest(
         classified = classifier.classify(samples.where(rows))
         return tuple(classified.selectExpr("count(*)", "avg(int(classification <=> class_id))").first())
 
-    def try_out(trees: int, depth: int) -> tuple[Classifier, int, float | None]:
-        shaped = replace(settings, tree_count=trees, max_depth=depth)
-        classifier = _fitted_classifier(samples.where(fits), shaped, class_sizes)
+    def try_out(binned: BinnedRows, trees: int, depth: int) -> tuple[Classifier, int, float | None]:
+        classifier = _fitted_classifier(binned, replace(settings, tree_count=trees, max_depth=depth))
         return classifier, *judge(classifier, validates)
 
     shapes = sorted({(trees, depth) for trees in tree_counts for depth in max_depths})
-    trials = dict(zip(shapes, concurrently(spark, [partial(try_out, *shape) for shape in shapes], CONCURRENT_FITS)))
+    with binned_samples(samples.where(fits), settings, class_sizes) as binned:
+        tries = [partial(try_out, binned, *shape) for shape in shapes]
+        trials = dict(zip(shapes, concurrently(spark, tries, CONCURRENT_FITS)))
     best = max(shapes, key=lambda shape: trials[shape][2] or 0)
     tested = {best: judge(trials[best][0], TEST)[1]}
     rows = [(*it, sum(class_sizes.values()), *trials[it][1:], it == best, tested.get(it)) for it in shapes]
@@ -100,7 +102,7 @@ def learn_from_labelled_cells(cells: DataFrame, settings: LandUseSettings) -> Da
 
 
 def _fitted_classifier(
-    samples: DataFrame, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
+    samples: DataFrame | BinnedRows, settings: LandUseSettings, class_sizes: Mapping[int, int] | None = None
 ) -> Classifier:
-    nodes = fit_forest(samples, settings, class_sizes).export(samples.sparkSession, settings.model_version)
-    return Classifier(nodes, settings.scheme)
+    forest = fit_forest(samples, settings, class_sizes)
+    return Classifier(forest.export(forest.nodes.sparkSession, settings.model_version), settings.scheme)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -162,3 +163,27 @@ def test_tuning_fits_every_shape_without_gathering_a_forest(spark, sample_dir):
     samples = Inputs(spark, sample_dir).split_samples()
     stumps, deep = validation.tune_forest(samples, DEFAULTS, tree_counts=[3], max_depths=[1, 8]).collect()
     assert deep.is_best and deep.validation_accuracy > stumps.validation_accuracy
+
+
+def test_tuning_bins_the_rows_once_and_draws_each_tree_once(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(deep_forest, "SUBTREE_ROWS", 10)
+    monkeypatch.setattr(training, "GROVES", 1)
+    blocks, grove = Mock(wraps=deep_forest._blocks), Mock(wraps=deep_forest._grow_grove)
+    trees_drawn, draw = spark.sparkContext.accumulator(0), splits.draw
+
+    def counted(rule, *block):
+        trees_drawn.add(len(rule.trees))
+        return draw(rule, *block)
+
+    for name, stand_in in {"_blocks": blocks, "_grow_grove": grove, "draw": counted}.items():
+        monkeypatch.setattr(deep_forest, name, stand_in)
+    validation.tune_forest(Inputs(spark, tiny_dir).split_samples(), DEFAULTS, tree_counts=[3], max_depths=[1, 2])
+    assert (blocks.call_count, grove.call_count, trees_drawn.value) == (1, 2, 6)
+
+
+def test_a_stored_draw_keeps_the_weight_of_many_copies():
+    rule = Rule(1, [0], bag_fraction=0.5, max_depth=1, features_per_split=1, features=1, bins=2, classes=1)
+    rows = np.zeros(3, rule.record)
+    rows["weight"] = 40, 1000, 1_000_000
+    [(_, drawn)] = splits.drawn_rows(rule, rows, list(splits.draw(rule, 7, rows)), {}, {0})
+    assert drawn["weight"].tolist() == np.random.default_rng([1, 0, 7]).poisson(rows["weight"] / 2).tolist()
